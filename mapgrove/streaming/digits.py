@@ -1,0 +1,41 @@
+"""Classifying digit images as their lines arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from mapgrove.ml.scoring import score_classes
+from mapgrove.plans.datasets import DIGIT_CLASSES, DIGIT_WIDTH, saved_trees
+from mapgrove.session import output_folder
+from mapgrove.sources.sparse_text import parse_lines, well_formed
+from mapgrove.streaming.arrivals import Arrivals, finish, replay
+
+SCORED_SCHEMA = "model_name string, line_id bigint, label int, prediction int, confidence double"
+
+
+def track_digits(lines: Arrivals, trees: DataFrame, folder: str) -> tuple[StreamingQuery, StreamingQuery]:
+    """Append scored lines to ``<folder>/scored``, by predicted class, and unreadable ones to ``<folder>/quarantine``.
+
+    Neither stream shuffles or keeps state, and Spark's file sink makes each row appear exactly once.
+    """
+    arriving = lines.read("digit_lines")
+    images = well_formed(arriving.drop("folder"), DIGIT_WIDTH, DIGIT_CLASSES)
+    scored = score_classes(images, trees, DIGIT_WIDTH, DIGIT_CLASSES).selectExpr(
+        "model_name", "line_id", "label", "prediction", "probabilities[prediction] AS confidence"
+    )
+    faulty = parse_lines(arriving, DIGIT_WIDTH, DIGIT_CLASSES).where("status != 'ok'").drop("label", "features")
+
+    def append(rows: DataFrame, name: str, *partition_by: str) -> StreamingQuery:
+        writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", f"{folder}/{name}")
+        return lines.start(writer, f"{folder}/_checkpoints/{name}")
+
+    return append(scored, "scored", "prediction"), append(faulty, "quarantine")
+
+
+def stream_digit_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replay the digit lines as a stream through the saved models, and return the stored predictions."""
+    folder = output_folder(spark, output)
+    finish(*track_digits(replay(spark, data_dir, "digit_lines", folder), saved_trees(spark, data_dir, "digits"), folder))
+    stored = spark.read.schema(SCORED_SCHEMA).parquet(f"{folder}/scored")
+    return stored.select("model_name", "line_id", "label", "prediction", "confidence")
