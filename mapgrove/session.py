@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even when that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs and streams repeat more stages than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site for every column operation makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mapgrove.operators.frames import union_all
+from mapgrove.operators.scaling import materialize
 from mapgrove.operators.versions import latest_versions
 from mapgrove.sources import files
 
@@ -57,24 +58,27 @@ class KeyedTable:
     def read_commit(self, commit: Commit) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{commit.name}")
 
-    def replace(self, rows: DataFrame, token: str) -> None:
-        """Make ``rows`` the whole table."""
-        if not self.has(token):
-            self._write(rows, "whole", token)
+    def replace(self, rows: DataFrame, token: str) -> bool:
+        """Make ``rows`` the whole table. Returns whether the token was new."""
+        if self.has(token):
+            return False
+        self._write(rows, "whole", token)
+        return True
 
-    def upsert(self, rows: DataFrame, token: str) -> None:
-        """Add ``rows``, one per key, in place of any stored rows with their keys.
+    def upsert(self, rows: DataFrame, token: str) -> bool:
+        """Add ``rows``, one per key, in place of any stored rows with their keys. Returns whether the token was new.
 
         Only these rows are written, except that the table is rewritten whole once ``compact_after`` upserts wait to
         be merged by its readers.
         """
         if self.has(token):
-            return
+            return False
         base, changes = self._live()
         if len(changes) < self.compact_after:
             self._write(rows, "changes", token)
         else:
-            self._write(self._merge(base, [*changes, rows]), "whole", token)
+            self._write(self._merge(base, [*changes, materialize(rows)]), "whole", token)
+        return True
 
     def _live(self) -> tuple[DataFrame | None, list[DataFrame]]:
         """The last whole write and the upserts since."""

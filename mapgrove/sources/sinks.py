@@ -26,7 +26,9 @@ def write_table(df: DataFrame, path: str, format: str = "parquet", partition_by:
         parent, name = posixpath.split(path.rstrip("/"))
         files.move(spark, path, posixpath.join(parent, SUPERSEDED, f"{name}-{uuid.uuid4().hex}"))
     df.write.format(format).partitionBy(*partition_by).save(path)
-    return spark.read.schema(df.schema).format(format).load(path).select(df.columns)
+    stored = spark.read.schema(df.schema).format(format).load(path).select(df.columns)
+    # Without rows there are no partition folders, and Spark would look for those columns in the files.
+    return stored if not partition_by or stored.inputFiles() else stored.limit(0)
 
 
 def copy_to_orc(df: DataFrame, folder: str, table: str) -> DataFrame:

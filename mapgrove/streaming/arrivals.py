@@ -39,11 +39,19 @@ class Arrivals:
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def start_storing(
-        self, results: DataFrame, mode: str, store: Callable[[DataFrame, str], None], checkpoint: str
+        self, results: DataFrame, mode: str, store: Callable[[DataFrame, str], bool], checkpoint: str
     ) -> StreamingQuery:
-        """Hand each batch of ``results`` to ``store``, with a token that is the same if the batch is run again."""
-        writer = results.writeStream.outputMode(mode).foreachBatch(lambda rows, number: store(rows, f"batch-{number}"))
-        return self.start(writer, checkpoint)
+        """Hand each batch of ``results`` to ``store``, with a token that is the same if the batch is run again.
+
+        ``store`` returns whether it read the batch.
+        """
+
+        def handle(rows: DataFrame, number: int) -> None:
+            if not store(rows, f"batch-{number}"):
+                # The stream's state advances only when its batch is computed.
+                rows.write.format("noop").mode("append").save()
+
+        return self.start(results.writeStream.outputMode(mode).foreachBatch(handle), checkpoint)
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = REPLAY_BATCHES) -> Arrivals:

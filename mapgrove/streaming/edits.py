@@ -71,9 +71,10 @@ def track_county_counts(edits: Arrivals, counties: DataFrame, folder: str) -> St
     facilities = KeyedTable(edits.spark, f"{folder}/facilities", "id bigint, amenity string, geoid string", ["id"])
     counts = county_counts_table(edits.spark, folder)
 
-    def store(changed: DataFrame, token: str) -> None:
-        facilities.upsert(grid.locate(changed).drop("lon", "lat"), token)
+    def store(changed: DataFrame, token: str) -> bool:
+        is_new = facilities.upsert(grid.locate(changed).drop("lon", "lat"), token)
         counts.replace(facilities.read().dropna().groupBy("geoid").agg(*counts_by_kind()), token)
+        return is_new
 
     versions = nodes(edits.read("planet_history")).withColumn("amenity", F.when(F.col("visible"), matched_value()))
     states = versions.groupBy("id").agg(
