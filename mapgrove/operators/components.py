@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mapgrove.operators.scaling import attach_group_values, materialize, materialize_counted
 
-BLOCK_EDGES = 500_000
+BLOCK_EDGES = 250_000
 
 
 def component_labels(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:

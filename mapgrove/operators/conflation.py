@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from mapgrove.functions.tags import tag
 from mapgrove.operators.amenities import entity_points, listed_nodes
 from mapgrove.operators.components import component_labels, describe_groups
-from mapgrove.operators.entities import ENTITY_KEY, relation_members, relations, ways, with_tags
-from mapgrove.operators.proximity import chain_clusters
+from mapgrove.operators.containment import points_in_outlines
+from mapgrove.operators.entities import ENTITY_KEY, entity_name, relation_members, relations, ways, with_tags
+from mapgrove.operators.proximity import chain_links
 from mapgrove.operators.scaling import materialize
-from mapgrove.operators.way_shapes import outlines, points_in_outlines
+from mapgrove.operators.way_shapes import outlines
 
 SAME_NAME_M = 150
 GROUPING_RELATIONS = ("network", "route", "collection")
@@ -55,14 +56,8 @@ def match_descriptions(planet: DataFrame, same_name_m: float = SAME_NAME_M) -> D
     buildings = outlines(ways(medical), listed_nodes(planet, ways(medical)))
     enclosed = points_in_outlines(inner_nodes, buildings).selectExpr("concat('way/', way_id) AS whole", "part")
     listed = members.selectExpr("concat('relation/', relation_id) AS whole", "concat(type, '/', id) AS part")
-    namesakes = chain_clusters(
-        positioned.where("name_key IS NOT NULL").select("vertex", "amenity", "name_key", "lon", "lat"),
-        same_name_m,
-        by=["amenity", "name_key"],
-    )
-    links = _compatible(enclosed.unionByName(listed), described).unionByName(
-        namesakes.selectExpr("vertex AS src", "label AS dst")
-    )
+    namesakes = chain_links(positioned.where("name_key IS NOT NULL"), "vertex", same_name_m, by=["amenity", "name_key"])
+    links = _compatible(enclosed.unionByName(listed), described).unionByName(namesakes)
     labelled = described.join(component_labels(links), "vertex", "left").selectExpr(
         *ENTITY_KEY,
         "amenity",
@@ -104,7 +99,7 @@ def _describe(medical: DataFrame, members: DataFrame, planet: DataFrame) -> Data
         .selectExpr("'relation' AS type", "relation_id AS id", "first.lat", "first.lon")
     )
     named = medical.select(
-        *ENTITY_KEY, F.concat_ws("/", *ENTITY_KEY).alias("vertex"), "amenity", "name", name_key(F.col("name")).alias("name_key")
+        *ENTITY_KEY, entity_name().alias("vertex"), "amenity", "name", name_key(F.col("name")).alias("name_key")
     )
     return named.join(points.unionByName(relation_points), ENTITY_KEY, "left")
 

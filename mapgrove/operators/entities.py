@@ -43,6 +43,16 @@ def in_bbox(points: DataFrame, box: Box = NATIONAL_BOX) -> DataFrame:
     return points.where(in_box(box))
 
 
+def entity_name() -> Column:
+    """An entity's key as one text, such as ``way/7``, for use as a vertex of a graph."""
+    return F.concat_ws("/", *ENTITY_KEY)
+
+
+def entity_of(name: str) -> Column:
+    """The struct of ``type`` and ``id`` that an ``entity_name`` stands for."""
+    return F.expr(f"struct(substring_index({name}, '/', 1) AS type, bigint(substring_index({name}, '/', -1)) AS id)")
+
+
 def is_closed() -> Column:
     """Whether a way has at least four elements and ends on the node that it starts on. Never null."""
     return F.expr("coalesce(size(nds) >= 4 AND get(nds, 0).ref = try_element_at(nds, -1).ref, false)")

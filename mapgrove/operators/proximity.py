@@ -1,75 +1,35 @@
 """Exact distance joins between *places* and *sites*, both with ``lon`` and ``lat`` and both of any size.
 
-Sites are filed in a tree of cubes around their positions in space, where longitude 180 and the poles are nothing
-special. Sites at one position become one entry, and a crowded cube is summed up by one entry and opened into smaller
-cubes. A search is one equi-join per level, and opens only the entries that their bounds cannot decide. So a city that
-holds a third of all sites costs a few more levels rather than all of its pairs.
+Positions become points in space, where longitude 180 and the poles are nothing special, and sites at one position
+become one row. The sites are then cut into blocks of equal, bounded size, so a crowded city is simply more blocks.
+Each place is sent to the blocks that could matter to it, a block that draws too many places is copied to several
+tasks, and each task searches its block through a tree instead of forming all pairs. If one block holds all sites, it
+is sent to the places instead and they are not shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapgrove.functions.sphere import EARTH_RADIUS_M, chord_m, great_circle_m, space_position
+from mapgrove.functions.sphere import chord_m, great_circle_m, space_position, z_order
 from mapgrove.operators.components import component_labels
-from mapgrove.operators.scaling import broadcast_if_small, materialize, materialize_measured
+from mapgrove.operators.kd_tree import KdTree
+from mapgrove.operators.scaling import attach_group_values, materialize, materialize_counted
 
-CROWDED_SITES = 16
+BLOCK_ROWS = 250_000
 
-_BRANCHING = 4
-_SMALLEST_CUBE_M = 0.01
-_BYTES_PER_ENTRY = 320
 # Far above the rounding error of a chord, so that sites at equal distances all reach the final comparison.
 _TIE_MARGIN_M = 1e-6
 
-
-def _length_sql(side: str) -> str:
-    return "sqrt(" + " + ".join(f"pow({side.format(axis=axis)}, 2)" for axis in "xyz") + ")"
-
-
-# Chords from a place to the nearest and farthest corner of an entry's bounds, and to one of its sites.
-_NEAREST = _length_sql("greatest(entry.low.{axis} - {axis}, {axis} - entry.high.{axis}, 0D)")
-_FARTHEST = _length_sql("greatest({axis} - entry.low.{axis}, entry.high.{axis} - {axis})")
-_TO_SITE = _length_sql("{axis} - entry.site.{axis}")
-
-
-@dataclass(frozen=True)
-class _SiteTree:
-    """Each level lists, per ``cube``, entries: a single site, or a crowded ``inner`` cube of the next level."""
-
-    levels: list[DataFrame]
-    top_size: float
-    by: Sequence[str]
-
-    def search(self, places: DataFrame, reach: float, prune: Callable[[DataFrame], DataFrame], opens: str) -> DataFrame:
-        """The places, each paired with every ``entry`` that survives ``prune`` and is not opened.
-
-        Settled pairs ride through the remaining joins unmatched, which keeps the whole search one unbranched plan.
-        """
-        pairs = self._top_cubes(places.withColumns(space_position()), reach)
-        for depth, level in enumerate(self.levels):
-            if depth == 0:
-                pairs = pairs.join(level, "cube")
-            else:
-                opened = pairs.withColumn("cube", F.expr(f"if({opens}, entry.inner, NULL)"))
-                joined = opened.join(level.withColumnRenamed("entry", "_part"), "cube", "left")
-                pairs = joined.withColumn("entry", F.expr("coalesce(_part, entry)")).drop("_part")
-            pairs = prune(pairs)
-        return pairs
-
-    def _top_cubes(self, places: DataFrame, reach: float) -> DataFrame:
-        ranges = (
-            f"explode(sequence(floor(greatest({axis} - {reach}D, {-EARTH_RADIUS_M}D) / {self.top_size}D),"
-            f" floor(least({axis} + {reach}D, {EARTH_RADIUS_M}D) / {self.top_size}D))) AS _{axis}"
-            for axis in "xyz"
-        )
-        cube = ", ".join([*self.by, *(f"_{axis} AS {axis}" for axis in "xyz")])
-        return places.selectExpr("*", *ranges).selectExpr(*places.columns, f"struct({cube}) AS cube")
+# Given the tree and the rows of a block of sites, and some places with their points, a search gives result rows.
+_Search = Callable[[KdTree, pa.Table, pa.Table, np.ndarray], pa.Table]
 
 
 def nearest_site(places: DataFrame, sites: DataFrame, key: str, site_key: Sequence[str]) -> DataFrame:
@@ -77,134 +37,145 @@ def nearest_site(places: DataFrame, sites: DataFrame, key: str, site_key: Sequen
 
     The lowest ``site_key`` wins among equally near sites. Both columns are null only if there is no site.
     """
-    positions = _positions(sites, F.min(F.struct(*site_key)).alias("name"))
-    tree = _build_tree(positions, top_size=EARTH_RADIUS_M + 1)
+    starts = _in_space(places.select(key, "lon", "lat"))
+    positions = _in_space(sites).groupBy("lon", "lat", "point").agg(F.min(F.struct(*site_key)).alias("site"))
 
-    def closest_so_far(pairs: DataFrame) -> DataFrame:
-        may_win = f"{_NEAREST} <= _best + {_TIE_MARGIN_M}D"
-        best = F.min(F.expr(_TO_SITE)).over(Window.partitionBy(key))
-        return pairs.where(may_win).withColumn("_best", best).where(may_win)
+    def search(tree: KdTree, block: pa.Table, asking: pa.Table, points: np.ndarray) -> pa.Table:
+        place, site = tree.nearest(points, _TIE_MARGIN_M)
+        if not block.num_rows:
+            place, site = np.arange(len(points)), pa.nulls(len(points), pa.int64())
+        found = block.select(["site", "lon", "lat"]).take(site)
+        columns = asking.select([key, "lon", "lat"]).take(place).columns + found.columns
+        return pa.table(columns, [key, "lon", "lat", "site", "site_lon", "site_lat"])
 
-    start = _in_doubles(places.select(key, "lon", "lat")).withColumn("_best", F.lit(math.inf))
-    finalists = tree.search(start, reach=2 * EARTH_RADIUS_M, prune=closest_so_far, opens="true")
-    distance = great_circle_m("lon", "lat", "entry.site.lon", "entry.site.lat").alias("distance_m")
-    winners = finalists.groupBy(key).agg(F.min(F.struct(distance, F.col("entry.site.name").alias("site"))).alias("won"))
-    return places.select(key).join(winners, key, "left").select(key, "won.site", "won.distance_m")
+    schema = f"{_ddl(starts, key, 'lon', 'lat')}, {_ddl(positions, 'site')}, site_lon double, site_lat double"
+    finalists = _search_blocks(starts, *materialize_counted(positions), None, search, schema)
+    distance = great_circle_m("lon", "lat", "site_lon", "site_lat").alias("distance_m")
+    return finalists.groupBy(key).agg(F.min(F.struct(distance, "site")).alias("won")).select(key, "won.site", "won.distance_m")
 
 
 def count_within(
     places: DataFrame, sites: DataFrame, key: str, distance_m: float, kinds: Mapping[str, Column]
 ) -> DataFrame:
     """``key`` and, for each named condition in ``kinds``, the number of such sites at most ``distance_m`` away."""
-    reach = chord_m(distance_m)
-    positions = _positions(sites, *(F.count_if(test).alias(name) for name, test in kinds.items()))
-    tree = _build_tree(positions, top_size=max(2 * reach, _SMALLEST_CUBE_M), summed=list(kinds))
-    start = _in_doubles(places.select(key, "lon", "lat"))
-    inside = tree.search(start, reach, _touching(reach), opens=f"{_FARTHEST} > {reach}D")
-    counts = inside.groupBy(key).agg(*(F.sum(f"entry.{name}").alias(name) for name in kinds))
-    return places.select(key).join(counts, key, "left").fillna(0, list(kinds))
+    reach, names, starts = chord_m(distance_m), list(kinds), _in_space(places).select(key, "point")
+    tallies = (F.count_if(test).alias(name) for name, test in kinds.items())
+    positions = _in_space(sites).groupBy("lon", "lat", "point").agg(*tallies)
+
+    def search(tree: KdTree, block: pa.Table, asking: pa.Table, points: np.ndarray) -> pa.Table:
+        sums = tree.sums_within(points, reach, np.column_stack(block.select(names).columns))
+        return pa.table([asking[key], *sums.T], [key, *names])
+
+    schema = f"{_ddl(starts, key)}, {_ddl(positions, *names)}"
+    counts = _search_blocks(starts, *materialize_counted(positions), reach, search, schema)
+    return counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in names))
 
 
 def near_any(places: DataFrame, sites: DataFrame, key: str, distance_m: float) -> DataFrame:
     """The distinct ``key`` of the places that have a site at most ``distance_m`` away."""
-    reach = chord_m(distance_m)
-    # Wide top cubes keep most places to a single probe.
-    tree = _build_tree(_positions(sites), top_size=max(16 * reach, _SMALLEST_CUBE_M))
-    start = _in_doubles(places.select(key, "lon", "lat"))
-    return tree.search(start, reach, _touching(reach), opens=f"{_TO_SITE} > {reach}D").select(key).distinct()
+    reach, starts = chord_m(distance_m), _in_space(places).select(key, "point")
+    positions = _in_space(sites.select("lon", "lat").distinct())
 
+    def search(tree: KdTree, block: pa.Table, asking: pa.Table, points: np.ndarray) -> pa.Table:
+        return asking.select([key]).filter(tree.any_within(points, reach))
 
-def chain_clusters(sites: DataFrame, distance_m: float, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``label``, which is equal for sites joined by a chain of steps of at most ``distance_m``.
+    return _search_blocks(starts, *materialize_counted(positions), reach, search, _ddl(starts, key)).distinct()
 
-    Only sites that are equal in ``by`` are joined. All sites in a cube whose diagonal is that distance belong together
-    anyway, so the graph is one of cubes, and a single close pair is all that is sought between two of them.
+
+def chain_links(sites: DataFrame, key: str, distance_m: float, by: Sequence[str] = ()) -> DataFrame:
+    """Edges, as ``src`` and ``dst`` keys, that connect the sites joined by chains of steps of at most ``distance_m``.
+
+    Every site is in some edge, if only with itself, and in just a few however crowded its surroundings. Only sites that
+    are equal in ``by`` are joined.
     """
-    if distance_m <= 0:
-        raise ValueError("distance_m must be positive")
     reach = chord_m(distance_m)
-    side = reach / math.sqrt(3) * (1 - 1e-6)
-    sites = materialize(sites)
-    positions = _positions(sites, by=by)
-    tree = _build_tree(positions, top_size=side * _BRANCHING, by=by)
-    own, other = _cube_sql(f"{side}D", by), _cube_sql(f"{side}D", by, "entry.site.")
+    sites = materialize(_in_space(sites, by, apart=reach + 1).select(key, "lon", "lat", "point"))
+    positions, count = materialize_counted(
+        sites.groupBy("lon", "lat", "point").agg(F.min(key).alias("dst"), F.count("*").alias("_sites"))
+    )
 
-    def later_and_touching(pairs: DataFrame) -> DataFrame:
-        return _touching(reach)(pairs).where(f"{own} < {other}")
+    def search(tree: KdTree, block: pa.Table, asking: pa.Table, points: np.ndarray) -> pa.Table:
+        place, site = tree.links_within(points, reach)
+        return pa.table({"src": asking["dst"].take(place), "dst": block["dst"].take(site)})
 
-    close = tree.search(positions, reach, later_and_touching, opens=f"{_TO_SITE} > {reach}D")
-    links = close.selectExpr(f"{own} AS src", f"{other} AS dst").distinct()
-    labels = component_labels(links.selectExpr("to_json(src) AS src", "to_json(dst) AS dst"))
-    cubes = sites.withColumns(space_position()).selectExpr(*sites.columns, f"to_json({own}) AS _cube")
-    labelled = cubes.join(labels.withColumnRenamed("vertex", "_cube"), "_cube", "left")
-    return labelled.selectExpr(*sites.columns, "coalesce(label, _cube) AS label")
+    kind = dict(sites.dtypes)[key]
+    links = _search_blocks(positions.select("dst", "point"), positions, count, reach, search, f"src {kind}, dst {kind}")
+    sharing = attach_group_values(sites, positions.where("_sites > 1"), ["lon", "lat", "point"], size="_sites")
+    return links.unionByName(sharing.select(F.col(key).alias("src"), "dst"))
 
 
-def _touching(reach: float) -> Callable[[DataFrame], DataFrame]:
-    return lambda pairs: pairs.where(f"{_NEAREST} <= {reach}D")
+def chain_clusters(sites: DataFrame, key: str, distance_m: float, by: Sequence[str] = ()) -> DataFrame:
+    """Each site's ``key``, a number or string, and a ``label`` that it shares with all that ``chain_links`` joins it to."""
+    return component_labels(chain_links(sites, key, distance_m, by)).withColumnRenamed("vertex", key)
 
 
-def _in_doubles(points: DataFrame) -> DataFrame:
-    return points.withColumns({"lon": F.expr("double(lon)"), "lat": F.expr("double(lat)")})
+def _search_blocks(
+    places: DataFrame, sites: DataFrame, site_count: int, reach: float | None, search: _Search, schema: str
+) -> DataFrame:
+    """Search for each place in the blocks within ``reach``, or without that in those that may hold its nearest site."""
+    if site_count <= BLOCK_ROWS:
+        block = sites.toArrow()
+        tree = KdTree(_points(block["point"]))
+
+        def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for asking in map(pa.table, batches):
+                yield from search(tree, block, asking, _points(asking["point"])).to_batches()
+
+        return places.mapInArrow(search_batches, schema)
+
+    def search_block(asking: pa.Table, block: pa.Table) -> pa.Table:
+        return search(KdTree(_points(block["point"])), block, asking, _points(asking["point"]))
+
+    ranged = sites.repartitionByRange(math.ceil(site_count / BLOCK_ROWS), z_order("lon", "lat"), "point")
+    blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
+    routed = materialize(_route(places, blocks, reach))
+    lanes = materialize(routed.groupBy("_block").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_lanes")))
+    own_lane, every_lane = F.pmod(F.xxhash64(*places.columns), "_lanes"), F.expr("explode(sequence(0L, _lanes - 1))")
+    asking, answering = (
+        rows.join(lanes, "_block").withColumn("_lane", lane).withColumn("_task", F.struct("_block", "_lane"))
+        for rows, lane in ((routed, own_lane), (blocks, every_lane))
+    )
+    return (
+        asking.select("_task", *places.columns)
+        .groupBy("_task")
+        .cogroup(answering.select("_task", *sites.columns).groupBy("_task"))
+        .applyInArrow(search_block, schema)
+    )
 
 
-def _positions(sites: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct position."""
-    position = [*by, "lon", "lat"]
-    sites = _in_doubles(sites)
-    return sites.groupBy(position).agg(*aggregates) if aggregates else sites.select(position).distinct()
+def _route(places: DataFrame, blocks: DataFrame, reach: float | None) -> DataFrame:
+    """Each place once per ``_block`` that could matter to it, judging by one bounding box and one site per block.
 
+    A place that no block matters to still goes to one, so that it gets its empty answer.
+    """
+    axes = range(len(blocks.first()["point"]))
+    low, high = (F.array(*(extreme(F.col("point")[axis]) for axis in axes)) for extreme in (F.min, F.max))
+    boxes = blocks.groupBy("_block").agg(F.min("point"), low, high).toArrow()
+    numbers, tree = boxes["_block"].combine_chunks(), KdTree(*map(_points, boxes.columns[1:]))
 
-def _cube_sql(size: str, by: Sequence[str], prefix: str = "") -> str:
-    fields = [f"{prefix}{name} AS {name}" for name in by] + [f"floor({prefix}{a} / {size}) AS {a}" for a in "xyz"]
-    return f"struct({', '.join(fields)})"
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _points(batch["point"])
+            place, box = tree.nearest(points, _TIE_MARGIN_M) if reach is None else tree.touching(points, reach)
+            yield batch.take(place).append_column("_block", numbers.take(box))
+            remote = np.setdiff1d(np.arange(len(points)), place)
+            yield batch.take(remote).append_column("_block", pa.repeat(numbers[0], len(remote)))
 
+    return places.mapInArrow(route, f"{_ddl(places, *places.columns)}, _block int")
 
-def _build_tree(positions: DataFrame, top_size: float, summed: Sequence[str] = (), by: Sequence[str] = ()) -> _SiteTree:
-    sites = materialize(positions.withColumns(space_position()))
 
-    def in_cubes(levels: int) -> DataFrame:
-        """Each site on each level, with its ``cube`` there and the ``outer`` cube around that."""
-        size = f"({top_size}D / pow({_BRANCHING}, level))"
-        return sites.selectExpr("*", f"explode(sequence(0, {levels - 1})) AS level").selectExpr(
-            "*", f"{_cube_sql(size, by)} AS cube", f"{_cube_sql(f'({size} * {_BRANCHING})', by)} AS outer"
-        )
+def _in_space(rows: DataFrame, by: Sequence[str] = (), apart: float = 0) -> DataFrame:
+    """Add each position's ``point``. Two more axes, from a hash, hold rows that differ in ``by`` at least ``apart``."""
+    group = f"xxhash64({', '.join(by)})"
+    extra = [F.expr(f"({half}) * {apart}D") for half in (f"shiftright({group}, 32)", f"{group} & {2**32 - 1}") if by]
+    in_doubles = rows.withColumns({"lon": F.expr("double(lon)"), "lat": F.expr("double(lat)")})
+    return in_doubles.withColumn("point", F.array(*space_position(), *extra))
 
-    most_levels = 1 + math.ceil(math.log(top_size / _SMALLEST_CUBE_M, _BRANCHING))
-    occupancy = in_cubes(max(most_levels, 1)).where("level > 0").groupBy("level", "cube").count()
-    crowded, found = materialize_measured(
-        occupancy.where(F.col("count") > CROWDED_SITES).drop("count"), cubes=F.count("*"), deepest=F.max("level")
-    )
-    depth = 1 + (found["deepest"] or 0)
-    entries = _entries(in_cubes(depth), broadcast_if_small(crowded, found["cubes"] * 80), sites.columns, summed)
-    entries, sizes = materialize_measured(entries, **{f"level_{n}": F.expr(f"count_if(level = {n})") for n in range(depth)})
-    levels = [
-        broadcast_if_small(entries.where(f"level = {n}").drop("level"), sizes[f"level_{n}"] * _BYTES_PER_ENTRY)
-        for n in range(depth)
-    ]
-    return _SiteTree(levels, top_size, by)
-
-
-def _entries(in_cubes: DataFrame, crowded: DataFrame, columns: Sequence[str], summed: Sequence[str]) -> DataFrame:
-    """Each crowded cube as an entry of the cube around it, and each site as an entry of its smallest listed cube."""
-    site = f"struct({', '.join(name for name in columns if name not in summed)})"
-    in_crowded = in_cubes.join(crowded, ["level", "cube"], "left_semi")
-    summary = [
-        "struct(min(x) AS x, min(y) AS y, min(z) AS z) AS low",
-        "struct(max(x) AS x, max(y) AS y, max(z) AS z) AS high",
-        f"min({site}) AS site",
-        *(f"sum({name}) AS {name}" for name in summed),
-    ]
-    branches = (
-        in_crowded.groupBy("level", "outer", "cube")
-        .agg(*map(F.expr, summary))
-        .selectExpr("level - 1 AS level", "outer AS cube", "cube AS inner", "low", "high", "site", *summed)
-    )
-    leaves = (
-        in_crowded.unionByName(in_cubes.where("level = 0"))
-        .groupBy(*columns)
-        .agg(F.expr("max(struct(level, cube)) AS home"))
-        .selectExpr("home.*", "struct(x, y, z) AS low", "struct(x, y, z) AS high", f"{site} AS site", *summed)
-    )
-    entry = ", ".join(["inner", "low", "high", "site", *summed])
-    return branches.unionByName(leaves, allowMissingColumns=True).selectExpr("level", "cube", f"struct({entry}) AS entry")
+
+def _points(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(column)).reshape(len(column), -1 if len(column) else 0)
+
+
+def _ddl(df: DataFrame, *columns: str) -> str:
+    types = dict(df.dtypes)
+    return ", ".join(f"{name} {types[name]}" for name in columns)

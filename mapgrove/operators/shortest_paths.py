@@ -7,7 +7,6 @@ block, not once per link, and only the shared nodes travel between them.
 
 from __future__ import annotations
 
-import heapq
 import math
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from mapgrove.operators.components import component_labels
 from mapgrove.operators.scaling import materialize, materialize_counted, materialize_measured
 
-BLOCK_LINKS = 500_000
+BLOCK_LINKS = 250_000
 
 
 def shortest_distances(links: DataFrame, sources: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
@@ -36,7 +35,7 @@ def shortest_distances(links: DataFrame, sources: DataFrame, block_links: int =
 
     block_count = math.ceil(count / block_links)
     blocks = _cut_into_blocks(links, block_count)
-    terminals = _settle(blocks, _terminals(blocks, starts))
+    terminals = _settle(blocks, _terminals(blocks, starts), block_count)
     reached = _search(blocks, terminals, block_count, all_nodes=True)
     return reached.groupBy("node").agg(F.min("distance").alias("distance"))
 
@@ -62,21 +61,21 @@ def _terminals(blocks: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
-def _settle(blocks: DataFrame, terminals: DataFrame) -> DataFrame:
+def _settle(blocks: DataFrame, terminals: DataFrame, block_count: int) -> DataFrame:
     """The terminals with their final distances."""
     while True:
         terminals, measured = materialize_measured(terminals, busy=F.expr("collect_set(if(is_news, block, NULL))"))
         if not measured["busy"]:
             return terminals
         is_busy = F.expr(f"block IN ({', '.join(map(str, measured['busy']))})")
-        searched = _search(blocks.where(is_busy), terminals.where(is_busy), len(measured["busy"]), all_nodes=False)
+        searched = _search(blocks.where(is_busy), terminals.where(is_busy), block_count, all_nodes=False)
         compared = searched.unionByName(terminals.where(~is_busy).drop("is_news")).withColumn(
             "best", F.min("distance").over(Window.partitionBy("node"))
         )
         terminals = compared.selectExpr("block", "node", "best AS distance", "NOT best <=> distance AS is_news")
 
 
-def _search(blocks: DataFrame, terminals: DataFrame, tasks: int, all_nodes: bool) -> DataFrame:
+def _search(blocks: DataFrame, terminals: DataFrame, block_count: int, all_nodes: bool) -> DataFrame:
     """Distances within each block from its terminals: to all of its nodes, or only to the terminals."""
 
     def search(links: pa.Table, seeds: pa.Table) -> pa.Table:
@@ -84,7 +83,7 @@ def _search(blocks: DataFrame, terminals: DataFrame, tasks: int, all_nodes: bool
         seeded = np.searchsorted(nodes, seeds["node"])
         known = np.full(len(nodes), math.inf)
         known[seeded] = seeds["distance"].fill_null(math.inf)
-        distances = _dijkstra(*np.split(ends, 2), links["length"].to_numpy(), known)
+        distances = _relax(*np.split(ends, 2), links["length"].to_numpy(), known)
         wanted = np.arange(len(nodes)) if all_nodes else seeded
         return pa.table(
             {
@@ -94,25 +93,23 @@ def _search(blocks: DataFrame, terminals: DataFrame, tasks: int, all_nodes: bool
             }
         )
 
-    grouped_links = blocks.select("block", "src", "dst", "length").repartition(tasks, "block").groupBy("block")
-    grouped_seeds = terminals.select("block", "node", "distance").repartition(tasks, "block").groupBy("block")
+    grouped_links = blocks.select("block", "src", "dst", "length").repartitionById(block_count, "block").groupBy("block")
+    grouped_seeds = terminals.select("block", "node", "distance").repartitionById(block_count, "block").groupBy("block")
     return grouped_links.cogroup(grouped_seeds).applyInArrow(search, "block int, node bigint, distance double")
 
 
-def _dijkstra(first: np.ndarray, second: np.ndarray, lengths: np.ndarray, known: np.ndarray) -> np.ndarray:
+def _relax(first: np.ndarray, second: np.ndarray, lengths: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Follow the links of all nodes whose distance has just fallen, until none does."""
     tails = np.concatenate([first, second])
     order = np.argsort(tails)
-    offsets = np.searchsorted(tails[order], np.arange(len(known) + 1)).tolist()
-    heads, weights = np.concatenate([second, first])[order].tolist(), np.tile(lengths, 2)[order].tolist()
-    best = known.tolist()
-    queue = [(distance, node) for node, distance in enumerate(best) if distance < math.inf]
-    heapq.heapify(queue)
-    while queue:
-        distance, node = heapq.heappop(queue)
-        if distance > best[node]:
-            continue
-        for link in range(offsets[node], offsets[node + 1]):
-            if (further := distance + weights[link]) < best[heads[link]]:
-                best[heads[link]] = further
-                heapq.heappush(queue, (further, heads[link]))
-    return np.array(best)
+    offsets = np.searchsorted(tails[order], np.arange(len(known) + 1))
+    heads, weights = np.concatenate([second, first])[order], np.tile(lengths, 2)[order]
+    best, frontier = known.copy(), np.flatnonzero(np.isfinite(known))
+    while len(frontier):
+        degrees = offsets[frontier + 1] - offsets[frontier]
+        links = np.arange(degrees.sum()) + (offsets[frontier + 1] - degrees.cumsum()).repeat(degrees)
+        reached, offered = heads[links], best[frontier].repeat(degrees) + weights[links]
+        is_shorter = offered < best[reached]
+        np.minimum.at(best, reached[is_shorter], offered[is_shorter])
+        frontier = np.unique(reached[is_shorter])
+    return best

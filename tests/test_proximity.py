@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from mapgrove.operators import proximity
 from mapgrove.operators.proximity import chain_clusters, count_within, near_any, nearest_site
 from tests.brute_force import distance_m, grouped_by_label, groups_of
 from tests.support import assert_same_rows, rows_of
@@ -29,7 +30,12 @@ def _frame(spark, points):
     return spark.createDataFrame([(n, *point) for n, point in enumerate(points)], "id int, lon double, lat double")
 
 
-def _check_nearest(spark):
+@pytest.fixture(params=[10_000, 40], ids=["one block", "many blocks"])
+def any_blocks(request, monkeypatch):
+    monkeypatch.setattr(proximity, "BLOCK_ROWS", request.param)
+
+
+def test_nearest_site(spark, any_blocks):
     expected = [
         (n, *min((distance_m(place, site), number) for number, site in enumerate(SITES))[::-1])
         for n, place in enumerate(PLACES)
@@ -43,7 +49,8 @@ def _check_nearest(spark):
     )
 
 
-def _check_counts(spark, reach):
+@pytest.mark.parametrize("reach", [90, 3_000_000])
+def test_count_within(spark, any_blocks, reach):
     kinds = {"even": F.col("id") % 2 == 0, "odd": F.col("id") % 2 == 1}
     expected = [
         (n, *(sum(distance_m(place, site) <= reach for site in SITES[first::2]) for first in (0, 1)))
@@ -52,20 +59,6 @@ def _check_counts(spark, reach):
     assert_same_rows(count_within(_frame(spark, PLACES), _frame(spark, SITES), "id", reach, kinds), expected)
 
 
-def test_nearest_site(spark):
-    _check_nearest(spark)
-
-
-@pytest.mark.parametrize("reach", [90, 3_000_000])
-def test_count_within(spark, reach):
-    _check_counts(spark, reach)
-
-
-def test_sites_too_many_to_broadcast_give_the_same_results(spark, no_broadcast):
-    _check_nearest(spark)
-    _check_counts(spark, 900)
-
-
 def test_equal_distances_go_to_the_lowest_key(spark):
     for sites in ([(10.1, 5.0), (10.3, 5.0)], [(10.3, 5.0), (10.1, 5.0)]):
         assert nearest_site(_frame(spark, [(10.2, 5.0)]), _frame(spark, sites), "id", ["id"]).first().site.id == 0
@@ -75,17 +68,17 @@ def test_without_sites_every_place_is_still_listed(spark):
     assert rows_of(nearest_site(_frame(spark, PLACES[:1]), _frame(spark, []), "id", ["id"])) == [(0, None, None)]
 
 
-def test_near_any(spark):
+def test_near_any(spark, any_blocks):
     expected = [(n,) for n, place in enumerate(PLACES) if any(distance_m(place, site) <= 8 for site in SITES)]
     assert_same_rows(near_any(_frame(spark, PLACES), _frame(spark, SITES), "id", 8), expected)
 
 
 @pytest.mark.parametrize(("reach", "kinds"), [(15, 1), (200, 2)])
-def test_chain_clusters(spark, reach, kinds):
+def test_chain_clusters(spark, any_blocks, reach, kinds):
     links = [
         (a, b)
         for a, b in itertools.combinations(range(len(SITES)), 2)
         if a % kinds == b % kinds and distance_m(SITES[a], SITES[b]) <= reach
     ]
-    labelled = chain_clusters(_frame(spark, SITES).withColumn("kind", F.col("id") % kinds), reach, by=["kind"])
+    labelled = chain_clusters(_frame(spark, SITES).withColumn("kind", F.col("id") % kinds), "id", reach, by=["kind"])
     assert grouped_by_label(rows_of(labelled.select("id", "label"))) == groups_of(range(len(SITES)), links)
