@@ -32,7 +32,10 @@ def with_preceding(
     totals |= {name: (value, F.max, F.greatest) for name, value in (maxima or {}).items()}
     in_range = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
     local, measured = materialize_measured(
-        df.repartitionByRange(*by, *order)
+        # The partition that a row comes from lets a range end within a huge tie.
+        df.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*by, *order, "_source")
+        .drop("_source")
         .withColumn("_range", F.spark_partition_id())
         .withColumns({name: aggregate(value).over(in_range) for name, (value, aggregate, _) in totals.items()}),
         last_range=F.max("_range"),

@@ -79,7 +79,8 @@ def amenity_counts(
     if limit is not None:
         places = cap_rows(places, limit, order_by=["id", "type", "lat", "lon"])
     if mode == "literal":
-        places = cast_columns(places, ["lat", "lon"], "float")
+        # The way through doubles gives the same floats, and spares Java from printing and parsing each decimal.
+        places = cast_columns(cast_columns(places, to="double"), to="float")
     return count_by_region(assign_region(places, regions))
 
 

@@ -49,7 +49,8 @@ def assemble_multipolygons(areas: DataFrame, planet: DataFrame) -> DataFrame:
     """
     members = relation_members(areas).where("member_type = 'way' AND role IN ('outer', 'inner')")
     members = members.selectExpr("relation_id", "role", "member_id AS way_id")
-    used = materialize(ways(planet).select("id", "nds").join(members.selectExpr("way_id AS id"), "id", "left_semi"))
+    used_ids = members.selectExpr("way_id AS id").distinct()
+    used = materialize(ways(planet).select("id", "nds").join(used_ids, "id", "left_semi"))
     ends = used.selectExpr(
         "*", "size(nds) AS listed", "get(nds, 0).ref AS first", "try_element_at(nds, -1).ref AS last"
     )

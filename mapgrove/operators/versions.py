@@ -58,9 +58,9 @@ def join_as_of(probes: DataFrame, history: DataFrame, key: str, name: str, time:
     paired with every version of its key, and a key with very many of either is spread over many tasks.
     """
     state = F.struct("version", *history.drop(key, time, "version").columns)
-    # Versions sort before the probes of the same moment, and the hash lets a range end among those probes.
+    # The flag is null for versions, so they sort before the probes of the same moment.
     timeline = history.select(key, time, state.alias("_state")).unionByName(
-        probes.withColumn("_probe", F.xxhash64(*probes.columns)), allowMissingColumns=True
+        probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True
     )
-    scanned = with_preceding(timeline, [key], [time, "_probe"], maxima={name: "_state"})
-    return scanned.where("_probe IS NOT NULL").select(*probes.columns, name)
+    scanned = with_preceding(timeline, [key], [time, "_is_probe"], maxima={name: "_state"})
+    return scanned.where("_is_probe").select(*probes.columns, name)

@@ -17,16 +17,12 @@ from mapgrove.sources.sparse_text import parse_lines, to_dense
 from mapgrove.sources.tables import read_table
 
 
-def store_parsed_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Write the readable lines to ``<output>/digits``, by folder, and the faulty ones to ``<output>/quarantine``.
-
-    Returns all lines with their status, and the stored readable ones.
-    """
+def parse_and_quarantine(lines: DataFrame, output: str) -> DataFrame:
+    """All lines, parsed; those with a bad label or pair are also written to ``<output>/quarantine``."""
     parsed = materialize(parse_lines(spread(lines), DIGIT_WIDTH, DIGIT_CLASSES))
     faulty = parsed.where("status IN ('bad_label', 'bad_pair')")
     write_table(faulty.select("line_id", "folder", "line", "status"), f"{output}/quarantine")
-    readable = parsed.where("status = 'ok'").select("line_id", "folder", "label", "features")
-    return parsed, write_table(readable, f"{output}/digits", partition_by=["folder"])
+    return parsed
 
 
 def store_gallery(scored_sample: DataFrame, path: str, by: list[str]) -> DataFrame:
@@ -37,10 +33,16 @@ def store_gallery(scored_sample: DataFrame, path: str, by: list[str]) -> DataFra
 
 
 def digit_lines_parse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every line's status and, if it is readable, its label and dense pixels; faulty lines are quarantined."""
-    parsed, _ = store_parsed_lines(read_table(spark, data_dir, "digit_lines"), output_folder(spark, output))
+    """Every line's status and, if it is readable, its label and dense pixels.
+
+    The readable lines are stored in ``<output>/digits``, by folder, and the faulty ones are quarantined.
+    """
+    folder = output_folder(spark, output)
+    parsed = parse_and_quarantine(read_table(spark, data_dir, "digit_lines"), folder)
     nonzero = F.array_size("features.indices").alias("nonzero")
-    return parsed.select("line_id", "folder", "status", "label", nonzero, to_dense().alias("features"))
+    dense = parsed.select("line_id", "folder", "status", "label", nonzero, to_dense().alias("features"))
+    write_table(dense.where("status = 'ok'"), f"{folder}/digits", partition_by=["folder"])
+    return dense
 
 
 def digit_mean_images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def facility_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
         *ENTITY_KEY, "version", "edited_at", F.when(F.col("visible"), matched_value()).alias("new_kind")
     )
     ever_medical = versions.where("new_kind IS NOT NULL").select(ENTITY_KEY).distinct()
-    relevant = versions.join(materialize(ever_medical), ENTITY_KEY, "left_semi").distinct()
+    relevant = versions.distinct().join(materialize(ever_medical), ENTITY_KEY, "left_semi")
     event = "CASE WHEN old_kind IS NULL THEN 'opened' WHEN new_kind IS NULL THEN 'closed' ELSE 'retyped' END AS event"
     return (
         with_previous(relevant, "new_kind", "old_kind")
@@ -80,10 +80,10 @@ def county_facilities_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     first_year, last_year = history.agg(F.min("year"), F.max("year")).first()
     versions = nodes(history).withColumn("counts", F.col("visible") & matched_value().isNotNull())
     ever_counted = materialize(versions.where("counts").select("id").distinct())
-    relevant = versions.select("id", "year", "version", "counts", "lon", "lat").join(ever_counted, "id", "left_semi")
+    yearly = latest_versions(versions.select("id", "year", "version", "counts", "lon", "lat"), ["id", "year"])
     by_year = Window.partitionBy("id").orderBy("year")
     states = (
-        latest_versions(relevant, ["id", "year"])
+        yearly.join(ever_counted, "id", "left_semi")
         .withColumn("highest", F.max("version").over(by_year))
         .where("version = highest")
         .withColumn("replaced", F.lead("year").over(by_year))

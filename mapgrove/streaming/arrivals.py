@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,24 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mapgrove.session import session_setting
 from mapgrove.sources import files
 from mapgrove.sources.sinks import write_table
 from mapgrove.sources.tables import SCHEMAS, read_table
 
 REPLAY_BATCHES = 3
 
+_LEAST_STATE_PARTITIONS = 4
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Arrivals:
     """A folder in which Parquet files arrive.
 
     With an ``interval`` such as ``"1 minute"`` a job keeps watching it; otherwise it ends once it has caught up.
+    ``state_partitions`` replaces the session's number of shuffle partitions, and is fixed when a job first starts.
     """
 
     spark: SparkSession
     path: str
     files_per_batch: int = 1_000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of ``table``."""
@@ -36,7 +44,8 @@ class Arrivals:
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a stream, or resume it if ``checkpoint`` exists."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        with _starting, session_setting(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def start_storing(
         self, results: DataFrame, mode: str, store: Callable[[DataFrame, str], bool], checkpoint: str
@@ -57,7 +66,8 @@ class Arrivals:
 def replay(spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = REPLAY_BATCHES) -> Arrivals:
     """Deliver a stored table to ``<folder>/arrivals``, unchanged and in no particular order, to backfill a stream.
 
-    A finished delivery is not repeated, so a stopped backfill can be started again.
+    A finished delivery is not repeated, so a stopped backfill can be started again. The state gets a partition for
+    each split of the table.
     """
     path, finished = f"{folder}/arrivals", f"{folder}/_delivered"
     if not files.exists(spark, finished):
@@ -65,7 +75,8 @@ def replay(spark: SparkSession, data_dir: str, table: str, folder: str, batches:
         write_table(rows, path, partition_by=["delivery"])
         files.touch(spark, finished)
     file_count = len(spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles())
-    return Arrivals(spark, path, files_per_batch=max(1, -(-file_count // batches)))
+    per_batch = max(1, math.ceil(file_count / batches))
+    return Arrivals(spark, path, per_batch, state_partitions=max(per_batch, _LEAST_STATE_PARTITIONS))
 
 
 def finish(*queries: StreamingQuery) -> None:

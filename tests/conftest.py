@@ -1,11 +1,10 @@
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from mapgrove.operators import scaling
-from mapgrove.session import build_session
+from mapgrove.session import build_session, session_setting
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 from tests.support import data_folder
@@ -19,6 +18,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The tests are too short for the optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -47,21 +48,12 @@ def odd_dir(spark, tmp_path_factory) -> str:
 def no_broadcast(spark, monkeypatch) -> Iterator[None]:
     """Make every size check fail, as it would on huge data."""
     monkeypatch.setattr(scaling, "BROADCAST_BYTES", 0)
-    with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
 
 
 @pytest.fixture
 def many_partitions(spark) -> Iterator[None]:
     """Keep Spark from merging tiny shuffle partitions, so that groups really are split over tasks."""
-    with _setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         yield
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)

@@ -1,7 +1,9 @@
 """Every job whose result SQL can state, compared with that SQL in DuckDB."""
 
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from mapgrove.catalog import jobs
@@ -17,15 +19,37 @@ def _sql_of(name: str, job) -> str | None:
     return None
 
 
-STATED = [pytest.param(job, sql, id=name) for name, job in jobs().items() if (sql := _sql_of(name, job))]
+STATED = {name: sql for name, job in jobs().items() if (sql := _sql_of(name, job))}
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, odd_dir, sample_dir):
+    """The selected jobs' results and their tables. Small jobs mostly wait for planning, so several run at once."""
+    folders = {"odd": odd_dir, "sample": sample_dir}
+    selected = (item.callspec.params for item in request.session.items if item.function is test_job_matches_its_sql)
+
+    def run(name: str, tables: str):
+        return jobs()[name](spark, folders[tables]).toArrow(), folders[tables]
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 def test_no_statement_goes_unused():
     assert len(STATED) == 59
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-@pytest.mark.parametrize(("job", "sql"), STATED)
-def test_job_matches_its_sql(spark, request, job, sql, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(job(spark, data_dir), run_sql(sql, data_dir), tolerance=1e-7)
+@pytest.mark.parametrize("tables", ["odd", "sample"])
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql(results, name, tables):
+    found, data_dir = results[name, tables].result()
+    expected = run_sql(STATED[name], data_dir)
+    assert found.column_names == expected.column_names
+    assert [_kind(field.type) for field in found.schema] == [_kind(field.type) for field in expected.schema]
+    assert_same_rows(found, expected, tolerance=1e-7)
+
+
+def _kind(column_type: pa.DataType) -> object:
+    """The type, without the names of inner fields and time zones, which the two engines choose differently."""
+    return column_type.id if pa.types.is_nested(column_type) or pa.types.is_timestamp(column_type) else column_type

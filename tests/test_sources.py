@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mapgrove.plans import boundaries, digits, extraction, features, geometries, ingest
-from mapgrove.session import shared_folder
+from mapgrove.session import session_setting, shared_folder
 from mapgrove.sources.shapefiles import read_boundaries
 from mapgrove.sources.sinks import copy_to_orc, write_result, write_table
 from mapgrove.sources.sparse_text import format_line, read_libsvm, read_numbered_lines, to_dense, well_formed
@@ -160,11 +160,8 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(300)]
     for name, part in (("b.txt", lines[100:]), ("a.txt", lines[:100])):
         (tmp_path / name).write_text("\n".join(part) + "\n")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
-    try:
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 200):
         assert_same_rows(read_numbered_lines(spark, str(tmp_path)), enumerate(lines))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_parsed_lines_are_stored_or_quarantined(spark, odd_dir, tmp_path):
