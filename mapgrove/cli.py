@@ -14,16 +14,24 @@ from mapgrove.catalog import jobs
 from mapgrove.functions.boxes import NATIONAL_BOX, Box
 from mapgrove.functions.tags import MEDICAL_KEYS, MEDICAL_VALUES
 from mapgrove.plans import binary_training, digit_training, extraction, generated, maps
-from mapgrove.plans.datasets import FOLDS, POINT_WIDTH
+from mapgrove.plans.datasets import FOLDS, POINT_WIDTH, saved_trees
 from mapgrove.session import build_session
 from mapgrove.sources.shapefiles import read_boundaries
 from mapgrove.sources.sinks import preview, run_folder, write_table
 from mapgrove.sources.synthetic import classification_table
-from mapgrove.sources.tables import read_entities
+from mapgrove.sources.tables import read_entities, read_table
+from mapgrove.streaming import digit_scoring, edits, temperatures
+from mapgrove.streaming.arrivals import Arrivals, finish
 
 _SNAPSHOT_HELP = "the map snapshot: ORC, or Parquet if the path ends in .parquet"
 _TABLES_HELP = "the folder of input tables, each as <name>.parquet"
 
+_PLAIN_STREAMS = {
+    "entities": edits.track_latest_entities,
+    "daily-counts": edits.track_daily_counts,
+    "temperatures": temperatures.track_records,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -80,6 +88,18 @@ def _digits(spark: SparkSession, args: argparse.Namespace) -> None:
     write_table(digit_training.classify_text_folders(spark, args.train, args.test, folder), f"{folder}/predictions")
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a stored table current from a folder of arriving Parquet files; a restart carries on where it stopped."""
+    arrivals = Arrivals(spark, args.arrivals, args.files_per_batch, args.interval)
+    if args.stream == "county-counts":
+        counties = read_table(spark, args.data_dir, "county_shapes")
+        finish(edits.track_county_counts(arrivals, counties, args.output))
+    elif args.stream == "digits":
+        finish(*digit_scoring.track_digits(arrivals, saved_trees(spark, args.data_dir, "digits"), args.output))
+    else:
+        finish(_PLAIN_STREAMS[args.stream](arrivals, args.output))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job of the list on a folder of input tables."""
     job = jobs()[args.job]
@@ -110,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     for published in (hospital_map, facility_map):
         published.add_argument("output_root")
         published.add_argument("prefix")
-        published.add_argument("--run-time", type=datetime.fromisoformat, help="the time of a stopped run, to finish it")
+        published.add_argument("--run-time", type=datetime.fromisoformat, help="that of a stopped run, to finish it")
     hospital_map.add_argument("--planet", required=True, help=_SNAPSHOT_HELP)
     hospital_map.add_argument("--counties", required=True, help="a zipped shapefile")
     hospital_map.add_argument("--states", required=True, help="a zipped shapefile")
@@ -132,6 +152,14 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("train", "test", "output_root", "prefix"):
         digits.add_argument(name)
 
+    watch = command("watch", _watch)
+    watch.add_argument("stream", choices=[*_PLAIN_STREAMS, "county-counts", "digits"])
+    watch.add_argument("arrivals")
+    watch.add_argument("output")
+    watch.add_argument("--data-dir", default=".", help="the folder with county_shapes or model_trees, where needed")
+    watch.add_argument("--interval", help="such as '1 minute'; without it the job ends once it has caught up")
+    watch.add_argument("--files-per-batch", type=int, default=Arrivals.files_per_batch)
+
     run = command("run", _run)
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir", help=_TABLES_HELP)

@@ -1,4 +1,4 @@
-"""Feature vectors held as ``array<double>``."""
+"""Feature vectors, held as ``array<double>`` or as a sparse struct of ``size``, ``indices`` and ``values``."""
 
 from __future__ import annotations
 
@@ -13,6 +13,15 @@ def is_complete(width: int, features: str = "features") -> Column:
     return F.expr(f"coalesce(size({features}) = {int(width)} AND {finite}, false)")
 
 
+def sparse_entries(features: str = "features") -> Column:
+    """One row of ``feature`` and ``value`` per stated value, and one more with the feature -1 for the vector itself.
+
+    Grouping these rows therefore counts the vectors too, even empty ones, without a second pass.
+    """
+    pairs = f"arrays_zip(array_append({features}.indices, -1), array_append({features}.values, 0D))"
+    return F.expr(f"inline({pairs})").alias("feature", "value")
+
+
 def reshape(rows: int, columns: int, features: str = "features") -> Column:
     """A vector as a matrix, filled row by row."""
     return F.expr(f"transform(sequence(0, {rows - 1}), row -> slice({features}, row * {columns} + 1, {columns}))")

@@ -12,7 +12,13 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCol, HasRawPredictionCol
+from pyspark.ml.param.shared import (
+    HasFeaturesCol,
+    HasLabelCol,
+    HasPredictionCol,
+    HasProbabilityCol,
+    HasRawPredictionCol,
+)
 from pyspark.ml.util import (
     DefaultParamsReadable,
     DefaultParamsReader,
@@ -38,9 +44,9 @@ class _BoostingParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabil
     rounds = Param(Params._dummy(), "rounds", "number of boosting rounds", TypeConverters.toInt)
     learning_rate = Param(Params._dummy(), "learning_rate", "factor on every leaf", TypeConverters.toFloat)
     max_depth = Param(Params._dummy(), "max_depth", "most splits on a path", TypeConverters.toInt)
-    colsample_bytree = Param(Params._dummy(), "colsample_bytree", "each tree's share of features", TypeConverters.toFloat)
+    colsample_bytree = Param(Params._dummy(), "colsample_bytree", "a tree's share of features", TypeConverters.toFloat)
     min_split_gain = Param(Params._dummy(), "min_split_gain", "gain that a split must exceed", TypeConverters.toFloat)
-    min_child_weight = Param(Params._dummy(), "min_child_weight", "least hessian sum of a child", TypeConverters.toFloat)
+    min_child_weight = Param(Params._dummy(), "min_child_weight", "a child's least hessian sum", TypeConverters.toFloat)
     l2 = Param(Params._dummy(), "l2", "L2 penalty on the leaves", TypeConverters.toFloat)
     seed = Param(Params._dummy(), "seed", "seed for the choice of each tree's features", TypeConverters.toInt)
 
@@ -151,4 +157,5 @@ def predict(model: BoostedTreesModel, rows: DataFrame) -> DataFrame:
 
 def predict_proba(model: BoostedTreesModel, rows: DataFrame) -> DataFrame:
     """Add ``probabilities``, an array with one value per class."""
-    return model.transform(rows).select(*rows.columns, vector_to_array(model.getProbabilityCol()).alias("probabilities"))
+    probabilities = vector_to_array(F.col(model.getProbabilityCol()))
+    return model.transform(rows).select(*rows.columns, probabilities.alias("probabilities"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mapgrove.functions.vectors import sparse_entries
 from mapgrove.ml.growth import BoostingSettings
 from mapgrove.operators.ordered import with_preceding
 from mapgrove.operators.scaling import materialize_measured
@@ -20,11 +21,7 @@ def best_root_splits(examples: DataFrame, settings: BoostingSettings) -> DataFra
     """
     classes = range(settings.classes)
     counted = [f"class_{number}" for number in classes]
-    # Every row also has an entry for the feature -1, whose counts are therefore the totals.
-    entries = examples.selectExpr(
-        "label",
-        "inline(arrays_zip(array_append(features.indices, -1), array_append(features.values, 1D))) AS (feature, value)",
-    )
+    entries = examples.select("label", sparse_entries())
     counts, totals = materialize_measured(
         entries.groupBy("feature", "value").agg(*(F.expr(f"count_if(label = {n}) AS class_{n}") for n in classes)),
         **{name: F.expr(f"coalesce(sum(if(feature = -1, {name}, 0)), 0)") for name in counted},

@@ -22,6 +22,7 @@ from mapgrove.sources.sparse_text import to_matrix
 
 STUMP_SCHEMA = "round_no int, feature int, threshold double, low_leaf double, high_leaf double, log_loss double"
 
+_OPEN_VALUE_COLUMNS = ["cell", "value", "g", "h", "earlier_g", "earlier_h", "total_g", "total_h"]
 _MIN_SIDE_WEIGHT = 1.0
 _TIE = 1e-10
 _BOUND_SLACK = 1e-8
@@ -50,7 +51,8 @@ def boost_stumps(
     """One row per round of logistic boosting, with its split, its leaves and the mean ``log_loss`` after it.
 
     Rows below the threshold go low. Both sides need a hessian sum of at least 1, and the rows end early if no split
-    has that. Scores within a relative 1e-10 tie, and go to the lowest feature and threshold. ``bins`` affects speed only.
+    has that. Scores within a relative 1e-10 tie, and go to the lowest feature and threshold. The number of ``bins``
+    affects speed only.
     """
     stored, count = materialize_counted(examples.selectExpr(f"{row_id} AS row_id", "label", "features"))
     cuts = repeatable_cuts(stored, count, width, bins)
@@ -118,29 +120,24 @@ def _best_split(blocks: DataFrame, stumps: Sequence[_Stump], binned: _BinSums) -
             g, h, _ = _derivatives(values, labels, stumps)
             cells = codes + first_cells
             rows, features = np.nonzero(is_open[cells])
-            found = {"cell": cells[rows, features], "value": values[rows, features], "g": g[rows], "h": h[rows]}
-            yield pa.record_batch(found)
-
-    cells = np.flatnonzero(is_open)
-    context = {"cell": cells, "earlier_g": earlier_g.ravel()[cells], "earlier_h": earlier_h.ravel()[cells]}
-    context |= {name: np.full(len(cells), value) for name, value in (("total_g", total_g), ("total_h", total_h))}
-    contenders = _contenders(
-        blocks.mapInArrow(open_values, "cell bigint, value double, g double, h double"),
-        blocks.sparkSession.createDataFrame(pa.table(context)),
-    ).collect()
+            cell = cells[rows, features]
+            context = [earlier_g.take(cell), earlier_h.take(cell), *np.full((len(cell), 2), (total_g, total_h)).T]
+            yield pa.record_batch([cell, values[rows, features], g[rows], h[rows], *context], _OPEN_VALUE_COLUMNS)
+
+    schema = ", ".join(f"{name} {'bigint' if name == 'cell' else 'double'}" for name in _OPEN_VALUE_COLUMNS)
+    contenders = _contenders(blocks.mapInArrow(open_values, schema)).collect()
     top = max((row.score for row in contenders), default=0.0)
     return min((row for row in contenders if row.score >= top * (1 - _TIE)), default=None)
 
 
-def _contenders(values: DataFrame, context: DataFrame) -> DataFrame:
+def _contenders(values: DataFrame) -> DataFrame:
     """The few splits of each open bin that tie with its best and beat all lower thresholds."""
     earlier = Window.partitionBy("cell").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        values.groupBy("cell", "value")
+        values.groupBy(values.drop("g", "h").columns)
         .agg(F.expr("sum(g) AS g"), F.expr("sum(h) AS h"))
         .withColumns({"g": F.sum("g").over(earlier), "h": F.sum("h").over(earlier)})
-        .join(context, "cell")
         .selectExpr(
             "cell",
             "value",

@@ -11,7 +11,7 @@ import numpy as np
 class Tree(NamedTuple):
     """One array element per node, with the root at 0.
 
-    A node sends a row to ``children[node, 0]`` if its ``feature`` is below ``threshold``, else to ``children[node, 1]``.
+    A node sends a row to the first of its ``children`` if its ``feature`` is below ``threshold``, else to the second.
     A leaf is its own child, so all rows can take ``depth`` steps together.
     """
 

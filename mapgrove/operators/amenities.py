@@ -9,26 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapgrove.functions.boxes import NATIONAL_BOX, Box
-from mapgrove.functions.tags import MEDICAL_KEYS, MEDICAL_VALUES, element_count, matched_value, tag
-from mapgrove.operators.entities import in_bbox, located_nodes, nodes, resolve_way_nodes, way_vertices, ways, with_tags
-from mapgrove.operators.scaling import broadcast_if_small
+from mapgrove.functions.tags import MEDICAL_KEYS, MEDICAL_VALUES, matched_value, tag
+from mapgrove.operators.entities import (
+    in_bbox,
+    located_nodes,
+    nodes,
+    resolve_way_nodes,
+    select_with_nodes,
+    way_vertices,
+    ways,
+    with_tags,
+)
 
 Mode = Literal["literal", "intended"]
 
 PLACE_COLUMNS = ["id", "type", "tags", "lat", "lon"]
-_BYTES_PER_VERTEX = 40
-
-
-def listed_nodes(planet: DataFrame, way_rows: DataFrame) -> DataFrame:
-    """Located nodes among which are all that ``way_rows`` name.
-
-    The vertices of a few selected ways are broadcast to sift the nodes during their scan, which spares the largest
-    table of all a shuffle. With too many vertices for that, the caller's own join does the sifting.
-    """
-    listed = way_vertices(way_rows).selectExpr("node_id AS id")
-    vertex_count = way_rows.agg(F.sum(element_count("nds"))).first()[0] or 0
-    sieve = broadcast_if_small(listed, vertex_count * _BYTES_PER_VERTEX)
-    return located_nodes(planet) if sieve is listed else located_nodes(planet).join(sieve, "id", "left_semi")
 
 
 def entity_points(selected: DataFrame, planet: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -37,8 +32,8 @@ def entity_points(selected: DataFrame, planet: DataFrame, keep: Sequence[str] =
     A node stands at its own position, and a way at its first vertex that is a located node of ``planet``. Entities
     without a position drop out.
     """
-    way_rows = ways(selected)
-    vertices = resolve_way_nodes(way_vertices(way_rows, *keep), listed_nodes(planet, way_rows))
+    selected, located = select_with_nodes(selected.select("type", "id", *keep, "lat", "lon", "nds"), planet)
+    vertices = resolve_way_nodes(way_vertices(ways(selected), *keep), located)
     way_points = (
         vertices.groupBy("way_id")
         .agg(F.min_by(F.struct(*keep, "lat", "lon"), "position").alias("first"))
@@ -53,8 +48,9 @@ def facility_points(
     values: Sequence[str] = MEDICAL_VALUES,
     box: Box | None = None,
 ) -> DataFrame:
-    """One point per tagged node or way: ``type``, ``id``, ``amenity`` (the matched value), ``name``, ``lat``, ``lon``."""
-    described = with_tags(planet, keys, values).withColumns({"amenity": matched_value(keys, values), "name": tag("name")})
+    """``type``, ``id``, ``amenity`` (the matched value), ``name``, ``lat`` and ``lon`` of each tagged node or way."""
+    tagged = with_tags(planet.where("type != 'relation'"), keys, values)
+    described = tagged.withColumns({"amenity": matched_value(keys, values), "name": tag("name")})
     points = entity_points(described, planet, keep=["amenity", "name"])
     return in_bbox(points, box) if box else points
 

@@ -1,9 +1,9 @@
 """Finding the nodes, outlines and relations that describe one and the same medical facility.
 
 Three kinds of evidence join two descriptions: a node lies in an outline; a relation that stands for one place, unlike
-a network of branches, lists a member; or two of the same kind and name stand close together. Names guard the first
-two, so a practice inside a hospital stays a facility of its own, and a nameless description never ties together two
-that are named differently.
+a network of branches, lists a member; or two of the same kind and name stand close together. A member that is only its
+relation's perimeter, entrance or label always joins it. Otherwise names guard the first two kinds, so a practice inside
+a hospital stays a facility of its own, and a nameless description never ties together two that are named differently.
 """
 
 from __future__ import annotations
@@ -11,29 +11,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapgrove.functions.tags import tag
-from mapgrove.operators.amenities import entity_points, listed_nodes
+from mapgrove.functions.tags import has_tag, tag
+from mapgrove.operators.amenities import entity_points
 from mapgrove.operators.components import component_labels, describe_groups
 from mapgrove.operators.containment import points_in_outlines
-from mapgrove.operators.entities import ENTITY_KEY, entity_name, relation_members, relations, ways, with_tags
+from mapgrove.operators.entities import ENTITY_KEY, entity_name, relation_members, relations, select_with_nodes, ways
+from mapgrove.operators.frames import union_all
 from mapgrove.operators.proximity import chain_links
 from mapgrove.operators.scaling import materialize
 from mapgrove.operators.way_shapes import outlines
 
 SAME_NAME_M = 150
-GROUPING_RELATIONS = ("network", "route", "collection")
+
+# The types of relation that group several places, and the roles of members that are no place of their own.
+GROUPING_TYPES = ("network", "route", "collection")
+PART_ROLES = ("perimeter", "outer", "outline", "entrance", "label")
 
 # Accented Latin letters, and the plain letters that they are compared as.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
+_NOT_COMPARED = r"[^\p{L}\p{M}\p{N}]|\p{InCombiningDiacriticalMarks}"
 
 _PRECEDENCE = "struct(array_position(array('relation', 'way', 'node'), type) AS tier, id, type)"
 
 
 def name_key(name: Column) -> Column:
     """A name without case, accents, spacing and punctuation; null if nothing is left."""
-    letters = F.regexp_replace(F.translate(F.lower(name), _ACCENTED, _PLAIN), r"[^\p{L}\p{M}\p{N}]|[̀-ͯ]", "")
-    return F.nullif(letters, F.lit(""))
+    return F.nullif(F.regexp_replace(F.translate(F.lower(name), _ACCENTED, _PLAIN), _NOT_COMPARED, ""), F.lit(""))
 
 
 def match_descriptions(planet: DataFrame, same_name_m: float = SAME_NAME_M) -> DataFrame:
@@ -41,31 +45,22 @@ def match_descriptions(planet: DataFrame, same_name_m: float = SAME_NAME_M) -> D
 
     A facility is named after its most comprehensive description: a relation before a way before a node.
     """
-    medical = materialize(
-        with_tags(planet)
-        .where((F.col("type") != "relation") | ~F.coalesce(tag("type").isin(*GROUPING_RELATIONS), F.lit(False)))
-        .select(
-            *ENTITY_KEY, "lat", "lon", "nds", "members", tag("amenity").alias("amenity"), tag("name").alias("name")
-        )
-    )
-    members = relation_members(relations(medical)).selectExpr("relation_id", "member_type AS type", "member_id AS id")
+    is_grouping = (F.col("type") == "relation") & has_tag(["type"], GROUPING_TYPES)
+    columns = [*ENTITY_KEY, "lat", "lon", "nds", "members", tag("amenity").alias("amenity"), tag("name").alias("name")]
+    medical, located = select_with_nodes(planet.where(has_tag() & ~is_grouping).select(columns), planet)
+    members = relation_members(relations(medical)).withColumnsRenamed({"member_type": "type", "member_id": "id"})
     described = materialize(_describe(medical, members, planet))
     positioned = described.where("lat IS NOT NULL AND NOT (lat = 0 AND lon = 0)")
 
     inner_nodes = positioned.where("type = 'node'").selectExpr("vertex AS part", "lon", "lat")
-    buildings = outlines(ways(medical), listed_nodes(planet, ways(medical)))
-    enclosed = points_in_outlines(inner_nodes, buildings).selectExpr("concat('way/', way_id) AS whole", "part")
-    listed = members.selectExpr("concat('relation/', relation_id) AS whole", "concat(type, '/', id) AS part")
+    enclosed = points_in_outlines(inner_nodes, outlines(ways(medical), located))
+    listed = members.select(F.expr("'relation/' || relation_id AS whole"), entity_name().alias("part"), "role")
+    pairs = enclosed.selectExpr("'way/' || way_id AS whole", "part", "'' AS role").unionByName(listed)
     namesakes = chain_links(positioned.where("name_key IS NOT NULL"), "vertex", same_name_m, by=["amenity", "name_key"])
-    links = _compatible(enclosed.unionByName(listed), described).unionByName(namesakes)
-    labelled = described.join(component_labels(links), "vertex", "left").selectExpr(
-        *ENTITY_KEY,
-        "amenity",
-        "name",
-        "lat",
-        "lon",
-        "coalesce(label, vertex) AS label",
-        f"{_PRECEDENCE} AS precedence",
+
+    labels = component_labels(_compatible(pairs, described).unionByName(namesakes))
+    labelled = described.join(labels, "vertex", "left").selectExpr(
+        *ENTITY_KEY, "amenity", "name", "lat", "lon", "coalesce(label, vertex) AS label", f"{_PRECEDENCE} AS precedence"
     )
     return describe_groups(labelled, "precedence", "lead", "members").selectExpr(
         "lead.type AS facility_type", "lead.id AS facility_id", *ENTITY_KEY, "amenity", "name", "lat", "lon"
@@ -74,54 +69,47 @@ def match_descriptions(planet: DataFrame, same_name_m: float = SAME_NAME_M) -> D
 
 def merge_descriptions(matched: DataFrame) -> DataFrame:
     """One row per facility: its kind, name and position, each from the first description that has it, and counts."""
-
-    def first_known(value: str, known: str) -> str:
-        return f"min_by({value}, if({known} IS NULL, NULL, {_PRECEDENCE}))"
-
-    return matched.groupBy("facility_type", "facility_id").agg(
-        F.expr(f"{first_known('amenity', 'amenity')} AS amenity"),
-        F.expr(f"{first_known('name', 'name')} AS name"),
-        F.expr(f"{first_known('lat', 'lat')} AS lat"),
-        F.expr(f"{first_known('lon', 'lat')} AS lon"),
-        *(F.count_if(F.col("type") == kind).alias(f"{kind}s") for kind in ("node", "way", "relation")),
+    first_known = (
+        F.expr(f"min_by({column}, if({column} IS NULL, NULL, {_PRECEDENCE})) AS {column}")
+        for column in ("amenity", "name", "lat", "lon")
     )
+    counts = (F.count_if(F.col("type") == kind).alias(f"{kind}s") for kind in ("node", "way", "relation"))
+    return matched.groupBy("facility_type", "facility_id").agg(*first_known, *counts)
 
 
 def _describe(medical: DataFrame, members: DataFrame, planet: DataFrame) -> DataFrame:
     """Each medical entity with its position, if any. A relation stands at its lowest node or else way that has one."""
-    wanted = medical.select(ENTITY_KEY).unionByName(members.select(ENTITY_KEY)).distinct()
-    selected = materialize(planet.select(*ENTITY_KEY, "lat", "lon", "nds").join(wanted, ENTITY_KEY, "left_semi"))
-    points = materialize(entity_points(selected, planet))
+    wanted = union_all(rows.select(ENTITY_KEY) for rows in (medical, members)).distinct()
+    points = materialize(entity_points(planet.join(wanted, ENTITY_KEY, "left_semi"), planet))
     relation_points = (
         members.join(points, ENTITY_KEY)
         .groupBy("relation_id")
         .agg(F.expr("min(struct(type, id, lat, lon)) AS first"))
         .selectExpr("'relation' AS type", "relation_id AS id", "first.lat", "first.lon")
     )
-    named = medical.select(
-        *ENTITY_KEY, entity_name().alias("vertex"), "amenity", "name", name_key(F.col("name")).alias("name_key")
-    )
-    return named.join(points.unionByName(relation_points), ENTITY_KEY, "left")
+    named = medical.select(*ENTITY_KEY, "amenity", "name")
+    keyed = named.withColumns({"vertex": entity_name(), "name_key": name_key(F.col("name"))})
+    return keyed.join(points.unionByName(relation_points), ENTITY_KEY, "left")
 
 
 def _compatible(pairs: DataFrame, described: DataFrame) -> DataFrame:
-    """The pairs of a ``whole`` and its ``part`` whose names allow them to be one facility, as ``src`` and ``dst``.
+    """The pairs of a ``whole`` and its ``part`` that are one facility, as ``src`` and ``dst``.
 
-    Equal names always do. A nameless description follows a single partner of its kind, a named one if it can; as it
-    has only that one way out, no chain of nameless ones leads from one name to another.
+    Equal names always are. A mere part, or a nameless description of the right kind, follows a single partner; as it
+    has only that one way out, it never leads from one facility to another.
     """
-    sides = (
-        described.selectExpr(f"vertex AS {side}", f"struct(vertex, amenity, name_key) AS {side}_is")
+    wholes, parts = (
+        described.selectExpr(f"vertex AS {side}", f"struct(vertex, amenity, name_key) AS the_{side}")
         for side in ("whole", "part")
     )
     facing = (
         pairs.where("whole != part")
-        .join(next(sides), "whole")
-        .join(next(sides), "part")
-        .selectExpr("stack(2, whole_is, part_is, false, part_is, whole_is, true) AS (one, other, other_is_whole)")
-        .where("one.name_key = other.name_key OR one.name_key IS NULL AND one.amenity = other.amenity")
+        .join(wholes, "whole")
+        .join(parts, "part")
+        .withColumn("by_role", F.col("role").isin(*PART_ROLES))
+        .selectExpr("stack(2, the_part, the_whole, by_role, the_whole, the_part, false) AS (one, other, is_mere_part)")
+        .selectExpr("*", "if(one.name_key = other.name_key, other.vertex, NULL) AS namesake")
+        .where("is_mere_part OR namesake IS NOT NULL OR one.name_key IS NULL AND one.amenity = other.amenity")
     )
-    chosen = facing.groupBy(
-        F.expr("one.vertex AS src"), F.expr("if(one.name_key IS NULL, NULL, other.vertex) AS namesake")
-    ).agg(F.expr("min(struct(other.name_key IS NULL, NOT other_is_whole, other.vertex)).vertex AS dst"))
-    return chosen.drop("namesake")
+    preferred = F.expr("min(struct(NOT is_mere_part, other.name_key IS NULL, other.vertex)).vertex AS dst")
+    return facing.groupBy(F.expr("one.vertex AS src"), "namesake").agg(preferred).drop("namesake")

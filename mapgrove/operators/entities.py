@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from mapgrove.functions.boxes import NATIONAL_BOX, Box, in_box
 from mapgrove.functions.tags import MEDICAL_KEYS, MEDICAL_VALUES, element_count, has_tag
+from mapgrove.operators.scaling import fits_broadcast, materialize_measured
 
 ENTITY_KEY = ["type", "id"]
 LOCATED = "lat IS NOT NULL AND lon IS NOT NULL"
 
+_BYTES_PER_VERTEX = 40
+
 
 def nodes(entities: DataFrame) -> DataFrame:
     return entities.where("type = 'node'").drop("nds", "members")
@@ -74,6 +77,20 @@ def relation_members(relation_rows: DataFrame, *keep: Column | str) -> DataFrame
     return relation_rows.select(F.col("id").alias("relation_id"), *keep, members)
 
 
+def select_with_nodes(selected: DataFrame, planet: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store a selection of entities, and give located nodes of ``planet`` that include all that its ways name.
+
+    If those ways have few enough vertices, they are broadcast to sift the nodes during their scan, which spares the
+    largest table of all a shuffle. Otherwise the caller's own join does the sifting.
+    """
+    vertices = F.sum(F.when(F.col("type") == "way", element_count("nds")))
+    stored, measured = materialize_measured(selected, vertices=vertices)
+    if not fits_broadcast((measured["vertices"] or 1) * _BYTES_PER_VERTEX):
+        return stored, located_nodes(planet)
+    listed = F.broadcast(way_vertices(ways(stored)).selectExpr("node_id AS id"))
+    return stored, located_nodes(planet).join(listed, "id", "left_semi")
+
+
 def resolve_way_nodes(vertices: DataFrame, node_rows: DataFrame, how: str = "inner") -> DataFrame:
     """Add each vertex's ``lat`` and ``lon`` from ``node_rows``.
 

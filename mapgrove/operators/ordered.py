@@ -12,6 +12,16 @@ from mapgrove.operators.scaling import attach_group_values, materialize_measured
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
+def in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_range``, which rises with ``order`` and cuts the table into pieces of about a task's size.
+
+    The cuts come from a sample, so a plan may use the result only once unless it stores it.
+    """
+    # The partition that a row comes from lets a range end within a huge tie.
+    ranged = df.withColumn("_range", F.spark_partition_id()).repartitionByRange(*order, "_range")
+    return ranged.withColumn("_range", F.spark_partition_id())
+
+
 def with_preceding(
     df: DataFrame,
     by: Sequence[str],
@@ -31,16 +41,9 @@ def with_preceding(
     totals = {name: (value, F.sum, _add) for name, value in (sums or {}).items()}
     totals |= {name: (value, F.max, F.greatest) for name, value in (maxima or {}).items()}
     in_range = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
-    local, measured = materialize_measured(
-        # The partition that a row comes from lets a range end within a huge tie.
-        df.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*by, *order, "_source")
-        .drop("_source")
-        .withColumn("_range", F.spark_partition_id())
-        .withColumns({name: aggregate(value).over(in_range) for name, (value, aggregate, _) in totals.items()}),
-        last_range=F.max("_range"),
-    )
-    if measured["last_range"]:
+    so_far = {name: aggregate(value).over(in_range) for name, (value, aggregate, _) in totals.items()}
+    local, measured = materialize_measured(in_ranges(df, [*by, *order]).withColumns(so_far), last=F.max("_range"))
+    if measured["last"]:
         grouped = local.withColumn("_group", F.struct(F.lit(0).alias("_all"), *by))
         local = grouped.join(F.broadcast(_carried_over(grouped, totals)), ["_range", "_group"], "left").withColumns(
             {name: combine(F.col(name), F.col(f"_carried_{name}")) for name, (_, _, combine) in totals.items()}

@@ -24,7 +24,9 @@ def split_segments(segments: DataFrame, grid: RegionGrid) -> DataFrame:
     )
     clipped = grid.join(_clip_to_cells(upwards, grid), "inner")
     pieces = _cut_at_edges(clipped).selectExpr(
-        "*", "x1 + (x2 - x1) * (piece_start + share / 2) AS mid_x", "y1 + (y2 - y1) * (piece_start + share / 2) AS mid_y"
+        "*",
+        "x1 + (x2 - x1) * (piece_start + share / 2) AS mid_x",
+        "y1 + (y2 - y1) * (piece_start + share / 2) AS mid_y",
     )
     # A rounded midpoint may miss a slanted border that its piece runs along, so the segment's own ends decide that.
     along_border = f"""

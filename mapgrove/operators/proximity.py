@@ -51,7 +51,8 @@ def nearest_site(places: DataFrame, sites: DataFrame, key: str, site_key: Sequen
     schema = f"{_ddl(starts, key, 'lon', 'lat')}, {_ddl(positions, 'site')}, site_lon double, site_lat double"
     finalists = _search_blocks(starts, *materialize_counted(positions), None, search, schema)
     distance = great_circle_m("lon", "lat", "site_lon", "site_lat").alias("distance_m")
-    return finalists.groupBy(key).agg(F.min(F.struct(distance, "site")).alias("won")).select(key, "won.site", "won.distance_m")
+    winners = finalists.groupBy(key).agg(F.min(F.struct(distance, "site")).alias("winner"))
+    return winners.select(key, "winner.site", "winner.distance_m")
 
 
 def count_within(
@@ -105,7 +106,7 @@ def chain_links(sites: DataFrame, key: str, distance_m: float, by: Sequence[str]
 
 
 def chain_clusters(sites: DataFrame, key: str, distance_m: float, by: Sequence[str] = ()) -> DataFrame:
-    """Each site's ``key``, a number or string, and a ``label`` that it shares with all that ``chain_links`` joins it to."""
+    """Each site's ``key``, a number or string, and a ``label`` shared by all that ``chain_links`` connects."""
     return component_labels(chain_links(sites, key, distance_m, by)).withColumnRenamed("vertex", key)
 
 

@@ -37,13 +37,10 @@ class RegionCounts:
         return self._counts.read()
 
     def apply(self, history: DataFrame) -> None:
-        """Take in the edits of ``history``. Only the first run counts the snapshot, and only edited nodes are placed."""
+        """Take in the edits of ``history``. Only the first run counts the snapshot; later ones place edited nodes."""
         located = self._grid.locate(self._snapshot.dropna())
-        first_counts = located.groupBy("geoid").count().dropna()
-        self._counts.replace(
-            first_counts.selectExpr("geoid", "count AS count_before", "0L AS gained", "0L AS lost", "count AS count_after"),
-            token="snapshot",
-        )
+        unchanged = ("count AS count_before", "0L AS gained", "0L AS lost", "count AS count_after")
+        self._counts.replace(located.groupBy("geoid").count().dropna().selectExpr("geoid", *unchanged), "snapshot")
         token = uuid.uuid4().hex
         self._applied.upsert(self._moves(history).withColumn("token", F.lit(token)), token)
         taken_in = {commit.token for commit in self._counts.commits()}
@@ -52,7 +49,7 @@ class RegionCounts:
                 self._counts.upsert(self._updated_counts(commit), commit.token)
 
     def _moves(self, history: DataFrame) -> DataFrame:
-        """The edits that are newer than all that is known of their node, with the region it ``was`` and is ``now`` in."""
+        """The edits that beat all that is known of their node, with the region it ``was`` and is ``now`` in."""
         state = "struct(version, lon, lat)"
         compared = (
             latest_versions(_counted_positions(history), ["id"])
@@ -69,8 +66,9 @@ class RegionCounts:
         moves = self._applied.read_commit(commit).where(F.col("token") == commit.token).where("NOT was <=> now")
         steps = moves.selectExpr("stack(2, now, 1L, 0L, was, 0L, 1L) AS (geoid, gained, lost)").dropna()
         changes = steps.selectExpr("*", "0L AS count_before", "gained - lost AS count_after", "true AS is_changed")
-        merged = changes.unionByName(self.read(), allowMissingColumns=True).groupBy("geoid")
-        totals = merged.agg(*(F.sum(name).alias(name) for name in _MEASURES), F.bool_or("is_changed").alias("is_changed"))
+        merged = changes.unionByName(self.read(), allowMissingColumns=True)
+        sums = (F.sum(name).alias(name) for name in _MEASURES)
+        totals = merged.groupBy("geoid").agg(*sums, F.bool_or("is_changed").alias("is_changed"))
         return totals.where("is_changed").drop("is_changed")
 
 

@@ -147,7 +147,7 @@ def _polygon_cells(edge_cells: DataFrame, size: float) -> DataFrame:
     south, east = f"cell_row * {size}D", f"(cell_col + 1) * {size}D"
 
     def wall(foot: str) -> str:
-        return f"named_struct('x1', {east} + {size}D, 'y1', {foot}, 'x2', {east} + {size}D, 'y2', {south} + {2 * size}D)"
+        return f"struct({east} + {size}D AS x1, {foot} AS y1, {east} + {size}D AS x2, {south} + {2 * size}D AS y2)"
 
     border = edge_cells.groupBy("cell_row", "polygon", "region", "cell_col").agg(
         F.expr("collect_list(struct(x1, y1, x2, y2))").alias("local"),

@@ -5,14 +5,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapgrove.functions.sphere import swept_area_m2
-from mapgrove.operators.amenities import listed_nodes
-from mapgrove.operators.entities import relation_members, relations, ways
+from mapgrove.operators.entities import relation_members, relations, select_with_nodes, ways
 from mapgrove.operators.frames import union_all
 from mapgrove.operators.scaling import fits_broadcast, materialize, materialize_counted
 from mapgrove.operators.way_shapes import SEGMENT_ENDS, traced_vertices
@@ -50,12 +48,13 @@ def assemble_multipolygons(areas: DataFrame, planet: DataFrame) -> DataFrame:
     members = relation_members(areas).where("member_type = 'way' AND role IN ('outer', 'inner')")
     members = members.selectExpr("relation_id", "role", "member_id AS way_id")
     used_ids = members.selectExpr("way_id AS id").distinct()
-    used = materialize(ways(planet).select("id", "nds").join(used_ids, "id", "left_semi"))
+    used = ways(planet).select("type", "id", "nds").join(used_ids, "id", "left_semi")
+    used, located = select_with_nodes(used, planet)
     ends = used.selectExpr(
         "*", "size(nds) AS listed", "get(nds, 0).ref AS first", "try_element_at(nds, -1).ref AS last"
     )
     arcs = (
-        traced_vertices(ends, listed_nodes(planet, used), ["listed", "first", "last"])
+        traced_vertices(ends, located, ["listed", "first", "last"])
         .groupBy("way_id", "listed", "first", "last")
         .agg(F.count("*").alias("located"), F.sum(swept_area_m2(*SEGMENT_ENDS)).alias("swept"))
         .where("located = listed AND listed >= 2")

@@ -93,8 +93,10 @@ def _search(blocks: DataFrame, terminals: DataFrame, block_count: int, all_nodes
             }
         )
 
-    grouped_links = blocks.select("block", "src", "dst", "length").repartitionById(block_count, "block").groupBy("block")
-    grouped_seeds = terminals.select("block", "node", "distance").repartitionById(block_count, "block").groupBy("block")
+    grouped_links, grouped_seeds = (
+        rows.repartitionById(block_count, "block").groupBy("block")
+        for rows in (blocks.select("block", "src", "dst", "length"), terminals.select("block", "node", "distance"))
+    )
     return grouped_links.cogroup(grouped_seeds).applyInArrow(search, "block int, node bigint, distance double")
 
 

@@ -101,13 +101,13 @@ def tract_facility_counts(spark: SparkSession, data_dir: str, output: str | None
     tracts = live_records(decoded)
     facilities = facility_points(read_table(spark, data_dir, "planet"))
     located = assign_region(facilities, tracts, order_by=["file_name", "ordinal"])
-    counted = attach_measures(tracts.select("geoid").distinct(), located.groupBy("geoid").agg(*counts_by_kind()), how="left")
-    return counted.select("geoid", "facilities", "hospitals").fillna(0)
+    counts = located.groupBy("geoid").agg(*counts_by_kind()).select("geoid", "facilities", "hospitals")
+    return attach_measures(tracts.select("geoid").distinct(), counts, how="left").fillna(0)
 
 
 def county_top_amenities(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The commonest kinds of amenity in each county, ties kept, with their share of the county's amenity nodes."""
-    amenities = located_nodes(read_table(spark, data_dir, "planet")).select(tag("amenity").alias("amenity"), "lon", "lat")
+    amenities = located_nodes(read_table(spark, data_dir, "planet")).withColumn("amenity", tag("amenity"))
     located = assign_region(amenities.where("amenity IS NOT NULL"), read_table(spark, data_dir, "county_shapes"))
     counts = materialize(located.groupBy("geoid", "amenity").agg(F.count("*").alias("nodes")))
     # Spark applies a limit on a rank within each task first, so a county with very many values is not gathered whole.

@@ -35,7 +35,8 @@ COUNTY_FACILITY_DENSITY = f"""
         WINDOW ring AS (PARTITION BY geoid, polygon_no, ring_no ORDER BY point_no)),
     areas AS (
         SELECT geoid, sum(if(ring_no = 0, area, -area)) / 1e6 AS area_km2
-        FROM (SELECT geoid, polygon_no, ring_no, abs(sum(product)) / 2 AS area FROM corners GROUP BY ALL) GROUP BY geoid)
+        FROM (SELECT geoid, polygon_no, ring_no, abs(sum(product)) / 2 AS area FROM corners GROUP BY ALL)
+        GROUP BY geoid)
     SELECT geoid, count(id) AS facilities, count(*) FILTER (amenity = 'hospital') > 0 AS has_hospital, area_km2,
            1000 * count(id) / nullif(area_km2, 0) AS per_1000_km2
     FROM areas LEFT JOIN {in_counties("facilities")} USING (geoid) GROUP BY geoid, area_km2"""

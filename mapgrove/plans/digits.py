@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mapgrove.functions.vectors import reshape
+from mapgrove.functions.vectors import reshape, sparse_entries
 from mapgrove.ml.gallery import examples_by_class, gallery_layout, head_sample
 from mapgrove.ml.root_splits import best_root_splits
 from mapgrove.ml.scoring import score_classes
@@ -47,14 +47,14 @@ def digit_lines_parse(spark: SparkSession, data_dir: str, output: str | None = N
 
 def digit_mean_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average picture of each digit in each folder, for comparing the training set with the test set."""
-    # Every image also gets the pixel -1, whose count is therefore the number of images.
-    pixels = digit_images(spark, data_dir).selectExpr(
-        "folder",
-        "label",
-        "inline(arrays_zip(array_append(features.indices, -1), array_append(features.values, 0D))) AS (pixel, value)",
+    pictures = (
+        digit_images(spark, data_dir)
+        .select("folder", "label", sparse_entries())
+        .groupBy("folder", "label", "feature")
+        .agg(F.expr("struct(count(*) AS inked, sum(value) AS ink) AS sums"))
+        .groupBy("folder", "label")
+        .agg(F.expr("map_from_entries(collect_list(struct(feature, sums))) AS sums"))
     )
-    sums = pixels.groupBy("folder", "label", "pixel").agg(F.expr("struct(count(*) AS inked, sum(value) AS ink) AS sums"))
-    pictures = sums.groupBy("folder", "label").agg(F.expr("map_from_entries(collect_list(struct(pixel, sums))) AS sums"))
     return pictures.selectExpr("*", f"explode(sequence(0, {DIGIT_WIDTH - 1})) AS pixel").selectExpr(
         "folder",
         "label",

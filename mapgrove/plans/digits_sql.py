@@ -18,11 +18,13 @@ SCORED_DIGITS = f"""
 
 _GALLERY = """
     gallery AS (
-        FROM predicted WHERE line_id IN (SELECT line_id FROM images WHERE folder = 'test' ORDER BY line_id LIMIT 250))"""
+        FROM predicted
+        WHERE line_id IN (SELECT line_id FROM images WHERE folder = 'test' ORDER BY line_id LIMIT 250))"""
 
 DIGIT_LINES_PARSE = f"""
     WITH {DIGIT_VIEWS}
-    SELECT line_id, folder, status, label, len(list_filter(features, lambda value: value != 0))::INT AS nonzero, features
+    SELECT line_id, folder, status, label,
+           len(list_filter(features, lambda value: value != 0))::INT AS nonzero, features
     FROM judged LEFT JOIN images USING (line_id, folder)"""
 
 DIGIT_MEAN_IMAGES = f"""
@@ -74,4 +76,5 @@ DIGIT_REVIEW_GALLERY = f"""
 
 DIGIT_GALLERY_INDEX = f"""
     WITH RECURSIVE {SCORED_DIGITS}, {_GALLERY}
-    SELECT model_name, prediction, count(*) AS examples, list(line_id ORDER BY line_id) AS ids FROM gallery GROUP BY ALL"""
+    SELECT model_name, prediction, count(*) AS examples, list(line_id ORDER BY line_id) AS ids
+    FROM gallery GROUP BY ALL"""

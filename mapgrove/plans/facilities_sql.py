@@ -31,7 +31,8 @@ FACILITY_CLUSTERS = f"""
 
 FACILITY_NODES_IN_OUTLINES = f"""
     WITH {MAP_VIEWS}, {SEGMENTS},
-    points AS (SELECT id AS node_id, tags AS node_tags, lon::DOUBLE AS x, lat::DOUBLE AS y FROM located WHERE {MEDICAL}),
+    points AS (
+        SELECT id AS node_id, tags AS node_tags, lon::DOUBLE AS x, lat::DOUBLE AS y FROM located WHERE {MEDICAL}),
     edges AS MATERIALIZED (FROM segments WHERE way_id IN (SELECT id FROM outlines)),
     pairs AS (
         SELECT way_id, node_id FROM edges JOIN points ON y BETWEEN least(y1, y2) AND greatest(y1, y2)
@@ -51,4 +52,5 @@ MEDICAL_RELATION_MEMBERS = f"""
         FROM reached r JOIN memberships m ON r.member_type = 'relation' AND m.relation_id = r.member_id
         ANTI JOIN recurring.reached seen
             ON seen.root_id = r.root_id AND seen.member_type = m.member_type AND seen.member_id = m.member_id)
-    SELECT reached.*, id IS NOT NULL AS is_present FROM reached LEFT JOIN planet ON type = member_type AND id = member_id"""
+    SELECT reached.*, id IS NOT NULL AS is_present
+    FROM reached LEFT JOIN planet ON type = member_type AND id = member_id"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mapgrove.functions.vectors import sparse_entries
 from mapgrove.ml.binning import feature_quantiles
 from mapgrove.ml.folds import assign_folds
 from mapgrove.ml.metrics import roc_auc
@@ -40,16 +41,12 @@ def training_text_export(spark: SparkSession, data_dir: str, output: str | None
     """
     lines = spread(usable_points(spark, data_dir)).select(format_line().alias("line"))
     stored = write_table(lines, f"{output_folder(spark, output)}/training_text", "text")
-    # Every line also gets a pair with the index 0, whose count is therefore the number of lines.
-    pairs = well_formed(stored, POINT_WIDTH, classes=2).selectExpr(
-        "label",
-        "inline(arrays_zip(array_append(features.indices, -1), array_append(features.values, 0D))) AS (feature, value)",
-    )
+    pairs = well_formed(stored, POINT_WIDTH, classes=2).select("label", sparse_entries())
     totals = pairs.groupBy("label", F.expr("feature + 1 AS feature_index")).agg(
         F.count("*").alias("pair_count"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.sum(F.abs("value")).alias("abs_sum"),
     )
-    label_lines = F.max("pair_count").over(Window.partitionBy("label"))
+    label_lines = F.max(F.expr("if(feature_index = 0, pair_count, 0)")).over(Window.partitionBy("label"))
     return totals.withColumn("label_lines", label_lines).where("feature_index > 0")

@@ -15,6 +15,7 @@ FEATURE_ROC_AUC = f"""
 
 TRAINING_TEXT_EXPORT = f"""
     WITH {POINT_VIEWS}, {_VALUES}
-    SELECT label, feature + 1 AS feature_index, count(*) AS pair_count, min(value) AS min_value, max(value) AS max_value,
-           sum(abs(value)) AS abs_sum, (SELECT count(*) FROM usable WHERE label = v.label) AS label_lines
+    SELECT label, feature + 1 AS feature_index, count(*) AS pair_count, min(value) AS min_value,
+           max(value) AS max_value, sum(abs(value)) AS abs_sum,
+           (SELECT count(*) FROM usable WHERE label = v.label) AS label_lines
     FROM feature_values v WHERE value != 0 GROUP BY label, feature"""

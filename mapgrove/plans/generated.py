@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mapgrove.operators.ordered import rank_within, top_ranked
 from mapgrove.sources.sinks import preview
-from mapgrove.sources.synthetic import classification_table, register_functions, synthetic_readings, with_reading_details
+from mapgrove.sources.synthetic import (
+    classification_table,
+    register_functions,
+    synthetic_readings,
+    with_reading_details,
+)
 from mapgrove.sources.tables import read_table
 
 

@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mapgrove.functions.tags import tag
-from mapgrove.operators.amenities import listed_nodes
-from mapgrove.operators.entities import located_nodes, nodes, relations, resolve_way_nodes, way_vertices, ways, with_tags
+from mapgrove.operators.entities import (
+    located_nodes,
+    nodes,
+    relations,
+    resolve_way_nodes,
+    select_with_nodes,
+    way_vertices,
+    ways,
+    with_tags,
+)
 from mapgrove.operators.relations import assemble_multipolygons
 from mapgrove.operators.way_shapes import footprints, way_lines
 from mapgrove.session import output_folder
@@ -31,8 +39,8 @@ def way_geometries(spark: SparkSession, data_dir: str, output: str | None = None
 def facility_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ground area and the perimeter of every medical building whose outline is closed and complete."""
     planet = read_table(spark, data_dir, "planet")
-    buildings = with_tags(ways(planet)).withColumn("amenity", tag("amenity"))
-    return footprints(buildings, listed_nodes(planet, buildings), keep=["amenity"])
+    buildings = with_tags(ways(planet)).select("type", "id", "nds", tag("amenity").alias("amenity"))
+    return footprints(*select_with_nodes(buildings, planet), keep=["amenity"])
 
 
 def multipolygon_assembly(spark: SparkSession, data_dir: str) -> DataFrame:

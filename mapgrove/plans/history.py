@@ -39,9 +39,8 @@ def planet_history_upsert(spark: SparkSession, data_dir: str, output: str | None
 
 def county_counts_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the stored county counts of medical nodes up to date from the history, without counting the map again."""
-    counts = RegionCounts(
-        output_folder(spark, output), read_table(spark, data_dir, "planet"), read_table(spark, data_dir, "county_shapes")
-    )
+    planet, counties = read_table(spark, data_dir, "planet"), read_table(spark, data_dir, "county_shapes")
+    counts = RegionCounts(output_folder(spark, output), planet, counties)
     counts.apply(read_table(spark, data_dir, "planet_history"))
     return counts.read()
 

@@ -7,7 +7,8 @@ VERSIONS = "versions AS (SELECT DISTINCT ON (type, id, version) * FROM planet_hi
 _MERGED = """
     merged AS (
         SELECT *, bool_or(is_stored) OVER (PARTITION BY type, id) AS was_stored
-        FROM (SELECT *, true AS is_stored FROM planet UNION ALL BY NAME SELECT *, false AS is_stored FROM planet_history)
+        FROM (SELECT *, true AS is_stored FROM planet
+              UNION ALL BY NAME SELECT *, false AS is_stored FROM planet_history)
         QUALIFY row_number() OVER (PARTITION BY type, id ORDER BY version DESC, is_stored DESC) = 1)"""
 
 PLANET_HISTORY_UPSERT = f"""

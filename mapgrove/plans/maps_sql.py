@@ -1,6 +1,13 @@
 """The results of ``maps`` in DuckDB SQL, where they need no shapefile."""
 
-from mapgrove.plans.shared_sql import COUNTS_BY_KIND, IN_NATIONAL_BOX, MAP_VIEWS, color_class, in_counties, on_albers_plane
+from mapgrove.plans.shared_sql import (
+    COUNTS_BY_KIND,
+    IN_NATIONAL_BOX,
+    MAP_VIEWS,
+    color_class,
+    in_counties,
+    on_albers_plane,
+)
 
 COUNTY_FACILITY_MAP = f"""
     WITH {MAP_VIEWS},

@@ -71,11 +71,13 @@ def reading_zone_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", clock.parse_wall_clock("wall_clock").alias("local"), clock.known_zone(spark, "zone_name").alias("zone")
     )
     offsets = readings.select(
-        "id", clock.zone_offset("local", "zone").alias("offset_seconds"), clock.wall_clock_seconds("local").alias("local")
+        "id",
+        clock.zone_offset("local", "zone").alias("offset_seconds"),
+        clock.wall_clock_seconds("local").alias("local_seconds"),
     )
     return offsets.distinct().select(
         "id",
         "offset_seconds",
         clock.offset_text("offset_seconds").alias("offset_text"),
-        F.expr("local - offset_seconds AS epoch_seconds"),
+        F.expr("local_seconds - offset_seconds AS epoch_seconds"),
     )

@@ -1,7 +1,8 @@
 """The rankings and labels of ``readings`` in DuckDB SQL."""
 
 TEMPERATURE_RANK_BY_COUNTRY = """
-    SELECT id, country, temperature, uuid, (rank() OVER (PARTITION BY country ORDER BY temperature NULLS FIRST))::INT AS rank
+    SELECT id, country, temperature, uuid,
+           (rank() OVER (PARTITION BY country ORDER BY temperature NULLS FIRST))::INT AS rank
     FROM readings"""
 
 TOP_RANKED_READINGS = f"""

@@ -24,7 +24,8 @@ ROAD_DISTANCE_TO_HOSPITAL = f"""
     road_nodes AS (FROM located WHERE id IN (SELECT from_node FROM links)),
     hospitals AS (FROM located WHERE tags['amenity'] = 'hospital'),
     shortest (node_id, distance_m) USING KEY (node_id) AS (
-        SELECT DISTINCT n.id, 0::DOUBLE FROM road_nodes n JOIN hospitals h ON n.lat BETWEEN h.lat - 0.002 AND h.lat + 0.002
+        SELECT DISTINCT n.id, 0::DOUBLE
+        FROM road_nodes n JOIN hospitals h ON n.lat BETWEEN h.lat - 0.002 AND h.lat + 0.002
         WHERE {distance_m("n", "h")} <= 200
         UNION ALL
         SELECT to_node, min(news.distance_m + length_m)

@@ -32,7 +32,8 @@ SAVED_MODEL_ROC_CURVE = f"""
 SAVED_MODEL_LOSS_BY_ROUND = f"""
     WITH RECURSIVE {_SCORED},
     staged AS (
-        SELECT model_name, round_no, label, sum(sum(leaf)) OVER (PARTITION BY model_name, point_id ORDER BY round_no) AS m
+        SELECT model_name, round_no, label,
+               sum(sum(leaf)) OVER (PARTITION BY model_name, point_id ORDER BY round_no) AS m
         FROM leaves JOIN usable USING (point_id) GROUP BY model_name, round_no, point_id, label)
     SELECT model_name, round_no, avg(ln(1 + exp(if(label = 1, -m, m)))) AS log_loss,
            count(*) FILTER ((m > 0)::INT != label) AS errors

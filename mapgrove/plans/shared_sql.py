@@ -151,7 +151,8 @@ DIGIT_VIEWS = f"""
             ELSE 'ok' END AS status
         FROM paired),
     pixels AS (
-        SELECT line_id, folder, tokens[1]::DOUBLE::INT AS label, (i - 1)::INT AS feature, coalesce(amount, 0) + 0 AS value
+        SELECT line_id, folder, tokens[1]::DOUBLE::INT AS label, (i - 1)::INT AS feature,
+               coalesce(amount, 0) + 0 AS value
         FROM (SELECT line_id, folder, tokens[:1] AS tokens, unnest(range(1, 785)) AS i FROM judged WHERE status = 'ok')
         LEFT JOIN (SELECT line_id, unnest(indices) AS i, unnest(amounts) AS amount FROM judged) USING (line_id, i)),
     images AS (SELECT line_id, folder, label, list(value ORDER BY feature) AS features FROM pixels GROUP BY ALL)"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -15,12 +17,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
-    system, target = _locate(spark, folder)
-    if not system.exists(target):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(target))
+def names_from_last(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob, in falling order. Each is fetched from the JVM only when it is asked for."""
+    system, target = _locate(spark, pattern)
+    return (status.getPath().getName() for status in reversed(system.globStatus(target) or ()))
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -42,14 +42,10 @@ class KeyedTable:
     compact_after: int = 16
 
     def commits(self) -> list[Commit]:
-        commits = []
-        for name in files.list_names(self.spark, f"{self.path}/_commits"):
-            number, kind, _, token = name.split("-", 3)
-            commits.append(Commit(int(number), kind == "whole", token, name))
-        return commits
+        return list(self._newest_first())[::-1]
 
     def has(self, token: str) -> bool:
-        return any(commit.token == token for commit in self.commits())
+        return any(commit.token == token for commit in self._newest_first(f"*-{token}"))
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
@@ -80,12 +76,19 @@ class KeyedTable:
             self._write(self._merge(base, [*changes, materialize(rows)]), "whole", token)
         return True
 
+    def _newest_first(self, pattern: str = "*") -> Iterator[Commit]:
+        for name in files.names_from_last(self.spark, f"{self.path}/_commits/{pattern}"):
+            number, kind, _, token = name.split("-", 3)
+            yield Commit(int(number), kind == "whole", token, name)
+
     def _live(self) -> tuple[DataFrame | None, list[DataFrame]]:
         """The last whole write and the upserts since."""
-        commits = self.commits()
-        whole = next((commit for commit in reversed(commits) if commit.is_whole), None)
-        later = [commit for commit in commits if whole is None or commit.number > whole.number]
-        return whole and self.read_commit(whole), [self.read_commit(commit) for commit in later]
+        changes = []
+        for commit in self._newest_first():
+            if commit.is_whole:
+                return self.read_commit(commit), changes
+            changes.insert(0, self.read_commit(commit))
+        return None, changes
 
     def _merge(self, base: DataFrame | None, changes: list[DataFrame]) -> DataFrame:
         if not changes:
@@ -99,6 +102,7 @@ class KeyedTable:
         return newest.unionByName(base.join(newest, list(self.key), "left_anti"))
 
     def _write(self, rows: DataFrame, kind: str, token: str) -> None:
-        name = f"{len(self.commits()):010d}-{kind}-{uuid.uuid4().hex[:12]}-{token}"
+        number = next((commit.number + 1 for commit in self._newest_first()), 0)
+        name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}-{token}"
         rows.write.parquet(f"{self.path}/{name}")
         files.touch(self.spark, f"{self.path}/_commits/{name}")

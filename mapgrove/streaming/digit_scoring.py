@@ -36,6 +36,7 @@ def track_digits(lines: Arrivals, trees: DataFrame, folder: str) -> tuple[Stream
 def stream_digit_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the digit lines as a stream through the saved models, and return the stored predictions."""
     folder = output_folder(spark, output)
-    finish(*track_digits(replay(spark, data_dir, "digit_lines", folder), saved_trees(spark, data_dir, "digits"), folder))
+    lines = replay(spark, data_dir, "digit_lines", folder)
+    finish(*track_digits(lines, saved_trees(spark, data_dir, "digits"), folder))
     stored = spark.read.schema(SCORED_SCHEMA).parquet(f"{folder}/scored")
     return stored.select("model_name", "line_id", "label", "prediction", "confidence")

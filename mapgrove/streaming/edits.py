@@ -89,8 +89,8 @@ def stream_latest_entities(spark: SparkSession, data_dir: str, output: str | Non
     """Replay the history as a stream, and return the stored table of each entity's newest version."""
     folder = output_folder(spark, output)
     finish(track_latest_entities(replay(spark, data_dir, "planet_history", folder), folder))
-    entities = entities_table(spark, folder).read()
-    return entities.select(*ENTITY_KEY, "version", "visible", "edited_at", "lat", "lon", tag("amenity").alias("amenity"))
+    entities = entities_table(spark, folder).read().withColumn("amenity", tag("amenity"))
+    return entities.select(*ENTITY_KEY, "version", "visible", "edited_at", "lat", "lon", "amenity")
 
 
 def stream_daily_edit_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

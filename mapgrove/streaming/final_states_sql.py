@@ -16,7 +16,8 @@ STREAM_DAILY_EDIT_COUNTS = f"""
 
 STREAM_COUNTY_FACILITY_COUNTS = f"""
     WITH counted AS (
-        FROM ({STREAM_LATEST_ENTITIES}) WHERE type = 'node' AND visible AND amenity IN ('hospital', 'doctors', 'clinic'))
+        FROM ({STREAM_LATEST_ENTITIES})
+        WHERE type = 'node' AND visible AND amenity IN ('hospital', 'doctors', 'clinic'))
     SELECT geoid, {COUNTS_BY_KIND}, count(*) AS facilities
     FROM {in_counties("counted")} WHERE geoid IS NOT NULL GROUP BY geoid"""
 

@@ -58,8 +58,10 @@ class Layer:
         """The region of each stretch of a segment, and the stretch's share of it."""
         (x, y), (to_x, to_y) = (map(Fraction, point) for point in (start, end))
         cuts = {Fraction(0), Fraction(1)}
-        for a, b in (edge for _, rings in self._near(start, end) for ring in rings for edge in itertools.pairwise(ring)):
-            if all(min(a[n], b[n]) <= max(start[n], end[n]) and min(start[n], end[n]) <= max(a[n], b[n]) for n in (0, 1)):
+        low, high = list(map(min, start, end)), list(map(max, start, end))
+        rings = [ring for _, polygon in self._near(start, end) for ring in polygon]
+        for a, b in itertools.chain(*map(itertools.pairwise, rings)):
+            if all(min(a[axis], b[axis]) <= high[axis] and low[axis] <= max(a[axis], b[axis]) for axis in (0, 1)):
                 before, after = _side(a, b, x, y), _side(a, b, to_x, to_y)
                 if before * after < 0:
                     cuts.add(before / (before - after))

@@ -66,7 +66,8 @@ def box_ring(west: float, south: float, east: float, north: float) -> Ring:
 
 def region(geoid: str, ordinal: int, *polygons: Sequence[Ring], name: str | None = None) -> dict:
     geometry = [[[{"x": float(x), "y": float(y)} for x, y in ring] for ring in polygon] for polygon in polygons]
-    return {"geoid": geoid, "name": name or f"Area {geoid}", "statefp": geoid[:2], "ordinal": ordinal, "geometry": geometry}
+    names = {"geoid": geoid, "name": name or f"Area {geoid}", "statefp": geoid[:2]}
+    return {**names, "ordinal": ordinal, "geometry": geometry}
 
 
 def shapefile_zip(records: Sequence[tuple], without: str = "", encoding: str = "UTF-8", cut: int = 0) -> bytes:

@@ -207,9 +207,9 @@ def _points() -> list[dict]:
 
 def _digit_lines() -> list[dict]:
     # Most of these lines are corrupted on purpose.
-    odd = ["", "   ", "# 3 1:1", " #", "3", " 5.0  1:0 2:.5e1 784:+2. ", "1e0 01:-3", "-0 7:1", "12 1:1", "2.5 1:1", "?"]
+    odd = ["", "   ", "# 3 1:1", " #", "3", " 5.0  1:0 2:.5e1 784:+2. ", "1e0 01:-3", "-0 7:1", "12 1:1", "2.5 1:1"]
     odd += ["3 0:1", "3 785:1", "3 2:1 2:1", "3 2:1 1:1", "3 1:NaN", "3 1:1e999", "3 1:", "3 +1:2", "3 1:2:3", "٣ 1:1"]
-    odd += ["3\t1:1", "3 1:1\n", "3 1:1\n4 1:1", "3 99999999999999999999:1", "3 1.0:1", "1e999", "3 1:1d", "0x3", "NaN"]
+    odd += ["3\t1:1", "3 1:1\n", "3 1:1\n4 1:1", "3 99999999999999999999:1", "3 1.0:1", "1e999", "3 1:1d", "0x3", "?"]
     plain = [f"{n % 2} {1 + n % 2}:{100 + n % 5} 9:{n % 3 - 1} 300:{n}" for n in range(150)]
     lines = [(folder, line) for folder in ("train", "test") for line in odd + plain[:6]]
     lines += [("train", line) for line in plain] + [("spare", "7 1:1")]

@@ -7,7 +7,7 @@ import math
 import os
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
-from datetime import UTC, datetime
+from datetime import UTC
 from pathlib import Path
 
 import duckdb

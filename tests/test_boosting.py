@@ -22,7 +22,7 @@ from mapgrove.plans import binary_training, saved_models, saved_models_sql
 from mapgrove.plans.datasets import usable_points
 from mapgrove.plans.shared_sql import POINT_VIEWS
 from mapgrove.sources.synthetic import classification_table
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, run_sql
 
 WIDTH = 6
 
@@ -47,7 +47,7 @@ def _best_split(values, g, h, least_weight: float) -> tuple | None:
         low_g, low_h = ((column < thresholds[:, None]) @ part for part in (g, h))
         scores = low_g**2 / (low_h + 1) + (g.sum() - low_g) ** 2 / (h.sum() - low_h + 1)
         allowed = np.minimum(low_h, h.sum() - low_h) >= least_weight
-        candidates += [(score, feature, value) for score, value in zip(scores[allowed], thresholds[allowed], strict=True)]
+        candidates += [(scores[place], feature, thresholds[place]) for place in np.flatnonzero(allowed)]
     top = max(candidates, default=None)
     return top and next(candidate for candidate in candidates if candidate[0] >= top[0] * (1 - 1e-10))
 
@@ -117,7 +117,8 @@ def test_cross_validation_never_sees_the_held_out_fold(spark, monkeypatch):
 
 
 def _exact_stumps(data_dir: str, rounds: int) -> list[tuple]:
-    labels, values = map(np.array, run_sql(f"WITH {POINT_VIEWS} SELECT label, features FROM usable", data_dir).to_pydict().values())
+    usable = run_sql(f"WITH {POINT_VIEWS} SELECT label, features FROM usable", data_dir)
+    labels, values = map(np.array, usable.to_pydict().values())
     margins, rows = np.zeros(len(labels)), []
     for round_no in range(1, rounds + 1):
         p = 1 / (1 + np.exp(-margins))
@@ -165,7 +166,8 @@ def test_estimator_tunes_saves_and_loads_like_any_other(spark, tmp_path):
     training, unseen = points.where("id < 400"), points.where("id >= 400")
     estimator, evaluator = BoostedTreesClassifier(rounds=5, max_depth=2), BinaryClassificationEvaluator()
     grid = ParamGridBuilder().addGrid(estimator.min_split_gain, [1e9, 0.0]).build()
-    search = CrossValidator(estimator=Pipeline(stages=[estimator]), estimatorParamMaps=grid, evaluator=evaluator, numFolds=2)
+    stages = Pipeline(stages=[estimator])
+    search = CrossValidator(estimator=stages, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2)
     best = search.fit(training).bestModel
     assert best.stages[0].getOrDefault("min_split_gain") == 0
     best.save(str(tmp_path / "model"))
@@ -178,7 +180,7 @@ def test_estimator_tunes_saves_and_loads_like_any_other(spark, tmp_path):
 def test_predictions_follow_probabilities_that_sum_to_one(spark, classes):
     examples = _examples(spark, *_problem(classes, 1.0))
     training, unseen = examples.where("fold > 0"), examples.where("fold = 0")
-    model = fit_binary(training, n_estimators=20) if classes == 2 else fit_multiclass(training, classes, min_split_gain=1)
+    model = fit_binary(training, n_estimators=20) if classes == 2 else fit_multiclass(training, 3, min_split_gain=1)
     predicted = predict(model, unseen).toPandas()
     probabilities = np.stack(predict_proba(model, unseen).toPandas().probabilities)
     assert np.allclose(probabilities.sum(axis=1), 1) and (probabilities.argmax(axis=1) == predicted.prediction).all()

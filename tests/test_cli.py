@@ -7,6 +7,7 @@ import pytest
 from mapgrove.catalog import jobs
 from mapgrove.cli import main
 from mapgrove.sources.tables import read_table
+from mapgrove.streaming.temperatures import records_table
 from tests.odd_tables import odd_tables
 from tests.support import text_lines
 
@@ -30,7 +31,8 @@ def test_list_describes_every_job(capsys):
 
 def test_run_stores_the_result(spark, odd_dir, tmp_path):
     main(["run", "medical_facility_points", odd_dir, "--output", str(tmp_path)])
-    assert spark.read.parquet(str(tmp_path / "result")).count() == spark.read.parquet(str(tmp_path / "facilities")).count()
+    result, facilities = (spark.read.parquet(str(tmp_path / name)) for name in ("result", "facilities"))
+    assert result.count() == facilities.count() > 0
 
 
 def test_extract_and_map_from_orc_and_zip_files(spark, odd_dir, tmp_path, capsys):
@@ -50,6 +52,12 @@ def test_extract_and_map_from_orc_and_zip_files(spark, odd_dir, tmp_path, capsys
     assert published == {"01", "01001", "01003"}
 
 
+def test_watch_catches_up_and_ends(spark, odd_dir, tmp_path):
+    read_table(spark, odd_dir, "readings").write.parquet(str(tmp_path / "arrivals"))
+    main(["watch", "temperatures", str(tmp_path / "arrivals"), str(tmp_path)])
+    assert records_table(spark, str(tmp_path)).read().where("country_rank = 1").first().country == "Mali"
+
+
 def test_synthetic_makes_two_rows_by_default(capsys):
     main(["synthetic"])
     assert capsys.readouterr().out.count("-07:52:58") == 2

@@ -23,7 +23,7 @@ from mapgrove.plans.tag_profiles_sql import TAG_PAIR_COUNTS
 from mapgrove.sources.synthetic import COUNTRIES, classification_table
 from mapgrove.sources.tables import SCHEMAS
 from tests.builders import box_ring, region
-from tests.support import assert_same_rows, rows_of, run_sql, stored_rows
+from tests.support import assert_same_rows, run_sql, stored_rows
 
 
 def _assert_even(values: list, kinds: int) -> None:
@@ -42,7 +42,8 @@ def test_tag_tests_need_key_and_value_in_one_entry(spark):
     maps = [{"shop": "x", "craft": "bakery"}, {"shop": "x", "name": "bakery"}, {}, None]
     tagged = spark.createDataFrame([(tags,) for tags in maps], "tags map<string,string>")
     wanted = (["shop", "craft"], ["bakery", "dairy"])
-    found = tagged.select(has_tag(*wanted), matched_value(*wanted), matching_tags(*wanted), is_empty(matching_tags(*wanted)))
+    matches = matching_tags(*wanted)
+    found = tagged.select(has_tag(*wanted), matched_value(*wanted), matches, is_empty(matches))
     assert found.collect() == [
         (True, "bakery", {"craft": "bakery"}, False),
         (False, None, {}, True),
@@ -69,8 +70,10 @@ def test_projection_matches_known_points(spark):
 
 def test_area_and_geojson_of_nested_polygons(spark):
     lake = [box_ring(0, 0, 4, 0.1 + 0.2), box_ring(1, 0.1, 2, 0.2)]
-    shapes = spark.createDataFrame([region("a", 0, lake), region("b", 1, lake, [box_ring(5, 0, 6, 1)])], SCHEMAS["state_shapes"])
-    (single_area, single), (double_area, double) = shapes.select(planar_area(), polygon_feature({"ID": "geoid"})).collect()
+    rows = [region("a", 0, lake), region("b", 1, lake, [box_ring(5, 0, 6, 1)])]
+    shapes = spark.createDataFrame(rows, SCHEMAS["state_shapes"])
+    described = shapes.select(planar_area(), polygon_feature({"ID": "geoid"}))
+    (single_area, single), (double_area, double) = described.collect()
     assert (single_area, double_area) == pytest.approx((1.1, 2.1))
     coordinates = [[list(point) for point in ring] for ring in lake]
     assert json.loads(single)["geometry"] == {"type": "Polygon", "coordinates": coordinates}
@@ -78,8 +81,8 @@ def test_area_and_geojson_of_nested_polygons(spark):
 
 
 def test_z_order_keeps_quadrants_together(spark):
-    corners = spark.createDataFrame([(x - 180.0, y - 84.0) for x in range(4) for y in range(4)], "lon double, lat double")
-    first = corners.orderBy(z_order("lon", "lat")).take(4)
+    corners = [(x - 180.0, y - 84.0) for x in range(4) for y in range(4)]
+    first = spark.createDataFrame(corners, "lon double, lat double").orderBy(z_order("lon", "lat")).take(4)
     assert first == [(-180, -84), (-180, -83), (-179, -84), (-179, -83)]
 
 
@@ -97,7 +100,8 @@ def _offset(wall_clock: str | None, zone: str | None, zones: set[str]) -> tuple:
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_zone_offsets_match_the_zone_database(spark, request, tables):
     data_dir, zones = request.getfixturevalue(tables), zoneinfo.available_timezones()
-    expected = {(row["id"], *_offset(row["wall_clock"], row["zone_name"], zones)) for row in stored_rows(data_dir, "readings")}
+    stored = stored_rows(data_dir, "readings")
+    expected = {(row["id"], *_offset(row["wall_clock"], row["zone_name"], zones)) for row in stored}
     assert_same_rows(readings.reading_zone_offsets(spark, data_dir), expected)
 
 
@@ -151,14 +155,16 @@ def test_sql_value_makers_draw_anew_at_every_use(spark, sample_dir):
     assert set(table["strange_offset"]) == {"-07:52:58"} and set(table["country"]) == set(COUNTRIES)
     _assert_uuids(table["uuid"] + table["second_uuid"])
     _assert_even(list("".join(table["words"])), 52)
-    twice = spark.sql("SELECT randomTemperature() a, randomTemperature() b, randomString() = randomString() c FROM range(20000)")
+    calls = "randomTemperature() AS a, randomTemperature() AS b, randomString() = randomString() AS c"
+    twice = spark.sql(f"SELECT {calls} FROM range(20000)")
     first, second, same_text = twice.toArrow().to_pydict().values()
     _assert_even(first, 223)
     assert (min(first), max(first)) == (-88, 134) and first != second and not any(same_text)
 
 
 def test_generated_points_have_the_promised_structure(spark, sample_dir):
-    assert generated.classification_table_generate(spark, sample_dir).count() == len(stored_rows(sample_dir, "labeled_points"))
+    stored = stored_rows(sample_dir, "labeled_points")
+    assert generated.classification_table_generate(spark, sample_dir).count() == len(stored)
     rows = 8_000
     table = classification_table(spark, rows, features=12, seed=3).orderBy("id").toArrow().to_pydict()
     values, labels = np.array(table["features"]), np.array(table["label"])

@@ -22,7 +22,8 @@ def edges() -> list[tuple[int, int]]:
     chooser = random.Random(3)
     ids = chooser.sample(range(-500, 5_000_000_000), 700)
     scraps = [(chooser.choice(ids[500:]), chooser.choice(ids[500:])) for _ in range(100)]
-    return [*itertools.pairwise(ids[:300]), *((ids[300], spoke) for spoke in ids[301:500]), *scraps, *scraps[:9], (7, 7)]
+    spokes = [(ids[300], end) for end in ids[301:500]]
+    return [*itertools.pairwise(ids[:300]), *spokes, *scraps, *scraps[:9], (7, 7)]
 
 
 @pytest.mark.parametrize("block_edges", [40, 10_000])
@@ -85,6 +86,9 @@ def test_conflation_merges_descriptions_of_one_facility(spark, tmp_path):
         relation(2, [("node", 6, ""), ("node", 8, "")], _medical("clinic", "Chain", type="network")),
         *_building(3, 40, None),
         relation(3, [("way", 3, "outer")], _medical("hospital", "Grounds", type="multipolygon")),
+        node(11, 40, 1, _medical("clinic", "North gate")),
+        relation(4, [("relation", 3, "perimeter"), ("node", 11, "entrance")], _medical("clinic", "Site", type="site")),
+        relation(5, [("node", 11, "entrance")], _medical("clinic", "Neighbour", type="site")),
         node(9, 0, 0, _medical("clinic", "Lost")),
         node(10, 0, 0, _medical("clinic", "Lost")),
     ]
@@ -98,7 +102,8 @@ def test_conflation_merges_descriptions_of_one_facility(spark, tmp_path):
             ("node", 5, "Second tenant", 20, 1, 0, 0),
             ("node", 6, "Chain", 30, 2, 0, 0),
             ("node", 8, "Chain", 31, 1, 0, 0),
-            ("relation", 3, "Grounds", 40, 0, 0, 1),
+            ("relation", 3, "Grounds", 40, 1, 0, 2),
+            ("relation", 5, "Neighbour", 40, 0, 0, 1),
             ("node", 9, "Lost", 0, 1, 0, 0),
             ("node", 10, "Lost", 0, 1, 0, 0),
         ],

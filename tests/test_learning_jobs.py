@@ -56,7 +56,8 @@ def test_grid_search_agrees_with_the_out_of_fold_scores(spark, sample_dir, tmp_p
     scores = out_of_fold.toPandas()
     assert 0.81 < _auc(scores) < 0.97
 
-    results = binary_training.classifier_grid_search(spark, sample_dir, str(tmp_path)).orderBy("candidate_id").toPandas()
+    candidates = binary_training.classifier_grid_search(spark, sample_dir, str(tmp_path))
+    results = candidates.orderBy("candidate_id").toPandas()
     assert list(results.candidate_id) == list(range(108)) and set(results.rows_used) == {len(scores)}
     assert list(results.iloc[1, 1:5]) == [0.05, 4, 0.5, 200] and list(results.iloc[-1, 1:5]) == [0.01, 8, 1.0, 300]
     assert results.mean_auc[0] == pytest.approx(np.mean([_auc(fold) for _, fold in scores.groupby("fold")]))

@@ -72,7 +72,8 @@ def test_jobs_whose_groups_are_split(spark, odd_dir, job, sql, many_partitions):
 
 
 def test_cast_columns_move_to_the_end(skewed):
-    assert cast_columns(skewed, ["value", "id"], "float").dtypes[1:] == [("label", "int"), ("value", "float"), ("id", "float")]
+    cast = cast_columns(skewed, ["value", "id"], "float")
+    assert cast.dtypes == [("grp", "string"), ("label", "int"), ("value", "float"), ("id", "float")]
 
 
 def test_row_cap(skewed):

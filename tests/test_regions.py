@@ -177,8 +177,8 @@ def test_tract_counts(spark, request, tmp_path, tables, unreadable):
     data_dir = request.getfixturevalue(tables)
     tracts = _archived(spark, data_dir, "layer = 'tract'")
     layer = Layer(tracts)
-    facilities = rows_of(run_sql(f"WITH {MAP_VIEWS} SELECT lon::DOUBLE, lat::DOUBLE, amenity FROM facilities", data_dir))
-    placed = [(layer.region_of(x, y), kind) for x, y, kind in facilities]
+    facilities = run_sql(f"WITH {MAP_VIEWS} SELECT lon::DOUBLE, lat::DOUBLE, amenity FROM facilities", data_dir)
+    placed = [(layer.region_of(x, y), kind) for x, y, kind in rows_of(facilities)]
     everything, by_kind = Counter(geoid for geoid, _ in placed), Counter(placed)
     expected = {(tract["geoid"], everything[tract["geoid"]], by_kind[tract["geoid"], "hospital"]) for tract in tracts}
     assert_same_rows(counties.tract_facility_counts(spark, data_dir, str(tmp_path)), expected)
@@ -202,7 +202,8 @@ def test_editor_estimates_are_close(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     exact = f"""WITH {MAP_VIEWS} SELECT coalesce(geoid, statefp, 'all'), count(*), count(DISTINCT uid)
                 FROM {in_counties("located")} WHERE geoid NOTNULL GROUP BY ROLLUP (statefp, geoid)"""
-    true = {area: (n, pytest.approx(editors, rel=0.05, abs=1)) for area, n, editors in rows_of(run_sql(exact, data_dir))}
+    counted = rows_of(run_sql(exact, data_dir))
+    true = {area: (n, pytest.approx(editors, rel=0.05, abs=1)) for area, n, editors in counted}
     estimates = rows_of(counties.approx_editors_per_area(spark, data_dir))
     assert {area: (n, editors) for _, area, n, editors in estimates} == true
 

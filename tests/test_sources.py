@@ -96,8 +96,8 @@ def test_shapefile_round_trip_puts_each_hole_under_its_shell(spark, tmp_path):
 def test_ingest_describes_records_and_quarantines_archives(spark, odd_dir, tmp_path):
     described = rows_of(boundaries.boundary_archive_ingest(spark, odd_dir, str(tmp_path)))
     assert len(described) == 8
-    lake = [row for row in described if row[3] == "01001"]
-    assert_same_rows(lake, [("county.zip", 1, "county", "01001", " Lac Écho", 2, 2, 20, -100.0, 40.0, -98.0, 42.0, 3.155)])
+    lake = [row[2:] for row in described if row[:2] == ("county.zip", 1)]
+    assert_same_rows(lake, [("county", "01001", " Lac Écho", 2, 2, 20, -100.0, 40.0, -98.0, 42.0, 3.155)])
     assert {row[1] for row in described if row[0] == "tract_b.zip"} == {2, 3}
     assert _folders(tmp_path / "boundaries") == {"layer=county", "layer=state", "layer=tract"}
     reasons = dict(rows_of(spark.read.parquet(str(tmp_path / "quarantine")).select("file_name", "reason")))
@@ -136,7 +136,8 @@ def test_geojson_reads_back_exactly(spark, request, tmp_path, tables):
 
 def test_facilities_take_other_tags_and_boxes(spark, odd_dir, tmp_path):
     planet = read_table(spark, odd_dir, "planet")
-    stored = extraction.store_facilities(planet, str(tmp_path), ["name", "place"], [AWKWARD_NAME, "town"], (-100, 0, 0, 90))
+    keys, values = ["name", "place"], [AWKWARD_NAME, "town"]
+    stored = extraction.store_facilities(planet, str(tmp_path), keys, values, box=(-100, 0, 0, 90))
     assert_same_rows(stored.select("id", "amenity"), [(1, AWKWARD_NAME), (4, "town")])
 
 
