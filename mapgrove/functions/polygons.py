@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 def planar_area(geometry: str = "geometry") -> Column:
     """The area of the shells minus that of the holes, whichever way the rings run."""
-    strips = _pairwise_sql("ring", "(b.x - a.x) * ((a.y - ring[0].y) + (b.y - ring[0].y))")
-    ring_areas = f"transform(part, (ring, place) -> if(place = 0, 0.5D, -0.5D) * abs({_sum_sql(strips)}))"
-    return F.expr(_sum_sql(f"flatten(transform({geometry}, part -> {ring_areas}))"))
+    rings = f"transform(part, (ring, place) -> if(place = 0, 1, -1) * abs({_clockwise_area_sql('ring')}))"
+    return F.expr(_sum_sql(f"flatten(transform({geometry}, part -> {rings}))"))
+
+
+def clockwise_areas(geometry: str = "geometry") -> Column:
+    """The area of each ring of each polygon, negative where the ring runs anticlockwise."""
+    return F.expr(f"transform(flatten({geometry}), ring -> {_clockwise_area_sql('ring')})")
 
 
 def ring_edges_sql(ring: str) -> str:
@@ -46,6 +50,10 @@ def encloses_sql(edges: str, x: str, y: str) -> str:
     return f"coalesce(aggregate({edges}, 0, (crossings, edge) -> crossings + {crossing}) % 2 = 1, true)"
 
 
+def _clockwise_area_sql(ring: str) -> str:
+    return _sum_sql(_pairwise_sql(ring, f"(b.x - a.x) * ((a.y - {ring}[0].y) + (b.y - {ring}[0].y)) / 2"))
+
+
 def _pairwise_sql(ring: str, body: str) -> str:
     """``body`` for each point ``a`` of the ring and the point ``b`` after it."""
     return f"zip_with(slice({ring}, 1, size({ring}) - 1), slice({ring}, 2, size({ring}) - 1), (a, b) -> {body})"

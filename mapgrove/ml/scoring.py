@@ -40,7 +40,7 @@ def with_margins(
     scored = rows
     for share in range(shares):
         is_last = share == shares - 1
-        some_trees = trees.where(f"pmod(xxhash64(tree_id), {shares}) = {share}")
+        some_trees = trees if shares == 1 else trees.where(f"pmod(xxhash64(tree_id), {shares}) = {share}")
         scored = _add_leaves(scored, some_trees, group_columns, groups, outputs, width, keep_features or not is_last)
         if not is_last and not rows.isStreaming:
             scored = scaling.materialize(scored)
@@ -108,6 +108,8 @@ def _add_leaves(
         for batch in trees.toArrow().to_batches(1_000)
         for row in batch.to_pylist()
     ]
+    if any(tree.feature.max() >= width or tree.feature.min() < 0 for *_, tree in placed):
+        raise ValueError(f"A tree tests a feature that vectors of {width} values do not have.")
     later_rounds = [n + 1 for n, (first, second) in enumerate(itertools.pairwise(groups)) if first[0] == second[0]]
     kept = rows.drop("_sums", *([] if keep_features else ["features"])).schema
 

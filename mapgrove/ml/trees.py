@@ -27,9 +27,9 @@ class Tree(NamedTuple):
         return self.children[:, 0] != np.arange(len(self.leaf))
 
     def step(self, matrix: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Move each row of the matrix one level down from its node."""
-        values = matrix.ravel().take(np.arange(0, matrix.size, matrix.shape[1]) + self.feature.take(nodes))
-        return self.children.ravel().take(2 * nodes + 1 - (values < self.threshold.take(nodes)))
+        """Move each row of the matrix one level down from its node. NaN is below no threshold, so it goes high."""
+        values = matrix.ravel()[np.arange(0, matrix.size, matrix.shape[1]) + self.feature[nodes]]
+        return self.children.ravel()[2 * nodes + ~(values < self.threshold[nodes])]
 
     def route(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches."""
@@ -39,7 +39,7 @@ class Tree(NamedTuple):
         return nodes
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
-        return self.leaf.take(self.route(matrix))
+        return self.leaf[self.route(matrix)]
 
 
 def tree_from_nodes(nodes: Sequence[Mapping]) -> Tree:

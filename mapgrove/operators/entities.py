@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from mapgrove.functions.boxes import NATIONAL_BOX, Box, in_box
 from mapgrove.functions.tags import MEDICAL_KEYS, MEDICAL_VALUES, element_count, has_tag
-from mapgrove.operators.scaling import fits_broadcast, materialize_measured
+from mapgrove.operators.scaling import BYTES_PER_VALUE, fits_broadcast, materialize_measured
 
 ENTITY_KEY = ["type", "id"]
 LOCATED = "lat IS NOT NULL AND lon IS NOT NULL"
 
-_BYTES_PER_VERTEX = 40
-
 
 def nodes(entities: DataFrame) -> DataFrame:
     return entities.where("type = 'node'").drop("nds", "members")
@@ -85,7 +83,7 @@ def select_with_nodes(selected: DataFrame, planet: DataFrame) -> tuple[DataFrame
     """
     vertices = F.sum(F.when(F.col("type") == "way", element_count("nds")))
     stored, measured = materialize_measured(selected, vertices=vertices)
-    if not fits_broadcast((measured["vertices"] or 1) * _BYTES_PER_VERTEX):
+    if not fits_broadcast((measured["vertices"] or 1) * BYTES_PER_VALUE):
         return stored, located_nodes(planet)
     listed = F.broadcast(way_vertices(ways(stored)).selectExpr("node_id AS id"))
     return stored, located_nodes(planet).join(listed, "id", "left_semi")

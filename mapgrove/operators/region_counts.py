@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mapgrove.functions.tags import has_tag
 from mapgrove.operators.entities import nodes
 from mapgrove.operators.region_grid import build_region_grid
+from mapgrove.operators.scaling import look_up
 from mapgrove.operators.versions import latest_versions
 from mapgrove.sources.keyed_table import Commit, KeyedTable
 
@@ -51,9 +52,9 @@ class RegionCounts:
     def _moves(self, history: DataFrame) -> DataFrame:
         """The edits that beat all that is known of their node, with the region it ``was`` and is ``now`` in."""
         state = "struct(version, lon, lat)"
+        newest = latest_versions(_counted_positions(history), ["id"])
         compared = (
-            latest_versions(_counted_positions(history), ["id"])
-            .join(self._snapshot.selectExpr("id", f"{state} AS stored"), "id", "left")
+            look_up(newest, self._snapshot.selectExpr("id", f"{state} AS stored"), ["id"])
             .join(self._applied.read().selectExpr("id", f"{state} AS applied"), "id", "left")
             .selectExpr("id", "version", "lon", "lat", "coalesce(applied, stored) AS known")
             .where("known IS NULL OR version > known.version")

@@ -23,7 +23,6 @@ from mapgrove.operators.scaling import broadcast_if_small, materialize, task_cou
 
 CELL_KEY = ["cell_row", "cell_col"]
 
-_CELLS_PER_EDGE = 1.0
 _BYTES_PER_CELL = 120
 _BYTES_PER_EDGE = 150
 # Rounding may move the place where a line leaves a row of cells by far less than this share of a cell.
@@ -79,7 +78,7 @@ def build_region_grid(
         F.struct(*dict.fromkeys([*order_by, *attributes])).alias("region"), F.explode("geometry").alias("rings")
     )
     extent = _measure(polygons)
-    wanted = cell_size or max(math.sqrt(extent.area / extent.edges / _CELLS_PER_EDGE), extent.girth / extent.edges / 4)
+    wanted = cell_size or max(math.sqrt(extent.area / extent.edges), extent.girth / extent.edges / 4)
     size = 2.0 ** round(math.log2(max(wanted, extent.reach / 2**29, 2.0**-30)))
     cell_count = extent.area / size**2 + 2 * extent.girth / size + 4 * extent.polygons
     edge_count = extent.edges + 2 * extent.girth / size
@@ -149,10 +148,11 @@ def _polygon_cells(edge_cells: DataFrame, size: float) -> DataFrame:
     def wall(foot: str) -> str:
         return f"struct({east} + {size}D AS x1, {foot} AS y1, {east} + {size}D AS x2, {south} + {2 * size}D AS y2)"
 
-    border = edge_cells.groupBy("cell_row", "polygon", "region", "cell_col").agg(
-        F.expr("collect_list(struct(x1, y1, x2, y2))").alias("local"),
-        F.expr(f"collect_list(if(x1 >= {east} AND y1 >= {south}, {wall('y1')}, NULL))").alias("start_walls"),
-        F.expr(f"collect_list(if(x2 >= {east} AND y2 < {south} + {size}D, {wall('y2')}, NULL))").alias("end_walls"),
+    start_wall = f"if(x1 >= {east} AND y1 >= {south}, array({wall('y1')}), array())"
+    end_wall = f"if(x2 >= {east} AND y2 < {south} + {size}D, array({wall('y2')}), array())"
+    walled = edge_cells.selectExpr("*", f"concat(array(struct(x1, y1, x2, y2)), {start_wall}, {end_wall}) AS edges")
+    border = walled.groupBy("cell_row", "polygon", "cell_col", "region").agg(
+        F.expr("flatten(collect_list(edges))").alias("edges"),
         F.expr(f"count_if(y1 < {south} AND cell_col = first_col)").alias("from_south"),
     )
     # A ring crosses a row's south side an even number of times, so the crossings so far have the parity of the rest.
@@ -163,7 +163,7 @@ def _polygon_cells(edge_cells: DataFrame, size: float) -> DataFrame:
     return swept.selectExpr(
         "cell_row",
         "region",
-        f"concat(local, start_walls, end_walls, if(enclosed, array({wall(f'{south} - {size}D')}), array())) AS edges",
+        f"concat(edges, if(enclosed, array({wall(f'{south} - {size}D')}), array())) AS edges",
         "posexplode(sequence(cell_col, if(enclosed, next_col - 1, cell_col))) AS (step, cell_col)",
     ).selectExpr("cell_row", "cell_col", "region", "if(step = 0, edges, NULL) AS edges")
 

@@ -15,6 +15,9 @@ BROADCAST_BYTES = 128 * 2**20
 TASK_BYTES = 64 * 2**20
 HOT_GROUPS = 10_000
 
+# What a number or a short text costs in a broadcast hash table.
+BYTES_PER_VALUE = 40
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into the shared folder, and continue from there.
@@ -46,8 +49,11 @@ def fits_broadcast(size_bytes: float) -> bool:
 
 
 def broadcast_if_small(df: DataFrame, size_bytes: float) -> DataFrame:
-    """Mark ``df`` for broadcast if its measured size allows; otherwise leave it to a shuffle join."""
-    return F.broadcast(df) if fits_broadcast(size_bytes) else df
+    """Mark ``df`` for broadcast if its measured size allows, and otherwise for a shuffle join.
+
+    Left to itself Spark would go by the size of the source files, which says little about a table derived from them.
+    """
+    return F.broadcast(df) if fits_broadcast(size_bytes) else df.hint("merge")
 
 
 def task_count(spark: SparkSession, size_bytes: float) -> int:
@@ -61,6 +67,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
 
 
+def look_up(rows: DataFrame, large: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join ``rows`` with a table that may be far larger.
+
+    Spark cannot broadcast the left side of such a join. If the rows prove few enough, their keys are broadcast to sift
+    the large table during its scan, so that only its matches are shuffled.
+    """
+    rows, count = materialize_counted(rows)
+    if fits_broadcast(count * BYTES_PER_VALUE * len(on)):
+        large = large.join(F.broadcast(rows.select(*on)), list(on), "left_semi")
+    return rows.join(large, list(on), "left")
+
+
 def attach_group_values(rows: DataFrame, groups: DataFrame, on: Sequence[str], size: str) -> DataFrame:
     """Give each row the columns of its group, however unevenly the rows are spread over the groups.
 
@@ -71,7 +89,7 @@ def attach_group_values(rows: DataFrame, groups: DataFrame, on: Sequence[str], s
     values = [name for name in groups.columns if name not in on]
     groups, count = materialize_counted(groups.select(F.struct(*on).alias("_group"), *values))
     keyed = rows.withColumn("_group", F.struct(*on))
-    if fits_broadcast(count * 32 * (len(on) + len(values))):
+    if fits_broadcast(count * BYTES_PER_VALUE * (len(on) + len(values))):
         return keyed.join(F.broadcast(groups), "_group").drop("_group")
     hot = F.broadcast(materialize(groups.orderBy(F.desc(size), "_group").limit(HOT_GROUPS)))
     others = keyed.join(hot, "_group", "left_anti").join(groups, "_group")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mapgrove.operators.entities import ENTITY_KEY
 from mapgrove.operators.ordered import with_preceding
+from mapgrove.operators.scaling import look_up
 
 
 def latest_versions(history: DataFrame, key: Sequence[str] = ENTITY_KEY, version: str = "version") -> DataFrame:
@@ -37,8 +38,7 @@ def winning_edits(stored: DataFrame, history: DataFrame) -> DataFrame:
     """
     known = stored.select(*ENTITY_KEY, F.col("version").alias("_stored"))
     return (
-        latest_versions(history)
-        .join(known, ENTITY_KEY, "left")
+        look_up(latest_versions(history), known, ENTITY_KEY)
         .where("_stored IS NULL OR version > _stored")
         .selectExpr(*history.columns, "if(_stored IS NULL, 'inserted', 'updated') AS action")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mapgrove.functions.albers import NATIONAL_PLANE
 from mapgrove.functions.geojson import feature_polygons
-from mapgrove.functions.polygons import planar_area
+from mapgrove.functions.polygons import clockwise_areas
 from mapgrove.operators.choropleth import to_geojson
 from mapgrove.operators.frames import union_all
 from mapgrove.operators.scaling import materialize
@@ -26,21 +26,21 @@ def boundary_archive_ingest(spark: SparkSession, data_dir: str, output: str | No
     decoded = materialize(decode_archives(read_table(spark, data_dir, "boundary_archives")))
     write_table(unreadable_archives(decoded), f"{folder}/quarantine")
     stored = write_table(live_records(decoded), f"{folder}/boundaries", partition_by=["layer"])
-    measured = stored.withColumns({"points": F.expr("flatten(flatten(geometry))"), "area_deg2": planar_area()})
+    measured = stored.withColumns({"points": F.expr("flatten(flatten(geometry))"), "areas": clockwise_areas()})
     return measured.selectExpr(
         "file_name",
         "ordinal",
         "coalesce(layer, '') AS layer",
         "geoid",
         "name",
-        "size(geometry) AS shell_count",
-        "size(flatten(geometry)) - size(geometry) AS hole_count",
+        "size(filter(areas, area -> area > 0)) AS shell_count",
+        "size(filter(areas, area -> area <= 0)) AS hole_count",
         "size(points) AS point_count",
         "array_min(points.x) AS west",
         "array_min(points.y) AS south",
         "array_max(points.x) AS east",
         "array_max(points.y) AS north",
-        "area_deg2",
+        "aggregate(areas, 0D, (total, area) -> total + area) AS area_deg2",
     )
 
 

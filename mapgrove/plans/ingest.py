@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mapgrove.functions.tags import element_count
 from mapgrove.operators.entities import ENTITY_KEY, ref_count, relation_members, relations, way_vertices, ways
 from mapgrove.operators.frames import union_all
-from mapgrove.operators.scaling import materialize
+from mapgrove.operators.scaling import BYTES_PER_VALUE, broadcast_if_small, materialize_counted
 from mapgrove.session import output_folder
 from mapgrove.sources.sinks import copy_to_orc, write_table
 from mapgrove.sources.tables import read_table
@@ -43,10 +43,11 @@ def map_orc_load(spark: SparkSession, data_dir: str, output: str | None = None)
 def planet_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rules that each entity breaks. Failing entities go to a quarantine table and the others to a clean one."""
     planet, folder = read_table(spark, data_dir, "planet"), output_folder(spark, output)
-    faults = materialize(find_faults(planet))
+    faults, count = materialize_counted(find_faults(planet))
     rules = faults.groupBy(ENTITY_KEY).agg(F.sort_array(F.collect_list("rule")).alias("rules"))
-    write_table(planet.join(rules, ENTITY_KEY).select(*planet.columns, "rules"), f"{folder}/quarantine")
-    write_table(planet.join(faults, ENTITY_KEY, "left_anti").select(planet.columns), f"{folder}/clean")
+    failing = broadcast_if_small(rules, count * BYTES_PER_VALUE * len(rules.columns))
+    write_table(planet.join(failing, ENTITY_KEY).select(*planet.columns, "rules"), f"{folder}/quarantine")
+    write_table(planet.join(failing, ENTITY_KEY, "left_anti").select(planet.columns), f"{folder}/clean")
     return faults
 
 

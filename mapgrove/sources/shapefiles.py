@@ -26,7 +26,7 @@ _SHAPE_HEADER_BYTES = 100
 _NULL_SHAPE = 0
 _POLYGON_SHAPES = (5, 15, 25)
 _RECORDS_PER_BATCH = 2_000
-_DAMAGE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, NotImplementedError, RuntimeError, ValueError)
+_DAMAGE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, OSError, RuntimeError, ValueError)
 
 _RECORD_SCHEMA = pa.schema(
     {
@@ -69,7 +69,7 @@ def decode_archives(archives: DataFrame, id_field: str = "GEOID") -> DataFrame:
             {"file_name": archive["file_name"], "layer": archive["layer"], **record}
             for batch in batches
             for archive in batch.to_pylist()
-            for record in _records_or_problem(archive["content"], id_field)
+            for record in records_or_problem(archive["content"], id_field)
         )
         while chunk := list(itertools.islice(rows, _RECORDS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, _RECORD_SCHEMA)
@@ -86,8 +86,8 @@ def unreadable_archives(decoded: DataFrame) -> DataFrame:
     return decoded.where("problem IS NOT NULL").selectExpr("file_name", "layer", "problem AS reason")
 
 
-def _records_or_problem(content: bytes, id_field: str) -> Iterator[dict]:
-    # A dry run first, so that an archive gives all of its records or none without holding them in memory.
+def records_or_problem(content: bytes, id_field: str) -> Iterator[dict]:
+    """All live records of one archive or a single ``problem``; a dry run decides which, so that none is held back."""
     try:
         for _ in _records(content, id_field):
             pass

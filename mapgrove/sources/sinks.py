@@ -18,14 +18,19 @@ SUPERSEDED = "_superseded"
 def write_table(df: DataFrame, path: str, format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``path`` hold exactly the rows of ``df``, and return them as read from there.
 
-    Whatever an earlier or stopped run left at ``path`` is kept in ``_superseded`` beside it, which Spark's readers
-    skip. So a rerun never doubles rows, and a mistyped path never destroys data.
+    Whatever an earlier or stopped run left at ``path`` stays there until the new rows are complete, and is then kept in
+    ``_superseded`` beside it, which Spark's readers skip. So a rerun never doubles rows and never destroys data.
     """
-    spark = df.sparkSession
+    spark, writer = df.sparkSession, df.write.format(format).partitionBy(*partition_by)
     if files.exists(spark, path):
         parent, name = posixpath.split(path.rstrip("/"))
-        files.move(spark, path, posixpath.join(parent, SUPERSEDED, f"{name}-{uuid.uuid4().hex}"))
-    df.write.format(format).partitionBy(*partition_by).save(path)
+        unique = f"{name}-{uuid.uuid4().hex}"
+        staged = posixpath.join(parent, f"_{unique}")
+        writer.save(staged)
+        files.move(spark, path, posixpath.join(parent, SUPERSEDED, unique))
+        files.move(spark, staged, path)
+    else:
+        writer.save(path)
     stored = spark.read.schema(df.schema).format(format).load(path).select(df.columns)
     # Without rows there are no partition folders, and Spark would look for those columns in the files.
     return stored if not partition_by or stored.inputFiles() else stored.limit(0)

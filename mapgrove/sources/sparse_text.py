@@ -72,7 +72,7 @@ def parse_lines(lines: DataFrame, width: int = 784, classes: int = 10) -> DataFr
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             others = {name: batch[name] for name in batch.schema.names if name != "line"}
-            yield pa.record_batch(others | _parse(batch["line"], width, classes))
+            yield pa.record_batch(others | parse_batch(batch["line"], width, classes))
 
     return lines.mapInArrow(parse, StructType([*lines.drop("line").schema, *added]))
 
@@ -110,7 +110,8 @@ def format_line(label: str = "label", features: str = "features") -> Column:
     return F.expr(f"concat_ws(' ', string({label}), {pairs})")
 
 
-def _parse(lines: pa.Array, width: int, classes: int) -> dict[str, pa.Array]:
+def parse_batch(lines: pa.Array, width: int, classes: int) -> dict[str, pa.Array]:
+    """The columns that ``parse_lines`` adds, for one batch of lines and without a loop over them."""
     text = pc.utf8_trim(lines.fill_null(""), " ")
     is_skipped = _matches(text, r"\A(?:#|\z)")
     first_token = pc.list_element(pc.split_pattern(text, " ", max_splits=1), 0)

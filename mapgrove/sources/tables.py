@@ -31,6 +31,9 @@ SCHEMAS = {
     "model_trees": f"tree_id bigint, model_name string, task string, round_no int, class_no int, nodes {TREE_NODES}",
 }
 
+# The columns that public map exports name differently.
+_EXPORT_NAMES = {"edited_at": "timestamp", "user_name": "user"}
+
 
 class SchemaMismatch(ValueError):
     """Stored files lack a declared column or hold it with another type."""
@@ -51,17 +54,21 @@ def read_checked(spark: SparkSession, path: str, table: str, format: str = "orc"
     Spark alone would fill a missing column with nulls, which turns a wrong input into a quietly empty result.
     """
     declared = StructType.fromDDL(SCHEMAS[table])
-    frame = spark.read.schema(declared).format(format).load(path)
-    if frame.inputFiles():
-        stored = dict(spark.read.format(format).load(path).dtypes)
-        problems = [
-            f"column {name} is {stored.get(name, 'missing')}, expected {kind}"
-            for name, kind in frame.dtypes
-            if stored.get(name) != kind
-        ]
-        if problems:
-            raise SchemaMismatch(f"{path} is not a {table} table: {'; '.join(problems)}")
-    return frame.select(declared.fieldNames())
+    frame = spark.read.schema(declared).format(format).load(path).select(declared.names)
+    if not frame.inputFiles():
+        return frame
+    stored = dict(spark.read.format(format).load(path).dtypes)
+    renamed = {name: other for name, other in _EXPORT_NAMES.items() if name not in stored and other in stored}
+    expected = {renamed.get(name, name): kind for name, kind in frame.dtypes}
+    problems = [
+        f"column {name} is {stored.get(name, 'missing')}, expected {kind}"
+        for name, kind in expected.items()
+        if stored.get(name) != kind
+    ]
+    if problems:
+        raise SchemaMismatch(f"{path} is not a {table} table: {'; '.join(problems)}")
+    as_stored = ", ".join(f"`{name}` {kind}" for name, kind in expected.items())
+    return spark.read.schema(as_stored).format(format).load(path).select(*expected).toDF(*declared.names)
 
 
 def read_entities(spark: SparkSession, path: str) -> DataFrame:

@@ -40,6 +40,12 @@ def test_orc_round_trip_keeps_nested_columns(spark, odd_dir, tmp_path):
     assert _folders(tmp_path / "planet") == {"type=node", "type=way", "type=relation"}
 
 
+def test_the_column_names_of_public_exports_are_accepted(spark, odd_dir, tmp_path):
+    planet = read_table(spark, odd_dir, "planet")
+    planet.withColumnsRenamed({"edited_at": "timestamp", "user_name": "user"}).write.orc(str(tmp_path / "export"))
+    assert_same_rows(read_entities(spark, str(tmp_path / "export")), planet.toArrow())
+
+
 def test_a_wrong_schema_is_named(spark, odd_dir, tmp_path):
     planet = read_table(spark, odd_dir, "planet")
     planet.drop("nds").withColumn("lat", F.col("lat").cast("double")).write.orc(str(tmp_path / "wrong"))
@@ -50,6 +56,9 @@ def test_a_wrong_schema_is_named(spark, odd_dir, tmp_path):
 
 def test_rewriting_a_table_replaces_it_and_destroys_nothing(spark, tmp_path):
     write_table(spark.range(3), str(tmp_path / "table"))
+    with pytest.raises(Exception, match="stopped"):
+        write_table(spark.range(1).selectExpr("bigint(raise_error('stopped')) AS id"), str(tmp_path / "table"))
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 3
     assert write_table(spark.range(5), str(tmp_path / "table")).count() == 5
     (kept,) = (tmp_path / "_superseded").iterdir()
     assert spark.read.parquet(str(kept)).count() == 3
