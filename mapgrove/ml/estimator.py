@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 
 from mapgrove.ml.boosting import bin_examples, train
 from mapgrove.ml.ensemble import Ensemble
-from mapgrove.ml.growth import BoostingSettings
 from mapgrove.ml.scoring import class_outputs, with_margins
+from mapgrove.ml.settings import BoostingSettings
 from mapgrove.sources.tables import SCHEMAS
 
 _DEFAULTS = asdict(BoostingSettings())

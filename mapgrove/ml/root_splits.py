@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapgrove.functions.vectors import sparse_entries
-from mapgrove.ml.growth import BoostingSettings
+from mapgrove.ml.settings import BoostingSettings
 from mapgrove.operators.ordered import with_preceding
 from mapgrove.operators.scaling import materialize_measured
 
@@ -19,45 +19,47 @@ def best_root_splits(examples: DataFrame, settings: BoostingSettings) -> DataFra
     Before the first round all classes are equally likely, so gradient sums follow from counting rows by class. Gains
     within a relative 1e-12 tie and go to the lowest feature and threshold. A class without an allowed split has nulls.
     """
-    classes = range(settings.classes)
-    counted = [f"class_{number}" for number in classes]
-    entries = examples.select("label", sparse_entries())
-    counts, totals = materialize_measured(
-        entries.groupBy("feature", "value").agg(*(F.expr(f"count_if(label = {n}) AS class_{n}") for n in classes)),
-        **{name: F.expr(f"coalesce(sum(if(feature = -1, {name}, 0)), 0)") for name in counted},
-    )
-    stated = counts.where("feature >= 0")
-    zeros = stated.groupBy("feature").agg(
-        F.expr("0D AS value"), *(F.expr(f"{totals[name]}L - sum({name}) AS {name}") for name in counted)
-    )
-    values = stated.unionByName(zeros.where(f"{' + '.join(counted)} > 0"))
-    below = with_preceding(values, ["feature"], ["value"], sums={f"low_{name}": name for name in counted})
-
-    rows, chance = sum(totals.values()), 1 / settings.classes
-    weight = f"{2 * (settings.classes - 1)} / {settings.classes**2}"
+    below, class_sizes = _class_counts_below(examples, settings.classes)
+    classes, rows = range(settings.classes), sum(class_sizes)
+    hessian = f"{2 * (settings.classes - 1)} / {settings.classes**2}"
 
     def score(size: str, own: str) -> str:
-        return f"pow({chance}D * ({size}) - ({own}), 2) / (({size}) * {weight} + {settings.l2}D)"
-
-    per_class = ", ".join(f"{n}, low_class_{n}, {totals[f'class_{n}']}L" for n in classes)
-    sides = f"{score('low_rows', 'low_own')} + {score(f'{rows}L - low_rows', 'own - low_own')}"
-    allowed = (
-        below.selectExpr(
-            "feature",
-            "value AS threshold",
-            f"{' + '.join(f'low_{name}' for name in counted)} AS low_rows",
-            f"stack({settings.classes}, {per_class}) AS (class_no, low_own, own)",
-        )
+        return f"pow({size} / {settings.classes} - {own}, 2) / ({size} * {hessian} + {settings.l2}D)"
+
+    sides = f"{score('low_rows', 'low_own')} + {score(f'({rows}L - low_rows)', '(own - low_own)')}"
+    allowed, top_gains = materialize_measured(
+        below.where(f"least(low_rows, {rows}L - low_rows) * {hessian} >= {settings.min_child_weight}")
+        .selectExpr("feature", "threshold", "low_rows", "posexplode(low_counts) AS (class_no, low_own)")
+        .withColumn("own", F.get(F.lit(class_sizes), "class_no"))
         .withColumn("gain", F.expr(f"({sides} - {score(f'{rows}L', 'own')}) / 2"))
-        .where(f"least(low_rows, {rows}L - low_rows) * {weight} >= {settings.min_child_weight}")
-        .where(F.col("gain") > settings.min_split_gain)
+        .where(F.col("gain") > settings.min_split_gain),
+        **{f"class_{n}": F.expr(f"max(if(class_no = {n}, gain, NULL))") for n in classes},
     )
-    top_gains = F.broadcast(allowed.groupBy("class_no").agg(F.max("gain").alias("top_gain")))
+    tying = F.lit([(top_gains[f"class_{n}"] or 0.0) * (1 - _TIE) for n in classes])
     best = (
-        allowed.join(top_gains, "class_no")
-        .where(f"gain >= top_gain * (1 - {_TIE}D)")
+        allowed.where(F.col("gain") >= F.get(tying, "class_no"))
         .groupBy("class_no")
         .agg(F.expr("min(struct(feature, threshold, gain, low_rows)) AS split"))
     )
     all_classes = examples.sparkSession.range(0, settings.classes, 1, 1).selectExpr("int(id) AS class_no")
     return all_classes.join(best, "class_no", "left").select("class_no", "split.*")
+
+
+def _class_counts_below(examples: DataFrame, classes: int) -> tuple[DataFrame, list[int]]:
+    """The rows below each ``threshold`` of each ``feature``, in all and by class, and the size of each class."""
+    counted = [f"class_{n}" for n in range(classes)]
+    tallies = (F.expr(f"count_if(label = {n}) AS {name}") for n, name in enumerate(counted))
+    counts, sizes = materialize_measured(
+        examples.select("label", sparse_entries()).groupBy("feature", "value").agg(*tallies),
+        **{name: F.expr(f"coalesce(sum(if(feature = -1, {name}, 0)), 0)") for name in counted},
+    )
+    stated = counts.where("feature >= 0")
+    zeros = stated.groupBy("feature").agg(
+        F.expr("0D AS value"), *(F.expr(f"{sizes[name]}L - sum({name}) AS {name}") for name in counted)
+    )
+    values = stated.unionByName(zeros.where(F.greatest(*counted) > 0))
+    lows = {f"low_{name}": name for name in counted}
+    below = with_preceding(values, ["feature"], ["value"], sums=lows).selectExpr(
+        "feature", "value AS threshold", f"{' + '.join(lows)} AS low_rows", f"array({', '.join(lows)}) AS low_counts"
+    )
+    return below, [sizes[name] for name in counted]

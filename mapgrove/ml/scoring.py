@@ -126,6 +126,6 @@ def _add_leaves(
                 flat = flat + to_matrix(batch["_sums"], flat.shape[1])
             offsets = np.arange(len(matrix) + 1, dtype=np.int32) * flat.shape[1]
             column = pa.ListArray.from_arrays(offsets, flat.ravel(), mask=batch["features"].is_null())
-            yield pa.record_batch([*(batch[name] for name in kept.names), column], [*kept.names, "_sums"])
+            yield batch.select(kept.names).append_column("_sums", column)
 
     return rows.mapInArrow(add, StructType([*kept, StructField("_sums", ArrayType(DoubleType()))]))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from mapgrove.ml.binning import bin_numbers, repeatable_cuts
 from mapgrove.ml.blocks import BLOCK_SCHEMA, checkpoint, pack, sum_over_blocks, unpack
+from mapgrove.operators.frames import small_table
 from mapgrove.operators.scaling import materialize_counted
 from mapgrove.sources.sparse_text import to_matrix
 
@@ -72,10 +73,10 @@ def boost_stumps(
             leaves = (-learning_rate * g / (h + 1) for g, h in ((best.low_g, best.low_h), (best.high_g, best.high_h)))
             stumps = [*stumps, _Stump(best.cell // bins, best.value, *leaves)]
             binned = _add_up_bins(blocks, partitions, stumps, width, bins)
-            results.append((len(stumps), *stumps[-1], binned.loss / count))
+            results.append({"round_no": len(stumps), **stumps[-1]._asdict(), "log_loss": binned.loss / count})
     finally:
         blocks.unpersist()
-    return examples.sparkSession.createDataFrame(results, STUMP_SCHEMA)
+    return small_table(examples.sparkSession, results, STUMP_SCHEMA)
 
 
 def _derivatives(values: np.ndarray, labels: np.ndarray, stumps: Sequence[_Stump]) -> tuple[np.ndarray, ...]:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def cast_columns(df: DataFrame, columns: Sequence[str] = ("lat", "lon"), to: str = "float") -> DataFrame:
@@ -23,3 +26,9 @@ def cap_rows(df: DataFrame, n: int = 10_000, order_by: Sequence[str] = ()) -> Da
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name, repeats kept."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def small_table(spark: SparkSession, rows: Sequence[Mapping], columns: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow, it starts no Python worker when it is read, as a list would."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

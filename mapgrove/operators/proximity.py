@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mapgrove.functions.sphere import chord_m, great_circle_m, space_position, z_order
 from mapgrove.operators.components import component_labels
@@ -162,7 +163,7 @@ def _route(places: DataFrame, blocks: DataFrame, reach: float | None) -> DataFra
             remote = np.setdiff1d(np.arange(len(points)), place)
             yield batch.take(remote).append_column("_block", pa.repeat(numbers[0], len(remote)))
 
-    return places.mapInArrow(route, f"{_ddl(places, *places.columns)}, _block int")
+    return places.mapInArrow(route, StructType([*places.schema, blocks.schema["_block"]]))
 
 
 def _in_space(rows: DataFrame, by: Sequence[str] = (), apart: float = 0) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapgrove.functions.vectors import is_complete
-from mapgrove.ml.growth import BoostingSettings
+from mapgrove.ml.settings import BoostingSettings
 from mapgrove.operators.scaling import spread
 from mapgrove.sources.sparse_text import well_formed
 from mapgrove.sources.tables import read_table

@@ -71,8 +71,10 @@ def parse_lines(lines: DataFrame, width: int = 784, classes: int = 10) -> DataFr
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others = {name: batch[name] for name in batch.schema.names if name != "line"}
-            yield pa.record_batch(others | parse_batch(batch["line"], width, classes))
+            parsed = batch.drop_columns("line")
+            for name, column in parse_batch(batch["line"], width, classes).items():
+                parsed = parsed.append_column(name, column)
+            yield parsed
 
     return lines.mapInArrow(parse, StructType([*lines.drop("line").schema, *added]))
 

@@ -46,6 +46,12 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(params=["odd_dir", "sample_dir"])
+def data_dir(request) -> str:
+    """Each of the two sets of tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def no_broadcast(spark, monkeypatch) -> Iterator[None]:
     """Make every size check fail, as it would on huge data."""

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from mapgrove.ml import blocks
 from mapgrove.ml.boosting import bin_examples, train
 from mapgrove.ml.estimator import BoostedTreesClassifier, fit_binary, fit_multiclass, predict, predict_proba
-from mapgrove.ml.growth import BoostingSettings
 from mapgrove.ml.scoring import with_margins
+from mapgrove.ml.settings import BoostingSettings
 from mapgrove.ml.stumps import boost_stumps
 from mapgrove.ml.trees import tree_from_nodes, tree_to_nodes
 from mapgrove.ml.tuning import cross_validate, param_grid
@@ -98,6 +98,17 @@ def test_partitioned_rows_give_the_very_same_trees(spark, classes, density, roun
     assert _nodes(train(partitioned, settings, start=started)) == _nodes(whole)
 
 
+def test_training_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
+    def after_a_loss(*arguments):
+        spark.catalog.clearCache()
+        return blocks.sum_over_blocks(*arguments)
+
+    examples, settings = _examples(spark, *_problem(2, 1.0)), BoostingSettings(rounds=4, max_depth=1)
+    monkeypatch.setattr("mapgrove.ml.boosting.sum_over_blocks", after_a_loss)
+    disturbed = train(bin_examples(examples, WIDTH, "id", partition_bytes=3_000), settings)
+    assert _nodes(disturbed) == _nodes(train(bin_examples(examples, WIDTH, "id"), settings))
+
+
 def test_cross_validation_never_sees_the_held_out_fold(spark, monkeypatch):
     values, labels = _problem(2, 1.0)
     examples = _examples(spark, values, labels)

@@ -52,10 +52,10 @@ def test_tag_tests_need_key_and_value_in_one_entry(spark):
     ]
 
 
-def test_frequent_tags_are_exactly_those_above_the_share(spark, sample_dir):
+def test_frequent_tags_are_exactly_those_above_the_share(spark, data_dir):
     exact = f"""SELECT tag_key, tag_value, sum(entities)::BIGINT AS estimate FROM ({TAG_PAIR_COUNTS})
                 GROUP BY tag_key, tag_value QUALIFY estimate >= 0.002 * sum(estimate) OVER ()"""
-    assert_same_rows(tag_profiles.approx_frequent_tags(spark, sample_dir), run_sql(exact, sample_dir))
+    assert_same_rows(tag_profiles.approx_frequent_tags(spark, data_dir), run_sql(exact, data_dir))
 
 
 def test_projection_matches_known_points(spark):
@@ -97,10 +97,8 @@ def _offset(wall_clock: str | None, zone: str | None, zones: set[str]) -> tuple:
     return int(aware.utcoffset().total_seconds()), aware.isoformat()[19:].replace("+00:00", "Z"), int(aware.timestamp())
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_zone_offsets_match_the_zone_database(spark, request, tables):
-    data_dir, zones = request.getfixturevalue(tables), zoneinfo.available_timezones()
-    stored = stored_rows(data_dir, "readings")
+def test_zone_offsets_match_the_zone_database(spark, data_dir):
+    stored, zones = stored_rows(data_dir, "readings"), zoneinfo.available_timezones()
     expected = {(row["id"], *_offset(row["wall_clock"], row["zone_name"], zones)) for row in stored}
     assert_same_rows(readings.reading_zone_offsets(spark, data_dir), expected)
 
@@ -138,9 +136,9 @@ def test_keyed_draws_are_even_and_ignore_partitioning(spark):
     assert np.abs(correlations - np.eye(4)).max() < 0.04
 
 
-def test_generated_readings_are_labelled_and_ranked(spark, sample_dir, capsys):
-    table = generated.synthetic_temperature_ranking(spark, sample_dir).toPandas()
-    assert sorted(table.id) == list(range(len(stored_rows(sample_dir, "readings"))))
+def test_generated_readings_are_labelled_and_ranked(spark, data_dir, capsys):
+    table = generated.synthetic_temperature_ranking(spark, data_dir).toPandas()
+    assert sorted(table.id) == list(range(len(stored_rows(data_dir, "readings"))))
     assert (table["rank"] == table.groupby("country").temperature.rank(method="min")).all()
     assert ((table.normal * table.bignormal + table.temperature**2 > 0) == (table.calculation == "Positive")).all()
     assert set(table.strange_offset) == {"-07:52:58"} and table.timestamp.nunique() == 1
@@ -148,23 +146,24 @@ def test_generated_readings_are_labelled_and_ranked(spark, sample_dir, capsys):
     assert capsys.readouterr().out.count("-07:52:58") == 20
 
 
-def test_sql_value_makers_draw_anew_at_every_use(spark, sample_dir):
-    table = generated.random_sql_functions(spark, sample_dir).toArrow().to_pydict()
-    assert sorted(table["id"]) == sorted({row["id"] for row in stored_rows(sample_dir, "readings")})
+def test_sql_value_makers_draw_anew_at_every_use(spark, data_dir):
+    table = generated.random_sql_functions(spark, data_dir).toArrow().to_pydict()
+    assert sorted(table["id"]) == sorted({row["id"] for row in stored_rows(data_dir, "readings")})
     assert all(re.fullmatch("[A-Za-z]{100}", words) for words in table["words"])
-    assert set(table["strange_offset"]) == {"-07:52:58"} and set(table["country"]) == set(COUNTRIES)
+    assert set(table["strange_offset"]) == {"-07:52:58"} and set(table["country"]) <= set(COUNTRIES)
     _assert_uuids(table["uuid"] + table["second_uuid"])
     _assert_even(list("".join(table["words"])), 52)
-    calls = "randomTemperature() AS a, randomTemperature() AS b, randomString() = randomString() AS c"
+    calls = "randomTemperature() AS a, randomTemperature() AS b, randomString() = randomString() AS c, randomCountry()"
     twice = spark.sql(f"SELECT {calls} FROM range(20000)")
-    first, second, same_text = twice.toArrow().to_pydict().values()
+    first, second, same_text, countries = twice.toArrow().to_pydict().values()
     _assert_even(first, 223)
+    _assert_even(countries, len(COUNTRIES))
     assert (min(first), max(first)) == (-88, 134) and first != second and not any(same_text)
 
 
-def test_generated_points_have_the_promised_structure(spark, sample_dir):
-    stored = stored_rows(sample_dir, "labeled_points")
-    assert generated.classification_table_generate(spark, sample_dir).count() == len(stored)
+def test_generated_points_have_the_promised_structure(spark, data_dir):
+    stored = stored_rows(data_dir, "labeled_points")
+    assert generated.classification_table_generate(spark, data_dir).count() == len(stored)
     rows = 8_000
     table = classification_table(spark, rows, features=12, seed=3).orderBy("id").toArrow().to_pydict()
     values, labels = np.array(table["features"]), np.array(table["label"])

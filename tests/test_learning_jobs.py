@@ -19,9 +19,7 @@ def _auc(scored) -> float:
     return (np.sign(high[:, None] - low).mean() + 1) / 2
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_feature_bins_are_near_their_quantiles(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_feature_bins_are_near_their_quantiles(spark, data_dir):
     values = np.array(run_sql(f"WITH {POINT_VIEWS} SELECT features FROM usable", data_dir)[0].to_pylist())
     cuts = np.array(sorted(rows_of(features.approx_feature_bins(spark, data_dir))))[:, 2].reshape(50, 31)
     ranks, slack = np.arange(1, 32) / 32 * len(values), 0.002 * len(values) + 1
@@ -30,9 +28,7 @@ def test_feature_bins_are_near_their_quantiles(spark, request, tables):
     assert (np.diff(cuts) >= 0).all()
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_estimated_auc_is_near_the_exact_one(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_estimated_auc_is_near_the_exact_one(spark, data_dir):
     exact = run_sql(EXACT_MODEL_AUC, data_dir)
     assert_same_rows(saved_models.approx_model_auc(spark, data_dir).select(exact.column_names), exact, tolerance=0.005)
 
@@ -121,3 +117,31 @@ def test_depth_search_holds_out_every_line_once(spark, sample_dir):
     totals = results.toPandas().groupby("max_depth").sum()
     assert (totals.correct >= 0.7 * totals.held_out).all()
     assert totals.is_best[totals.correct.idxmax()] == totals.is_best.sum() == 5
+
+
+def test_binary_jobs_use_exactly_the_usable_odd_points(spark, odd_dir):
+    folds = run_sql(STRATIFIED_FOLDS, odd_dir)
+    assert_same_rows(binary_training.out_of_fold_scores(spark, odd_dir).drop("probability_1"), folds)
+    searched = binary_training.classifier_grid_search(spark, odd_dir, grid={"max_depth": [1, 1], "n_estimators": [3]})
+    ties = [(0, folds.num_rows, True), (1, folds.num_rows, False)]
+    assert_same_rows(searched.select("candidate_id", "rows_used", "is_best"), ties)
+    constants = binary_training.boosting_feature_importance(spark, odd_dir).where("feature IN (1, 2, 3)")
+    assert_same_rows(constants, [(feature, 0, 0.0, folds.num_rows) for feature in (1, 2, 3)])
+
+    vectors = dict(rows_of(run_sql(f"WITH {POINT_VIEWS} SELECT point_id, features FROM complete", odd_dir)))
+    scored = binary_training.binary_boosting_predictions(spark, odd_dir).collect()
+    assert sorted(row.point_id for row in scored) == sorted(vectors)
+    assert {row.label for row in scored if row.subset == "unlabelled"} == {None, 2}
+    outcomes = {(tuple(vectors[row.point_id]), row.probability_1) for row in scored}
+    assert len(outcomes) == len(set(map(tuple, vectors.values()))) < len(scored)
+
+
+def test_digit_training_uses_exactly_the_well_formed_odd_lines(spark, odd_dir):
+    sizes = dict(rows_of(run_sql(f"WITH {DIGIT_VIEWS} SELECT folder, count(*) FROM images GROUP BY ALL", odd_dir)))
+    curve = digit_training.digit_training_resume(spark, odd_dir, rounds=1)
+    assert_same_rows(curve.select(curve.columns[:3]), [(n, *size) for n in (0, 1) for size in sizes.items()])
+    searched = digit_training.digit_depth_search(spark, odd_dir, depths=[3, 2]).toPandas().groupby("max_depth").sum()
+    assert list(searched.held_out) == [sizes["train"]] * 2 and list(searched.is_best) == [5, 0]
+    assert (searched.correct > 0.95 * sizes["train"]).all()
+    roots = digit_training.digit_model_export(spark, odd_dir).where("round_no = 1 AND nodes[0].leaf IS NULL")
+    assert_same_rows(roots.selectExpr("class_no", "nodes[0].feature"), [(0, 0), (1, 1)])

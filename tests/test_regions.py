@@ -22,7 +22,7 @@ from mapgrove.sources.shapefiles import decode_archives, live_records
 from mapgrove.sources.tables import SCHEMAS, read_table
 from tests.brute_force import Layer
 from tests.builders import region
-from tests.support import assert_same_rows, data_folder, plan_of, rows_of, run_sql, stored_rows, text_lines
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, stored_rows, text_lines
 
 RUN_TIME = datetime(2025, 3, 4, 5, 6, 7, 891_000)
 RUN_FOLDER = "2025-03-04T05-06-07-89"
@@ -98,9 +98,7 @@ def test_segments_are_split_exactly(spark, stars, cell_size):
     )
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_road_length_by_county(spark, odd_dir, scale):
-    data_dir = odd_dir if scale == "odd" else data_folder(scale)
+def test_road_length_by_county(spark, data_dir):
     layer = Layer(sorted(stored_rows(data_dir, "county_shapes"), key=lambda county: county["ordinal"]))
     segments = f"""WITH {MAP_VIEWS}, {SEGMENTS} SELECT tags['highway'] AS highway, x1, y1, x2, y2, length_m
                    FROM segments JOIN ways ON id = way_id WHERE highway IS NOT NULL"""
@@ -117,9 +115,7 @@ def _archived(spark, data_dir: str, condition: str) -> list[dict]:
     return records.orderBy("file_name", "ordinal").toArrow().to_pylist()
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_hospital_map_counts_the_broad_extract(spark, request, tmp_path, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_hospital_map_counts_the_broad_extract(spark, data_dir, tmp_path):
     records = _archived(spark, data_dir, "file_name = 'county.zip'")
     layer = Layer(records)
     points = rows_of(run_sql(f"WITH {MAP_VIEWS} SELECT lon, lat FROM broad_extract WHERE lon + lat NOTNULL", data_dir))
@@ -185,21 +181,19 @@ def test_tract_counts(spark, request, tmp_path, tables, unreadable):
     assert spark.read.parquet(str(tmp_path / "unreadable_archives")).count() == unreadable
 
 
-def test_sampled_node_counts_are_close_and_repeatable(spark, sample_dir):
+def test_sampled_node_counts_are_close_and_repeatable(spark, data_dir):
     exact = f"WITH {MAP_VIEWS} SELECT geoid, count(*) FROM {in_counties('located')} WHERE geoid NOTNULL GROUP BY ALL"
-    true = Counter(dict(rows_of(run_sql(exact, sample_dir))))
-    estimates = rows_of(counties.approx_county_node_counts(spark, sample_dir))
-    assert len(estimates) == len(stored_rows(sample_dir, "county_shapes"))
+    true = Counter(dict(rows_of(run_sql(exact, data_dir))))
+    estimates = rows_of(counties.approx_county_node_counts(spark, data_dir))
+    assert len(estimates) == len(stored_rows(data_dir, "county_shapes"))
     for geoid, sampled, estimate in estimates:
         assert sampled <= true[geoid] and estimate == 10 * sampled
         assert abs(estimate - true[geoid]) <= 60 + 18 * math.sqrt(true[geoid])
     assert abs(sum(row[2] for row in estimates) - true.total()) <= 12 * math.sqrt(true.total())
-    assert_same_rows(counties.approx_county_node_counts(spark, sample_dir), estimates)
+    assert_same_rows(counties.approx_county_node_counts(spark, data_dir), estimates)
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_editor_estimates_are_close(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_editor_estimates_are_close(spark, data_dir):
     exact = f"""WITH {MAP_VIEWS} SELECT coalesce(geoid, statefp, 'all'), count(*), count(DISTINCT uid)
                 FROM {in_counties("located")} WHERE geoid NOTNULL GROUP BY ROLLUP (statefp, geoid)"""
     counted = rows_of(run_sql(exact, data_dir))

@@ -122,9 +122,7 @@ def test_sample_archives_hold_each_county_and_state_once(spark, sample_dir):
         assert sorted(geoids) == sorted(row["geoid"] for row in stored_rows(sample_dir, f"{layer}_shapes"))
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_geojson_reads_back_exactly(spark, request, tmp_path, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_geojson_reads_back_exactly(spark, data_dir, tmp_path):
     found = {row[:2]: row[2:] for row in rows_of(boundaries.boundary_geojson_features(spark, data_dir, str(tmp_path)))}
     for layer in ("county", "state"):
         shapes = stored_rows(data_dir, f"{layer}_shapes")
