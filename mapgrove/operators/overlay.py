@@ -7,35 +7,39 @@ from pyspark.sql import DataFrame
 from mapgrove.functions.polygons import encloses_sql, side_sql
 from mapgrove.operators.region_grid import RegionGrid, first_region_sql, rows_crossed
 
+# The side of the segment's line on which an edge starts and ends; 0 on the line.
+_FOOT_SIDE = "((x2 - x1) * (edge.y1 - y1) - (y2 - y1) * (edge.x1 - x1))"
+_HEAD_SIDE = "((x2 - x1) * (edge.y2 - y1) - (y2 - y1) * (edge.x2 - x1))"
+
 
 def split_segments(segments: DataFrame, grid: RegionGrid) -> DataFrame:
     """Cut each segment, from (``lon1``, ``lat1``) to (``lon2``, ``lat2``), into pieces that lie in one region each.
 
-    A piece has the segment's columns, its region's attributes and its ``share`` of the segment. Stretches in no region
-    have null attributes or no row. Segments are first clipped to the grid's cells and then cut at the few edges in
-    each cell, so the work is one equi-join and no segment has to be put together again.
+    A piece has the segment's other columns, its region's attributes and its ``share`` of the segment. Stretches in no
+    region have null attributes or no row. Segments are first clipped to the grid's cells and then cut at the few edges
+    in each cell, so the work is one equi-join and no segment has to be put together again.
     """
+    kept = segments.drop("lon1", "lat1", "lon2", "lat2").columns
     upwards = segments.selectExpr(
-        "*",
+        *kept,
         "if(lat1 <= lat2, lon1, lon2) AS x1",
         "least(lat1, lat2) AS y1",
         "if(lat1 <= lat2, lon2, lon1) AS x2",
         "greatest(lat1, lat2) AS y2",
     )
-    clipped = grid.join(_clip_to_cells(upwards, grid), "inner")
-    pieces = _cut_at_edges(clipped).selectExpr(
+    pieces = _cut_at_edges(grid.join(_clip_to_cells(upwards, grid), "inner")).selectExpr(
         "*",
         "x1 + (x2 - x1) * (piece_start + share / 2) AS mid_x",
         "y1 + (y2 - y1) * (piece_start + share / 2) AS mid_y",
     )
     # A rounded midpoint may miss a slanted border that its piece runs along, so the segment's own ends decide that.
     along_border = f"""
-        exists(rival.edges, edge -> {side_sql("edge", "x1", "y1")} = 0 AND {side_sql("edge", "x2", "y2")} = 0
+        is_aligned AND exists(rival.edges, edge -> {_FOOT_SIDE} = 0 AND {_HEAD_SIDE} = 0
             AND mid_y BETWEEN edge.y1 AND edge.y2
             AND mid_x BETWEEN least(edge.x1, edge.x2) AND greatest(edge.x1, edge.x2))"""
     region = first_region_sql("owner", "rivals", f"{encloses_sql('rival.edges', 'mid_x', 'mid_y')} OR {along_border}")
     located = pieces.selectExpr("*", f"{region} AS _region")
-    return located.select(*segments.columns, *(f"_region.{name}" for name in grid.attributes), "share")
+    return located.select(*kept, *(f"_region.{name}" for name in grid.attributes), "share")
 
 
 def _clip_to_cells(lines: DataFrame, grid: RegionGrid) -> DataFrame:
@@ -61,14 +65,19 @@ def _clip_to_cells(lines: DataFrame, grid: RegionGrid) -> DataFrame:
 def _cut_at_edges(clipped: DataFrame) -> DataFrame:
     """One row per piece between two cuts, with its ``piece_start`` and ``share``.
 
-    A stretch is cut wherever it meets the line through a local edge. A cut too many is harmless, as every piece is
-    placed by its own midpoint.
+    A stretch is cut wherever it crosses or touches an edge, and ``is_aligned`` if an edge lies on its line.
     """
     start, end = side_sql("edge", "x1", "y1"), side_sql("edge", "x2", "y2")
-    meetings = f"transform(flatten(rivals.edges), edge -> try_divide({start}, {start} - {end}))"
-    inner = f"sort_array(array_distinct(filter({meetings}, cut -> cut > enters AND cut < leaves)))"
+    met = f"filter(flatten(rivals.edges), edge -> {_FOOT_SIDE} * {_HEAD_SIDE} <= 0)"
+    meetings = f"transform({met}, edge -> try_divide({start}, {start} - {end}))"
+    inner = "sort_array(array_distinct(filter(meetings, cut -> cut > enters AND cut < leaves)))"
     return (
-        clipped.selectExpr("*", f"concat(array(enters), {inner}, array(leaves)) AS cuts")
+        clipped.selectExpr("*", f"if(size(rivals) > 0 AND (x1 != x2 OR y1 != y2), {meetings}, NULL) AS meetings")
+        .selectExpr(
+            "*",
+            f"if(size(meetings) > 0, concat(array(enters), {inner}, array(leaves)), array(enters, leaves)) AS cuts",
+            "meetings IS NOT NULL AND exists(meetings, cut -> cut IS NULL) AS is_aligned",
+        )
         .selectExpr("*", "posexplode(slice(cuts, 1, size(cuts) - 1)) AS (piece_no, piece_start)")
         .selectExpr("*", "cuts[piece_no + 1] - piece_start AS share")
     )

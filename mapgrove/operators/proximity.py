@@ -1,37 +1,27 @@
 """Exact distance joins between *places* and *sites*, both with ``lon`` and ``lat`` and both of any size.
 
 Positions become points in space, where longitude 180 and the poles are nothing special, and sites at one position
-become one row. The sites are then cut into blocks of equal, bounded size, so a crowded city is simply more blocks.
-Each place is sent to the blocks that could matter to it, a block that draws too many places is copied to several
-tasks, and each task searches its block through a tree instead of forming all pairs. If one block holds all sites, it
-is sent to the places instead and they are not shuffled.
+become one row. ``block_search`` then spreads the search over the cluster.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from mapgrove.functions.sphere import chord_m, great_circle_m, space_position, z_order
+from mapgrove.functions.sphere import chord_m, great_circle_m, space_position
+from mapgrove.operators.block_search import column_list, coordinates, search_blocks
 from mapgrove.operators.components import component_labels
-from mapgrove.operators.kd_tree import KdTree
+from mapgrove.operators.kd_tree import KdTree, TwoArrays
 from mapgrove.operators.scaling import attach_group_values, materialize, materialize_counted
 
-BLOCK_ROWS = 250_000
-
 # Far above the rounding error of a chord, so that sites at equal distances all reach the final comparison.
 _TIE_MARGIN_M = 1e-6
 
-# Given the tree and the rows of a block of sites, and some places with their points, a search gives result rows.
-_Search = Callable[[KdTree, pa.Table, pa.Table, np.ndarray], pa.Table]
-
 
 def nearest_site(places: DataFrame, sites: DataFrame, key: str, site_key: Sequence[str]) -> DataFrame:
     """``key``, the struct ``site`` and ``distance_m`` for each place: its nearest site, however far away.
@@ -41,16 +31,17 @@ def nearest_site(places: DataFrame, sites: DataFrame, key: str, site_key: Sequen
     starts = _in_space(places.select(key, "lon", "lat"))
     positions = _in_space(sites).groupBy("lon", "lat", "point").agg(F.min(F.struct(*site_key)).alias("site"))
 
-    def search(tree: KdTree, block: pa.Table, asking: pa.Table, points: np.ndarray) -> pa.Table:
-        place, site = tree.nearest(points, _TIE_MARGIN_M)
+    def search(tree: KdTree, block: pa.Table, asking: pa.Table) -> pa.Table:
+        place, site = _nearest(tree, asking)
         if not block.num_rows:
-            place, site = np.arange(len(points)), pa.nulls(len(points), pa.int64())
+            place, site = np.arange(len(asking)), pa.nulls(len(asking), pa.int64())
         found = block.select(["site", "lon", "lat"]).take(site)
         columns = asking.select([key, "lon", "lat"]).take(place).columns + found.columns
         return pa.table(columns, [key, "lon", "lat", "site", "site_lon", "site_lat"])
 
-    schema = f"{_ddl(starts, key, 'lon', 'lat')}, {_ddl(positions, 'site')}, site_lon double, site_lat double"
-    finalists = _search_blocks(starts, *materialize_counted(positions), None, search, schema)
+    place_columns, site_column = column_list(starts, key, "lon", "lat"), column_list(positions, "site")
+    schema = f"{place_columns}, {site_column}, site_lon double, site_lat double"
+    finalists = search_blocks(starts, *materialize_counted(positions), _nearest, search, schema)
     distance = great_circle_m("lon", "lat", "site_lon", "site_lat").alias("distance_m")
     winners = finalists.groupBy(key).agg(F.min(F.struct(distance, "site")).alias("winner"))
     return winners.select(key, "winner.site", "winner.distance_m")
@@ -64,12 +55,12 @@ def count_within(
     tallies = (F.count_if(test).alias(name) for name, test in kinds.items())
     positions = _in_space(sites).groupBy("lon", "lat", "point").agg(*tallies)
 
-    def search(tree: KdTree, block: pa.Table, asking: pa.Table, points: np.ndarray) -> pa.Table:
-        sums = tree.sums_within(points, reach, np.column_stack(block.select(names).columns))
+    def search(tree: KdTree, block: pa.Table, asking: pa.Table) -> pa.Table:
+        sums = tree.sums_within(coordinates(asking["point"]), reach, np.column_stack(block.select(names).columns))
         return pa.table([asking[key], *sums.T], [key, *names])
 
-    schema = f"{_ddl(starts, key)}, {_ddl(positions, *names)}"
-    counts = _search_blocks(starts, *materialize_counted(positions), reach, search, schema)
+    schema = f"{column_list(starts, key)}, {column_list(positions, *names)}"
+    counts = search_blocks(starts, *materialize_counted(positions), _within(reach), search, schema)
     return counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in names))
 
 
@@ -78,10 +69,11 @@ def near_any(places: DataFrame, sites: DataFrame, key: str, distance_m: float) -
     reach, starts = chord_m(distance_m), _in_space(places).select(key, "point")
     positions = _in_space(sites.select("lon", "lat").distinct())
 
-    def search(tree: KdTree, block: pa.Table, asking: pa.Table, points: np.ndarray) -> pa.Table:
-        return asking.select([key]).filter(tree.any_within(points, reach))
+    def search(tree: KdTree, block: pa.Table, asking: pa.Table) -> pa.Table:
+        return asking.select([key]).filter(tree.any_within(coordinates(asking["point"]), reach))
 
-    return _search_blocks(starts, *materialize_counted(positions), reach, search, _ddl(starts, key)).distinct()
+    near = search_blocks(starts, *materialize_counted(positions), _within(reach), search, column_list(starts, key))
+    return near.distinct()
 
 
 def chain_links(sites: DataFrame, key: str, distance_m: float, by: Sequence[str] = ()) -> DataFrame:
@@ -96,12 +88,12 @@ def chain_links(sites: DataFrame, key: str, distance_m: float, by: Sequence[str]
         sites.groupBy("lon", "lat", "point").agg(F.min(key).alias("dst"), F.count("*").alias("_sites"))
     )
 
-    def search(tree: KdTree, block: pa.Table, asking: pa.Table, points: np.ndarray) -> pa.Table:
-        place, site = tree.links_within(points, reach)
+    def search(tree: KdTree, block: pa.Table, asking: pa.Table) -> pa.Table:
+        place, site = tree.links_within(coordinates(asking["point"]), reach)
         return pa.table({"src": asking["dst"].take(place), "dst": block["dst"].take(site)})
 
-    kind = dict(sites.dtypes)[key]
-    links = _search_blocks(positions.select("dst", "point"), positions, count, reach, search, f"src {kind}, dst {kind}")
+    schema = ", ".join(f"{end} {dict(sites.dtypes)[key]}" for end in ("src", "dst"))
+    links = search_blocks(positions.select("dst", "point"), positions, count, _within(reach), search, schema)
     sharing = attach_group_values(sites, positions.where("_sites > 1"), ["lon", "lat", "point"], size="_sites")
     return links.unionByName(sharing.select(F.col(key).alias("src"), "dst"))
 
@@ -111,59 +103,12 @@ def chain_clusters(sites: DataFrame, key: str, distance_m: float, by: Sequence[s
     return component_labels(chain_links(sites, key, distance_m, by)).withColumnRenamed("vertex", key)
 
 
-def _search_blocks(
-    places: DataFrame, sites: DataFrame, site_count: int, reach: float | None, search: _Search, schema: str
-) -> DataFrame:
-    """Search for each place in the blocks within ``reach``, or without that in those that may hold its nearest site."""
-    if site_count <= BLOCK_ROWS:
-        block = sites.toArrow()
-        tree = KdTree(_points(block["point"]))
-
-        def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for asking in map(pa.table, batches):
-                yield from search(tree, block, asking, _points(asking["point"])).to_batches()
-
-        return places.mapInArrow(search_batches, schema)
-
-    def search_block(asking: pa.Table, block: pa.Table) -> pa.Table:
-        return search(KdTree(_points(block["point"])), block, asking, _points(asking["point"]))
-
-    ranged = sites.repartitionByRange(math.ceil(site_count / BLOCK_ROWS), z_order("lon", "lat"), "point")
-    blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
-    routed = materialize(_route(places, blocks, reach))
-    lanes = materialize(routed.groupBy("_block").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_lanes")))
-    own_lane, every_lane = F.pmod(F.xxhash64(*places.columns), "_lanes"), F.expr("explode(sequence(0L, _lanes - 1))")
-    asking, answering = (
-        rows.join(lanes, "_block").withColumn("_lane", lane).withColumn("_task", F.struct("_block", "_lane"))
-        for rows, lane in ((routed, own_lane), (blocks, every_lane))
-    )
-    return (
-        asking.select("_task", *places.columns)
-        .groupBy("_task")
-        .cogroup(answering.select("_task", *sites.columns).groupBy("_task"))
-        .applyInArrow(search_block, schema)
-    )
-
+def _nearest(tree: KdTree, asking: pa.Table) -> TwoArrays:
+    return tree.nearest(coordinates(asking["point"]), _TIE_MARGIN_M)
 
-def _route(places: DataFrame, blocks: DataFrame, reach: float | None) -> DataFrame:
-    """Each place once per ``_block`` that could matter to it, judging by one bounding box and one site per block.
 
-    A place that no block matters to still goes to one, so that it gets its empty answer.
-    """
-    axes = range(len(blocks.first()["point"]))
-    low, high = (F.array(*(extreme(F.col("point")[axis]) for axis in axes)) for extreme in (F.min, F.max))
-    boxes = blocks.groupBy("_block").agg(F.min("point"), low, high).toArrow()
-    numbers, tree = boxes["_block"].combine_chunks(), KdTree(*map(_points, boxes.columns[1:]))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = _points(batch["point"])
-            place, box = tree.nearest(points, _TIE_MARGIN_M) if reach is None else tree.touching(points, reach)
-            yield batch.take(place).append_column("_block", numbers.take(box))
-            remote = np.setdiff1d(np.arange(len(points)), place)
-            yield batch.take(remote).append_column("_block", pa.repeat(numbers[0], len(remote)))
-
-    return places.mapInArrow(route, StructType([*places.schema, blocks.schema["_block"]]))
+def _within(reach: float) -> Callable[[KdTree, pa.Table], TwoArrays]:
+    return lambda tree, asking: tree.touching(coordinates(asking["point"]), reach)
 
 
 def _in_space(rows: DataFrame, by: Sequence[str] = (), apart: float = 0) -> DataFrame:
@@ -172,12 +117,3 @@ def _in_space(rows: DataFrame, by: Sequence[str] = (), apart: float = 0) -> Data
     extra = [F.expr(f"({half}) * {apart}D") for half in (f"shiftright({group}, 32)", f"{group} & {2**32 - 1}") if by]
     in_doubles = rows.withColumns({"lon": F.expr("double(lon)"), "lat": F.expr("double(lat)")})
     return in_doubles.withColumn("point", F.array(*space_position(), *extra))
-
-
-def _points(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_flatten(column)).reshape(len(column), -1 if len(column) else 0)
-
-
-def _ddl(df: DataFrame, *columns: str) -> str:
-    types = dict(df.dtypes)
-    return ", ".join(f"{name} {types[name]}" for name in columns)

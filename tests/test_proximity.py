@@ -1,4 +1,4 @@
-"""Distance joins against all pairs, on points that crowd in a city, at a pole and across longitude 180."""
+"""Spatial joins against all pairs, on points that crowd in a city, at a pole and across longitude 180."""
 
 import itertools
 import random
@@ -6,9 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from mapgrove.operators import proximity
+from mapgrove.operators import block_search
+from mapgrove.operators.containment import points_in_outlines
 from mapgrove.operators.proximity import chain_clusters, count_within, near_any, nearest_site
-from tests.brute_force import distance_m, grouped_by_label, groups_of
+from tests.brute_force import Layer, distance_m, grouped_by_label, groups_of
+from tests.builders import region
 from tests.support import assert_same_rows, rows_of
 
 
@@ -32,7 +34,7 @@ def _frame(spark, points):
 
 @pytest.fixture(params=[10_000, 40], ids=["one block", "many blocks"])
 def any_blocks(request, monkeypatch):
-    monkeypatch.setattr(proximity, "BLOCK_ROWS", request.param)
+    monkeypatch.setattr(block_search, "BLOCK_ROWS", request.param)
 
 
 def test_nearest_site(spark, any_blocks):
@@ -82,3 +84,16 @@ def test_chain_clusters(spark, any_blocks, reach, kinds):
     ]
     labelled = chain_clusters(_frame(spark, SITES).withColumn("kind", F.col("id") % kinds), "id", reach, by=["kind"])
     assert grouped_by_label(rows_of(labelled.select("id", "label"))) == groups_of(range(len(SITES)), links)
+
+
+def test_points_in_outlines_that_cross_themselves(spark, any_blocks):
+    chooser = random.Random(7)
+    lattice = [(float(x), float(y)) for x in range(-7, 8) for y in range(-7, 8)]
+    points = lattice + [(0.0, 0.0)] * 110
+    corners = [chooser.sample(lattice, count) for count in (3, 3, 4, 5, 9, 2, 1)] + [[(50.0, 50.0), (51.0, 50.0)]]
+    shapes = [region("inside", 0, [[*ring, ring[0]]]) for ring in corners]
+    layers = [Layer([shape]) for shape in shapes]
+    expected = [(way, n) for way, layer in enumerate(layers) for n, at in enumerate(points) if layer.region_of(*at)]
+    rings = [(way, shape["geometry"][0][0]) for way, shape in enumerate(shapes)]
+    outlines = spark.createDataFrame(rings, "way_id int, ring array<struct<x:double,y:double>>")
+    assert_same_rows(points_in_outlines(_frame(spark, points), outlines).select("way_id", "id"), expected)
