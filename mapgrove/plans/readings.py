@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,8 +14,7 @@ from mapgrove.operators.ordered import rank_within, top_ranked
 from mapgrove.operators.scaling import attach_group_values, materialize
 from mapgrove.sources.tables import read_table
 
-REPORT_MOMENT = datetime(2025, 1, 1, 6, 30)
-REPORT_ZONE = "UTC"
+REPORT_MOMENT = datetime(2025, 1, 1, 6, 30, tzinfo=ZoneInfo("UTC"))
 
 
 def temperature_rank_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +46,10 @@ def hottest_readings_per_country(spark: SparkSession, data_dir: str, top: int =
     return rank_within(materialize(contenders.select(readings.columns).distinct()), descending=True, top=top)
 
 
-def label_readings(readings: DataFrame, moment: datetime | None = None, zone: str | None = None) -> DataFrame:
-    """Each reading's sign label and the run's stamp, which is the current time in the session's zone by default."""
-    date, timestamp, zone_name = clock.run_stamp(moment, zone)
+def label_readings(readings: DataFrame, moment: datetime | None = None) -> DataFrame:
+    """Each reading's sign label and the run's stamp: ``moment`` in its own zone, or now in the session's zone."""
+    is_zoned = moment is not None and isinstance(moment.tzinfo, ZoneInfo)
+    date, timestamp, zone_name = clock.run_stamp(moment, moment.tzinfo.key if is_zoned else None)
     return readings.select(
         "id",
         reading_sign().alias("calculation"),
@@ -58,11 +59,9 @@ def label_readings(readings: DataFrame, moment: datetime | None = None, zone: st
     )
 
 
-def reading_sign_labels(
-    spark: SparkSession, data_dir: str, moment: datetime | None = REPORT_MOMENT, zone: str | None = REPORT_ZONE
-) -> DataFrame:
-    """Label every stored reading by the sign of its calculated value, stamped with a fixed moment to be repeatable."""
-    return label_readings(read_table(spark, data_dir, "readings"), moment, zone)
+def reading_sign_labels(spark: SparkSession, data_dir: str, moment: datetime | None = REPORT_MOMENT) -> DataFrame:
+    """Label every stored reading by the sign of its calculated value, stamped with a fixed moment or, for None, now."""
+    return label_readings(read_table(spark, data_dir, "readings"), moment)
 
 
 def reading_zone_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,8 +103,8 @@ def test_zone_offsets_match_the_zone_database(spark, data_dir):
     assert_same_rows(readings.reading_zone_offsets(spark, data_dir), expected)
 
 
-def test_run_stamp_defaults_to_now_in_the_session_zone(spark):
-    date, timestamp, zone = spark.range(1).select(*clock.run_stamp()).first()
+def test_run_stamp_defaults_to_now_in_the_session_zone(spark, odd_dir):
+    *_, date, timestamp, zone = readings.reading_sign_labels(spark, odd_dir, moment=None).first()
     assert zone == spark.conf.get("spark.sql.session.timeZone") and timestamp.startswith(date)
     stamped = datetime.fromisoformat(timestamp).replace(tzinfo=zoneinfo.ZoneInfo(zone))
     assert abs(datetime.now(UTC) - stamped) < timedelta(minutes=1)
