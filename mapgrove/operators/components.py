@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapgrove.operators.scaling import attach_group_values, materialize, materialize_counted
+from mapgrove.sources.stages import release, stage_scope
 
 BLOCK_EDGES = 250_000
 
@@ -27,20 +28,24 @@ def component_labels(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFr
 
     Two vertices have the same label, which is one of the component's vertices, exactly if they are connected.
     """
-    edges, count = materialize_counted(edges.select("src", "dst"))
-    contractions = []
-    while count > block_edges:
-        sightings = materialize(_contract(edges, block_edges, seed=len(contractions)))
-        contractions.append(sightings.where("is_first").select("vertex", "label"))
-        links = sightings.where("label != chosen").selectExpr(
-            "least(label, chosen) AS src", "greatest(label, chosen) AS dst"
-        )
-        edges, count = materialize_counted(links.distinct())
-    labels = _label_blocks(edges.coalesce(1), block_edges, seed=len(contractions)).select("vertex", "label")
-    for contraction in reversed(contractions):
-        coarser = labels.selectExpr("vertex AS label", "label AS merged")
-        labels = contraction.join(coarser, "label", "left").selectExpr("vertex", "coalesce(merged, label) AS label")
-    return labels
+    with stage_scope() as keep:
+        edges = materialize(edges.select("src", "dst"))
+        contractions = []
+        while True:
+            sightings = materialize(_contract(edges, block_edges, seed=len(contractions)))
+            release(edges)
+            contractions.append(sightings.where("is_first").select("vertex", "label"))
+            links = sightings.where("label != chosen").selectExpr(
+                "least(label, chosen) AS src", "greatest(label, chosen) AS dst"
+            )
+            edges, count = materialize_counted(links.distinct())
+            if not count:
+                break
+        labels = contractions.pop()
+        for contraction in reversed(contractions):
+            coarser = contraction.join(labels.selectExpr("vertex AS label", "label AS merged"), "label", "left")
+            labels = coarser.selectExpr("vertex", "coalesce(merged, label) AS label")
+        return keep(materialize(labels))
 
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from mapgrove.session import fresh_folder
+from mapgrove.sources.stages import write_stage
 
 BROADCAST_BYTES = 128 * 2**20
 TASK_BYTES = 64 * 2**20
@@ -23,12 +23,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into the shared folder, and continue from there.
 
     The table outlives any executor and cuts the lineage of iterative jobs. Unlike a row checkpoint it is columnar,
-    so later readers prune it, and its true size is known to the optimizer.
+    so later readers prune it, and its true size is known to the optimizer. ``sources.stages`` frees it again.
     """
-    spark = df.sparkSession
-    path = fresh_folder(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return write_stage(df)
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -7,32 +7,33 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its object."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     return system.exists(target)
 
 
 def names_from_last(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names that match a glob, in falling order. Each is fetched from the JVM only when it is asked for."""
-    system, target = _locate(spark, pattern)
+    system, target = locate(spark, pattern)
     return (status.getPath().getName() for status in reversed(system.globStatus(target) or ()))
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     system.create(target, False).close()
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a name that is not in use."""
-    system, origin = _locate(spark, source)
-    _, target = _locate(spark, destination)
+    system, origin = locate(spark, source)
+    _, target = locate(spark, destination)
     system.mkdirs(target.getParent())
     if system.exists(target) or not system.rename(origin, target):
         raise OSError(f"Could not move {source} to {destination}")
