@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mapgrove.llm.arrays import changes, from_binary, to_binary
 from mapgrove.llm.texts import chunks
-from mapgrove.operators.scaling import materialize_measured, spread
+from mapgrove.operators.scaling import materialize, materialize_measured, spread
 
 Arrays = dict[str, np.ndarray]
 
@@ -93,9 +93,8 @@ def with_answers(
         answers, _ = from_binary(replied.sort_by("shard")["answers"], np.int64)
         return finish(_unpack(block["arrays"][0]), answers)
 
-    # Renamed, as Spark can't tell the two sides' columns apart where one is derived from the other.
-    addressed = replies.withColumnRenamed("block", "addressee")
-    return blocks.groupBy("block").cogroup(addressed.groupBy("addressee")).applyInArrow(resume, schema)
+    # Storing the replies frees the shuffled keys before the blocks are shuffled.
+    return blocks.groupBy("block").cogroup(materialize(replies).groupBy("block")).applyInArrow(resume, schema)
 
 
 def _unpack(packed: pa.BinaryScalar) -> Arrays:

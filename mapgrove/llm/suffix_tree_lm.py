@@ -241,7 +241,8 @@ def _divergences(counts: DataFrame) -> pd.DataFrame:
             F.sum(F.col("count") * F.log(F.col("count") / F.col("parent_count"))).alias("log_ratios"),
         )
     )
-    table = totals.join(listed, "context", "left").fillna(0).toArrow().to_pandas().set_index("context")
+    with stage_scope():
+        table = materialize(totals.join(listed, "context", "left").fillna(0)).toArrow().to_pandas().set_index("context")
     parent_total = table["total"].loc[table["parent"]].to_numpy()
     rest, parent_rest = table["total"] - table["listed"], parent_total - table["listed_in_parent"]
     log_ratios = table["log_ratios"] + rest * np.log(rest.clip(lower=1) / parent_rest.clip(lower=1))
