@@ -57,18 +57,19 @@ def fit_neighbours(
     return NeighbourModel(projection, _unit_rows(weights @ projection), examples["label"].to_numpy().astype(float))
 
 
-def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 9) -> DataFrame:
+def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 9, sharpness: float = 8) -> DataFrame:
     """For each row: ``doc_id`` and ``score``, the share of label 1 in the vote of the nearest examples.
 
-    Every text is compared with every example. The ``neighbours`` nearest vote, and any that tie with the last, each
-    with its cosine as weight if that is positive. A text that gets no vote, such as a null or empty one, scores the
-    examples' share of label 1, or 0.5 if there are no examples.
+    Every text is compared with every example. The ``neighbours`` nearest vote, and any that tie with the last. A vote
+    weighs its cosine, if that is positive, to the power of ``sharpness``, so that a few close examples of a rare kind
+    outvote distant ones. A text that gets no vote, such as a null or empty one, scores the examples' share of label 1,
+    or 0.5 if there are no examples.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
         own = NeighbourModel(*shared.value)
-        return {"score": vote(embed(texts, own), own, neighbours)}
+        return {"score": vote(embed(texts, own), own, neighbours, sharpness)}
 
     scored = text_function(score, "score double")("text")
     return spread(docs.select("doc_id", "text")).select("doc_id", F.least(scored["score"], F.lit(1.0)).alias("score"))
@@ -79,7 +80,7 @@ def embed(texts: pa.Array, model: NeighbourModel) -> np.ndarray:
     return _unit_rows(_term_weights(texts) @ model.projection)
 
 
-def vote(vectors: np.ndarray, model: NeighbourModel, neighbours: int) -> np.ndarray:
+def vote(vectors: np.ndarray, model: NeighbourModel, neighbours: int, sharpness: float) -> np.ndarray:
     """The similarity-weighted mean label of each vector's nearest examples."""
     if not len(model.labels):
         return np.full(len(vectors), 0.5)
@@ -91,8 +92,9 @@ def vote(vectors: np.ndarray, model: NeighbourModel, neighbours: int) -> np.ndar
         # The margin makes equal examples tie whatever the rounding of their products.
         bar = np.maximum(np.partition(cosines, last, axis=1)[:, last] - 1e-12, 0)
         rows, voters = np.divmod(np.flatnonzero(cosines > bar[:, None]), len(model.labels))
-        cast = np.bincount(rows, cosines[rows, voters], len(cosines))
-        in_favour = np.bincount(rows, cosines[rows, voters] * model.labels[voters], len(cosines))
+        weights = cosines[rows, voters] ** sharpness
+        cast = np.bincount(rows, weights, len(cosines))
+        in_favour = np.bincount(rows, weights * model.labels[voters], len(cosines))
         np.divide(in_favour, cast, out=scores[start : start + step], where=cast > 0)
     return scores
 
