@@ -3,21 +3,29 @@
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_WORDS = _WORDS.format(text="translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
 
+
+def _runs_of(size: int) -> str:
+    """From ``worded``: each ``run`` of up to ``size`` words, with its place ``i`` among the text's ``n`` words."""
+    words = ", ".join(f"lead(word, {step}) OVER text" for step in range(size))
+    return f"""
+    SELECT doc_id, i, n, concat_ws(' ', {words}) AS run
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM worded)
+    WINDOW text AS (PARTITION BY doc_id ORDER BY i)"""
+
+
 NEAR_DUPLICATES = f"""
 WITH RECURSIVE worded AS (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents),
-sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(1, greatest(len(words) - 4, least(len(words), 1)) + 1), lambda i: array_to_string(words[i:i + 4], ' ')
-    )) AS shingles FROM worded),
-shingled AS (SELECT DISTINCT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
-links AS (
+shingles AS (SELECT DISTINCT doc_id, run AS shingle FROM ({_runs_of(5)}) WHERE i <= greatest(n - 4, 1)),
+sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+shingled AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS MATERIALIZED (
     SELECT a.doc_id AS src, b.doc_id AS dst FROM shingled a JOIN shingled b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, dst FROM reached JOIN links ON src = other),
 components AS (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id)
-SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN components USING (doc_id)"""
+SELECT doc_id, size AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sizes JOIN components USING (doc_id)"""
 
 UNIGRAM_SCORES = f"""
 WITH tokens AS (SELECT doc_id, unnest(list_append({_LOWER_WORDS}, ' ')) AS token FROM documents),
@@ -32,11 +40,7 @@ WITH worded AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format(text="text")} AS words,
         list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
     FROM documents),
-triples AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS i,
-        unnest(list_transform(range(1, len(words) - 1), lambda i: array_to_string(words[i:i + 2], ' '))) AS triple
-    FROM worded),
-repeated AS (SELECT doc_id, i FROM triples QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1),
+repeated AS (SELECT doc_id, i FROM ({_runs_of(3)}) QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
 covered AS (SELECT doc_id, count(DISTINCT i + step) AS n FROM repeated, range(3) steps(step) GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
