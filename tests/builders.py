@@ -70,10 +70,12 @@ def region(geoid: str, ordinal: int, *polygons: Sequence[Ring], name: str | None
     return {**names, "ordinal": ordinal, "geometry": geometry}
 
 
-def shapefile_zip(records: Sequence[tuple], without: str = "", encoding: str = "UTF-8", cut: int = 0) -> bytes:
+def shapefile_zip(
+    records: Sequence[tuple], without: str = "", encoding: str = "UTF-8", cut: int = 0, **members: bytes | str
+) -> bytes:
     """A zipped shapefile of (geoid, name, rings) records; a fourth element marks a record as deleted.
 
-    ``without`` leaves a member out, and ``cut`` takes bytes off the end of the shapes.
+    ``without`` leaves a member out, ``cut`` takes bytes off the end of the shapes, and ``members`` go by suffix.
     """
     shapes = b""
     for number, (_, _, rings, *_) in enumerate(records, 1):
@@ -86,21 +88,28 @@ def shapefile_zip(records: Sequence[tuple], without: str = "", encoding: str = "
         shapes += struct.pack(">ii", number, len(content) // 2) + content
     shapes = struct.pack(">i20xi", 9994, 50 + len(shapes) // 2) + struct.pack("<ii64x", 1000, 5) + shapes
 
-    widths = {"STATEFP": 2, "GEOID": 11, "NAME": 40}
-    table = struct.pack("<4xIHH20x", len(records), 33 + 32 * len(widths), 1 + sum(widths.values()))
-    table += b"".join(struct.pack("<11sc4xB15x", name.encode(), b"C", width) for name, width in widths.items()) + b"\r"
-    for geoid, name, _, *deleted in records:
-        values = zip((geoid[:2], geoid, name), widths.values(), strict=True)
-        table += (b"*" if deleted else b" ") + b"".join(text.encode(encoding).ljust(width) for text, width in values)
-
+    rows = [(b"*" if deleted else b" ", geoid[:2], geoid, name) for geoid, name, _, *deleted in records]
+    table = attribute_table([("STATEFP", "C", 2), ("GEOID", "C", 11), ("NAME", "C", 40)], rows, encoding)
+    contents = {".shp": shapes[: len(shapes) - cut], ".dbf": table, ".cpg": encoding}
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-        for suffix, content in {".shp": shapes[: len(shapes) - cut], ".dbf": table, ".cpg": encoding}.items():
+        for suffix, content in (contents | {f".{suffix}": content for suffix, content in members.items()}).items():
             if suffix != without:
                 archive.writestr(f"layer{suffix}", content)
     return buffer.getvalue()
 
 
+def attribute_table(fields: Sequence[tuple[str, str, int]], rows: Sequence[tuple], encoding: str = "UTF-8") -> bytes:
+    """A ``.dbf`` file with (name, type, width) fields. Each row starts with its deletion mark."""
+    widths = [width for _, _, width in fields]
+    table = struct.pack("<4xIHH20x", len(rows), 33 + 32 * len(fields), 1 + sum(widths))
+    table += b"".join(struct.pack("<11sc4xB15x", name.encode(), kind.encode(), width) for name, kind, width in fields)
+    table += b"\r"
+    for mark, *values in rows:
+        table += mark + b"".join(text.encode(encoding).ljust(width) for text, width in zip(values, widths, strict=True))
+    return table
+
+
 def split(feature: int, threshold: float, low: float, high: float) -> list[dict]:
     """The nodes of a tree with one split and two leaves."""
     return [{"feature": feature, "threshold": threshold, "low": 2, "high": 1}, {"leaf": high}, {"leaf": low}]

@@ -7,7 +7,7 @@ from mapgrove.operators import scaling
 from mapgrove.session import build_session, session_setting
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
-from tests.support import data_folder
+from tests.support import data_folder, plan_of
 
 # The tests are too short for Java's optimizing compiler to pay off.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -60,6 +60,14 @@ def no_broadcast(spark, monkeypatch) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def stage_plans(monkeypatch) -> list[str]:
+    """The plan of every stage table that is written during the test."""
+    plans, write_stage = [], scaling.write_stage
+    monkeypatch.setattr(scaling, "write_stage", lambda df: plans.append(plan_of(df)) or write_stage(df))
+    return plans
+
+
 @pytest.fixture
 def many_partitions(spark) -> Iterator[None]:
     """Keep Spark from merging tiny shuffle partitions, so that groups really are split over tasks."""

@@ -18,6 +18,8 @@ from mapgrove.sources.tables import SCHEMAS
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds {scale}.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
