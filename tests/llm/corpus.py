@@ -1,89 +1,89 @@
-"""Small\N{EM SPACE}corpora\N{EM SPACE}for\N{EM SPACE}the\N{EM SPACE}tests.\N{EM SPACE}All\N{EM SPACE}texts\N{EM SPACE}are\N{EM SPACE}made\N{EM SPACE}up,\N{EM SPACE}the\N{EM SPACE}junk\N{EM SPACE}and\N{EM SPACE}the\N{EM SPACE}damaged\N{EM SPACE}ones\N{EM SPACE}on\N{EM SPACE}purpose."""
+"""Small corpora for the tests. All texts are made up, the junk and the damaged ones on purpose."""
 
-from\N{EM SPACE}__future__\N{EM SPACE}import\N{EM SPACE}annotations
+from __future__ import annotations
 
-import\N{EM SPACE}random
-import\N{EM SPACE}re
-from\N{EM SPACE}collections.abc\N{EM SPACE}import\N{EM SPACE}Sequence
-from\N{EM SPACE}pathlib\N{EM SPACE}import\N{EM SPACE}Path
+import random
+import re
+from collections.abc import Sequence
+from pathlib import Path
 
-import\N{EM SPACE}duckdb
-import\N{EM SPACE}pyarrow\N{EM SPACE}as\N{EM SPACE}pa
-import\N{EM SPACE}pyarrow.parquet\N{EM SPACE}as\N{EM SPACE}pq
-from\N{EM SPACE}pyspark.sql\N{EM SPACE}import\N{EM SPACE}DataFrame,\N{EM SPACE}SparkSession
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-DOCUMENTS\N{EM SPACE}=\N{EM SPACE}pa.schema(
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}{"doc_id":\N{EM SPACE}pa.int64(),\N{EM SPACE}"text":\N{EM SPACE}pa.string(),\N{EM SPACE}"lang":\N{EM SPACE}pa.string(),\N{EM SPACE}"source":\N{EM SPACE}pa.string(),\N{EM SPACE}"n_chars":\N{EM SPACE}pa.int64()}
+DOCUMENTS = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 
-#\N{EM SPACE}Names\N{EM SPACE}that\N{EM SPACE}the\N{EM SPACE}operators\N{EM SPACE}use\N{EM SPACE}for\N{EM SPACE}columns\N{EM SPACE}of\N{EM SPACE}their\N{EM SPACE}own.
-CLASHING_NAMES\N{EM SPACE}=\N{EM SPACE}(
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}*("row",\N{EM SPACE}"score",\N{EM SPACE}"size",\N{EM SPACE}"kept",\N{EM SPACE}"label",\N{EM SPACE}"cut",\N{EM SPACE}"ids",\N{EM SPACE}"leaf",\N{EM SPACE}"block",\N{EM SPACE}"verdict",\N{EM SPACE}"starts",\N{EM SPACE}"turns",\N{EM SPACE}"count"),
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}*("target",\N{EM SPACE}"held_out",\N{EM SPACE}"component_id",\N{EM SPACE}"n_words",\N{EM SPACE}"_range",\N{EM SPACE}"_group",\N{EM SPACE}"col"),
+# Names that the operators use for columns of their own.
+CLASHING_NAMES = (
+    *("row", "score", "size", "kept", "label", "cut", "ids", "leaf", "block", "verdict", "starts", "turns", "count"),
+    *("target", "held_out", "component_id", "n_words", "_range", "_group", "col"),
 )
 
-ENGLISH\N{EM SPACE}=\N{EM SPACE}("th",\N{EM SPACE}"er",\N{EM SPACE}"on",\N{EM SPACE}"an",\N{EM SPACE}"ing",\N{EM SPACE}"wh",\N{EM SPACE}"ly",\N{EM SPACE}"ea")
+ENGLISH = ("th", "er", "on", "an", "ing", "wh", "ly", "ea")
 
 
-def\N{EM SPACE}prose(seed:\N{EM SPACE}int,\N{EM SPACE}words:\N{EM SPACE}int\N{EM SPACE}=\N{EM SPACE}80,\N{EM SPACE}syllables:\N{EM SPACE}Sequence[str]\N{EM SPACE}=\N{EM SPACE}ENGLISH)\N{EM SPACE}->\N{EM SPACE}str:
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}"""Sentences\N{EM SPACE}of\N{EM SPACE}twenty\N{EM SPACE}invented\N{EM SPACE}words,\N{EM SPACE}one\N{EM SPACE}to\N{EM SPACE}a\N{EM SPACE}line."""
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}draw\N{EM SPACE}=\N{EM SPACE}random.Random(seed)
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}made\N{EM SPACE}=\N{EM SPACE}["".join(draw.choices(syllables,\N{EM SPACE}k=draw.randint(1,\N{EM SPACE}4)))\N{EM SPACE}for\N{EM SPACE}_\N{EM SPACE}in\N{EM SPACE}range(words)]
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}return\N{EM SPACE}"\n".join("\N{EM SPACE}".join(made[start\N{EM SPACE}:\N{EM SPACE}start\N{EM SPACE}+\N{EM SPACE}20]).capitalize()\N{EM SPACE}+\N{EM SPACE}"."\N{EM SPACE}for\N{EM SPACE}start\N{EM SPACE}in\N{EM SPACE}range(0,\N{EM SPACE}words,\N{EM SPACE}20))
+def prose(seed: int, words: int = 80, syllables: Sequence[str] = ENGLISH) -> str:
+    """Sentences of twenty invented words, one to a line."""
+    draw = random.Random(seed)
+    made = ["".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words)]
+    return "\n".join(" ".join(made[start : start + 20]).capitalize() + "." for start in range(0, words, 20))
 
 
-def\N{EM SPACE}junk(seed:\N{EM SPACE}int)\N{EM SPACE}->\N{EM SPACE}str:
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}"""Prose\N{EM SPACE}spoilt\N{EM SPACE}in\N{EM SPACE}one\N{EM SPACE}of\N{EM SPACE}four\N{EM SPACE}ways,\N{EM SPACE}by\N{EM SPACE}the\N{EM SPACE}seed:\N{EM SPACE}symbols,\N{EM SPACE}shouting,\N{EM SPACE}a\N{EM SPACE}menu\N{EM SPACE}or\N{EM SPACE}stuttering."""
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}words\N{EM SPACE}=\N{EM SPACE}prose(seed).split()
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}spoilt\N{EM SPACE}=\N{EM SPACE}(
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}[word\N{EM SPACE}+\N{EM SPACE}"#%$*&"[number\N{EM SPACE}%\N{EM SPACE}5]\N{EM SPACE}*\N{EM SPACE}3\N{EM SPACE}for\N{EM SPACE}number,\N{EM SPACE}word\N{EM SPACE}in\N{EM SPACE}enumerate(words)],
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}[f"{word.upper()}!!"\N{EM SPACE}for\N{EM SPACE}word\N{EM SPACE}in\N{EM SPACE}words],
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}[f"{word}\N{EM SPACE}|"\N{EM SPACE}for\N{EM SPACE}word\N{EM SPACE}in\N{EM SPACE}words],
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}[word\N{EM SPACE}for\N{EM SPACE}word\N{EM SPACE}in\N{EM SPACE}words[:8]\N{EM SPACE}for\N{EM SPACE}_\N{EM SPACE}in\N{EM SPACE}range(10)],
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE})
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}return\N{EM SPACE}"\N{EM SPACE}".join(spoilt[seed\N{EM SPACE}%\N{EM SPACE}4])
+def junk(seed: int) -> str:
+    """Prose spoilt in one of four ways, by the seed: symbols, shouting, a menu or stuttering."""
+    words = prose(seed).split()
+    spoilt = (
+        [word + "#%$*&"[number % 5] * 3 for number, word in enumerate(words)],
+        [f"{word.upper()}!!" for word in words],
+        [f"{word} |" for word in words],
+        [word for word in words[:8] for _ in range(10)],
+    )
+    return " ".join(spoilt[seed % 4])
 
 
-def\N{EM SPACE}words_of(text:\N{EM SPACE}str\N{EM SPACE}|\N{EM SPACE}None)\N{EM SPACE}->\N{EM SPACE}list[str]:
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}return\N{EM SPACE}re.findall(r"[^\x20\x09-\x0D]+",\N{EM SPACE}text\N{EM SPACE}or\N{EM SPACE}"")
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-ODD_TEXTS\N{EM SPACE}=\N{EM SPACE}(
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}*(None,\N{EM SPACE}"",\N{EM SPACE}"\N{EM SPACE}\t\r\n\x0b\x0c",\N{EM SPACE}"a",\N{EM SPACE}"A",\N{EM SPACE}"a\N{EM SPACE}b\N{EM SPACE}c\N{EM SPACE}d",\N{EM SPACE}"A\N{EM SPACE}\N{EM SPACE}b\nC\td",\N{EM SPACE}"É\N{EM SPACE}é",\N{EM SPACE}"é\N{EM SPACE}é",\N{EM SPACE}"12\N{EM SPACE}34\N{EM SPACE}!",\N{EM SPACE}"a\0b\N{EM SPACE}\0"),
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}*("no\xa0break wide\x1cseparator\x85",\N{EM SPACE}"😀\N{EM SPACE}漢字\N{EM SPACE}"\N{EM SPACE}*\N{EM SPACE}40,\N{EM SPACE}"same\N{EM SPACE}line\nsame\N{EM SPACE}line\r\n\n\n\N{EM SPACE}\n\N{EM SPACE}\nsame\N{EM SPACE}line"),
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}*("x"\N{EM SPACE}*\N{EM SPACE}70_000,\N{EM SPACE}"ab\N{EM SPACE}"\N{EM SPACE}*\N{EM SPACE}3_000,\N{EM SPACE}"it's\N{EM SPACE}<|endoftext|>\N{EM SPACE}they'll\N{EM SPACE}!'s",\N{EM SPACE}prose(1),\N{EM SPACE}prose(1),\N{EM SPACE}prose(2,\N{EM SPACE}30_000)),
+ODD_TEXTS = (
+    *(None, "", " \t\r\n\x0b\x0c", "a", "A", "a b c d", "A  b\nC\td", "É é", "é é", "12 34 !", "a\0b \0"),
+    *("no\xa0break\N{EM SPACE}wide\x1cseparator\x85", "😀 漢字 " * 40, "same line\nsame line\r\n\n\n \n \nsame line"),
+    *("x" * 70_000, "ab " * 3_000, "it's <|endoftext|> they'll !'s", prose(1), prose(1), prose(2, 30_000)),
 )
 
 
-def\N{EM SPACE}table_of(texts:\N{EM SPACE}Sequence[str\N{EM SPACE}|\N{EM SPACE}None],\N{EM SPACE}ids:\N{EM SPACE}Sequence[int\N{EM SPACE}|\N{EM SPACE}None]\N{EM SPACE}|\N{EM SPACE}None\N{EM SPACE}=\N{EM SPACE}None,\N{EM SPACE}**columns:\N{EM SPACE}Sequence)\N{EM SPACE}->\N{EM SPACE}pa.Table:
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}"""Documents\N{EM SPACE}numbered\N{EM SPACE}from\N{EM SPACE}0\N{EM SPACE}unless\N{EM SPACE}``ids``\N{EM SPACE}are\N{EM SPACE}given.\N{EM SPACE}Columns\N{EM SPACE}that\N{EM SPACE}are\N{EM SPACE}not\N{EM SPACE}given\N{EM SPACE}are\N{EM SPACE}null."""
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}given\N{EM SPACE}=\N{EM SPACE}{"doc_id":\N{EM SPACE}range(len(texts))\N{EM SPACE}if\N{EM SPACE}ids\N{EM SPACE}is\N{EM SPACE}None\N{EM SPACE}else\N{EM SPACE}ids,\N{EM SPACE}"text":\N{EM SPACE}texts,\N{EM SPACE}**columns}
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}return\N{EM SPACE}pa.table({name:\N{EM SPACE}list(given.get(name,\N{EM SPACE}[None]\N{EM SPACE}*\N{EM SPACE}len(texts)))\N{EM SPACE}for\N{EM SPACE}name\N{EM SPACE}in\N{EM SPACE}DOCUMENTS.names},\N{EM SPACE}DOCUMENTS)
+def table_of(texts: Sequence[str | None], ids: Sequence[int | None] | None = None, **columns: Sequence) -> pa.Table:
+    """Documents numbered from 0 unless ``ids`` are given. Columns that are not given are null."""
+    given = {"doc_id": range(len(texts)) if ids is None else ids, "text": texts, **columns}
+    return pa.table({name: list(given.get(name, [None] * len(texts))) for name in DOCUMENTS.names}, DOCUMENTS)
 
 
-def\N{EM SPACE}with_clashes(table:\N{EM SPACE}pa.Table)\N{EM SPACE}->\N{EM SPACE}pa.Table:
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}for\N{EM SPACE}name\N{EM SPACE}in\N{EM SPACE}CLASHING_NAMES:
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}table\N{EM SPACE}=\N{EM SPACE}table.append_column(name,\N{EM SPACE}pa.array([name]\N{EM SPACE}*\N{EM SPACE}len(table),\N{EM SPACE}pa.string()))
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}return\N{EM SPACE}table
+def with_clashes(table: pa.Table) -> pa.Table:
+    for name in CLASHING_NAMES:
+        table = table.append_column(name, pa.array([name] * len(table), pa.string()))
+    return table
 
 
-def\N{EM SPACE}documents(spark:\N{EM SPACE}SparkSession,\N{EM SPACE}texts:\N{EM SPACE}Sequence[str\N{EM SPACE}|\N{EM SPACE}None],\N{EM SPACE}ids:\N{EM SPACE}Sequence\N{EM SPACE}|\N{EM SPACE}None\N{EM SPACE}=\N{EM SPACE}None,\N{EM SPACE}**columns)\N{EM SPACE}->\N{EM SPACE}DataFrame:
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}"""The\N{EM SPACE}same\N{EM SPACE}as\N{EM SPACE}a\N{EM SPACE}DataFrame,\N{EM SPACE}with\N{EM SPACE}extra\N{EM SPACE}columns\N{EM SPACE}of\N{EM SPACE}clashing\N{EM SPACE}names."""
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}return\N{EM SPACE}spark.createDataFrame(with_clashes(table_of(texts,\N{EM SPACE}ids,\N{EM SPACE}**columns)))
+def documents(spark: SparkSession, texts: Sequence[str | None], ids: Sequence | None = None, **columns) -> DataFrame:
+    """The same as a DataFrame, with extra columns of clashing names."""
+    return spark.createDataFrame(with_clashes(table_of(texts, ids, **columns)))
 
 
-def\N{EM SPACE}write_corpus(folder:\N{EM SPACE}Path,\N{EM SPACE}**tables:\N{EM SPACE}pa.Table)\N{EM SPACE}->\N{EM SPACE}str:
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}for\N{EM SPACE}name,\N{EM SPACE}table\N{EM SPACE}in\N{EM SPACE}tables.items():
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}pq.write_table(table,\N{EM SPACE}folder\N{EM SPACE}/\N{EM SPACE}f"{name}.parquet")
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}return\N{EM SPACE}str(folder)
+def write_corpus(folder: Path, **tables: pa.Table) -> str:
+    for name, table in tables.items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
 
 
-def\N{EM SPACE}read_corpus(data_dir:\N{EM SPACE}str,\N{EM SPACE}table:\N{EM SPACE}str)\N{EM SPACE}->\N{EM SPACE}pa.Table:
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}return\N{EM SPACE}pq.read_table(f"{data_dir}/{table}.parquet")
+def read_corpus(data_dir: str, table: str) -> pa.Table:
+    return pq.read_table(f"{data_dir}/{table}.parquet")
 
 
-def\N{EM SPACE}run_on(sql:\N{EM SPACE}str,\N{EM SPACE}**tables:\N{EM SPACE}pa.Table)\N{EM SPACE}->\N{EM SPACE}pa.Table:
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}with\N{EM SPACE}duckdb.connect()\N{EM SPACE}as\N{EM SPACE}connection:
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}for\N{EM SPACE}name,\N{EM SPACE}table\N{EM SPACE}in\N{EM SPACE}tables.items():
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}connection.register(name,\N{EM SPACE}table)
-\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}\N{EM SPACE}return\N{EM SPACE}connection.sql(sql).to_arrow_table()
+def run_on(sql: str, **tables: pa.Table) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name, table in tables.items():
+            connection.register(name, table)
+        return connection.sql(sql).to_arrow_table()

@@ -5,9 +5,8 @@ from collections import Counter
 import pytest
 
 from mapgrove.llm import jobs, mixing
-from mapgrove.operators import scaling
 from tests.llm.corpus import documents, table_of, with_clashes, write_corpus
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, rows_of
 
 # Weights of 5, 2, 1, 5 and 2 share 3,000 words. "B" is full at once, and "a" only with its share of that excess.
 _SIZES = {"B": 100, "a": 150, "b": 2_000, "é": 500, None: 250}
@@ -19,9 +18,7 @@ def _sources_and_texts() -> tuple[list, list]:
     return [*sources, "b", "b"], ["one two\tthree\nfour five"] * len(sources) + [None, " "]
 
 
-def test_capped_targets_are_reshared_and_met_without_python(spark, tmp_path, monkeypatch):
-    plans, write_stage = [], scaling.write_stage
-    monkeypatch.setattr(scaling, "write_stage", lambda df: plans.append(plan_of(df)) or write_stage(df))
+def test_capped_targets_are_reshared_and_met_without_python(spark, tmp_path, stage_plans):
     sources, texts = _sources_and_texts()
     folder = write_corpus(tmp_path, documents=with_clashes(table_of(texts, source=sources)))
     mix = jobs.source_mix(spark, folder)
@@ -31,7 +28,7 @@ def test_capped_targets_are_reshared_and_met_without_python(spark, tmp_path, mon
         assert taken == pytest.approx(_TARGETS[source], abs=5)
     table = mix.toPandas()
     assert len(table) == len(texts) and table.taken.sum() == 3_000 and (table.taken <= 3 * table["size"]).all()
-    assert not any(node in plan for plan in plans for node in ("EvalPython", "InArrow", "InPandas", "ExistingRDD"))
+    assert not any(node in "".join(stage_plans) for node in ("EvalPython", "InArrow", "InPandas", "ExistingRDD"))
 
 
 def test_every_stretch_of_the_stream_is_fair_on_any_partitioning(spark, many_partitions):
