@@ -69,7 +69,7 @@ class BoostedTreesClassifier(_BoostingParams, Estimator, DefaultParamsReadable,
         first = examples.select(F.array_size("features")).first()
         if first is None:
             raise ValueError("There are no examples to train on.")
-        data = bin_examples(examples.withColumn("row_id", F.xxhash64("features")), first[0], "row_id")
+        data = bin_examples(examples, first[0])
         settings = BoostingSettings(**{name: self.getOrDefault(name) for name in _DEFAULTS})
         return self._copyValues(BoostedTreesModel(train(data, settings), width=data.width))
 

@@ -12,14 +12,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from mapgrove.ml.binning import bin_numbers, repeatable_cuts
-from mapgrove.ml.blocks import BLOCK_SCHEMA, checkpoint, pack, sum_over_blocks, unpack
+from mapgrove.ml.binning import bin_numbers, training_cuts
+from mapgrove.ml.blocks import BLOCK_SCHEMA, pack, sum_over_blocks, unpack
 from mapgrove.operators.frames import small_table
-from mapgrove.operators.scaling import materialize_counted
+from mapgrove.operators.ordered import with_preceding
+from mapgrove.operators.scaling import materialize, materialize_counted
 from mapgrove.sources.sparse_text import to_matrix
+from mapgrove.sources.stages import release, stage_scope
 
 STUMP_SCHEMA = "round_no int, feature int, threshold double, low_leaf double, high_leaf double, log_loss double"
 
@@ -47,7 +49,7 @@ class _BinSums(NamedTuple):
 
 
 def boost_stumps(
-    examples: DataFrame, width: int, row_id: str, rounds: int = 10, learning_rate: float = 0.2, bins: int = 1024
+    examples: DataFrame, width: int, rounds: int = 10, learning_rate: float = 0.2, bins: int = 1024
 ) -> DataFrame:
     """One row per round of logistic boosting, with its split, its leaves and the mean ``log_loss`` after it.
 
@@ -55,15 +57,15 @@ def boost_stumps(
     has that. Scores within a relative 1e-10 tie, and go to the lowest feature and threshold. The number of ``bins``
     affects speed only.
     """
-    stored, count = materialize_counted(examples.selectExpr(f"{row_id} AS row_id", "label", "features"))
-    cuts = repeatable_cuts(stored, count, width, bins)
+    stored, count = materialize_counted(examples.selectExpr("-1 AS fold", "label", "features"))
+    cuts = training_cuts(stored, width, bins)[0]
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = to_matrix(batch["features"], width)
             yield pack([values, bin_numbers(values, cuts, np.uint16), batch["label"].to_numpy()])
 
-    blocks = checkpoint(stored.mapInArrow(to_blocks, BLOCK_SCHEMA)).persist()
+    blocks = materialize(stored.mapInArrow(to_blocks, BLOCK_SCHEMA)).persist()
     partitions = blocks.rdd.getNumPartitions()
     stumps: list[_Stump] = []
     results = []
@@ -76,6 +78,7 @@ def boost_stumps(
             results.append({"round_no": len(stumps), **stumps[-1]._asdict(), "log_loss": binned.loss / count})
     finally:
         blocks.unpersist()
+        release(stored, blocks)
     return small_table(examples.sparkSession, results, STUMP_SCHEMA)
 
 
@@ -126,29 +129,25 @@ def _best_split(blocks: DataFrame, stumps: Sequence[_Stump], binned: _BinSums) -
             yield pa.record_batch([cell, values[rows, features], g[rows], h[rows], *context], _OPEN_VALUE_COLUMNS)
 
     schema = ", ".join(f"{name} {'bigint' if name == 'cell' else 'double'}" for name in _OPEN_VALUE_COLUMNS)
-    contenders = _contenders(blocks.mapInArrow(open_values, schema)).collect()
-    top = max((row.score for row in contenders), default=0.0)
-    return min((row for row in contenders if row.score >= top * (1 - _TIE)), default=None)
+    with stage_scope():
+        splits = _splits(blocks.mapInArrow(open_values, schema))
+        top = splits.agg(F.max("score")).first()[0] or 0.0
+        return splits.where(F.col("score") >= top * (1 - _TIE)).orderBy("cell", "value").first()
 
 
-def _contenders(values: DataFrame) -> DataFrame:
-    """The few splits of each open bin that tie with its best and beat all lower thresholds."""
-    earlier = Window.partitionBy("cell").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _splits(values: DataFrame) -> DataFrame:
+    """The allowed split at each value of the open bins. A bin of any size is totalled in ranges, by many tasks."""
+    distinct = values.groupBy(values.drop("g", "h").columns).agg(F.expr("sum(g) AS g"), F.expr("sum(h) AS h"))
     return (
-        values.groupBy(values.drop("g", "h").columns)
-        .agg(F.expr("sum(g) AS g"), F.expr("sum(h) AS h"))
-        .withColumns({"g": F.sum("g").over(earlier), "h": F.sum("h").over(earlier)})
+        with_preceding(distinct, ["cell"], ["value"], sums={"g_in_bin": "g", "h_in_bin": "h"})
         .selectExpr(
             "cell",
             "value",
-            "earlier_g + coalesce(g, 0) AS low_g",
-            "earlier_h + coalesce(h, 0) AS low_h",
+            "earlier_g + g_in_bin AS low_g",
+            "earlier_h + h_in_bin AS low_h",
             "total_g - low_g AS high_g",
             "total_h - low_h AS high_h",
             "low_g * low_g / (low_h + 1) + high_g * high_g / (high_h + 1) AS score",
         )
         .where(f"least(low_h, high_h) >= {_MIN_SIDE_WEIGHT}")
-        .withColumns({"best": F.max("score").over(whole), "best_before": F.max("score").over(earlier)})
-        .where(f"score >= best * (1 - {_TIE}D) AND score > coalesce(best_before, -1)")
     )

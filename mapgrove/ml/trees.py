@@ -42,6 +42,17 @@ class Tree(NamedTuple):
         return self.leaf[self.route(matrix)]
 
 
+Rounds = list[list[Tree]]
+
+
+def add_trees(margins: np.ndarray, rounds: Rounds, matrix: np.ndarray) -> np.ndarray:
+    """Add the leaves that the rows reach to ``margins``, which has a row for each tree of a round."""
+    for trees in rounds:
+        for margin, tree in zip(margins, trees, strict=True):
+            margin += tree.predict(matrix)
+    return margins
+
+
 def tree_from_nodes(nodes: Sequence[Mapping]) -> Tree:
     """A tree from its stored ``nodes``: structs of ``feature``, ``threshold``, ``low``, ``high`` and ``leaf``."""
     nodes = nodes or [{"leaf": 0.0}]

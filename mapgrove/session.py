@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site for every column operation makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP every Python task waits for a delayed acknowledgement, which adds up in jobs of many short passes.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

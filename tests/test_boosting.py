@@ -11,6 +11,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from mapgrove.ml import blocks
+from mapgrove.ml.binning import training_cuts
 from mapgrove.ml.boosting import bin_examples, train
 from mapgrove.ml.estimator import BoostedTreesClassifier, fit_binary, fit_multiclass, predict, predict_proba
 from mapgrove.ml.scoring import with_margins
@@ -88,12 +89,14 @@ def test_trees_are_those_of_the_greedy_search(spark, classes, density):
 
 
 @pytest.mark.parametrize(("classes", "density", "rounds", "depth"), [(2, 1.0, 10, 2), (3, 0.25, 2, 4)])
-def test_partitioned_rows_give_the_very_same_trees(spark, classes, density, rounds, depth):
+def test_any_partitioning_gives_the_very_same_trees(spark, monkeypatch, classes, density, rounds, depth):
     examples = _examples(spark, *_problem(classes, density))
     settings = BoostingSettings(classes, rounds, max_depth=depth, colsample_bytree=0.7)
     whole = train(bin_examples(examples, WIDTH, "id"), settings)
-    partitioned = bin_examples(examples.orderBy(F.desc("id")).repartition(5), WIDTH, "id", partition_bytes=3_000)
-    assert partitioned.partitions() > 1
+    partitioned = bin_examples(examples.orderBy(F.desc("id")).repartition(5), WIDTH, "id", partition_bytes=800)
+    assert partitioned.partitions() >= 11
+    # With no room to fetch partial sums, they are also reduced on the cluster.
+    monkeypatch.setattr(blocks, "COLLECTED_BYTES", 0)
     started = train(partitioned, replace(settings, rounds=1))
     assert _nodes(train(partitioned, settings, start=started)) == _nodes(whole)
 
@@ -109,8 +112,9 @@ def test_training_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
     assert _nodes(disturbed) == _nodes(train(bin_examples(examples, WIDTH, "id"), settings))
 
 
-def test_cross_validation_never_sees_the_held_out_fold(spark, monkeypatch):
+def test_cross_validation_never_sees_the_held_out_fold(spark):
     values, labels = _problem(2, 1.0)
+    values += np.random.default_rng(0).normal(size=values.shape)
     examples = _examples(spark, values, labels)
     candidates = [BoostingSettings(**chosen) for chosen in param_grid(max_depth=[1, 2], rounds=[1, 3])]
     expected = []
@@ -120,13 +124,32 @@ def test_cross_validation_never_sees_the_held_out_fold(spark, monkeypatch):
             margins = sum(tree.predict(values) for (tree,) in train(others, settings).rounds)
             expected += [(number, fold, n, float(margins[n])) for n in range(fold, len(values), 3)]
 
-    # With no room to fetch partial sums, they are also reduced on the cluster.
-    monkeypatch.setattr(blocks, "COLLECTED_BYTES", 0)
-    for partition_bytes in (10**6, 3_000):
+    for partition_bytes in (10**6, 1_000):
         scored = cross_validate(bin_examples(examples, WIDTH, "id", partition_bytes), candidates, folds=3)
         assert_same_rows(scored.selectExpr("candidate_id", "fold", "row_id", "margins[0]"), expected)
 
 
+def test_a_bounded_fit_learns_from_that_many_rows_and_scores_all(spark):
+    examples = _examples(spark, np.zeros((90, WIDTH)), np.ones(90))
+    settings = BoostingSettings(rounds=1, learning_rate=1)
+    scored = cross_validate(bin_examples(examples, WIDTH, "id"), [settings], folds=3, max_fit_rows=12)
+    assert_same_rows(scored.selectExpr("row_id", "margins[0]"), [(n, 12 * 0.5 / (12 * 0.25 + 1)) for n in range(90)])
+
+
+def test_many_equal_vectors_and_a_rare_feature_are_learnt(spark):
+    rows = spark.range(200_000).selectExpr("double(id % 2) AS common", "double(id < 100) AS rare")
+    examples = rows.selectExpr("int(common != rare) AS label", "array(common, rare) AS features")
+    model = fit_binary(examples, learning_rate=1, max_depth=2, n_estimators=2)
+    assert predict(model, examples).where("prediction != label").count() == 0
+
+
+def test_cuts_resolve_close_values_beside_far_outliers(spark):
+    close = "if(id % 100 = 0, -1e300, 1.7e9 + id / 1000)"
+    examples = spark.range(3_200).selectExpr("-1 AS fold", f"array({close}, if(id = 7, -0D, 0D)) AS features")
+    ((spread_out, constant),) = training_cuts(examples, 2, 32)
+    assert len(spread_out) == 31 and np.diff(spread_out).max() < 0.2 and len(constant) == 0
+
+
 def _exact_stumps(data_dir: str, rounds: int) -> list[tuple]:
     usable = run_sql(f"WITH {POINT_VIEWS} SELECT label, features FROM usable", data_dir)
     labels, values = map(np.array, usable.to_pydict().values())
@@ -146,12 +169,12 @@ def test_stumps_are_those_of_the_full_search(spark, sample_dir):
     assert_same_rows(binary_training.boosted_stumps_exact(spark, sample_dir), _exact_stumps(sample_dir, 10))
 
 
-def test_stumps_do_not_depend_on_the_bins(spark, odd_dir):
-    assert_same_rows(boost_stumps(usable_points(spark, odd_dir), 50, "point_id", 4, bins=3), _exact_stumps(odd_dir, 4))
+def test_stumps_do_not_depend_on_bins_that_fill_many_tasks(spark, odd_dir, many_partitions):
+    assert_same_rows(boost_stumps(usable_points(spark, odd_dir), 50, 4, bins=3), _exact_stumps(odd_dir, 4))
 
 
 def test_stumps_end_early_without_an_allowed_split(spark, odd_dir):
-    assert boost_stumps(usable_points(spark, odd_dir).limit(7), 50, "point_id").count() == 0
+    assert boost_stumps(usable_points(spark, odd_dir).limit(7), 50).count() == 0
 
 
 def test_trees_too_many_to_send_at_once_are_applied_in_shares(spark, odd_dir, monkeypatch):
