@@ -6,7 +6,7 @@ become one row. ``block_search`` then spreads the search over the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapgrove.functions.sphere import chord_m, great_circle_m, space_position
-from mapgrove.operators.block_search import column_list, coordinates, search_blocks
+from mapgrove.operators.block_search import Route, column_list, coordinates, search_blocks
 from mapgrove.operators.components import component_labels
 from mapgrove.operators.kd_tree import KdTree, TwoArrays
-from mapgrove.operators.scaling import attach_group_values, materialize, materialize_counted
+from mapgrove.operators.scaling import attach_group_values, materialize
 
 # Far above the rounding error of a chord, so that sites at equal distances all reach the final comparison.
 _TIE_MARGIN_M = 1e-6
@@ -31,19 +31,19 @@ def nearest_site(places: DataFrame, sites: DataFrame, key: str, site_key: Sequen
     starts = _in_space(places.select(key, "lon", "lat"))
     positions = _in_space(sites).groupBy("lon", "lat", "point").agg(F.min(F.struct(*site_key)).alias("site"))
 
-    def search(tree: KdTree, block: pa.Table, asking: pa.Table) -> pa.Table:
-        place, site = _nearest(tree, asking)
-        if not block.num_rows:
-            place, site = np.arange(len(asking)), pa.nulls(len(asking), pa.int64())
-        found = block.select(["site", "lon", "lat"]).take(site)
-        columns = asking.select([key, "lon", "lat"]).take(place).columns + found.columns
-        return pa.table(columns, [key, "lon", "lat", "site", "site_lon", "site_lat"])
+    def search(tree: KdTree, block: pa.Table, asking: pa.Table) -> Iterator[pa.Table]:
+        for place, site in _nearest(tree, asking):
+            found = block.select(["site", "lon", "lat"]).take(site)
+            columns = asking.select([key, "lon", "lat"]).take(place).columns + found.columns
+            yield pa.table(columns, [key, "lon", "lat", "site", "site_lon", "site_lat"])
 
     place_columns, site_column = column_list(starts, key, "lon", "lat"), column_list(positions, "site")
     schema = f"{place_columns}, {site_column}, site_lon double, site_lat double"
-    finalists = search_blocks(starts, *materialize_counted(positions), _nearest, search, schema)
+    finalists = search_blocks(starts, positions, _nearest, search, schema)
     distance = great_circle_m("lon", "lat", "site_lon", "site_lat").alias("distance_m")
-    winners = finalists.groupBy(key).agg(F.min(F.struct(distance, "site")).alias("winner"))
+    offers = finalists.select(key, F.struct(distance, "site").alias("offer"))
+    offers = offers.unionByName(starts.select(key), allowMissingColumns=True)
+    winners = offers.groupBy(key).agg(F.min("offer").alias("winner"))
     return winners.select(key, "winner.site", "winner.distance_m")
 
 
@@ -55,12 +55,13 @@ def count_within(
     tallies = (F.count_if(test).alias(name) for name, test in kinds.items())
     positions = _in_space(sites).groupBy("lon", "lat", "point").agg(*tallies)
 
-    def search(tree: KdTree, block: pa.Table, asking: pa.Table) -> pa.Table:
+    def search(tree: KdTree, block: pa.Table, asking: pa.Table) -> Iterator[pa.Table]:
         sums = tree.sums_within(coordinates(asking["point"]), reach, np.column_stack(block.select(names).columns))
-        return pa.table([asking[key], *sums.T], [key, *names])
+        yield pa.table([asking[key], *sums.T], [key, *names])
 
     schema = f"{column_list(starts, key)}, {column_list(positions, *names)}"
-    counts = search_blocks(starts, *materialize_counted(positions), _within(reach), search, schema)
+    counts = search_blocks(starts, positions, _within(reach), search, schema)
+    counts = counts.unionByName(starts.select(key), allowMissingColumns=True).fillna(0, names)
     return counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in names))
 
 
@@ -69,11 +70,10 @@ def near_any(places: DataFrame, sites: DataFrame, key: str, distance_m: float) -
     reach, starts = chord_m(distance_m), _in_space(places).select(key, "point")
     positions = _in_space(sites.select("lon", "lat").distinct())
 
-    def search(tree: KdTree, block: pa.Table, asking: pa.Table) -> pa.Table:
-        return asking.select([key]).filter(tree.any_within(coordinates(asking["point"]), reach))
+    def search(tree: KdTree, block: pa.Table, asking: pa.Table) -> Iterator[pa.Table]:
+        yield asking.select([key]).filter(tree.any_within(coordinates(asking["point"]), reach))
 
-    near = search_blocks(starts, *materialize_counted(positions), _within(reach), search, column_list(starts, key))
-    return near.distinct()
+    return search_blocks(starts, positions, _within(reach), search, column_list(starts, key)).distinct()
 
 
 def chain_links(sites: DataFrame, key: str, distance_m: float, by: Sequence[str] = ()) -> DataFrame:
@@ -84,16 +84,16 @@ def chain_links(sites: DataFrame, key: str, distance_m: float, by: Sequence[str]
     """
     reach = chord_m(distance_m)
     sites = materialize(_in_space(sites, by, apart=reach + 1).select(key, "lon", "lat", "point"))
-    positions, count = materialize_counted(
+    positions = materialize(
         sites.groupBy("lon", "lat", "point").agg(F.min(key).alias("dst"), F.count("*").alias("_sites"))
     )
 
-    def search(tree: KdTree, block: pa.Table, asking: pa.Table) -> pa.Table:
+    def search(tree: KdTree, block: pa.Table, asking: pa.Table) -> Iterator[pa.Table]:
         place, site = tree.links_within(coordinates(asking["point"]), reach)
-        return pa.table({"src": asking["dst"].take(place), "dst": block["dst"].take(site)})
+        yield pa.table({"src": asking["dst"].take(place), "dst": block["dst"].take(site)})
 
     schema = ", ".join(f"{end} {dict(sites.dtypes)[key]}" for end in ("src", "dst"))
-    links = search_blocks(positions.select("dst", "point"), positions, count, _within(reach), search, schema)
+    links = search_blocks(positions.select("dst", "point"), positions, _within(reach), search, schema)
     sharing = attach_group_values(sites, positions.where("_sites > 1"), ["lon", "lat", "point"], size="_sites")
     return links.unionByName(sharing.select(F.col(key).alias("src"), "dst"))
 
@@ -103,11 +103,11 @@ def chain_clusters(sites: DataFrame, key: str, distance_m: float, by: Sequence[s
     return component_labels(chain_links(sites, key, distance_m, by)).withColumnRenamed("vertex", key)
 
 
-def _nearest(tree: KdTree, asking: pa.Table) -> TwoArrays:
+def _nearest(tree: KdTree, asking: pa.Table) -> Iterator[TwoArrays]:
     return tree.nearest(coordinates(asking["point"]), _TIE_MARGIN_M)
 
 
-def _within(reach: float) -> Callable[[KdTree, pa.Table], TwoArrays]:
+def _within(reach: float) -> Route:
     return lambda tree, asking: tree.touching(coordinates(asking["point"]), reach)
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from mapgrove.functions.sphere import swept_area_m2
 from mapgrove.operators.entities import relation_members, relations, select_with_nodes, ways
 from mapgrove.operators.frames import union_all
-from mapgrove.operators.scaling import fits_broadcast, materialize, materialize_counted
+from mapgrove.operators.scaling import materialize, materialize_measured
 from mapgrove.operators.way_shapes import SEGMENT_ENDS, traced_vertices
-
-_BYTES_PER_NESTING = 16
-_ROWS_PER_BATCH = 100_000
+from mapgrove.sources.stages import stage_scope
 
 
 def expand_members(roots: DataFrame, planet: DataFrame) -> DataFrame:
@@ -25,13 +23,8 @@ def expand_members(roots: DataFrame, planet: DataFrame) -> DataFrame:
     Only the links between relations are followed, and the members of all relations reached are added by one join.
     """
     members = relation_members(relations(planet))
-    nesting, count = materialize_counted(
-        members.where("member_type = 'relation'").select("relation_id", "member_id")
-    )
-    start = roots.selectExpr("id AS root_id", "id AS relation_id", "0 AS depth")
-    follow = _follow_in_tasks if fits_broadcast(count * _BYTES_PER_NESTING) else _follow_by_joins
     return (
-        follow(start, nesting)
+        _nested_relations(roots, members.where("member_type = 'relation'").select("relation_id", "member_id"))
         .join(members, "relation_id")
         .groupBy("root_id", "member_type", "member_id")
         .agg((F.min("depth") + 1).alias("depth"))
@@ -77,42 +70,25 @@ def assemble_multipolygons(areas: DataFrame, planet: DataFrame) -> DataFrame:
     )
 
 
-def _follow_in_tasks(start: DataFrame, nesting: DataFrame) -> DataFrame:
-    """Breadth-first search from each root in its own task's turn, over a broadcast of the links."""
-    links = nesting.toArrow().sort_by("relation_id")
-    shared = start.sparkSession.sparkContext.broadcast([column.to_numpy() for column in links.columns])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, children = shared.value
-        for batch in batches:
-            rows = []
-            for root in batch["root_id"].to_pylist():
-                depths, queue = {root: 0}, [root]
-                for relation in queue:
-                    nested = children[parents.searchsorted(relation) : parents.searchsorted(relation, "right")]
-                    for child in nested.tolist():
-                        if child not in depths:
-                            depths[child] = depths[relation] + 1
-                            queue.append(child)
-                rows += ({"root_id": root, "relation_id": found, "depth": depth} for found, depth in depths.items())
-                if len(rows) >= _ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, batch.schema)
-                    rows = []
-            yield pa.RecordBatch.from_pylist(rows, batch.schema)
-
-    return start.mapInArrow(search, start.schema)
-
-
-def _follow_by_joins(start: DataFrame, nesting: DataFrame) -> DataFrame:
-    """Breadth-first search from all roots at once, one join per depth."""
-    levels = [materialize(start)]
-    while True:
-        nested = levels[-1].join(nesting, "relation_id").selectExpr("root_id", "member_id AS relation_id").distinct()
-        unseen = nested.join(union_all(levels), ["root_id", "relation_id"], "left_anti")
-        level, count = materialize_counted(unseen.withColumn("depth", F.lit(len(levels))))
-        if count == 0:
-            return union_all(levels)
-        levels.append(level)
+def _nested_relations(roots: DataFrame, nesting: DataFrame) -> DataFrame:
+    """``root_id``, ``relation_id`` and least ``depth``, by a breadth-first search from all roots at once.
+
+    Each depth is one join. A root that finds nothing new is set aside, so a step handles only the unfinished ones.
+    """
+    with stage_scope() as keep:
+        nesting = materialize(nesting.distinct())
+        seen = materialize(roots.selectExpr("id AS root_id", "id AS relation_id", "0 AS depth"))
+        finished = []
+        for depth in itertools.count():
+            frontier = seen.where(F.col("depth") == depth)
+            growing = frontier.select("root_id").distinct()
+            finished.append(seen.join(growing, "root_id", "left_anti"))
+            nested = frontier.join(nesting, "relation_id").select("root_id", "member_id", F.col("depth") + 1)
+            known = seen.join(growing, "root_id", "left_semi").union(nested)
+            known = known.groupBy("root_id", "relation_id").agg(F.min("depth").alias("depth"))
+            seen, measured = materialize_measured(known, found=F.count_if(F.col("depth") > depth))
+            if not measured["found"]:
+                return keep(materialize(union_all([*finished, seen])))
 
 
 def _close_rings(relation_arcs: pa.Array) -> pa.Array:

@@ -2,20 +2,23 @@
 
 The links are cut into blocks of bounded size. Each step searches within the blocks that have news, and then the
 blocks compare their distances at the nodes they share. Steps are needed only as often as a shortest path changes
-block, not once per link, and only the shared nodes travel between them.
+block, not once per link, and a step reads and writes only the shared nodes of the blocks that have news.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapgrove.operators.components import component_labels
+from mapgrove.operators.frames import union_all
 from mapgrove.operators.scaling import materialize, materialize_counted, materialize_measured
+from mapgrove.sources.stages import release, stage_scope
 
 BLOCK_LINKS = 250_000
 
@@ -26,22 +29,13 @@ def shortest_distances(links: DataFrame, sources: DataFrame, block_links: int =
     ``links`` has ``src``, ``dst``, a ``length`` that is not negative, and a ``locality`` by which links that lie close
     together sort close together. ``sources`` has ``node``.
     """
-    links, count = materialize_counted(links.select("src", "dst", "length", "locality"))
-    starts = sources.selectExpr("node", "0D AS distance")
-    if count <= block_links:
-        only_block = F.lit(0)
-        seeds = starts.join(_ends(links), "node", "left_semi").withColumn("block", only_block)
-        return _search(links.withColumn("block", only_block), seeds, 1, all_nodes=True).drop("block")
-
-    block_count = math.ceil(count / block_links)
-    blocks = _cut_into_blocks(links, block_count)
-    terminals = _settle(blocks, _terminals(blocks, starts), block_count)
-    reached = _search(blocks, terminals, block_count, all_nodes=True)
-    return reached.groupBy("node").agg(F.min("distance").alias("distance"))
-
-
-def _ends(links: DataFrame, *keep: str) -> DataFrame:
-    return links.selectExpr(*keep, "explode(array(src, dst)) AS node")
+    with stage_scope() as keep:
+        links, count = materialize_counted(links.select("src", "dst", "length", "locality"))
+        block_count = max(math.ceil(count / block_links), links.sparkSession.sparkContext.defaultParallelism)
+        blocks = _cut_into_blocks(links, block_count)
+        terminals = _settle(blocks, _terminals(blocks, sources), block_count)
+        reached = _in_blocks(blocks, terminals, block_count).applyInArrow(_reach_all, "node bigint, distance double")
+        return keep(materialize(reached.groupBy("node").agg(F.min("distance").alias("distance"))))
 
 
 def _cut_into_blocks(links: DataFrame, block_count: int) -> DataFrame:
@@ -51,53 +45,68 @@ def _cut_into_blocks(links: DataFrame, block_count: int) -> DataFrame:
     return materialize(ranged.selectExpr("spark_partition_id() AS block", "src", "dst", "length"))
 
 
-def _terminals(blocks: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each block's sources, at distance 0, and the nodes that it shares with another block."""
-    members = _ends(blocks, "block").distinct().withColumn("blocks", F.count("*").over(Window.partitionBy("node")))
+def _terminals(blocks: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each block's sources and the nodes that it shares, with all their ``sharers`` and no ``distance`` yet.
+
+    ``news`` is a distance that the sharers have still to hear of.
+    """
+    ends = blocks.selectExpr("block", "explode(array(src, dst)) AS node")
+    nodes = ends.groupBy("node").agg(F.collect_set("block").alias("sharers"))
     return (
-        members.join(starts.distinct(), "node", "left")
-        .where("blocks > 1 OR distance IS NOT NULL")
-        .selectExpr("block", "node", "distance", "distance IS NOT NULL AS is_news")
+        nodes.join(sources.selectExpr("node", "0D AS news").distinct(), "node", "left")
+        .where("size(sharers) > 1 OR news IS NOT NULL")
+        .selectExpr("explode(sharers) AS block", "node", "sharers", "double(NULL) AS distance", "news")
     )
 
 
 def _settle(blocks: DataFrame, terminals: DataFrame, block_count: int) -> DataFrame:
-    """The terminals with their final distances."""
-    while True:
-        terminals, measured = materialize_measured(terminals, busy=F.expr("collect_set(if(is_news, block, NULL))"))
-        if not measured["busy"]:
-            return terminals
-        is_busy = F.expr(f"block IN ({', '.join(map(str, measured['busy']))})")
-        searched = _search(blocks.where(is_busy), terminals.where(is_busy), block_count, all_nodes=False)
-        compared = searched.unionByName(terminals.where(~is_busy).drop("is_news")).withColumn(
-            "best", F.min("distance").over(Window.partitionBy("node"))
-        )
-        terminals = compared.selectExpr("block", "node", "best AS distance", "NOT best <=> distance AS is_news")
-
-
-def _search(blocks: DataFrame, terminals: DataFrame, block_count: int, all_nodes: bool) -> DataFrame:
-    """Distances within each block from its terminals: to all of its nodes, or only to the terminals."""
-
-    def search(links: pa.Table, seeds: pa.Table) -> pa.Table:
-        nodes, ends = np.unique(np.concatenate([links["src"], links["dst"]]), return_inverse=True)
-        seeded = np.searchsorted(nodes, seeds["node"])
-        known = np.full(len(nodes), math.inf)
-        known[seeded] = seeds["distance"].fill_null(math.inf)
-        distances = _relax(*np.split(ends, 2), links["length"].to_numpy(), known)
-        wanted = np.arange(len(nodes)) if all_nodes else seeded
-        return pa.table(
-            {
-                "block": pa.repeat(links["block"][0], len(wanted)),
-                "node": nodes[wanted],
-                "distance": pa.array(distances[wanted], mask=np.isinf(distances[wanted])),
-            }
-        )
-
-    grouped_links, grouped_seeds = (
-        rows.repartitionById(block_count, "block").groupBy("block")
-        for rows in (blocks.select("block", "src", "dst", "length"), terminals.select("block", "node", "distance"))
-    )
-    return grouped_links.cogroup(grouped_seeds).applyInArrow(search, "block int, node bigint, distance double")
+    """The terminals with their final distances. A block's stay in the table of the last step that searched it."""
+    tables: dict[DataFrame, set[int]] = {}
+    busy = set(range(block_count))
+    while busy:
+        latest = materialize(terminals)
+        release(*(table for table, held in tables.items() if held <= busy))
+        tables = {table: held - busy for table, held in tables.items() if held - busy} | {latest: busy}
+        told = latest.where("news IS NOT NULL").withColumn("sharer", F.explode("sharers"))
+        told = told.where("sharer != block OR distance IS NULL").groupBy(F.col("sharer").alias("block"), "node")
+        offers, measured = materialize_measured(told.agg(F.min("news").alias("distance")), busy=F.collect_set("block"))
+        if busy := set(measured["busy"]):
+            current = union_all(table.where(_among(held & busy)) for table, held in tables.items() if held & busy)
+            seeds = current.unionByName(offers, allowMissingColumns=True)
+            terminals = _in_blocks(blocks.where(_among(busy)), seeds, len(busy)).applyInArrow(_advance, seeds.schema)
+            tables[offers] = set()
+    return union_all(table.where(_among(held)) for table, held in tables.items())
+
+
+def _among(blocks: Collection[int]) -> Column:
+    return F.expr(f"block IN ({', '.join(map(str, blocks))})")
+
+
+def _in_blocks(links: DataFrame, seeds: DataFrame, tasks: int):
+    grouped_links, grouped_seeds = (rows.repartitionById(tasks, "block").groupBy("block") for rows in (links, seeds))
+    return grouped_links.cogroup(grouped_seeds)
+
+
+def _advance(links: pa.Table, seeds: pa.Table) -> pa.Table:
+    """A block's terminals after a search from them and from the offers among ``seeds``, which have no sharers."""
+    nodes, known, found = _search(links, seeds)
+    terminals = seeds.filter(seeds["sharers"].is_valid()).select(["block", "node", "sharers"])
+    at = np.searchsorted(nodes, terminals["node"])
+    terminals = terminals.append_column("distance", pa.array(found[at], mask=np.isinf(found[at])))
+    return terminals.append_column("news", pa.array(found[at], mask=found[at] >= known[at]))
+
+
+def _reach_all(links: pa.Table, seeds: pa.Table) -> pa.Table:
+    nodes, _, found = _search(links, seeds)
+    return pa.table({"node": nodes, "distance": pa.array(found, mask=np.isinf(found))})
+
+
+def _search(links: pa.Table, seeds: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes of a block, the distances that its seeds give them, and those after following its links."""
+    nodes, ends = np.unique(np.concatenate([links["src"], links["dst"]]), return_inverse=True)
+    known = np.full(len(nodes), math.inf)
+    np.minimum.at(known, np.searchsorted(nodes, seeds["node"]), seeds["distance"].fill_null(math.inf).to_numpy())
+    return nodes, known, _relax(*np.split(ends, 2), links["length"].to_numpy(), known)
 
 
 def _relax(first: np.ndarray, second: np.ndarray, lengths: np.ndarray, known: np.ndarray) -> np.ndarray:

@@ -35,9 +35,10 @@ def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_distance_to_hospital(spark: SparkSession, data_dir: str, access_m: float = 200) -> DataFrame:
     """How far every road node is, by road, from one within ``access_m`` of a hospital node; null if none is reached."""
     planet = read_table(spark, data_dir, "planet")
-    links = _road_links(planet).withColumns({"length": F.col("length_m"), "locality": z_order("lon1", "lat1")})
-    hospitals = with_tags(located_nodes(planet), values=["hospital"])
-    access_points = near_any(located_nodes(planet).withColumnRenamed("id", "node"), hospitals, "node", access_m)
+    roads = materialize(_road_links(planet))
+    links = roads.withColumns({"length": F.col("length_m"), "locality": z_order("lon1", "lat1")})
+    ends = roads.selectExpr("stack(2, src, lon1, lat1, dst, lon2, lat2) AS (node, lon, lat)").distinct()
+    access_points = near_any(ends, with_tags(located_nodes(planet), values=["hospital"]), "node", access_m)
     return shortest_distances(links, access_points).selectExpr("node AS node_id", "distance AS distance_m")
 
 

@@ -25,11 +25,13 @@ points = st.lists(st.tuples(*[st.integers(-6, 6)] * 3), min_size=1, max_size=40)
 def test_tree_searches_equal_all_pairs(sites, queries, reach):
     tree, distances = KdTree(sites), np.linalg.norm(queries[:, None] - sites, axis=2)
     is_near, weights = distances <= reach, np.arange(2 * len(sites)).reshape(-1, 2)
-    assert sorted(np.transpose(tree.touching(queries, reach)).tolist()) == np.argwhere(is_near).tolist()
+    touching = [pair for chunk in tree.touching(queries, reach) for pair in np.transpose(chunk).tolist()]
+    assert sorted(touching) == np.argwhere(is_near).tolist()
     assert (tree.any_within(queries, reach) == is_near.any(axis=1)).all()
     assert (tree.sums_within(queries, reach, weights) == is_near @ weights).all()
     is_offered = np.zeros(distances.shape, bool)
-    is_offered[tree.nearest(queries, margin=1e-9)] = True
+    for chunk in tree.nearest(queries, margin=1e-9):
+        is_offered[chunk] = True
     assert is_offered[distances == distances.min(axis=1, keepdims=True)].all()
 
 
