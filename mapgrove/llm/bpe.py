@@ -73,7 +73,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF
 
     A text of up to ``leaf_bytes`` is a tree of one leaf and is never shuffled. The ids don't depend on ``leaf_bytes``.
     """
-    docs = spread(docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")))
+    docs = spread(docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")).fillna(""))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)

@@ -53,7 +53,7 @@ def fit_language_filters(
     """
     if not 3 <= slot_bits <= 64 // _PROBES:
         raise ValueError(f"slot_bits must lie between 3 and {64 // _PROBES}")
-    labelled = spread(docs.select("lang", "text").dropna())
+    labelled = spread(docs.select("lang", F.make_valid_utf8("text").alias("text")).dropna())
     with stage_scope():
         counts = labelled.mapInArrow(_count_grams, "lang string, gram int, count bigint")
         counts = materialize(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
@@ -103,7 +103,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
         score = hits[np.arange(len(hits)), winner] / np.maximum(hits.sum(axis=1), 1e-12)
         return {"lang_pred": pa.array([*own.languages, UNDETERMINED]).take(winner), "score": score}
 
-    verdict = text_function(identify, "lang_pred string, score double")("text").alias("verdict")
+    verdict = text_function(identify, "lang_pred string, score double")(F.make_valid_utf8("text")).alias("verdict")
     return spread(docs.select("doc_id", "text")).select("doc_id", verdict).select("doc_id", "verdict.*")
 
 

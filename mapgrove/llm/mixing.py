@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from mapgrove.llm.texts import word_count
 from mapgrove.operators.ordered import with_preceding
-from mapgrove.operators.scaling import attach_group_values, materialize, materialize_measured, spread
+from mapgrove.operators.scaling import attach_group_values, materialize, materialize_measured
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size`` in words of each distinct row. A null text has no words."""
-    sized = spread(docs.select("doc_id", "source", "text")).select("doc_id", "source", word_count("text").alias("size"))
-    return materialize(sized.distinct())
+    return materialize(docs.select("doc_id", "source", word_count("text").alias("size")).distinct())
 
 
 def cycled_weights(sized: DataFrame, cycle: Sequence[float]) -> DataFrame:
