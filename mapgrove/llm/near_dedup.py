@@ -28,7 +28,7 @@ from mapgrove.operators.components import component_labels
 from mapgrove.operators.scaling import BYTES_PER_VALUE, broadcast_if_small, materialize, materialize_counted, spread
 from mapgrove.sources.stages import stage_scope
 
-TILE_SHINGLES = 2**19
+TILE_SHINGLES = 2**18
 
 # What a document weighs in a tile beside its shingles, which keeps the number of pairs in a tile bounded too.
 _DOCUMENT_SHINGLES = 1000
