@@ -33,8 +33,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 def session_setting(spark: SparkSession, name: str, value: object | None) -> Iterator[None]:
     """Change one setting for a while; None leaves it as it is."""
     before = spark.conf.get(name, None)
-    if value is not None:
-        spark.conf.set(name, str(value))
+    if value is None or str(value) == before:
+        # Another thread may have made this change, and then it is also the one to take it back.
+        yield
+        return
+    spark.conf.set(name, str(value))
     try:
         yield
     finally:
