@@ -22,6 +22,13 @@ def polygon_feature(properties: Mapping[str, str], geometry: str = "geometry") -
     return F.when(F.size(geometry) == 1, single).otherwise(_feature(properties, "MultiPolygon", pairs))
 
 
+def open_polygon_feature(members: Column, geometry: str = "geometry") -> Column:
+    """A ``polygon_feature`` whose properties differ by row: ``members`` is an array of JSON objects to merge."""
+    inner = F.transform(members, lambda member: F.substring(member, 2, F.length(member) - 2))
+    halves = F.split(polygon_feature({}, geometry), r"(?<=\{)(?=\})", 2)
+    return F.concat(halves[0], F.array_join(inner, ","), halves[1])
+
+
 def parse_feature(feature: str, properties: str, coordinates: str) -> Column:
     """A feature as a struct of ``properties`` and ``geometry``; both arguments after the first are DDL types."""
     return F.from_json(feature, f"properties {properties}, geometry struct<type:string,coordinates:{coordinates}>")

@@ -23,6 +23,19 @@ def linear_classes(df: DataFrame, value: str, classes: int = 9) -> DataFrame:
     return stored.withColumn("color_class", F.when(step >= classes, classes - 1).otherwise(step).cast("int"))
 
 
+def class_legend(classed: DataFrame, value: str, classes: int = 9) -> DataFrame:
+    """For each ``color_class`` of ``linear_classes``, even an empty one: its bounds and its number of ``members``."""
+    sizes = F.array(*(F.count_if(F.col("color_class") == number) for number in range(classes)))
+    layer = classed.agg(F.min(value).alias("low"), F.max(value).alias("high"), sizes.alias("sizes"))
+    listed = layer.where("low IS NOT NULL").selectExpr("low", "high", "posexplode(sizes) AS (color_class, members)")
+    return listed.selectExpr(
+        "color_class",
+        f"low + color_class * (high - low) / {classes} AS lower_bound",
+        f"low + (color_class + 1) * (high - low) / {classes} AS upper_bound",
+        "members",
+    )
+
+
 def project_albers(regions: DataFrame, plane: Albers = NATIONAL_PLANE) -> DataFrame:
     """Move every point of ``geometry`` from degrees to metres on the equal-area plane."""
     return regions.withColumn("geometry", plane.geometry())

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from mapgrove.functions.polygons import encloses_sql, side_sql
 from mapgrove.operators.region_grid import RegionGrid, first_region_sql, rows_crossed
 
+# A line's stretch in a row of cells is dealt out to the tasks in spans of at most so many cells.
+_SPAN = 32
+
 # The side of the segment's line on which an edge starts and ends; 0 on the line.
 _FOOT_SIDE = "((x2 - x1) * (edge.y1 - y1) - (y2 - y1) * (edge.x1 - x1))"
 _HEAD_SIDE = "((x2 - x1) * (edge.y2 - y1) - (y2 - y1) * (edge.x2 - x1))"
@@ -43,7 +46,10 @@ def split_segments(segments: DataFrame, grid: RegionGrid) -> DataFrame:
 
 
 def _clip_to_cells(lines: DataFrame, grid: RegionGrid) -> DataFrame:
-    """Each line in each cell that holds a stretch of it, from the fraction ``enters`` to the fraction ``leaves``."""
+    """Each line in each cell that holds a stretch of it, from the fraction ``enters`` to the fraction ``leaves``.
+
+    Lines are clipped to the layer and their spans rebalanced, so long lines cost all tasks alike wherever they start.
+    """
 
     def passing(axis: str, cell: str) -> str:
         sides = (f"try_divide(({cell} + {side}) * {grid.cell_size}D - {axis}1, {axis}2 - {axis}1)" for side in (0, 1))
@@ -51,8 +57,10 @@ def _clip_to_cells(lines: DataFrame, grid: RegionGrid) -> DataFrame:
 
     columns, rows = passing("x", "cell_col"), passing("y", "cell_row")
     return (
-        rows_crossed(lines, grid.cell_size)
-        .selectExpr("*", "explode(sequence(first_col, last_col)) AS cell_col")
+        rows_crossed(lines, grid.cell_size, grid.box)
+        .selectExpr("*", f"explode(sequence(first_col, last_col, {_SPAN})) AS span")
+        .hint("rebalance")
+        .selectExpr("*", f"explode(sequence(span, least(span + {_SPAN - 1}, last_col))) AS cell_col")
         .selectExpr(
             "*",
             f"greatest(0D, least({columns}), least({rows})) AS enters",

@@ -14,10 +14,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from mapgrove.functions.boxes import Box
 from mapgrove.functions.polygons import encloses_sql, ring_edges_sql
 from mapgrove.operators.scaling import broadcast_if_small, materialize, task_count
 
@@ -31,12 +33,16 @@ _SLACK = 1e-6
 
 @dataclass(frozen=True)
 class RegionGrid:
-    """``cells`` has ``cell_row``, ``cell_col``, ``owner`` and ``rivals``, and takes at most about ``size_bytes``."""
+    """``cells`` has ``cell_row``, ``cell_col``, ``owner`` and ``rivals``, and takes at most about ``size_bytes``.
+
+    No region reaches beyond ``box``.
+    """
 
     cells: DataFrame
     cell_size: float
     attributes: tuple[str, ...]
     size_bytes: float
+    box: Box
 
     def stored(self) -> RegionGrid:
         """The same grid, computed once for use in several jobs or in every batch of a stream."""
@@ -47,7 +53,7 @@ class RegionGrid:
         return rows.join(broadcast_if_small(self.cells, self.size_bytes), CELL_KEY, how)
 
     def cell_sql(self, coordinate: str) -> str:
-        return _cell_sql(coordinate, self.cell_size)
+        return cell_sql(coordinate, self.cell_size)
 
     def locate(self, points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
         """Add the attributes of the first region that contains each point, or nulls. Also works on a stream.
@@ -74,17 +80,32 @@ def build_region_grid(
     ``cell_size`` affects speed only. It is rounded to a power of two, so that cell borders are exact in floating
     point, and by default gives about as many cells as the layer has edges.
     """
-    polygons = regions.select(
-        F.struct(*dict.fromkeys([*order_by, *attributes])).alias("region"), F.explode("geometry").alias("rings")
-    )
+    layer = cut_into_cells(regions, [*order_by, *attributes], cell_size)
+    return RegionGrid(_cells(layer.polygons), layer.cell_size, tuple(attributes), layer.size_bytes, layer.box)
+
+
+class CutLayer(NamedTuple):
+    """A row for each of the ``edges`` and ``polygons`` of each ``region`` in each cell that it touches."""
+
+    edges: DataFrame
+    polygons: DataFrame
+    cell_size: float
+    size_bytes: float
+    box: Box
+
+
+def cut_into_cells(regions: DataFrame, columns: Sequence[str], cell_size: float | None = None) -> CutLayer:
+    """What a grid is made from. Unlike the grid it has all regions of a cell, each as a struct of ``columns``."""
+    polygons = regions.select(F.struct(*dict.fromkeys(columns)).alias("region"), F.explode("geometry").alias("rings"))
     extent = _measure(polygons)
+    box = Box(extent.west, extent.south, extent.east, extent.north)
     wanted = cell_size or max(math.sqrt(extent.area / extent.edges), extent.girth / extent.edges / 4)
-    size = 2.0 ** round(math.log2(max(wanted, extent.reach / 2**29, 2.0**-30)))
+    size = 2.0 ** round(math.log2(max(wanted, max(map(abs, box)) / 2**29, 2.0**-30)))
     cell_count = extent.area / size**2 + 2 * extent.girth / size + 4 * extent.polygons
     edge_count = extent.edges + 2 * extent.girth / size
     size_bytes = cell_count * _BYTES_PER_CELL + edge_count * _BYTES_PER_EDGE
-    cells = _cells(_polygon_cells(_edge_cells(polygons, size, task_count(regions.sparkSession, size_bytes)), size))
-    return RegionGrid(cells, size, tuple(attributes), size_bytes)
+    edges = _edge_cells(polygons, size, task_count(regions.sparkSession, size_bytes))
+    return CutLayer(edges, _polygon_cells(edges, size), size, size_bytes, box)
 
 
 def first_region_sql(owner: str, rivals: str, test: str) -> str:
@@ -92,23 +113,29 @@ def first_region_sql(owner: str, rivals: str, test: str) -> str:
     return f"if(size({rivals}) > 0, least({owner}, array_min(filter({rivals}, rival -> {test}).region)), {owner})"
 
 
-def rows_crossed(lines: DataFrame, size: float) -> DataFrame:
+def rows_crossed(lines: DataFrame, size: float, box: Box | None = None) -> DataFrame:
     """Repeat each line, from (``x1``, ``y1``) up to (``x2``, ``y2``), for every ``cell_row`` that it touches.
 
-    ``first_col`` and ``last_col`` bound the cells that it touches in that row.
+    ``first_col`` and ``last_col`` bound the cells that it touches in that row. What lies outside ``box`` is left out.
     """
     south, north = f"cell_row * {size}D", f"(cell_row + 1) * {size}D"
     enters = f"if(y1 >= {south}, x1, x1 + (x2 - x1) * ({south} - y1) / (y2 - y1))"
     leaves = f"if(y2 <= {north}, x2, x1 + (x2 - x1) * ({north} - y1) / (y2 - y1))"
-    rows = lines.selectExpr("*", f"explode(sequence({_cell_sql('y1', size)}, {_cell_sql('y2', size)})) AS cell_row")
-    return rows.selectExpr(
-        "*",
-        f"{_cell_sql(f'least({enters}, {leaves}) - {size * _SLACK}D', size)} AS first_col",
-        f"{_cell_sql(f'greatest({enters}, {leaves}) + {size * _SLACK}D', size)} AS last_col",
+    low, high = "y1", "y2"
+    left, right = f"least({enters}, {leaves}) - {size * _SLACK}D", f"greatest({enters}, {leaves}) + {size * _SLACK}D"
+    if box:
+        low, high = f"greatest({low}, {box.south}D)", f"least({high}, {box.north}D)"
+        left, right = f"greatest({left}, {box.west}D)", f"least({right}, {box.east}D)"
+    rows = f"explode(sequence({cell_sql(low, size)}, {cell_sql(high, size)})) AS cell_row"
+    return (
+        lines.where(f"{low} <= {high}")
+        .selectExpr("*", rows)
+        .selectExpr("*", f"{cell_sql(left, size)} AS first_col", f"{cell_sql(right, size)} AS last_col")
+        .where("first_col <= last_col")
     )
 
 
-def _cell_sql(coordinate: str, size: float) -> str:
+def cell_sql(coordinate: str, size: float) -> str:
     return f"try_cast(floor(({coordinate}) / {size}D) AS int)"
 
 
@@ -126,7 +153,8 @@ def _measure(polygons: DataFrame) -> Row:
         "coalesce(sum(edges), 1) AS edges",
         "coalesce(sum((east - west) * (north - south)), 0D) AS area",
         "coalesce(sum(2 * (east - west + north - south)), 0D) AS girth",
-        "coalesce(max(greatest(-west, east, -south, north)), 1D) AS reach",
+        *(f"coalesce(min({side}), 0D) AS {side}" for side in ("west", "south")),
+        *(f"coalesce(max({side}), 1D) AS {side}" for side in ("east", "north")),
     ).first()
 
 

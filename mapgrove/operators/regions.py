@@ -48,11 +48,12 @@ def region_lookup(
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}_in_cell(cell {cell_type}, lon DOUBLE, lat DOUBLE)
         RETURNS {result_type} RETURN {region}.{attribute}""")
+    # With null-safe keys the join can't reuse the subquery's shuffle, and only then may Spark split a crowded cell.
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(lon DOUBLE, lat DOUBLE) RETURNS {result_type}
         RETURN {name}_in_cell(
             (SELECT any_value(cell) FROM {name}_cells
-             WHERE cell_row = {grid.cell_sql("lat")} AND cell_col = {grid.cell_sql("lon")}),
+             WHERE cell_row <=> {grid.cell_sql("lat")} AND cell_col <=> {grid.cell_sql("lon")}),
             lon, lat)""")
     return lambda lon, lat: F.call_function(name, lon, lat)
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapgrove.functions.albers import NATIONAL_PLANE
-from mapgrove.functions.geojson import feature_polygons
+from mapgrove.functions.geojson import feature_polygons, open_polygon_feature
 from mapgrove.functions.polygons import clockwise_areas
 from mapgrove.operators.choropleth import to_geojson
 from mapgrove.operators.frames import union_all
 from mapgrove.operators.scaling import materialize
 from mapgrove.session import output_folder
-from mapgrove.sources.shapefiles import decode_archives, live_records, unreadable_archives
+from mapgrove.sources.shapefiles import declared_systems, decode_archives, live_records, number_of, problems
 from mapgrove.sources.sinks import write_table
 from mapgrove.sources.tables import read_table
 
@@ -20,11 +20,11 @@ from mapgrove.sources.tables import read_table
 def boundary_archive_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the zipped shapefiles into a boundary table split by layer, and describe each stored record.
 
-    Archives that cannot be read are listed with a reason in a quarantine table and do not stop the job.
+    Unreadable archives and damaged records are listed with a reason in a quarantine table and do not stop the job.
     """
     folder = output_folder(spark, output)
     decoded = materialize(decode_archives(read_table(spark, data_dir, "boundary_archives")))
-    write_table(unreadable_archives(decoded), f"{folder}/quarantine")
+    write_table(problems(decoded), f"{folder}/quarantine")
     stored = write_table(live_records(decoded), f"{folder}/boundaries", partition_by=["layer"])
     measured = stored.withColumns({"points": F.expr("flatten(flatten(geometry))"), "areas": clockwise_areas()})
     return measured.selectExpr(
@@ -44,6 +44,46 @@ def boundary_archive_ingest(spark: SparkSession, data_dir: str, output: str | No
     )
 
 
+def boundary_archive_attributes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every field of every live record of the zipped shapefiles, whatever fields each archive declares.
+
+    The records also go to ``<output>/features`` as GeoJSON lines with all their fields, one folder per layer.
+    """
+    records = materialize(live_records(decode_archives(read_table(spark, data_dir, "boundary_archives"))))
+    features = records.select("layer", open_polygon_feature(F.transform("attributes", _as_json)).alias("feature"))
+    write_table(features, f"{output_folder(spark, output)}/features", "text", partition_by=["layer"])
+    return records.select("*", F.posexplode("attributes").alias("field_no", "field")).select(
+        *("file_name", "ordinal", "field_no", "layer"),
+        F.col("field.name").alias("field_name"),
+        F.col("field.type").alias("field_type"),
+        F.nullif("field.text", F.lit("")).alias("text_value"),
+        number_of(F.col("field")).alias("number_value"),
+    )
+
+
+def boundary_crs_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each archive's declared coordinate system, and whether its points can be trusted to be longitude and latitude.
+
+    The records of the archives that pass go to ``<output>/boundaries``, and the other archives are listed with their
+    status in ``<output>/quarantine``.
+    """
+    folder, archives = output_folder(spark, output), read_table(spark, data_dir, "boundary_archives")
+    records = materialize(live_records(decode_archives(archives, degrees_only=True)))
+    astray = records.where("exists(flatten(flatten(geometry)), point -> abs(point.x) > 180 OR abs(point.y) > 90)")
+    status = """
+        CASE WHEN NOT is_readable THEN 'unreadable' WHEN crs_kind IS NULL THEN 'undeclared'
+             WHEN NOT in_degrees THEN 'not_degrees' WHEN is_astray THEN 'out_of_range' ELSE 'ok' END AS status"""
+    checked = materialize(
+        declared_systems(archives)
+        .join(astray.selectExpr("file_name", "true AS is_astray").distinct(), "file_name", "left")
+        .selectExpr("file_name", "layer", status, "crs_kind", "crs_name", "unit_name", "unit_factor")
+    )
+    write_table(checked.where("status != 'ok'"), f"{folder}/quarantine")
+    trusted = records.join(checked.where("status = 'ok'"), "file_name", "left_semi")
+    write_table(trusted, f"{folder}/boundaries", partition_by=["layer"])
+    return checked
+
+
 def boundary_albers_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of the county and state boundaries, in metres on the equal-area plane that the maps are drawn in."""
     return (
@@ -73,6 +113,14 @@ def boundary_geojson_features(spark: SparkSession, data_dir: str, output: str |
     )
 
 
+def _as_json(attribute: Column) -> Column:
+    """A field as a JSON object with one member. Whole numbers keep all their digits."""
+    number, text = number_of(attribute), F.nullif(attribute["text"], F.lit(""))
+    whole = F.when(text.rlike("^[-+]?[0-9]+$"), text.try_cast("decimal(38,0)"))
+    as_text, as_whole, as_number = (F.to_json(F.create_map(attribute["name"], own)) for own in (text, whole, number))
+    return F.when(~attribute["type"].isin("N", "F"), as_text).when(whole.isNotNull(), as_whole).otherwise(as_number)
+
+
 def _both_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(
         read_table(spark, data_dir, f"{layer}_shapes").select(F.lit(layer).alias("layer"), "geoid", "name", "geometry")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mapgrove.functions.draws import uniform_draw
 from mapgrove.functions.polygons import planar_area
 from mapgrove.functions.tags import counts_by_kind, tag
+from mapgrove.operators.adjacency import hot_spots, neighbour_pairs
 from mapgrove.operators.amenities import facility_points
 from mapgrove.operators.choropleth import project_albers
 from mapgrove.operators.entities import located_nodes, nodes
@@ -18,7 +19,7 @@ from mapgrove.operators.region_grid import build_region_grid
 from mapgrove.operators.regions import assign_region, attach_measures, count_by_region, region_lookup
 from mapgrove.operators.scaling import materialize, materialize_measured
 from mapgrove.session import output_folder
-from mapgrove.sources.shapefiles import decode_archives, live_records, unreadable_archives
+from mapgrove.sources.shapefiles import decode_archives, live_records, problems
 from mapgrove.sources.sinks import write_table
 from mapgrove.sources.tables import read_table
 
@@ -86,18 +87,26 @@ def county_facility_density(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def county_facility_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where neighbouring counties together have unusually many or few medical facilities, as a z-score per county."""
+    counties = read_table(spark, data_dir, "county_shapes")
+    located = assign_region(facility_points(read_table(spark, data_dir, "planet")), counties)
+    counts = attach_measures(counties.select("geoid"), count_by_region(located, name="facilities"), how="left")
+    return hot_spots(counts.fillna(0), neighbour_pairs(counties), "facilities")
+
+
 def tract_facility_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The medical facilities in each tract of a layer that arrives as many zipped files.
 
     A facility counts for the first tract that holds it, by file name and record, so an archive that was delivered twice
-    doubles nothing. Unreadable archives are listed in ``<output>/unreadable_archives`` and skipped.
+    doubles nothing. Unreadable archives and damaged records are listed in ``<output>/unreadable_archives`` and skipped.
     """
     archives = read_table(spark, data_dir, "boundary_archives").where("layer = 'tract'")
     decoded, measured = materialize_measured(decode_archives(archives), unreadable=F.count("problem"))
     report = f"{output_folder(spark, output)}/unreadable_archives"
-    write_table(unreadable_archives(decoded), report)
+    write_table(problems(decoded), report)
     if measured["unreadable"]:
-        log.warning("Skipping %d unreadable tract archives, which are listed in %s", measured["unreadable"], report)
+        log.warning("Skipping %d unreadable tract archives or records; see %s", measured["unreadable"], report)
     tracts = live_records(decoded)
     facilities = facility_points(read_table(spark, data_dir, "planet"))
     located = assign_region(facilities, tracts, order_by=["file_name", "ordinal"])

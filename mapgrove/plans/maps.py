@@ -13,7 +13,7 @@ from mapgrove.functions.boxes import NATIONAL_BOX
 from mapgrove.functions.geojson import parse_feature, point_feature
 from mapgrove.functions.tags import counts_by_kind
 from mapgrove.operators.amenities import facility_points
-from mapgrove.operators.choropleth import linear_classes, project_albers, to_geojson
+from mapgrove.operators.choropleth import class_legend, linear_classes, project_albers, to_geojson
 from mapgrove.operators.regions import amenity_counts, assign_region, attach_measures
 from mapgrove.operators.scaling import materialize
 from mapgrove.session import output_folder
@@ -25,7 +25,7 @@ from mapgrove.sources.tables import read_table
 def publish_hospital_map(
     planet: DataFrame, counties: DataFrame, states: DataFrame, folder: str, limit: int | None = None
 ) -> DataFrame:
-    """Count the rows of the broad extract per county, and publish the classed counties and the states in ``folder``."""
+    """Count the rows of the broad extract per county, and publish counties, states and legend in ``folder``."""
     return _publish_choropleth(amenity_counts(planet, counties, limit), "number_of_hospitals", counties, states, folder)
 
 
@@ -43,10 +43,23 @@ def county_hospital_map(
     """
     folder = run_folder(f"{output_folder(spark, output)}/{prefix}", run_time)
     planet = copy_to_orc(read_table(spark, data_dir, "planet"), output_folder(spark, None), "planet")
-    archives = read_table(spark, data_dir, "boundary_archives").where("file_name IN ('county.zip', 'state.zip')")
-    boundaries = materialize(live_records(decode_archives(archives)))
-    counties, states = (boundaries.where(F.col("file_name") == name) for name in ("county.zip", "state.zip"))
-    return publish_hospital_map(planet, counties, states, folder)
+    return publish_hospital_map(planet, *_zipped_layers(spark, data_dir), folder)
+
+
+def county_map_legend(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    prefix: str = "hospital_map",
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """The legend of the broad extract's county map: the counts behind each of the nine colours, and its counties.
+
+    It is published beside the layers, in ``<output>/<prefix>/<run time>``.
+    """
+    folder = run_folder(f"{output_folder(spark, output)}/{prefix}", run_time)
+    publish_hospital_map(read_table(spark, data_dir, "planet"), *_zipped_layers(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/legend")
 
 
 def county_facility_map(
@@ -113,11 +126,21 @@ def facility_geojson_export(
     )
 
 
+def _zipped_layers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The counties and the states."""
+    names = ["county.zip", "state.zip"]
+    archives = read_table(spark, data_dir, "boundary_archives").where(F.col("file_name").isin(names))
+    boundaries = materialize(live_records(decode_archives(archives)))
+    return [boundaries.where(F.col("file_name") == name) for name in names]
+
+
 def _publish_choropleth(
     counts: DataFrame, value: str, counties: DataFrame, states: DataFrame, folder: str
 ) -> DataFrame:
+    # Filtering on the region would make Spark test every point twice, so the null group goes only once it is counted.
     named = attach_measures(counties.select("geoid", "name"), materialize(counts))
     classed = linear_classes(named, value)
+    write_table(class_legend(classed, value).withColumnRenamed("members", "counties"), f"{folder}/legend")
     measures = classed.drop("name")
     _write_layer(attach_measures(counties, measures), measures.drop("geoid").columns, f"{folder}/counties")
     _write_layer(states, [], f"{folder}/states")

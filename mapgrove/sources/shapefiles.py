@@ -9,6 +9,7 @@ from __future__ import annotations
 import codecs
 import io
 import itertools
+import logging
 import struct
 import zipfile
 import zlib
@@ -17,32 +18,30 @@ from typing import IO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import StructType
 
+from mapgrove.operators.scaling import materialize_measured
+from mapgrove.sources.coordinate_systems import CoordinateSystem, declared_system
 from mapgrove.sources.tables import GEOMETRY
 
+log = logging.getLogger(__name__)
+
 _SHAPE_HEADER_BYTES = 100
 _NULL_SHAPE = 0
 _POLYGON_SHAPES = (5, 15, 25)
 _RECORDS_PER_BATCH = 2_000
 _DAMAGE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, OSError, RuntimeError, ValueError)
 
-_RECORD_SCHEMA = pa.schema(
-    {
-        "file_name": pa.string(),
-        "layer": pa.string(),
-        "ordinal": pa.int64(),
-        "statefp": pa.string(),
-        "geoid": pa.string(),
-        "name": pa.string(),
-        "shape": pa.binary(),
-        "problem": pa.string(),
-    }
-)
-_RECORD_DDL = """
-    file_name string, layer string, ordinal bigint, statefp string, geoid string, name string, shape binary,
-    problem string"""
+_DECIMAL = r"\A[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
+
+_RECORDS = """
+    file_name string, layer string, ordinal bigint, statefp string, geoid string, name string,
+    attributes array<struct<name:string,type:string,text:string>>, shape binary, problem string"""
+_SYSTEM = """
+    is_readable boolean, crs_kind string, crs_name string, unit_name string, unit_factor double, in_degrees boolean"""
 
 
 def read_archives(spark: SparkSession, path: str, layer: str) -> DataFrame:
@@ -52,29 +51,37 @@ def read_archives(spark: SparkSession, path: str, layer: str) -> DataFrame:
 
 
 def read_boundaries(spark: SparkSession, path: str, layer: str = "county", id_field: str = "GEOID") -> DataFrame:
-    """The live records of the zipped shapefiles at a path or glob. Unreadable archives give no rows."""
-    return live_records(decode_archives(read_archives(spark, path, layer), id_field))
+    """The live records of the zipped shapefiles at a path or glob, decoded once.
 
+    What cannot be read, or is declared to be in anything but degrees, gives no rows and is logged.
+    """
+    decoded = decode_archives(read_archives(spark, path, layer), id_field, degrees_only=True)
+    decoded, found = materialize_measured(decoded, count=F.count("problem"), example=F.min("problem"))
+    if found["count"]:
+        log.warning("Skipping %d archives or records in %s, such as: %s", found["count"], path, found["example"])
+    return live_records(decoded)
 
-def decode_archives(archives: DataFrame, id_field: str = "GEOID") -> DataFrame:
-    """One row per live record, and one row with a ``problem`` per archive that cannot be read.
+
+def decode_archives(archives: DataFrame, id_field: str = "GEOID", degrees_only: bool = False) -> DataFrame:
+    """One row per live record, and one with a ``problem`` per damaged record and per archive that cannot be read.
 
     A record is live if it has a shape and is not marked deleted. ``ordinal`` is its place in its file, counting the
-    others too. In ``geometry`` every clockwise ring starts a polygon, and any other ring is a hole of the smallest
-    shell around it.
+    others too, and null for a whole archive. ``attributes`` has all of its fields. In ``geometry`` every clockwise ring
+    starts a polygon, and any other ring is a hole of the smallest shell around it. With ``degrees_only``, it is a
+    problem too if an archive declares other coordinates than longitude and latitude.
     """
+    schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
             {"file_name": archive["file_name"], "layer": archive["layer"], **record}
             for batch in batches
             for archive in batch.to_pylist()
-            for record in records_or_problem(archive["content"], id_field)
+            for record in _records(archive["content"], id_field, degrees_only)
         )
-        while chunk := list(itertools.islice(rows, _RECORDS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, _RECORD_SCHEMA)
+        return (pa.RecordBatch.from_pylist(chunk, schema) for chunk in itertools.batched(rows, _RECORDS_PER_BATCH))
 
-    records = archives.select("file_name", "layer", "content").mapInArrow(split, _RECORD_DDL).hint("rebalance")
+    records = archives.select("file_name", "layer", "content").mapInArrow(split, _RECORDS).hint("rebalance")
     return records.withColumn("geometry", F.arrow_udf(_decode_shapes, GEOMETRY)("shape")).drop("shape")
 
 
@@ -82,34 +89,77 @@ def live_records(decoded: DataFrame) -> DataFrame:
     return decoded.where("problem IS NULL").drop("problem")
 
 
-def unreadable_archives(decoded: DataFrame) -> DataFrame:
-    return decoded.where("problem IS NOT NULL").selectExpr("file_name", "layer", "problem AS reason")
+def problems(decoded: DataFrame) -> DataFrame:
+    return decoded.where("problem IS NOT NULL").selectExpr("file_name", "layer", "ordinal", "problem AS reason")
 
 
-def records_or_problem(content: bytes, id_field: str) -> Iterator[dict]:
-    """All live records of one archive or a single ``problem``; a dry run decides which, so that none is held back."""
-    try:
-        for _ in _records(content, id_field):
-            pass
-    except _DAMAGE as error:
-        yield {"problem": str(error) or type(error).__name__}
-    else:
-        yield from _records(content, id_field)
+def number_of(attribute: Column) -> Column:
+    """The value of one of a record's ``attributes`` if it is a numeric field with a finite decimal number."""
+    number = attribute["text"].try_cast("double")
+    is_number = attribute["type"].isin("N", "F") & attribute["text"].rlike(_DECIMAL)
+    return F.when(is_number & (F.abs(number) < float("inf")), number)
+
+
+def declared_systems(archives: DataFrame) -> DataFrame:
+    """For each archive, ``is_readable`` and the fields of its ``CoordinateSystem``, which are null if it has none."""
+    layout = to_arrow_type(StructType.fromDDL(_SYSTEM))
+
+    def describe(content: bytes) -> dict:
+        try:
+            system = _Archive(content).system()
+        except _DAMAGE:
+            return {"is_readable": False}
+        return {"is_readable": True, **(system._asdict() if system else {})}
 
+    def describe_all(contents: pa.Array) -> pa.Array:
+        return pa.array([describe(content.as_py()) for content in contents], layout)
 
-def _records(content: bytes, id_field: str) -> Iterator[dict]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        names = [name for name in archive.namelist() if not name.rpartition("/")[2].startswith(".")]
-        members = {name[-4:].lower(): name for name in sorted(names, reverse=True)}
+    described = archives.select("file_name", "layer", F.arrow_udf(describe_all, _SYSTEM)("content").alias("system"))
+    return described.select("file_name", "layer", "system.*")
+
+
+class _Archive:
+    """The members of a zipped shapefile by suffix. Opening one fails unless it unzips and has shapes and attributes."""
+
+    def __init__(self, content: bytes) -> None:
+        self._zip = zipfile.ZipFile(io.BytesIO(content))
+        names = [name for name in self._zip.namelist() if not name.rpartition("/")[2].startswith(".")]
+        self._names = {name[-4:].lower(): name for name in sorted(names, reverse=True)}
         for suffix in (".shp", ".dbf"):
-            if suffix not in members:
+            if suffix not in self._names:
                 raise ValueError(f"The archive has no {suffix} member")
-        encoding = _encoding(archive.read(members[".cpg"]) if ".cpg" in members else b"")
-        shapes, rows = _shapes(archive.open(members[".shp"])), _attributes(archive.open(members[".dbf"]), encoding)
-        for ordinal, (shape, row) in enumerate(zip(shapes, rows, strict=False)):
-            if shape is not None and row is not None:
-                named = {"statefp": row.get("STATEFP"), "geoid": row.get(id_field.upper()), "name": row.get("NAME")}
-                yield {"ordinal": ordinal, "shape": shape, **named}
+        if broken := self._zip.testzip():
+            raise ValueError(f"{broken} does not unzip")
+
+    def open(self, suffix: str) -> IO[bytes]:
+        """A member's content; a missing member is empty."""
+        return self._zip.open(self._names[suffix]) if suffix in self._names else io.BytesIO()
+
+    def system(self) -> CoordinateSystem | None:
+        return declared_system(self.open(".prj").read().decode(errors="replace"))
+
+
+def _records(content: bytes, id_field: str, degrees_only: bool) -> Iterator[dict]:
+    try:
+        archive = _Archive(content)
+    except _DAMAGE as error:
+        yield {"problem": str(error) or type(error).__name__}
+        return
+    if degrees_only and (system := archive.system()) and not system.in_degrees:
+        yield {"problem": f"{system.crs_name} is not longitude and latitude in degrees"}
+        return
+    rows = _attributes(archive.open(".dbf"), _encoding(archive.open(".cpg").read()))
+    unpaired = ValueError("The .shp and .dbf members differ in their number of records")
+    records = itertools.zip_longest(_shapes(archive.open(".shp")), rows, fillvalue=unpaired)
+    for ordinal, (shape, row) in enumerate(records):
+        if damage := next((part for part in (shape, row) if isinstance(part, ValueError)), None):
+            yield {"ordinal": ordinal, "problem": str(damage)}
+            if damage is unpaired:
+                return
+        elif shape is not None and row is not None:
+            texts = {field["name"].upper(): field["text"].rstrip(" \0") for field in row}
+            named = {"statefp": texts.get("STATEFP"), "geoid": texts.get(id_field.upper()), "name": texts.get("NAME")}
+            yield {"ordinal": ordinal, "shape": shape, "attributes": row, **named}
 
 
 def _encoding(code_page: bytes) -> str:
@@ -119,41 +169,51 @@ def _encoding(code_page: bytes) -> str:
         return "utf-8"
 
 
-def _shapes(stream: IO[bytes]) -> Iterator[bytes | None]:
-    """The content of each record of a ``.shp`` file, or None where it has no polygon."""
+def _shapes(stream: IO[bytes]) -> Iterator[bytes | ValueError | None]:
+    """The content of each record of a ``.shp`` file, or what is wrong with it, or None where it has no polygon."""
     stream.read(_SHAPE_HEADER_BYTES)
     while header := stream.read(8):
-        size = 2 * struct.unpack(">ii", header)[1]
-        shape = stream.read(size)
-        kind = struct.unpack_from("<i", shape)[0]
-        if kind == _NULL_SHAPE:
-            yield None
-            continue
-        if kind not in _POLYGON_SHAPES:
-            raise ValueError(f"Shape type {kind} is not a polygon")
-        rings, points = struct.unpack_from("<ii", shape, 36)
-        bounds = [*struct.unpack_from(f"<{rings}i", shape, 44), points]
-        if len(shape) < 44 + 4 * rings + 16 * points or bounds[0] != 0 or bounds != sorted(set(bounds)):
-            raise ValueError("A polygon record is damaged")
-        yield shape if rings else None
-
-
-def _attributes(stream: IO[bytes], encoding: str) -> Iterator[dict[str, str] | None]:
-    """The fields of each record of a ``.dbf`` file, or None where it is marked deleted."""
-    count, header_size, record_size = struct.unpack("<4xIHH20x", stream.read(32))
-    descriptors = stream.read(header_size - 32)
-    fields, start = {}, 1
-    for name, width in struct.iter_unpack("<11s5xB15x", descriptors[: len(descriptors) // 32 * 32]):
+        try:
+            yield _checked_shape(stream.read(2 * struct.unpack(">4xI", header)[0]))
+        except struct.error:
+            yield ValueError("A polygon record is cut short")
+        except ValueError as damage:
+            yield damage
+
+
+def _checked_shape(shape: bytes) -> bytes | None:
+    kind = struct.unpack_from("<i", shape)[0]
+    if kind == _NULL_SHAPE:
+        return None
+    if kind not in _POLYGON_SHAPES:
+        raise ValueError(f"Shape type {kind} is not a polygon")
+    rings, points = struct.unpack_from("<II", shape, 36)
+    if len(shape) < 44 + 4 * rings + 16 * points:
+        raise ValueError("A polygon record is cut short")
+    bounds = [*struct.unpack_from(f"<{rings}i", shape, 44), points]
+    if bounds[0] != 0 or bounds != sorted(set(bounds)):
+        raise ValueError("A polygon record is damaged")
+    return shape if rings else None
+
+
+def _attributes(stream: IO[bytes], encoding: str) -> Iterator[list[dict[str, str]] | ValueError | None]:
+    """The fields of each record of a ``.dbf`` file, or what is wrong with it, or None where it is marked deleted."""
+    count, header_size, record_size = struct.unpack("<4xIHH20x", stream.read(32).ljust(32, b"\0"))
+    descriptors = stream.read(max(header_size - 32, 0))
+    fields, start = [], 1
+    for name, kind, width in struct.iter_unpack("<11sc4xB15x", descriptors[: len(descriptors) // 32 * 32]):
         if name.startswith(b"\r"):
             break
-        fields[name.split(b"\0")[0].decode("ascii").upper()] = slice(start, start + width)
+        declared = {"name": name.split(b"\0")[0].rstrip(b" ").decode(encoding, "replace"), "type": chr(kind[0])}
+        fields.append((declared, slice(start, start + width), bytes.rstrip if kind == b"C" else bytes.strip))
         start += width
     for _ in range(count):
         record = stream.read(record_size)
-        if len(record) < record_size:
-            raise ValueError("The attribute table is cut short")
-        values = {name: record[place].rstrip(b" \0").decode(encoding, "replace") for name, place in fields.items()}
-        yield None if record.startswith(b"*") else values
+        if len(record) < max(record_size, 1):
+            yield ValueError("The attribute table is cut short")
+            return
+        row = [{**field, "text": trim(record[at], b" ").decode(encoding, "replace")} for field, at, trim in fields]
+        yield None if record.startswith(b"*") else row
 
 
 def _decode_shapes(shapes: pa.Array) -> pa.Array:

@@ -18,10 +18,11 @@ from mapgrove.operators.regions import amenities_by_region, assign_region, regio
 from mapgrove.plans import counties, maps, roads
 from mapgrove.plans.maps_sql import COUNTY_FACILITY_MAP
 from mapgrove.plans.shared_sql import MAP_VIEWS, SEGMENTS, in_counties
+from mapgrove.session import session_setting
 from mapgrove.sources.shapefiles import decode_archives, live_records
 from mapgrove.sources.tables import SCHEMAS, read_table
 from tests.brute_force import Layer
-from tests.builders import region
+from tests.builders import box_ring, region
 from tests.support import assert_same_rows, plan_of, rows_of, run_sql, stored_rows, text_lines
 
 RUN_TIME = datetime(2025, 3, 4, 5, 6, 7, 891_000)
@@ -77,6 +78,33 @@ def test_lookup_function_agrees_with_the_join(spark, stars, lattice):
     assert spark.sql(f"SELECT star_of({x}, {y}), star_of(NULL, 0)").first() == (geoid, None)
 
 
+@pytest.fixture
+def tiny_partitions(spark):
+    """Let Spark split partitions of a few kilobytes, as it would huge ones."""
+    with (
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k"),
+        session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k"),
+    ):
+        yield
+
+
+def test_lookup_function_spreads_a_crowded_cell(spark, stars, lattice, no_broadcast, tiny_partitions):
+    x, y, geoid = next(row for row in lattice if row[2])
+    crowd = spark.range(0, 20_000, 1, 8).selectExpr("id", f"if(id < 0, 0, {x}D) AS lon", f"{y}D AS lat")
+    found = crowd.select("id", region_lookup(_frames(spark, stars, lattice)[1], "crowded")("lon", "lat"))
+    assert {row[1] for row in found.collect()} == {geoid}
+    assert "skew=true" in plan_of(found)
+
+
+def test_long_segments_from_one_spot_are_clipped_and_spread(spark, tiny_partitions):
+    square = spark.createDataFrame([region("1", 0, [box_ring(0, 0, 8, 8)])], SCHEMAS["county_shapes"])
+    fan = spark.range(0, 400, 1, 1).selectExpr("id", "4D AS lon1", "4D AS lat1", "4e7 + 4 AS lon2", "id * 1e4 AS lat2")
+    pieces = split_segments(fan, build_region_grid(square, cell_size=0.0625)).withColumn("task", F.spark_partition_id())
+    table = pieces.dropna().toPandas()
+    assert np.allclose(table.groupby("id").share.sum(), 1e-7, rtol=1e-6, atol=0) and table.id.nunique() == 400
+    assert table.task.value_counts().max() < len(table) / 4
+
+
 @pytest.mark.parametrize("cell_size", [0.5, 8])
 def test_segments_are_split_exactly(spark, stars, cell_size):
     chooser = random.Random(2)

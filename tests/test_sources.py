@@ -97,17 +97,18 @@ def test_shapefile_round_trip_puts_each_hole_under_its_shell(spark, tmp_path):
     island, pond = box_ring(2, 2, 8, 8), [(2, 5), (4, 4), (4, 6), (2, 5)]
     records = [("001", "Gone", None), ("002", "Old", [shell], "deleted"), ("003", " Côte", [pond, shell, island, lake])]
     (tmp_path / "layer.zip").write_bytes(shapefile_zip(records, encoding="ISO-8859-1"))
-    (found,) = read_boundaries(spark, str(tmp_path)).toArrow().to_pylist()
+    (found,) = read_boundaries(spark, str(tmp_path)).drop("attributes").toArrow().to_pylist()
     expected = region("003", 2, [shell, lake], [island, pond], name=" Côte")
     assert found == {"file_name": "layer.zip", "layer": "county", **expected}
 
 
 def test_ingest_describes_records_and_quarantines_archives(spark, odd_dir, tmp_path):
     described = rows_of(boundaries.boundary_archive_ingest(spark, odd_dir, str(tmp_path)))
-    assert len(described) == 8
+    assert len(described) == 9
     lake = [row[2:] for row in described if row[:2] == ("county.zip", 1)]
     assert_same_rows(lake, [("county", "01001", " Lac Écho", 2, 2, 20, -100.0, 40.0, -98.0, 42.0, 3.155)])
     assert {row[1] for row in described if row[0] == "tract_b.zip"} == {2, 3}
+    assert {row[1] for row in described if row[0] == "tract_short_shapes.zip"} == {2}
     assert _folders(tmp_path / "boundaries") == {"layer=county", "layer=state", "layer=tract"}
     reasons = dict(rows_of(spark.read.parquet(str(tmp_path / "quarantine")).select("file_name", "reason")))
     assert set(reasons) == {"tract_cut.zip", "tract_no_table.zip", "tract_short_shapes.zip"}
