@@ -18,6 +18,7 @@ from mapgrove.plans.datasets import FOLDS, POINT_WIDTH, saved_trees
 from mapgrove.session import build_session
 from mapgrove.sources.shapefiles import read_boundaries
 from mapgrove.sources.sinks import preview, run_folder, write_table
+from mapgrove.sources.stages import stage_scope
 from mapgrove.sources.synthetic import classification_table
 from mapgrove.sources.tables import read_entities, read_table
 from mapgrove.streaming import digit_scoring, edits, temperatures
@@ -39,7 +40,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
     else:
-        args.handler(build_session(f"mapgrove {args.command}"), args)
+        with stage_scope():
+            args.handler(build_session(f"mapgrove {args.command}"), args)
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,7 +92,7 @@ def _digits(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stored table current from a folder of arriving Parquet files; a restart carries on where it stopped."""
-    arrivals = Arrivals(spark, args.arrivals, args.files_per_batch, args.interval)
+    arrivals = Arrivals(spark, args.arrivals, args.files_per_batch, args.interval, args.state_partitions)
     if args.stream == "county-counts":
         counties = read_table(spark, args.data_dir, "county_shapes")
         finish(edits.track_county_counts(arrivals, counties, args.output))
@@ -159,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--data-dir", default=".", help="the folder with county_shapes or model_trees, where needed")
     watch.add_argument("--interval", help="such as '1 minute'; without it the job ends once it has caught up")
     watch.add_argument("--files-per-batch", type=int, default=Arrivals.files_per_batch)
+    watch.add_argument("--state-partitions", type=int, help="fixed at the first start; size it for the years to come")
 
     run = command("run", _run)
     run.add_argument("job", choices=jobs(), metavar="job")

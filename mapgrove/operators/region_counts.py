@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 from mapgrove.functions.tags import has_tag
 from mapgrove.operators.entities import nodes
 from mapgrove.operators.region_grid import build_region_grid
-from mapgrove.operators.scaling import look_up
+from mapgrove.operators.scaling import look_up, materialize_counted
 from mapgrove.operators.versions import latest_versions
 from mapgrove.sources.keyed_table import Commit, KeyedTable
+from mapgrove.sources.stages import stage_scope
 
 _MEASURES = ("count_before", "gained", "lost", "count_after")
-_APPLIED_SCHEMA = "id bigint, version bigint, lon double, lat double, was string, now string, token string"
+_APPLIED_SCHEMA = "id bigint, version bigint, origin string, was string, now string, token string"
 
 
 class RegionCounts:
-    """The counts of a snapshot, with what each region has ``gained`` and ``lost`` through the edits applied since.
+    """The counts of a snapshot, with the nodes that each region has ``gained`` and ``lost`` compared with it.
 
-    Two tables lie under ``folder``. ``applied`` holds the newest applied version of each edited node and the regions
-    that it left and entered; an edit that it already knows is ignored, so nothing counts twice. ``counts`` takes in
-    each write to ``applied`` exactly once, so a stop between the two is made good by the next run.
+    Two tables lie under ``folder``. ``applied`` holds the newest applied version of each edited node, with its region
+    in the snapshot and the regions that it last left and entered; an edit that it already knows is ignored, so nothing
+    counts twice. ``counts`` takes in each write to ``applied`` exactly once, so a stop between the two is made good by
+    the next run. A history gives the same counts in whatever pieces and order it is applied.
     """
 
     def __init__(self, folder: str, snapshot: DataFrame, regions: DataFrame) -> None:
@@ -35,7 +37,8 @@ class RegionCounts:
         self._applied = KeyedTable(spark, f"{folder}/applied", _APPLIED_SCHEMA, ["id"])
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        """The regions that have a node in the snapshot or now."""
+        return self._counts.read().where("count_before > 0 OR count_after > 0")
 
     def apply(self, history: DataFrame) -> None:
         """Take in the edits of ``history``. Only the first run counts the snapshot; later ones place edited nodes."""
@@ -43,29 +46,33 @@ class RegionCounts:
         unchanged = ("count AS count_before", "0L AS gained", "0L AS lost", "count AS count_after")
         self._counts.replace(located.groupBy("geoid").count().dropna().selectExpr("geoid", *unchanged), "snapshot")
         token = uuid.uuid4().hex
-        self._applied.upsert(self._moves(history).withColumn("token", F.lit(token)), token)
+        with stage_scope():
+            moves, count = materialize_counted(self._moves(history).withColumn("token", F.lit(token)))
+            if count:
+                self._applied.upsert(moves, token)
         taken_in = {commit.token for commit in self._counts.commits()}
         for commit in self._applied.commits():
             if commit.token not in taken_in:
                 self._counts.upsert(self._updated_counts(commit), commit.token)
 
     def _moves(self, history: DataFrame) -> DataFrame:
-        """The edits that beat all that is known of their node, with the region it ``was`` and is ``now`` in."""
-        state = "struct(version, lon, lat)"
+        """The edits that beat all that is known of their node, with its regions: ``origin``, ``was`` and ``now``."""
         newest = latest_versions(_counted_positions(history), ["id"])
-        compared = (
-            look_up(newest, self._snapshot.selectExpr("id", f"{state} AS stored"), ["id"])
-            .join(self._applied.read().selectExpr("id", f"{state} AS applied"), "id", "left")
-            .selectExpr("id", "version", "lon", "lat", "coalesce(applied, stored) AS known")
-            .where("known IS NULL OR version > known.version")
+        winning = (
+            look_up(newest, self._snapshot.selectExpr("id", "struct(version, lon, lat) AS stored"), ["id"])
+            .join(self._applied.read().selectExpr("id", "struct(version, now) AS applied"), "id", "left")
+            .where("coalesce(version > coalesce(applied.version, stored.version), true)")
         )
-        left = self._grid.locate(compared, "known.lon", "known.lat").withColumnRenamed("geoid", "was")
-        return self._grid.locate(left).withColumnRenamed("geoid", "now").drop("known")
+        placed = self._grid.locate(winning, "stored.lon", "stored.lat").withColumnRenamed("geoid", "origin")
+        was = "if(applied IS NULL, origin, applied.now) AS was"
+        return self._grid.locate(placed).selectExpr("id", "version", "origin", was, "geoid AS now")
 
     def _updated_counts(self, commit: Commit) -> DataFrame:
         """The new rows of the regions that one write to ``applied`` affects."""
         moves = self._applied.read_commit(commit).where(F.col("token") == commit.token).where("NOT was <=> now")
-        steps = moves.selectExpr("stack(2, now, 1L, 0L, was, 0L, 1L) AS (geoid, gained, lost)").dropna()
+        # A node away from its origin is a gain there and a loss at home. A move takes back what held before it.
+        away = moves.selectExpr("origin", "stack(2, now, 1L, was, -1L) AS (place, sign)").where("NOT place <=> origin")
+        steps = away.selectExpr("stack(2, place, sign, 0L, origin, 0L, sign) AS (geoid, gained, lost)").dropna()
         changes = steps.selectExpr("*", "0L AS count_before", "gained - lost AS count_after", "true AS is_changed")
         merged = changes.unionByName(self.read(), allowMissingColumns=True)
         sums = (F.sum(name).alias(name) for name in _MEASURES)

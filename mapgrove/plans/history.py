@@ -13,11 +13,13 @@ from mapgrove.functions.tags import matched_value, tag
 from mapgrove.operators.entities import ENTITY_KEY, nodes, ref_count, way_vertices, ways, with_tags
 from mapgrove.operators.region_counts import RegionCounts
 from mapgrove.operators.regions import assign_region
-from mapgrove.operators.scaling import materialize
+from mapgrove.operators.scaling import look_up, materialize, materialize_counted
 from mapgrove.operators.versions import join_as_of, latest_versions, snapshot_as_of, winning_edits, with_previous
+from mapgrove.operators.way_lines import LINE, edited_lines, way_lines
 from mapgrove.session import output_folder
 from mapgrove.sources.keyed_table import KeyedTable
 from mapgrove.sources.sinks import write_table
+from mapgrove.sources.stages import release
 from mapgrove.sources.tables import SCHEMAS, read_table
 
 DEFAULT_MOMENT = datetime(2022, 1, 1, tzinfo=UTC)
@@ -32,11 +34,39 @@ def planet_history_upsert(spark: SparkSession, data_dir: str, output: str | None
     schema = f"{SCHEMAS['planet']}, action string"
     table = KeyedTable(spark, f"{output_folder(spark, output)}/planet", schema, ENTITY_KEY)
     table.replace(read_table(spark, data_dir, "planet").withColumn("action", F.lit("kept")), token="snapshot")
-    edits = winning_edits(table.read(), read_table(spark, data_dir, "planet_history"))
-    table.upsert(edits, token=f"merge-{uuid.uuid4().hex}")
+    _merge_if_any(table, winning_edits(table.read(), read_table(spark, data_dir, "planet_history")))
     return table.read().where("visible").select(*_entity_summary("amenity"), "action")
 
 
+def way_edit_propagation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Carry the history through to the way lines stored at ``<output>/way_lines``, and list the areas to redraw.
+
+    The result has each way whose line differs from the snapshot's, with the box around both lines. The first run stores
+    the snapshot's lines. Every run then writes only the lines that differ from the stored ones; a removed one is empty.
+    """
+    planet = read_table(spark, data_dir, "planet")
+    table = KeyedTable(spark, f"{output_folder(spark, output)}/way_lines", f"way_id bigint, line {LINE}", ["way_id"])
+    if not table.has("snapshot"):
+        table.replace(way_lines(ways(planet), planet), "snapshot")
+    edited = materialize(edited_lines(planet, winning_edits(planet, read_table(spark, data_dir, "planet_history"))))
+
+    def differing_from(lines: DataFrame) -> DataFrame:
+        compared = look_up(edited, lines.withColumnRenamed("line", "before"), ["way_id"])
+        return compared.withColumn("before", F.expr("coalesce(before, array())")).where("line != before")
+
+    _merge_if_any(table, differing_from(table.read()).select("way_id", "line"))
+    return differing_from(table.read_commit(table.commits()[0])).selectExpr(
+        "way_id",
+        "cause",
+        "size(before) AS points_before",
+        "size(line) AS points_after",
+        "array_min(concat(before, line).lon) AS west",
+        "array_min(concat(before, line).lat) AS south",
+        "array_max(concat(before, line).lon) AS east",
+        "array_max(concat(before, line).lat) AS north",
+    )
+
+
 def county_counts_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the stored county counts of medical nodes up to date from the history, without counting the map again."""
     planet, counties = read_table(spark, data_dir, "planet"), read_table(spark, data_dir, "county_shapes")
@@ -135,6 +165,14 @@ def facility_edits_by_software(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _merge_if_any(table: KeyedTable, rows: DataFrame) -> None:
+    """A run that changes nothing commits nothing, and so brings the table no nearer to being rewritten."""
+    rows, count = materialize_counted(rows)
+    if count:
+        table.upsert(rows, token=f"merge-{uuid.uuid4().hex}")
+    release(rows)
+
+
 def _entity_summary(*tag_keys: str) -> list[Column | str]:
     tags = (tag(key).alias(key) for key in tag_keys)
     return [*ENTITY_KEY, "version", "edited_at", "lat", "lon", *tags, ref_count().alias("ref_count")]

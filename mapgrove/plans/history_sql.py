@@ -73,3 +73,27 @@ FACILITY_EDITS_BY_SOFTWARE = f"""
            year({UTC_EDIT_TIME})::INT AS year, count(*) AS versions, count(DISTINCT (type, v.id)) AS entities,
            count(DISTINCT changeset) AS changesets, count(DISTINCT v.uid) AS editors
     FROM versions v LEFT JOIN changesets c ON c.id = changeset WHERE visible AND v.{MEDICAL} GROUP BY ALL"""
+
+WAY_EDIT_PROPAGATION = """
+WITH versions AS (SELECT *, 1 AS priority FROM planet UNION ALL SELECT *, 0 FROM planet_history),
+newest AS (FROM versions QUALIFY row_number() OVER (PARTITION BY type, id ORDER BY version DESC, priority DESC) = 1),
+states AS (
+    SELECT 'old' AS state, type, id, lon, lat, nds FROM planet
+    UNION ALL SELECT 'new', type, id, lon, lat, nds FROM newest WHERE visible),
+vertices AS (
+    SELECT state, id, unnest(nds).ref AS ref, generate_subscripts(nds, 1) AS place FROM states WHERE type = 'way'),
+drawn AS (
+    SELECT v.state, v.id, list(n.lon ORDER BY place) AS lons, list(n.lat ORDER BY place) AS lats
+    FROM vertices v JOIN states n ON n.state = v.state AND n.type = 'node' AND n.id = v.ref
+    WHERE n.lon IS NOT NULL AND n.lat IS NOT NULL GROUP BY ALL),
+lines AS (
+    SELECT state, id, nds, coalesce(lons, []) AS lons, coalesce(lats, []) AS lats
+    FROM states LEFT JOIN drawn USING (state, id) WHERE type = 'way')
+SELECT id AS way_id,
+    CASE WHEN a.state IS NULL THEN 'created' WHEN b.state IS NULL THEN 'deleted'
+         WHEN a.nds IS DISTINCT FROM b.nds THEN 'relinked' ELSE 'nodes_changed' END AS cause,
+    coalesce(len(a.lons), 0)::INT AS points_before, coalesce(len(b.lons), 0)::INT AS points_after,
+    list_min(list_concat(a.lons, b.lons)) AS west, list_min(list_concat(a.lats, b.lats)) AS south,
+    list_max(list_concat(a.lons, b.lons)) AS east, list_max(list_concat(a.lats, b.lats)) AS north
+FROM (FROM lines WHERE state = 'old') a FULL JOIN (FROM lines WHERE state = 'new') b USING (id)
+WHERE coalesce(a.lons, []) != coalesce(b.lons, []) OR coalesce(a.lats, []) != coalesce(b.lats, [])"""

@@ -32,7 +32,8 @@ class KeyedTable:
 
     Every write goes to a new folder, and counts only once an empty file of the same name appears in ``_commits``. So
     readers see the table before or after a write and never in between. A write carries a ``token``, such as a batch
-    number, and is skipped if that token has been committed. Nothing is ever deleted.
+    number, and is skipped if that token has been committed. Nothing is ever deleted. Of two rows with one key the later
+    one counts, or the higher in the column ``version`` if that is named.
     """
 
     spark: SparkSession
@@ -40,6 +41,7 @@ class KeyedTable:
     schema: StructType | str
     key: Sequence[str]
     compact_after: int = 16
+    version: str | None = None
 
     def commits(self) -> list[Commit]:
         return list(self._newest_first())[::-1]
@@ -93,13 +95,15 @@ class KeyedTable:
     def _merge(self, base: DataFrame | None, changes: list[DataFrame]) -> DataFrame:
         if not changes:
             return self.spark.createDataFrame([], self.schema).limit(0) if base is None else base
-        newest = changes[0]
-        if len(changes) > 1:
-            stacked = union_all(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(changes))
-            newest = latest_versions(stacked, self.key, "_turn").drop("_turn")
-        if base is None:
-            return newest
-        return newest.unionByName(base.join(newest, list(self.key), "left_anti"))
+        key = list(self.key)
+        stacked = union_all(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(changes))
+        rivals = stacked
+        if self.version and base is not None:
+            rivals = stacked.unionByName(base.join(stacked, key, "left_semi"), allowMissingColumns=True)
+        if len(changes) > 1 or rivals is not stacked:
+            rivals = latest_versions(rivals, key, self.version or "_turn")
+        newest = rivals.drop("_turn")
+        return newest if base is None else newest.unionByName(base.join(stacked, key, "left_anti"))
 
     def _write(self, rows: DataFrame, kind: str, token: str) -> None:
         number = next((commit.number + 1 for commit in self._newest_first()), 0)

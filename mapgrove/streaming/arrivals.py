@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import threading
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from mapgrove.session import session_setting
 from mapgrove.sources import files
 from mapgrove.sources.sinks import write_table
+from mapgrove.sources.stages import stage_scope
 from mapgrove.sources.tables import SCHEMAS, read_table
 
 REPLAY_BATCHES = 3
 
+# No job drops late rows, so state grows with the data and must not live on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _LEAST_STATE_PARTITIONS = 4
 _starting = threading.Lock()
 
@@ -44,7 +54,9 @@ class Arrivals:
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a stream, or resume it if ``checkpoint`` exists."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _starting, session_setting(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
+        with _starting, ExitStack() as settings:
+            for name, value in {**STATE_SETTINGS, "spark.sql.shuffle.partitions": self.state_partitions}.items():
+                settings.enter_context(session_setting(self.spark, name, value))
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def start_storing(
@@ -52,22 +64,30 @@ class Arrivals:
     ) -> StreamingQuery:
         """Hand each batch of ``results`` to ``store``, with a token that is the same if the batch is run again.
 
-        ``store`` returns whether it read the batch.
+        ``store`` returns whether it read the batch. The stage tables that it writes are freed after each batch.
         """
 
         def handle(rows: DataFrame, number: int) -> None:
-            if not store(rows, f"batch-{number}"):
-                # The stream's state advances only when its batch is computed.
-                rows.write.format("noop").mode("append").save()
+            with stage_scope():
+                if not store(rows, f"batch-{number}"):
+                    # The stream's state advances only when its batch is computed.
+                    rows.write.format("noop").mode("append").save()
 
         return self.start(results.writeStream.outputMode(mode).foreachBatch(handle), checkpoint)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = REPLAY_BATCHES) -> Arrivals:
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    folder: str,
+    state_partitions: int | None = None,
+    batches: int = REPLAY_BATCHES,
+) -> Arrivals:
     """Deliver a stored table to ``<folder>/arrivals``, unchanged and in no particular order, to backfill a stream.
 
-    A finished delivery is not repeated, so a stopped backfill can be started again. The state gets a partition for
-    each split of the table.
+    A finished delivery is not repeated, so a stopped backfill can be started again. Give ``state_partitions``
+    if the stream is to outgrow the table; by default the state gets a partition for each of its splits.
     """
     path, finished = f"{folder}/arrivals", f"{folder}/_delivered"
     if not files.exists(spark, finished):
@@ -76,7 +96,8 @@ def replay(spark: SparkSession, data_dir: str, table: str, folder: str, batches:
         files.touch(spark, finished)
     file_count = len(spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles())
     per_batch = max(1, math.ceil(file_count / batches))
-    return Arrivals(spark, path, per_batch, state_partitions=max(per_batch, _LEAST_STATE_PARTITIONS))
+    state_partitions = state_partitions or max(per_batch, _LEAST_STATE_PARTITIONS)
+    return Arrivals(spark, path, per_batch, state_partitions=state_partitions)
 
 
 def finish(*queries: StreamingQuery) -> None:

@@ -1,7 +1,7 @@
 """Streams of map edits, which may come late, twice or out of order.
 
-No job sets a watermark: an edit counts however late it is. Their state therefore has an entry per entity or edit, and
-belongs in the RocksDB state store on a large map.
+No job sets a watermark: an edit counts however late it is. What state they need is a few numbers per node or edit, and
+lives in RocksDB.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mapgrove.functions.clock import utc_day
-from mapgrove.functions.tags import counts_by_kind, has_tag, matched_value, tag
+from mapgrove.functions.tags import KIND_COLUMNS, has_tag, matched_value, tag
 from mapgrove.operators.entities import ENTITY_KEY, nodes
 from mapgrove.operators.region_grid import build_region_grid
+from mapgrove.operators.scaling import materialize
 from mapgrove.operators.versions import latest_versions
 from mapgrove.session import output_folder
 from mapgrove.sources.keyed_table import KeyedTable
@@ -22,7 +23,7 @@ from mapgrove.streaming.arrivals import Arrivals, finish, replay
 
 
 def entities_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/entities", SCHEMAS["planet_history"], ENTITY_KEY)
+    return KeyedTable(spark, f"{folder}/entities", SCHEMAS["planet_history"], ENTITY_KEY, version="version")
 
 
 def daily_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -36,10 +37,16 @@ def county_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def track_latest_entities(edits: Arrivals, folder: str) -> StreamingQuery:
-    """Keep each entity's highest version in ``entities_table``. A batch writes only the entities that it mentions."""
-    newest = latest_versions(edits.read("planet_history"))
+    """Keep each entity's highest version in ``entities_table``.
+
+    A batch writes only the entities that it mentions. The table prefers the higher version, so the stream has no state.
+    """
     table = entities_table(edits.spark, folder)
-    return edits.start_storing(newest, "update", table.upsert, f"{table.path}/_checkpoint")
+
+    def store(versions: DataFrame, token: str) -> bool:
+        return table.upsert(latest_versions(versions), token)
+
+    return edits.start_storing(edits.read("planet_history"), "append", store, f"{table.path}/_checkpoint")
 
 
 def track_daily_counts(edits: Arrivals, folder: str) -> StreamingQuery:
@@ -65,16 +72,23 @@ def track_county_counts(edits: Arrivals, counties: DataFrame, folder: str) -> St
     """Keep the medical nodes per county in ``county_counts_table``, taking back moved, retagged and deleted ones.
 
     The stream remembers every node's highest version, but passes on only the few nodes that have ever been medical.
-    Those are placed in their county and kept in a table of their own, from which each batch renews the counts.
+    Those are placed in their county and kept in a table of their own, so a batch knows what it has to take back.
     """
     grid = build_region_grid(counties).stored()
     facilities = KeyedTable(edits.spark, f"{folder}/facilities", "id bigint, amenity string, geoid string", ["id"])
     counts = county_counts_table(edits.spark, folder)
 
     def store(changed: DataFrame, token: str) -> bool:
-        is_new = facilities.upsert(grid.locate(changed).drop("lon", "lat"), token)
-        counts.replace(facilities.read().dropna().groupBy("geoid").agg(*counts_by_kind()), token)
-        return is_new
+        # The counts go first, while the facilities are still as they were before this batch.
+        placed = materialize(grid.locate(changed).drop("lon", "lat"))
+        before = facilities.read().join(placed, "id", "left_semi")
+        steps = placed.withColumn("step", F.lit(1)).unionByName(before.withColumn("step", F.lit(-1))).dropna()
+        by_kind = (f"if(amenity = '{kind}', step, 0) AS {column}" for kind, column in KIND_COLUMNS.items())
+        rows = counts.read().unionByName(steps.selectExpr("geoid", *by_kind, "step AS facilities"))
+        totals = rows.groupBy("geoid").agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
+        counts.replace(totals.where("facilities > 0"), token)
+        facilities.upsert(placed, token)
+        return True
 
     versions = nodes(edits.read("planet_history")).withColumn("amenity", F.when(F.col("visible"), matched_value()))
     states = versions.groupBy("id").agg(
@@ -85,24 +99,30 @@ def track_county_counts(edits: Arrivals, counties: DataFrame, folder: str) -> St
     return edits.start_storing(changes, "update", store, f"{counts.path}/_checkpoint")
 
 
-def stream_latest_entities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_entities(
+    spark: SparkSession, data_dir: str, output: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Replay the history as a stream, and return the stored table of each entity's newest version."""
     folder = output_folder(spark, output)
-    finish(track_latest_entities(replay(spark, data_dir, "planet_history", folder), folder))
+    finish(track_latest_entities(replay(spark, data_dir, "planet_history", folder, state_partitions), folder))
     entities = entities_table(spark, folder).read().withColumn("amenity", tag("amenity"))
     return entities.select(*ENTITY_KEY, "version", "visible", "edited_at", "lat", "lon", "amenity")
 
 
-def stream_daily_edit_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_edit_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Replay the history as a stream, and return the stored counts of edits per day and type."""
     folder = output_folder(spark, output)
-    finish(track_daily_counts(replay(spark, data_dir, "planet_history", folder), folder))
+    finish(track_daily_counts(replay(spark, data_dir, "planet_history", folder, state_partitions), folder))
     return daily_counts_table(spark, folder).read()
 
 
-def stream_county_facility_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_county_facility_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Replay the history as a stream, and return the stored counts of medical nodes per county."""
     folder = output_folder(spark, output)
-    edits = replay(spark, data_dir, "planet_history", folder)
+    edits = replay(spark, data_dir, "planet_history", folder, state_partitions)
     finish(track_county_counts(edits, read_table(spark, data_dir, "county_shapes"), folder))
     return county_counts_table(spark, folder).read()

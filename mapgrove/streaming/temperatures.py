@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mapgrove.operators.ordered import rank_within
-from mapgrove.operators.scaling import materialize
 from mapgrove.session import output_folder
 from mapgrove.sources.keyed_table import KeyedTable
 from mapgrove.streaming.arrivals import Arrivals, finish, replay
@@ -22,9 +20,9 @@ def track_records(readings: Arrivals, folder: str) -> StreamingQuery:
     """Keep each country's distinct readings, its record and the record's rank in ``records_table``."""
     table = records_table(readings.spark, folder)
 
-    def store(records: DataFrame, token: str) -> None:
-        ranked = rank_within(materialize(records), by=None, order="max_temperature", descending=True)
-        table.replace(ranked.withColumnRenamed("rank", "country_rank"), token)
+    def store(records: DataFrame, token: str) -> bool:
+        rank = F.rank().over(Window.orderBy(F.desc("max_temperature")))
+        return table.replace(records.withColumn("country_rank", rank), token)
 
     records = (
         readings.read("readings")
@@ -41,8 +39,10 @@ def track_records(readings: Arrivals, folder: str) -> StreamingQuery:
     return readings.start_storing(records, "complete", store, f"{table.path}/_checkpoint")
 
 
-def stream_temperature_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_temperature_records(
+    spark: SparkSession, data_dir: str, output: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Replay the readings as a stream, and return the stored ranking of the countries' records."""
     folder = output_folder(spark, output)
-    finish(track_records(replay(spark, data_dir, "readings", folder), folder))
+    finish(track_records(replay(spark, data_dir, "readings", folder, state_partitions), folder))
     return records_table(spark, folder).read()

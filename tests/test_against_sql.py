@@ -37,7 +37,7 @@ def results(spark, request, odd_dir, sample_dir):
 
 
 def test_no_statement_goes_unused():
-    assert len(STATED) == 59
+    assert len(STATED) == 60
 
 
 @pytest.mark.parametrize("tables", ["odd", "sample"])

@@ -2,8 +2,10 @@
 
 import re
 
+import pytest
+
 from mapgrove.operators.amenities import facility_points, find_amenities
-from mapgrove.plans import counties, generated, readings
+from mapgrove.plans import counties, facilities, generated, history, readings, roads
 from mapgrove.sources.sinks import copy_to_orc
 from mapgrove.sources.tables import read_table
 from tests.support import assert_same_rows, plan_of
@@ -33,6 +35,20 @@ def test_nodes_are_joined_by_shuffle_when_the_ways_are_too_many(spark, odd_dir,
     assert_same_rows(facility_points(planet), expected)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        counties.county_facility_hotspots,
+        roads.county_road_length,
+        facilities.medical_relation_members,
+        history.way_edit_propagation,
+    ],
+)
+def test_no_stage_pairs_all_rows_or_leaves_the_jvm(spark, odd_dir, stage_plans, job):
+    plans = plan_of(job(spark, odd_dir)) + "".join(stage_plans)
+    assert stage_plans and not ALL_PAIRS.search(plans) and not PYTHON.search(plans)
+
+
 def test_ranked_rows_are_never_gathered_by_country(spark, odd_dir):
     for ranked in (readings.temperature_rank_by_country(spark, odd_dir), generated.synthetic_ranking(spark, 50)):
         plan = plan_of(ranked)
