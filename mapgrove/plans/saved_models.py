@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapgrove.functions.vectors import is_complete
+from mapgrove.ml.explanation import explain
 from mapgrove.ml.folds import assign_folds
 from mapgrove.ml.metrics import approximate_auc, logistic_loss, roc_auc, roc_curve
 from mapgrove.ml.scoring import score_binary
@@ -61,6 +62,13 @@ def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_every(["model_name"], areas, data_dir).fillna(0, ["positives", "negatives"])
 
 
+def saved_model_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every model and complete point, how much each feature moves the margin away from the mean margin."""
+    points = read_table(spark, data_dir, "labeled_points").where(is_complete(POINT_WIDTH)).drop("label")
+    explained = explain(spread(points), saved_trees(spark, data_dir, "binary"), POINT_WIDTH)
+    return explained.select("model_name", "point_id", "margin", "base_value", "contributions")
+
+
 def _scored(points: DataFrame, data_dir: str, by_round: bool = False) -> DataFrame:
     return score_binary(spread(points), saved_trees(points.sparkSession, data_dir, "binary"), POINT_WIDTH, by_round)
 
