@@ -70,7 +70,8 @@ def repeated_passages(
     A null text is empty, a row without an id takes no part, and the copies of a repeated row don't count against each
     other. The two sizes bound the memory of a task and never change the result.
     """
-    cut = _with_cut(docs.select("doc_id", "text"), length, block_bytes, slice_bytes)
+    marked = _with_repeats(docs.select("doc_id", "text"), length, block_bytes, slice_bytes)
+    cut = marked.withColumn("cut", F.arrow_udf(_cut_bytes, _CUT)("row.text", "starts", "ends"))
     n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("bigint")
     return cut.select("row.doc_id", n_bytes.alias("n_bytes"), "cut.spans", "cut.kept")
 
@@ -80,17 +81,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     A character that loses some of its bytes goes entirely. A null text stays null.
     """
-    cut = _with_cut(docs, length, BLOCK_BYTES, SLICE_BYTES)
-    text = F.when(F.col("row.text").isNotNull(), F.arrow_udf(_whole_characters, "string")("row.text", "cut.spans"))
-    return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    text = F.when(F.col("row.text").isNotNull(), F.arrow_udf(_cut_text, "string")("row.text", "starts", "ends"))
+    marked = _with_repeats(docs, length, BLOCK_BYTES, SLICE_BYTES)
+    return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _with_cut(docs: DataFrame, length: int, block_bytes: int, slice_bytes: int) -> DataFrame:
+def _with_repeats(docs: DataFrame, length: int, block_bytes: int, slice_bytes: int) -> DataFrame:
     if not 0 < length <= MAX_LENGTH:
         raise ValueError(f"length must lie between 1 and {MAX_LENGTH}")
     repeats = _find_repeats(docs.where("doc_id IS NOT NULL AND text IS NOT NULL"), length, block_bytes, slice_bytes)
-    joined = docs.select("doc_id", F.struct("*").alias("row")).join(repeats, "doc_id", "left")
-    return joined.select("row", F.arrow_udf(_cut, _CUT)("row.text", "starts", "ends").alias("cut"))
+    return docs.select("doc_id", F.struct("*").alias("row")).join(repeats, "doc_id", "left")
 
 
 def _find_repeats(docs: DataFrame, length: int, block_bytes: int, slice_bytes: int) -> DataFrame:
@@ -237,19 +237,23 @@ def _search_slice(pieces: pa.RecordBatch, is_divided: np.ndarray, length: int) -
         yield findings(starts, starts + length, np.append(firsts, len(starts)), unsettled)
 
 
-def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    """Merge each text's ranges, given by their sorted starts and sorted ends, and cut them out."""
-    (starts, bounds), (ends, _) = from_lists(starts), from_lists(ends)
-    opens = changes(owners(bounds)) | (starts > np.roll(ends, 1))
-    merged = pa.record_batch({"start": starts[opens], "end": ends[np.roll(opens, -1)]}).to_struct_array()
-    spans = to_lists(merged, bounds_of(opens)[bounds])
+def _cut_bytes(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    spans = _merge_ranges(starts, ends)
     kept = pa.array([b"".join(parts) for parts in _between(texts, spans)], pa.binary())
     return pa.record_batch({"spans": spans, "kept": kept}).to_struct_array()
 
 
-def _whole_characters(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    kept = ("".join(part.decode(errors="ignore") for part in parts) for parts in _between(texts, spans))
-    return pa.array(kept, pa.string())
+def _cut_text(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    kept = _between(texts, _merge_ranges(starts, ends))
+    return pa.array(("".join(part.decode(errors="ignore") for part in parts) for parts in kept), pa.string())
+
+
+def _merge_ranges(starts: pa.Array, ends: pa.Array) -> pa.Array:
+    """The maximal spans of each text, from the sorted starts and the sorted ends of its ranges."""
+    (starts, bounds), (ends, _) = from_lists(starts), from_lists(ends)
+    opens = changes(owners(bounds)) | (starts > np.roll(ends, 1))
+    merged = pa.record_batch({"start": starts[opens], "end": ends[np.roll(opens, -1)]}).to_struct_array()
+    return to_lists(merged, bounds_of(opens)[bounds])
 
 
 def _between(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
