@@ -4,7 +4,8 @@ Documents with equal shingle sets are one representative. Representatives that s
 passes, neither of which makes a row per pair:
 
 1. Each is compared with the first member of each of its buckets. That connects most of a group in linear time.
-2. In buckets that are still divided, each member outside the largest component is compared with all the others.
+2. Documents with too many shingles of their own to reach the threshold with any other leave their buckets. Where a
+   bucket is still divided, each member outside its largest component is compared with all the others.
 
 Comparisons run in tiles of bounded size, so a huge bucket spreads over many tasks. Within a tile, pairs that share a
 band are pruned by their posterior, the survivors are verified on their full sets, and only the links that join two
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapgrove.llm.arrays import from_binary, from_lists, to_lists
+from mapgrove.llm.arrays import bounds_of, from_binary, from_lists, to_lists
 from mapgrove.llm.minhash import MinHash
 from mapgrove.llm.texts import text_function
 from mapgrove.operators.components import component_labels
@@ -34,7 +35,7 @@ TILE_SHINGLES = 2**18
 _DOCUMENT_SHINGLES = 1000
 
 _SKETCH = "n_shingles bigint, digest binary, bands array<bigint>"
-_DESCRIPTION = "bands array<bigint>, signature binary, shingles binary"
+_DESCRIPTION = "bands array<bigint>, signature binary, shingles array<bigint>"
 
 
 def near_duplicate_groups(
@@ -83,8 +84,8 @@ def _label_representatives(docs: DataFrame, sketches: DataFrame, method: MinHash
     compare = partial(_compare, sets=sets, method=method, tile_shingles=tile_shingles)
 
     stars = members.selectExpr("first AS circle", "doc_id", "n_shingles", "doc_id AS label", "doc_id = first AS probes")
-    labels = component_labels(compare(stars))
-    late_links = compare(_divided_buckets(members.where("doc_id != first"), labels))
+    labels = component_labels(compare(stars.distinct()))
+    late_links = compare(_without_loners(_divided_buckets(members.where("doc_id != first"), labels), sets, method))
     return component_labels(labels.selectExpr("vertex AS src", "label AS dst").unionByName(late_links))
 
 
@@ -99,20 +100,37 @@ def _divided_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
     return divided.selectExpr("main.circle", "doc_id", "n_shingles", "label", "label != main.label AS probes")
 
 
+def _without_loners(circles: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+    """The distinct members, less those that no other member of their circle can be linked with.
+
+    A document shares at most the shingles that some other member has, and its partner is no smaller than the circle's
+    smallest. This exact bound clears a huge bucket of the texts that have only a passage or a template in common.
+    """
+    circles = materialize(circles.distinct())
+    shingled = sets.join(circles, "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
+    holders = shingled.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    private = holders.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("private"))
+    smallest = materialize(circles.groupBy("circle").agg(F.min("n_shingles").alias("smallest")))
+    measured = circles.join(smallest, "circle").join(private, "doc_id", "left").fillna({"private": 0})
+    common = F.col("n_shingles") - F.col("private")
+    may_link = 100 * common >= method.percent * (F.col("private") + F.greatest("smallest", common))
+    return measured.where(may_link).select(circles.columns)
+
+
 def _compare(circles: DataFrame, sets: DataFrame, method: MinHash, tile_shingles: int) -> DataFrame:
     """Links between labels, from comparing each member that ``probes`` with all the other members of its circle.
 
     A circle's probes are hashed into chunks 0 to p - 1 and its other members into the chunks after them. A tile is a
     chunk of probes together with itself or a later chunk.
     """
-    circles = materialize(circles.distinct())
+    circles = materialize(circles)
     share = (F.col("n_shingles") + _DOCUMENT_SHINGLES) / tile_shingles
     probing, other = (F.ceil(F.sum(share * side.cast("int"))) for side in (F.col("probes"), ~F.col("probes")))
     counts = materialize(circles.groupBy("circle").agg(probing.alias("probing"), other.alias("other")))
     chunk = F.expr("if(probes, pmod(xxhash64(doc_id), probing), probing + pmod(xxhash64(doc_id), other))")
     partner = F.expr("explode(sequence(0, if(probes, probing + other, probing) - 1))")
     tiles = (
-        circles.join(counts, "circle")
+        circles.join(counts.where("probing > 0"), "circle")
         .join(sets, "doc_id")
         .select("*", chunk.alias("chunk"), partner.alias("partner"))
         .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
@@ -128,8 +146,8 @@ def _link_tile(tile: pa.Table, method: MinHash) -> pa.Table:
     chunks, labels = tile["chunk"].to_numpy(), tile["label"].to_numpy().copy()
     bands = from_lists(tile["bands"])[0].reshape(len(tile), -1)
     signatures = from_binary(tile["signature"], np.uint16)[0].reshape(len(tile), -1)
-    shingles, bounds = from_binary(tile["shingles"], np.uint64)
-    sets = np.split(shingles, bounds[1:-1])
+    shingles, bounds = from_lists(tile["shingles"])
+    sets = np.split(shingles.view(np.uint64), bounds[1:-1])
     partners = np.flatnonzero(chunks == tile["high"][0].as_py())
     links = []
     for probe in np.flatnonzero(chunks == tile["low"][0].as_py()):
@@ -154,7 +172,8 @@ def _sketch(texts: pa.Array, method: MinHash) -> dict[str, object]:
 def _describe(texts: pa.Array, method: MinHash) -> dict[str, object]:
     sets = list(method.shingle_sets(texts))
     signatures = [method.signature(shingles).tobytes() for shingles in sets]
-    return {"bands": _bands(sets, method), "signature": signatures, "shingles": [own.tobytes() for own in sets]}
+    listed = to_lists(np.concatenate(sets).view(np.int64), bounds_of([len(shingles) for shingles in sets]))
+    return {"bands": _bands(sets, method), "signature": signatures, "shingles": listed}
 
 
 def _bands(sets: list[np.ndarray], method: MinHash) -> pa.Array:
