@@ -48,7 +48,7 @@ def split_segments(segments: DataFrame, grid: RegionGrid) -> DataFrame:
 def _clip_to_cells(lines: DataFrame, grid: RegionGrid) -> DataFrame:
     """Each line in each cell that holds a stretch of it, from the fraction ``enters`` to the fraction ``leaves``.
 
-    Lines are clipped to the layer and their spans rebalanced, so long lines cost all tasks alike wherever they start.
+    Lines are clipped to the layer and their spans dealt out, so long lines cost all tasks alike wherever they start.
     """
 
     def passing(axis: str, cell: str) -> str:
@@ -56,10 +56,12 @@ def _clip_to_cells(lines: DataFrame, grid: RegionGrid) -> DataFrame:
         return ", ".join(sides)
 
     columns, rows = passing("x", "cell_col"), passing("y", "cell_row")
+    # Left to itself Spark would size the tasks by the spans' bytes, which say little about their work.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows_crossed(lines, grid.cell_size, grid.box)
         .selectExpr("*", f"explode(sequence(first_col, last_col, {_SPAN})) AS span")
-        .hint("rebalance")
+        .repartition(tasks)
         .selectExpr("*", f"explode(sequence(span, least(span + {_SPAN - 1}, last_col))) AS cell_col")
         .selectExpr(
             "*",

@@ -137,8 +137,9 @@ def _zipped_layers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def _publish_choropleth(
     counts: DataFrame, value: str, counties: DataFrame, states: DataFrame, folder: str
 ) -> DataFrame:
-    # Filtering on the region would make Spark test every point twice, so the null group goes only once it is counted.
-    named = attach_measures(counties.select("geoid", "name"), materialize(counts))
+    # A plain join would filter the points by their region being known, and so test each of them twice.
+    names = counties.selectExpr("geoid AS county", "name").where("county IS NOT NULL")
+    named = counts.join(names, F.expr("geoid <=> county")).select("geoid", "name", *counts.drop("geoid").columns)
     classed = linear_classes(named, value)
     write_table(class_legend(classed, value).withColumnRenamed("members", "counties"), f"{folder}/legend")
     measures = classed.drop("name")

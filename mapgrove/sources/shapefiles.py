@@ -77,7 +77,7 @@ def decode_archives(archives: DataFrame, id_field: str = "GEOID", degrees_only:
             {"file_name": archive["file_name"], "layer": archive["layer"], **record}
             for batch in batches
             for archive in batch.to_pylist()
-            for record in _records(archive["content"], id_field, degrees_only)
+            for record in archive_records(archive["content"], id_field, degrees_only)
         )
         return (pa.RecordBatch.from_pylist(chunk, schema) for chunk in itertools.batched(rows, _RECORDS_PER_BATCH))
 
@@ -139,7 +139,8 @@ class _Archive:
         return declared_system(self.open(".prj").read().decode(errors="replace"))
 
 
-def _records(content: bytes, id_field: str, degrees_only: bool) -> Iterator[dict]:
+def archive_records(content: bytes, id_field: str, degrees_only: bool = False) -> Iterator[dict]:
+    """The rows of ``decode_archives`` for one archive, with each ``shape`` still as bytes."""
     try:
         archive = _Archive(content)
     except _DAMAGE as error:

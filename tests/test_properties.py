@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mapgrove.operators.kd_tree import KdTree
-from mapgrove.sources.shapefiles import records_or_problem
+from mapgrove.sources.shapefiles import archive_records
 from mapgrove.sources.sparse_text import parse_batch, to_matrix
 from tests.brute_force import groups_of
 from tests.builders import box_ring, shapefile_zip
@@ -76,9 +76,9 @@ _ARCHIVE = shapefile_zip([("01", "One", [box_ring(0, 0, 1, 1)]), ("02", "Two", [
 
 
 def test_a_damaged_archive_gives_its_records_or_one_problem():
-    whole = list(records_or_problem(_ARCHIVE, "GEOID"))
+    whole = list(archive_records(_ARCHIVE, "GEOID"))
     for place, byte in enumerate(_ARCHIVE):
         flipped = _ARCHIVE[:place] + bytes([byte ^ 0xFF]) + _ARCHIVE[place + 1 :]
         for damaged in (flipped, _ARCHIVE[:place]):
-            found = list(records_or_problem(damaged, "GEOID"))
+            found = list(archive_records(damaged, "GEOID"))
             assert found == whole or [list(row) for row in found] == [["problem"]]
