@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapgrove.llm.arrays import bounds_of, even_slices, from_binary, from_lists, to_binary, to_lists
-from mapgrove.llm.texts import chunks
-from mapgrove.operators.scaling import spread
+from mapgrove.llm.texts import chunks, for_python
 
 LEAF_BYTES = 2**15
 
@@ -73,7 +72,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF
 
     A text of up to ``leaf_bytes`` is a tree of one leaf and is never shuffled. The ids don't depend on ``leaf_bytes``.
     """
-    docs = spread(docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")).fillna(""))
+    docs = for_python(docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")).fillna(""))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)

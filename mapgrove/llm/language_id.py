@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapgrove.llm.arrays import changes, mix, owners
-from mapgrove.llm.texts import Texts, chunks, text_function
-from mapgrove.operators.scaling import materialize, spread
+from mapgrove.llm.texts import Texts, chunks, for_python, text_function
+from mapgrove.operators.scaling import materialize
 from mapgrove.sources.stages import stage_scope
 
 UNDETERMINED = "und"
 
 _PROBES = 3
-_COUNTED_BYTES = 8 * 2**20
+_COUNTED_BYTES = 12 * 2**20
 _BLANKED = np.array([byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256)], dtype=np.uint8)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
@@ -53,7 +53,7 @@ def fit_language_filters(
     """
     if not 3 <= slot_bits <= 64 // _PROBES:
         raise ValueError(f"slot_bits must lie between 3 and {64 // _PROBES}")
-    labelled = spread(docs.select("lang", F.make_valid_utf8("text").alias("text")).dropna())
+    labelled = for_python(docs.select("lang", F.make_valid_utf8("text").alias("text")).dropna())
     with stage_scope():
         counts = labelled.mapInArrow(_count_grams, "lang string, gram int, count bigint")
         counts = materialize(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
@@ -104,7 +104,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
         return {"lang_pred": pa.array([*own.languages, UNDETERMINED]).take(winner), "score": score}
 
     verdict = text_function(identify, "lang_pred string, score double")(F.make_valid_utf8("text")).alias("verdict")
-    return spread(docs.select("doc_id", "text")).select("doc_id", verdict).select("doc_id", "verdict.*")
+    return for_python(docs.select("doc_id", "text")).select("doc_id", verdict).select("doc_id", "verdict.*")
 
 
 def corrected_hits(texts: pa.Array, filters: LanguageFilters) -> np.ndarray:

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from mapgrove.llm.arrays import bounds_of, from_binary, from_lists, to_lists
 from mapgrove.llm.minhash import MinHash
-from mapgrove.llm.texts import text_function
+from mapgrove.llm.texts import for_python, text_function
 from mapgrove.operators.components import component_labels
-from mapgrove.operators.scaling import BYTES_PER_VALUE, broadcast_if_small, materialize, materialize_counted, spread
+from mapgrove.operators.scaling import BYTES_PER_VALUE, broadcast_if_small, materialize, materialize_counted
 from mapgrove.sources.stages import stage_scope
 
 TILE_SHINGLES = 2**18
@@ -47,7 +47,7 @@ def near_duplicate_groups(
     that is null or has no words is linked with nothing. A row without an id takes no part and is kept. The copies of
     a repeated row get the same result. ``tile_shingles`` bounds the memory of a task and never changes the result.
     """
-    docs = spread(docs.select(F.col("doc_id").cast("bigint"), "text"))
+    docs = for_python(docs.select(F.col("doc_id").cast("bigint"), "text"))
     with stage_scope() as keep:
         sketch = text_function(partial(_sketch, method=method), _SKETCH)
         sketches = materialize(docs.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*"))

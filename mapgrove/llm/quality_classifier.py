@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from mapgrove.llm.arrays import changes, from_lists, owners, to_lists
 from mapgrove.llm.sampling import bounded_sample, with_texts
-from mapgrove.llm.texts import Texts, text_function
-from mapgrove.operators.scaling import spread
+from mapgrove.llm.texts import Texts, for_python, text_function
 
 # The kinds of character that a word's shape tells apart. Any other byte, such as a small letter, is of kind 0.
 _CHARACTER_KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'\"()-", b"!?", b"#$%&*+/<=>@[\\]^_`{|}~")
@@ -71,8 +70,8 @@ def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 9, s
         own = NeighbourModel(*shared.value)
         return {"score": vote(embed(texts, own), own, neighbours, sharpness)}
 
-    scored = text_function(score, "score double")("text")
-    return spread(docs.select("doc_id", "text")).select("doc_id", F.least(scored["score"], F.lit(1.0)).alias("score"))
+    scored = F.least(text_function(score, "score double")("text")["score"], F.lit(1.0))
+    return for_python(docs.select("doc_id", "text")).select("doc_id", scored.alias("score"))
 
 
 def embed(texts: pa.Array, model: NeighbourModel) -> np.ndarray:

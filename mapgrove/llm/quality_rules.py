@@ -33,8 +33,7 @@ from mapgrove.llm.arrays import (
 )
 from mapgrove.llm.chain_crf import UNLABELLED, ChainCrf, fit_chain_crf, viterbi
 from mapgrove.llm.sampling import bounded_sample, with_texts
-from mapgrove.llm.texts import Texts, Words, text_function
-from mapgrove.operators.scaling import spread
+from mapgrove.llm.texts import Texts, Words, for_python, text_function
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -98,13 +97,13 @@ def apply_rules(docs: DataFrame, model: ChainCrf, limits: Limits = Limits()) ->
 
     A null or empty text measures 0 throughout and is not kept. Each row is judged by its text alone.
     """
-    verdicts = spread(docs.select("doc_id", "text")).select("doc_id", _verdict(model, limits)("text").alias("verdict"))
-    return verdicts.select("doc_id", "verdict.*")
+    verdict = _verdict(model, limits)("text").alias("verdict")
+    return for_python(docs.select("doc_id", "text")).select("doc_id", verdict).select("doc_id", "verdict.*")
 
 
 def keep_passing(docs: DataFrame, model: ChainCrf, limits: Limits = Limits()) -> DataFrame:
     """The rows that ``apply_rules`` keeps, unchanged."""
-    return docs.where(_verdict(model, limits)(F.col("text"))["kept"])
+    return for_python(docs).where(_verdict(model, limits)(F.col("text"))["kept"])
 
 
 class _Lines(NamedTuple):

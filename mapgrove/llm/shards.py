@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapgrove.llm.arrays import changes, from_binary, to_binary
-from mapgrove.llm.texts import chunks
-from mapgrove.operators.scaling import materialize, materialize_measured, spread
+from mapgrove.llm.texts import chunks, for_python
+from mapgrove.operators.scaling import materialize, materialize_measured
 
 Arrays = dict[str, np.ndarray]
 
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 12 * 2**20
 SHARD_KEYS = 2**20
 REPLIES = "block bigint, shard bigint, answers binary"
 
@@ -62,7 +62,7 @@ def store_blocks(
             packed = zstandard.compress(file.getbuffer(), 1)
             yield pa.record_batch({"block": [block], "size": [len(arrays[measure])], "arrays": [packed]})
 
-    blocks = spread(docs.select("doc_id", "text")).mapInArrow(pack_blocks, "block bigint, size bigint, arrays binary")
+    blocks = for_python(docs.select("doc_id", "text")).mapInArrow(pack_blocks, "block bigint, size bigint, arrays binary")
     blocks, measured = materialize_measured(blocks, size=F.sum("size"))
     return blocks, measured["size"] or 0
 

@@ -41,11 +41,11 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
         return slots[~alone & (agreed[suffixes] < depth)]
 
     def refine(slots: np.ndarray) -> None:
-        if len(slots):
+        while len(slots):
             suffixes = order[slots]
             later = np.minimum(suffixes + agreed[suffixes], size)
             agreed[suffixes] += agreed[later]
-            refine(sort_into_buckets(slots, pointer[suffixes] << _POSITION_BITS | pointer[later], suffixes))
+            slots = sort_into_buckets(slots, pointer[suffixes] << _POSITION_BITS | pointer[later], suffixes)
 
     grams = (eight_bytes(data, ">u8") >> np.uint64(64 - 8 * _GRAM)).astype(np.int64)
     unfinished = sort_into_buckets(np.arange(size), grams, np.arange(size))

@@ -35,8 +35,8 @@ from mapgrove.llm.shards import (
     store_blocks,
     with_answers,
 )
-from mapgrove.llm.texts import Texts, chunks
-from mapgrove.operators.scaling import materialize, materialize_measured, spread
+from mapgrove.llm.texts import Texts, chunks, for_python
+from mapgrove.operators.scaling import materialize, materialize_measured
 from mapgrove.sources.stages import release, stage_scope
 
 ROOT = 0
@@ -75,7 +75,7 @@ def fit_suffix_tree(
     Kullback-Leibler divergence from its parent exceeds ``penalty * parameters * ln(count)``; one half gives the
     Bayesian information criterion. Without documents the tree is a bare root.
     """
-    texts = spread(docs.select("text"))
+    texts = for_python(docs.select("text"))
     candidates, tokens = _frequent_contexts(texts, max_depth, min_share, min_count, block_bytes)
     counts = materialize(_count_next_tokens(texts, candidates, tokens, max_depth, block_bytes))
     tested = _divergences(counts)

@@ -8,16 +8,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapgrove.llm.arrays import bounds_of, eight_bytes, even_slices, from_binary, mix, ranges
+from mapgrove.operators.scaling import spread
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Arrays with an entry per byte or word of so much text stay in the processor's cache.
 CHUNK_BYTES = 2**19
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
@@ -65,6 +67,18 @@ class Texts:
         return Words(self.data, starts, ends, np.searchsorted(starts, self.bounds))
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """Prepare rows with texts for Python: a share for every core, in batches of a few megabytes.
+
+    A task holds several copies of its batch, all outside the executor's heap, and Spark's default batch is too large
+    for that. The size is read when a query runs, so it is set for the session, unless the session has chosen one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return spread(rows)
+
+
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of a column with about ``limit`` bytes of whole texts in each. Short texts count as 256 bytes."""
     return even_slices(np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), 256), limit)
