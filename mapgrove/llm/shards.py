@@ -27,6 +27,8 @@ BLOCK_BYTES = 12 * 2**20
 SHARD_KEYS = 2**20
 REPLIES = "block bigint, shard bigint, answers binary"
 
+_BLOCKS = "block bigint, size bigint, arrays binary"
+
 
 def shard_count(spark: SparkSession, keys: float) -> int:
     """Enough shards for every core, and for none to get many more than ``SHARD_KEYS`` keys."""
@@ -62,7 +64,7 @@ def store_blocks(
             packed = zstandard.compress(file.getbuffer(), 1)
             yield pa.record_batch({"block": [block], "size": [len(arrays[measure])], "arrays": [packed]})
 
-    blocks = for_python(docs.select("doc_id", "text")).mapInArrow(pack_blocks, "block bigint, size bigint, arrays binary")
+    blocks = for_python(docs.select("doc_id", "text")).mapInArrow(pack_blocks, _BLOCKS)
     blocks, measured = materialize_measured(blocks, size=F.sum("size"))
     return blocks, measured["size"] or 0
 
