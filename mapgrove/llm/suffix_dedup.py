@@ -16,6 +16,7 @@ Hashes only route the windows. What is removed is decided by comparing bytes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -23,7 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapgrove.llm.arrays import (
@@ -56,7 +57,9 @@ _PLACE_BYTES = 2**10
 _NOTE_BITS = np.uint64(_PLACE_BITS + 1)
 
 _PIECES = "place bigint, doc_id bigint, offset bigint, piece binary"
-_FINDINGS = "doc_id bigint, starts array<bigint>, ends array<bigint>, unsettled binary"
+_RANGES = "doc_id bigint, starts array<bigint>, ends array<bigint>"
+_FINDINGS = f"shard bigint, found array<struct<{_RANGES}, window binary>>"
+_SETTLED = -1
 _CUT = "spans array<struct<start:bigint,end:bigint>>, kept binary"
 
 
@@ -104,10 +107,11 @@ def _find_repeats(docs: DataFrame, length: int, block_bytes: int, slice_bytes: i
         release(blocks)
 
         ordered = pieces.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
-        findings = materialize(ordered.mapInArrow(partial(_search, length=length, limit=slice_bytes), _FINDINGS))
-        first_holder = F.min("doc_id").over(Window.partitionBy("unsettled"))
-        beaten = findings.where("unsettled IS NOT NULL").withColumn("first", first_holder).where("first < doc_id")
-        removed = findings.where("unsettled IS NULL").unionByName(beaten.drop("first"))
+        search = partial(_search, length=length, limit=slice_bytes, shards=shard_count(docs.sparkSession, size / 2))
+        findings = materialize(ordered.mapInArrow(search, _FINDINGS))
+        is_settled = F.col("shard") == _SETTLED
+        beaten = findings.where(~is_settled).groupBy("shard").applyInArrow(_settle, _RANGES)
+        removed = findings.where(is_settled).select(F.inline("found")).drop("window").unionByName(beaten)
         gathered = (F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in ("starts", "ends"))
         return keep(materialize(removed.groupBy("doc_id").agg(*gathered)))
 
@@ -193,8 +197,11 @@ def _pieces(block: Arrays, first_places: np.ndarray, length: int) -> pa.Table:
     )
 
 
-def _search(batches: Iterator[pa.RecordBatch], length: int, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut sorted pieces into slices, between places where possible, and search each."""
+def _search(batches: Iterator[pa.RecordBatch], length: int, limit: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """Cut sorted pieces into slices, between places where possible, and search each.
+
+    What a batch leaves unsettled is packed into one row for each shard of the windows.
+    """
     for batch in batches:
         places = batch["place"].to_numpy()
         position = bounds_of(pc.binary_length(batch["piece"]).to_numpy())[:-1]
@@ -203,21 +210,36 @@ def _search(batches: Iterator[pa.RecordBatch], length: int, limit: int) -> Itera
         # The first and last place may go on in another batch or task.
         divided = [places[0], places[-1], *places[cuts[places[cuts] == places[cuts - 1]]]]
         is_divided = np.isin(places, divided)
-        for start, end in zip(cuts, [*cuts[1:], len(places)], strict=True):
-            yield from _search_slice(batch[start:end], is_divided[start:end], length)
+        slices = map(slice, cuts, [*cuts[1:], len(places)])
+        parts = [part for rows in slices for part in _search_slice(batch[rows], is_divided[rows], length)]
+        found = pa.concat_arrays([part.to_struct_array() for part in parts])
+        windows = found.field("window").to_pylist()
+        shard = np.array([zlib.crc32(window) % shards if window else _SETTLED for window in windows], dtype=np.int64)
+        order = np.argsort(shard)
+        firsts = np.flatnonzero(changes(shard[order]))
+        packed = to_lists(found.take(order), np.append(firsts, len(order)))
+        yield pa.record_batch({"shard": shard[order[firsts]], "found": packed})
+
+
+def _settle(findings: pa.Table) -> pa.Table:
+    """The ranges of a shard's windows that an earlier document holds in another slice."""
+    found = pa.Table.from_struct_array(findings["found"].combine_chunks().flatten())
+    equal = Groups(found["window"].combine_chunks().dictionary_encode().indices.to_numpy())
+    doc_ids = found["doc_id"].to_numpy()
+    return found.drop_columns("window").filter(doc_ids > equal.spread(equal.reduce(np.minimum, doc_ids)))
 
 
 def _search_slice(pieces: pa.RecordBatch, is_divided: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
-    """The ranges that an earlier document of the slice has, and the ``unsettled`` windows that another slice might."""
+    """The ranges that an earlier document of the slice has, and each ``window`` that one in another slice might."""
     data, bounds = from_binary(pieces["piece"])
     doc_ids, shifts = pieces["doc_id"].to_numpy(), pieces["offset"].to_numpy() - bounds[:-1]
     piece_at = owners(bounds)
 
-    def findings(starts: np.ndarray, ends: np.ndarray, row_bounds: np.ndarray, unsettled: pa.Array) -> pa.RecordBatch:
+    def findings(starts: np.ndarray, ends: np.ndarray, row_bounds: np.ndarray, window: pa.Array) -> pa.RecordBatch:
         shift = shifts[piece_at[starts]]
         doc_id = doc_ids[piece_at[starts[row_bounds[:-1]]]]
         starts, ends = to_lists(starts + shift, row_bounds), to_lists(ends + shift, row_bounds)
-        return pa.record_batch({"doc_id": doc_id, "starts": starts, "ends": ends, "unsettled": unsettled})
+        return pa.record_batch({"doc_id": doc_id, "starts": starts, "ends": ends, "window": window})
 
     suffixes = suffix_array(data, length)
     windows = suffixes[suffixes + length <= bounds[piece_at[suffixes] + 1]]
