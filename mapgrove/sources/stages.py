@@ -19,6 +19,10 @@ from mapgrove.sources.files import locate
 # Once a table is written, nothing reads the shuffles behind it again.
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# By default Parquet weighs a page only every 100 rows. Rows that hold packed arrays would make huge pages, and the
+# codecs keep buffers as large as the largest page, outside the heap, for as long as the executor lives.
+_BOUNDED_PAGES = {"parquet.page.size.row.check.min": "1"}
+
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[DataFrame] | None] = ContextVar("stage_scope", default=None)
 
@@ -30,7 +34,7 @@ def write_stage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = fresh_folder(spark, "stage")
     with session_setting(spark, _DROP_SHUFFLES, "true"):
-        df.write.parquet(folder)
+        df.write.options(**_BOUNDED_PAGES).parquet(folder)
     table = spark.read.schema(df.schema).parquet(folder)
     _folders[table] = folder
     _adopt(table)
