@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapgrove.llm.arrays import changes, from_binary, to_binary
-from mapgrove.llm.texts import chunks, for_python
+from mapgrove.llm.texts import for_python, in_blocks
 from mapgrove.operators.scaling import materialize, materialize_measured
 
 Arrays = dict[str, np.ndarray]
 
-BLOCK_BYTES = 12 * 2**20
+BLOCK_BYTES = 8 * 2**20
 SHARD_KEYS = 2**20
 REPLIES = "block bigint, shard bigint, answers binary"
 
@@ -57,8 +57,7 @@ def store_blocks(
     """
 
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[rows] for batch in batches for rows in chunks(batch["text"], block_bytes))
-        for block, part in enumerate(parts, start=TaskContext.get().partitionId() << 20):
+        for block, part in enumerate(in_blocks(batches, block_bytes), start=TaskContext.get().partitionId() << 20):
             arrays, file = pack(part), io.BytesIO()
             np.savez(file, **arrays)
             packed = zstandard.compress(file.getbuffer(), 1)

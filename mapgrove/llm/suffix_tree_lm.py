@@ -35,7 +35,7 @@ from mapgrove.llm.shards import (
     store_blocks,
     with_answers,
 )
-from mapgrove.llm.texts import Texts, chunks, for_python
+from mapgrove.llm.texts import Texts, chunks, for_python, in_blocks
 from mapgrove.operators.scaling import materialize, materialize_measured
 from mapgrove.sources.stages import release, stage_scope
 
@@ -120,9 +120,7 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _token_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for rows in chunks(batch["text"], block_bytes):
-            yield _tokenize(batch["text"][rows])[0]
+    return (_tokenize(block["text"])[0] for block in in_blocks(batches, block_bytes))
 
 
 class _Level(NamedTuple):

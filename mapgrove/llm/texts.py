@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Arrays with an entry per byte or word of so much text stay in the processor's cache.
 CHUNK_BYTES = 2**19
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * CHUNK_BYTES
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
@@ -68,7 +68,7 @@ class Texts:
 
 
 def for_python(rows: DataFrame) -> DataFrame:
-    """Prepare rows with texts for Python: a share for every core, in batches of a few megabytes.
+    """Prepare rows with texts for Python: a share for every core, in batches of a few chunks.
 
     A task holds several copies of its batch, all outside the executor's heap, and Spark's default batch is too large
     for that. The size is read when a query runs, so it is set for the session, unless the session has chosen one.
@@ -81,7 +81,26 @@ def for_python(rows: DataFrame) -> DataFrame:
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of a column with about ``limit`` bytes of whole texts in each. Short texts count as 256 bytes."""
-    return even_slices(np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), 256), limit)
+    return even_slices(_weights(texts), limit)
+
+
+def in_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Regroup batches of any size into blocks with about ``limit`` bytes of ``text``. Rows stay whole and in order."""
+    waiting, size = [], 0
+    for batch in batches:
+        for part in (batch[rows] for rows in chunks(batch["text"], min(limit, CHUNK_BYTES))):
+            weight = _weights(part["text"]).sum()
+            if waiting and size + weight > limit:
+                block, waiting, size = pa.concat_batches(waiting), [], 0
+                yield block
+            waiting.append(part)
+            size += weight
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _weights(texts: pa.Array) -> np.ndarray:
+    return np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), 256)
 
 
 def text_function(compute: Callable[[pa.Array], Mapping[str, object]], fields: str) -> Callable[[Column | str], Column]:
