@@ -97,7 +97,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
         counties = read_table(spark, args.data_dir, "county_shapes")
         finish(edits.track_county_counts(arrivals, counties, args.output))
     elif args.stream == "digits":
-        finish(*digit_scoring.track_digits(arrivals, saved_trees(spark, args.data_dir, "digits"), args.output))
+        finish(digit_scoring.track_digits(arrivals, saved_trees(spark, args.data_dir, "digits"), args.output))
     else:
         finish(_PLAIN_STREAMS[args.stream](arrivals, args.output))
 

@@ -18,15 +18,23 @@ from mapgrove.operators import scaling
 from mapgrove.sources.sparse_text import to_matrix
 
 _BYTES_PER_NODE = 48
+_GROUPS = "array<struct<model_name:string,round_no:int,_place:int>>"
 
 
 def with_margins(
-    rows: DataFrame, trees: DataFrame, width: int, classes: int, by_round: bool = False, keep_features: bool = False
+    rows: DataFrame,
+    trees: DataFrame,
+    width: int,
+    classes: int,
+    by_round: bool = False,
+    keep_features: bool = False,
+    repeat_featureless: bool = True,
 ) -> DataFrame:
     """Each row once per ``model_name``, with its ``margins``: the sums of the leaves that its ``features`` reach.
 
     There is one margin for two classes, else one per class, and the array is null where the features are. With
-    ``by_round`` a row comes once per model and ``round_no``, with the margins after that round.
+    ``by_round`` a row comes once per model and ``round_no``, with the margins after that round. Without
+    ``repeat_featureless`` a row with null features comes exactly once, under no model.
 
     All models are applied in one pass without a shuffle. Trees that are together too large to send to every task are
     applied share by share, in as many passes as it takes.
@@ -46,7 +54,9 @@ def with_margins(
             scored = scaling.materialize(scored)
 
     listing = [dict(zip(["model_name", "round_no"], group, strict=False), _place=n) for n, group in enumerate(groups)]
-    each_group = F.from_json(F.lit(json.dumps(listing)), "array<struct<model_name:string,round_no:int,_place:int>>")
+    each_group = F.from_json(F.lit(json.dumps(listing)), _GROUPS)
+    if not repeat_featureless:
+        each_group = F.when(F.isnull("_sums"), F.array(F.lit(None)).cast(_GROUPS)).otherwise(each_group)
     margins = ", ".join(f"_sums[_place * {outputs} + {output}]" for output in range(outputs))
     return scored.select("*", F.inline(each_group)).selectExpr(
         *(f"`{name}`" for name in scored.columns[:-1]),

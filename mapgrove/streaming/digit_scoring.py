@@ -3,40 +3,56 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mapgrove.ml.scoring import score_classes
+from mapgrove.ml.scoring import class_outputs, with_margins
 from mapgrove.plans.datasets import DIGIT_CLASSES, DIGIT_WIDTH, saved_trees
 from mapgrove.session import output_folder
-from mapgrove.sources.sparse_text import parse_lines, well_formed
+from mapgrove.sources.sparse_text import parse_lines
 from mapgrove.streaming.arrivals import Arrivals, finish, replay
 
-SCORED_SCHEMA = "model_name string, line_id bigint, label int, prediction int, confidence double"
+_STORED = """
+    line_id bigint, folder string, line string, status string, label int, model_name string, confidence double,
+    outcome string, prediction int"""
 
 
-def track_digits(lines: Arrivals, trees: DataFrame, folder: str) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append scored lines to ``<folder>/scored``, by predicted class, and unreadable ones to ``<folder>/quarantine``.
+def track_digits(lines: Arrivals, trees: DataFrame, folder: str) -> StreamingQuery:
+    """Append lines to ``<folder>/lines``: to ``outcome=scored``, by predicted class, or to ``outcome=quarantine``.
 
-    Neither stream shuffles or keeps state, and Spark's file sink makes each row appear exactly once.
+    Each line is read and parsed once, with no shuffle or state. Both folders belong to one file sink, so a batch
+    appears in both or in neither, exactly once.
     """
-    arriving = lines.read("digit_lines")
-    images = well_formed(arriving.drop("folder"), DIGIT_WIDTH, DIGIT_CLASSES)
-    scored = score_classes(images, trees, DIGIT_WIDTH, DIGIT_CLASSES).selectExpr(
-        "model_name", "line_id", "label", "prediction", "probabilities[prediction] AS confidence"
+    parsed = parse_lines(lines.read("digit_lines"), DIGIT_WIDTH, DIGIT_CLASSES)
+    margins = with_margins(parsed, trees, DIGIT_WIDTH, DIGIT_CLASSES, repeat_featureless=False)
+    judged = (
+        class_outputs(margins, DIGIT_CLASSES)
+        .withColumn("confidence", F.expr("probabilities[prediction]"))
+        .withColumn("outcome", F.when(F.col("status") == "ok", "scored").otherwise("quarantine"))
+        .drop("margins", "probabilities")
     )
-    faulty = parse_lines(arriving, DIGIT_WIDTH, DIGIT_CLASSES).where("status != 'ok'").drop("label", "features")
+    writer = judged.writeStream.format("parquet").partitionBy("outcome", "prediction").option("path", f"{folder}/lines")
+    return lines.start(writer, f"{folder}/_checkpoints/lines")
 
-    def append(rows: DataFrame, name: str, *partition_by: str) -> StreamingQuery:
-        writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", f"{folder}/{name}")
-        return lines.start(writer, f"{folder}/_checkpoints/{name}")
 
-    return append(scored, "scored", "prediction"), append(faulty, "quarantine")
+def scored_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``track_digits`` has scored so far, as one row per model and well-formed line."""
+    return _stored(spark, folder, "scored").select("model_name", "line_id", "label", "prediction", "confidence")
+
+
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that ``track_digits`` could not read, each once and with the reason as its ``status``."""
+    return _stored(spark, folder, "quarantine").select("line_id", "folder", "line", "status")
 
 
 def stream_digit_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the digit lines as a stream through the saved models, and return the stored predictions."""
     folder = output_folder(spark, output)
     lines = replay(spark, data_dir, "digit_lines", folder)
-    finish(*track_digits(lines, saved_trees(spark, data_dir, "digits"), folder))
-    stored = spark.read.schema(SCORED_SCHEMA).parquet(f"{folder}/scored")
-    return stored.select("model_name", "line_id", "label", "prediction", "confidence")
+    finish(track_digits(lines, saved_trees(spark, data_dir, "digits"), folder))
+    return scored_lines(spark, folder)
+
+
+def _stored(spark: SparkSession, folder: str, outcome: str) -> DataFrame:
+    """Read from the sink's root, whose log hides the files of unfinished batches."""
+    return spark.read.schema(_STORED).parquet(f"{folder}/lines").where(F.col("outcome") == outcome)
