@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapgrove.llm.arrays import changes, mix, owners
-from mapgrove.llm.texts import Texts, chunks, for_python, text_function
+from mapgrove.llm.shards import BLOCK_BYTES
+from mapgrove.llm.texts import Texts, chunks, for_python, in_blocks, text_function
 from mapgrove.operators.scaling import materialize
 from mapgrove.sources.stages import stage_scope
 
@@ -139,9 +140,9 @@ def _slots(grams: np.ndarray, size: int) -> Iterator[np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+    for block in in_blocks(batches, BLOCK_BYTES):
+        for lang in block["lang"].unique():
+            texts = block["text"].filter(pc.equal(block["lang"], lang))
             for part in (texts[rows] for rows in chunks(texts, _COUNTED_BYTES)):
                 grams = np.concatenate([_grams(part[rows])[0] for rows in chunks(part)]).view(np.int32)
                 grams.sort()
