@@ -4,7 +4,7 @@ Documents with equal shingle sets are one representative. Representatives that s
 passes, neither of which makes a row per pair:
 
 1. Each is compared with the first member of each of its buckets. That connects most of a group in linear time.
-2. Documents with too many shingles of their own to reach the threshold with any other leave their buckets. Where a
+2. Documents that share too few shingles with other components to reach the threshold leave their buckets. Where a
    bucket is still divided, each member outside its largest component is compared with all the others.
 
 Comparisons run in tiles of bounded size, so a huge bucket spreads over many tasks. Within a tile, pairs that share a
@@ -80,41 +80,56 @@ def _label_representatives(docs: DataFrame, sketches: DataFrame, method: MinHash
     involved, count = materialize_counted(members.select("doc_id").distinct())
     texts = docs.join(broadcast_if_small(involved, count * BYTES_PER_VALUE), "doc_id", "left_semi")
     describe = text_function(partial(_describe, method=method), _DESCRIPTION)
-    sets = materialize(texts.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*"))
+    described = texts.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*")
+    sets = materialize(described.where("size(shingles) > 0"))
     compare = partial(_compare, sets=sets, method=method, tile_shingles=tile_shingles)
 
     stars = members.selectExpr("first AS circle", "doc_id", "n_shingles", "doc_id AS label", "doc_id = first AS probes")
     labels = component_labels(compare(stars.distinct()))
-    late_links = compare(_without_loners(_divided_buckets(members.where("doc_id != first"), labels), sets, method))
+    late_links = compare(_within_reach(_divided_buckets(members.where("doc_id != first"), labels), sets, method))
     return component_labels(labels.selectExpr("vertex AS src", "label AS dst").unionByName(late_links))
 
 
 def _divided_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The circles of the second pass. Buckets whose largest components begin with the same document make one circle."""
     labelled = members.join(labels.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
-    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "doc_id")))
+    labelled = materialize(labelled.withColumns({"alone": F.isnull("label"), "label": F.coalesce("label", "doc_id")}))
     parts = labelled.groupBy("bucket", "label").agg((-F.count("*")).alias("rank"), F.min("doc_id").alias("circle"))
     largest = F.min(F.struct("rank", "circle", "label"))
     buckets = parts.groupBy("bucket").agg(largest.alias("main"), F.count("*").alias("components"))
     divided = labelled.join(materialize(buckets.where("components > 1")), "bucket")
-    return divided.selectExpr("main.circle", "doc_id", "n_shingles", "label", "label != main.label AS probes")
+    return divided.selectExpr("main.circle", "doc_id", "n_shingles", "label", "alone", "label != main.label AS probes")
 
 
-def _without_loners(circles: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """The distinct members, less those that no other member of their circle can be linked with.
+def _within_reach(circles: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+    """The distinct members, less those that can't be linked with any other component of their circle.
 
-    A document shares at most the shingles that some other member has, and its partner is no smaller than the circle's
-    smallest. This exact bound clears a huge bucket of the texts that have only a passage or a template in common.
+    A document shares at most the shingles that some other component has, and its partner is no smaller than the
+    circle's smallest. This exact bound clears a huge bucket of the texts that have only a passage or a template in
+    common, and spares two huge groups that just miss the threshold from being compared member by member.
     """
     circles = materialize(circles.distinct())
-    shingled = sets.join(circles, "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
-    holders = shingled.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-    private = holders.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("private"))
     smallest = materialize(circles.groupBy("circle").agg(F.min("n_shingles").alias("smallest")))
-    measured = circles.join(smallest, "circle").join(private, "doc_id", "left").fillna({"private": 0})
-    common = F.col("n_shingles") - F.col("private")
-    may_link = 100 * common >= method.percent * (F.col("private") + F.greatest("smallest", common))
-    return measured.where(may_link).select(circles.columns)
+    measured = circles.join(smallest, "circle").join(_private_shingles(circles, sets), "doc_id", "left")
+    private = F.coalesce("private", F.lit(0))
+    common = F.col("n_shingles") - private
+    may_link = 100 * common >= method.percent * (private + F.greatest("smallest", common))
+    return measured.where(may_link).select(circles.columns).drop("alone")
+
+
+def _private_shingles(circles: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each document that probes, how many of its shingles are ``private``: no other component has them."""
+    members = sets.join(circles.groupBy("doc_id", "label", "alone").agg(F.max("probes").alias("probes")), "doc_id")
+    traits, shingle = ("label", "alone", "probes"), F.explode("shingles").alias("shingle")
+    holders = members.select(*traits, shingle).groupBy("shingle")
+    held = holders.agg(F.min("label").alias("owner"), *(F.max(name).alias(name) for name in traits))
+    # Those of a document without links need only be counted. Those of a larger component are listed for its members.
+    listed = F.when(~F.col("alone"), F.col("shingle")).alias("shingle")
+    private = materialize(held.where("owner = label AND probes").groupBy("owner", listed).count())
+    counted = private.where("shingle IS NULL").selectExpr("owner AS doc_id", "count")
+    asking = members.where("probes AND NOT alone").dropDuplicates(["doc_id"]).select("doc_id", shingle)
+    looked_up = asking.join(private, "shingle").select("doc_id", "count")
+    return counted.unionByName(looked_up).groupBy("doc_id").agg(F.sum("count").alias("private"))
 
 
 def _compare(circles: DataFrame, sets: DataFrame, method: MinHash, tile_shingles: int) -> DataFrame:

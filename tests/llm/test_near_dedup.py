@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from mapgrove.llm import jobs, jobs_sql
+from mapgrove.llm import jobs, jobs_sql, near_dedup
 from mapgrove.llm.minhash import MinHash
 from mapgrove.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, prose, read_corpus, run_on, table_of
@@ -40,6 +40,43 @@ def test_no_link_is_lost_in_a_hot_group_a_chain_or_at_the_threshold(spark, many_
     assert_same_rows(found.where("doc_id < 0").select("component_id"), [(-4,), (-4,), (-2,), (-1,)])
 
 
+def test_two_large_groups_that_just_miss_each_other_are_not_compared_pair_by_pair(spark, monkeypatch):
+    bases = [f"{_numbers('both', 0, 170)} {_numbers(name, 0, 34)}" for name in ("left", "right")]
+    texts = [_edited(bases[seed % 2], 1, seed) for seed in range(200)]
+    probes, within_reach = [], near_dedup._within_reach
+
+    def watched(circles, *arguments):
+        left = within_reach(circles, *arguments)
+        probes.extend(members.where("probes").count() for members in (circles, left))
+        return left
+
+    monkeypatch.setattr(near_dedup, "_within_reach", watched)
+    found = near_duplicate_groups(documents(spark, texts))
+    assert_same_rows(found.groupBy("component_id").count(), [(0, 100), (1, 100)])
+    assert probes[0] >= 90 and probes[1] == 0
+
+
+def test_the_bound_keeps_a_link_between_components_whose_rows_repeat(spark):
+    # Document 3 is exactly at the threshold with document 1, and document 4 is just below it.
+    shingles = {1: range(75), 2: range(75), 3: range(100), 4: range(1, 101), 5: [*range(50), *range(200, 225)]}
+    sets = [(doc_id, list(shingles[doc_id])) for doc_id in (1, 2, 3, 3, 4, 5)]
+    labels = {1: 1, 2: 1, 3: 4, 4: 4, 5: 5}
+    members = [(1, doc_id, len(shingles[doc_id]), label, label == 5, label != 1) for doc_id, label in labels.items()]
+    schema = "circle bigint, doc_id bigint, n_shingles bigint, label bigint, alone boolean, probes boolean"
+    left = near_dedup._within_reach(
+        spark.createDataFrame(members, schema),
+        spark.createDataFrame(sets, "doc_id bigint, shingles array<bigint>"),
+        MinHash(),
+    )
+    assert_same_rows(left.select("doc_id"), [(1,), (2,), (3,)])
+
+
+def test_an_empty_text_under_the_id_of_a_linked_one_is_linked_with_nothing(spark):
+    texts, ids = [prose(1), None, f"{prose(1)} Amen.", ""], [1, 1, 2, 2]
+    found = near_duplicate_groups(documents(spark, texts, ids))
+    assert_same_rows(found, [(1, 76, 1, True), (1, 0, 1, True), (2, 77, 1, False), (2, 0, 2, True)])
+
+
 @pytest.mark.parametrize(("common", "survives"), [(300, True), (150, False)])
 def test_the_posterior_spares_links_and_prunes_distant_pairs(common, survives):
     method, generator = MinHash(), np.random.default_rng(common)
