@@ -4,7 +4,7 @@ A pass sorts the edges by vertex, cuts them into blocks of bounded size and merg
 block; the links between blocks form the next, smaller graph. On map data, where neighbours tend to have close ids, a
 pass removes nearly all of the graph. On any graph it removes a constant share of the vertices in expectation, as each
 vertex at least joins the first of its neighbours in a random order (Boegeholz, Brand and Todor 2020). So the number
-of passes does not depend on the diameter, which for roads is huge.
+of passes does not depend on the diameter, which for roads is huge. Passes end when their links fit a single block.
 """
 
 from __future__ import annotations
@@ -39,8 +39,11 @@ def component_labels(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFr
                 "least(label, chosen) AS src", "greatest(label, chosen) AS dst"
             )
             edges, count = materialize_counted(links.distinct())
-            if not count:
+            if count <= block_edges:
                 break
+        if count:
+            last_block = _label_blocks(edges.coalesce(1), block_edges, seed=len(contractions))
+            contractions.append(materialize(last_block.select("vertex", "label")))
         labels = contractions.pop()
         for contraction in reversed(contractions):
             coarser = contraction.join(labels.selectExpr("vertex AS label", "label AS merged"), "label", "left")
