@@ -87,7 +87,15 @@ def _label_representatives(docs: DataFrame, sketches: DataFrame, method: MinHash
     stars = members.selectExpr("first AS circle", "doc_id", "n_shingles", "doc_id AS label", "doc_id = first AS probes")
     labels = component_labels(compare(stars.distinct()))
     late_links = compare(_within_reach(_divided_buckets(members.where("doc_id != first"), labels), sets, method))
-    return component_labels(labels.selectExpr("vertex AS src", "label AS dst").unionByName(late_links))
+    return materialize(_joined_by(late_links, labels))
+
+
+def _joined_by(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """``labels`` after further ``links``, whose ends are labels or new vertices. Only those links are contracted."""
+    joined = component_labels(links)
+    moved = labels.join(joined.selectExpr("vertex AS label", "label AS merged"), "label", "left")
+    newcomers = joined.join(labels, "vertex", "left_anti")
+    return moved.selectExpr("vertex", "coalesce(merged, label) AS label").unionByName(newcomers)
 
 
 def _divided_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:

@@ -71,6 +71,14 @@ def test_the_bound_keeps_a_link_between_components_whose_rows_repeat(spark):
     assert_same_rows(left.select("doc_id"), [(1,), (2,), (3,)])
 
 
+def test_late_links_join_components_and_bring_in_new_documents(spark):
+    labels = spark.createDataFrame([(1, 2), (2, 2), (3, 3), (4, 3), (5, 5), (6, 5)], "vertex bigint, label bigint")
+    links = spark.createDataFrame([(2, 7), (7, 3), (8, 9)], "src bigint, dst bigint")
+    found = dict(rows_of(near_dedup._joined_by(links, labels)))
+    groups = {tuple(sorted(vertex for vertex in found if found[vertex] == label)) for label in found.values()}
+    assert groups == {(1, 2, 3, 4, 7), (5, 6), (8, 9)}
+
+
 def test_an_empty_text_under_the_id_of_a_linked_one_is_linked_with_nothing(spark):
     texts, ids = [prose(1), None, f"{prose(1)} Amen.", ""], [1, 1, 2, 2]
     found = near_duplicate_groups(documents(spark, texts, ids))
