@@ -6,15 +6,18 @@ introduces the members, who are neighbours of a neighbour, to each other.
 
 A search is greedy: a query keeps its best nodes so far and follows the links of those it has not expanded yet, until
 none is left. All queries take each step together, as a join with the links and a join with the vectors.
+Its recall is then measured against brute force on a bounded set of the queries. While that falls short, the descent
+runs further and all queries walk on with twice as many nodes.
 
 Equal vectors are one node and every circle is bounded, so neither copies nor hubs make a group grow.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -23,25 +26,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapgrove.llm.arrays import changes, from_lists, owners, to_lists
-from mapgrove.llm.neighbour_lists import LISTS, local_join, merge_lists, score_probes
+from mapgrove.llm.neighbour_lists import LISTS, local_join, merge_lists, score_all, score_probes
 from mapgrove.operators.scaling import TASK_BYTES, materialize, materialize_counted, materialize_measured
 from mapgrove.sources.stages import release, stage_scope
 
 BLOCK_ROWS = 6000
+AUDITED_QUERIES = 512
 
 _RANDOM_CIRCLES = 4
 _SHORTCUTS = 4
 _ENTRIES = 64
+_SCANNED_QUERIES = 512
+_STANDARD_ERRORS = 3
 
 # The constants of the minimal standard generator, a hash that both Spark and NumPy compute without overflow.
 _MODULUS, _MULTIPLIER = 2**31 - 1, 48271
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class NeighbourGraph:
     """An index. ``nodes`` has each distinct ``vector`` under its least id, ``node``, with the ``links`` to follow.
 
-    ``members`` has the ``node`` of every ``vec_id``. Searches start from the few ``entries``.
+    ``members`` has the ``node`` of every ``vec_id``. Searches start from the few ``entries``. The descent can
+    go on from ``lists`` and ``shortcuts``, where it stopped at ``tolerance``.
     """
 
     nodes: DataFrame
@@ -50,6 +59,10 @@ class NeighbourGraph:
     size: int
     dimensions: int
     degree: int
+    lists: DataFrame
+    shortcuts: DataFrame
+    tolerance: float
+    max_iterations: int
 
 
 def build_graph(
@@ -59,7 +72,7 @@ def build_graph(
 
     A row takes no part if it has no id, or if its vector is null, zero, holds a null or non-finite value, or has
     another length than most. A repeated row counts once. Iterations end when they replace less than ``tolerance`` of
-    the neighbours; searches gain little from a graph that is better than that.
+    the neighbours; a search that misses its recall takes them up again.
     """
     rows = _usable(vectors, "vec_id")
     commonest = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
@@ -75,39 +88,110 @@ def build_graph(
         lists, _ = _introduce(_random_circles(lists, size, 2 * degree), lists, degree, blocks)
         # The best of these chance acquaintances stay linked, and carry a search from one cluster to another.
         shortcuts = materialize(lists.select("owner", F.slice("nodes", 1, _SHORTCUTS).alias("shortcuts")))
-        for _ in range(max_iterations):
-            lists, entered = _introduce(_circles(lists, degree), lists, degree, blocks)
-            if entered <= tolerance * size * degree:
-                break
-        nodes = _circles(lists, degree).join(lists.select("owner", "vector"), "owner").join(shortcuts, "owner")
-        nodes = nodes.selectExpr("owner AS node", "vector", "array_union(members, shortcuts) AS links")
-        nodes = keep(materialize(nodes))
+        lists = keep(_descend(lists, size, degree, tolerance, max_iterations, blocks))
+        nodes = keep(_link(lists, keep(shortcuts), degree))
     entries = [row.node for row in nodes.select("node").orderBy(F.xxhash64("node")).take(_ENTRIES)]
-    return NeighbourGraph(nodes, members, entries, size, dimensions, degree)
+    return NeighbourGraph(
+        nodes, members, entries, size, dimensions, degree, lists, shortcuts, tolerance, max_iterations
+    )
 
 
 def search(
-    graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 320, block_rows: int = BLOCK_ROWS
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int = 20,
+    beam: int = 320,
+    block_rows: int = BLOCK_ROWS,
+    min_recall: float = 0.9,
 ) -> DataFrame:
     """The ``k`` nearest found for each ``query_id`` and ``embedding``: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``score`` is the exact inner product in double precision, and ties go to the smaller id. The indexed row with the
     query's own id is a place to start from, but never a result. Queries that could not be indexed get no rows.
-    ``beam`` is the number of nodes that a query keeps; raise it for recall, as the index grows or has less structure.
+
+    ``beam`` is the number of nodes that a query keeps at first. It doubles, and the graph is refined, until the mean
+    recall of ``AUDITED_QUERIES`` of the queries reaches ``min_recall`` with three standard errors to spare. If that
+    stops helping, the links don't lead to the missing neighbours, and every query is answered by brute force.
     """
     beam = max(beam, 2 * k + 2)
     queries = _usable(queries, "query_id").where(F.size("vector") == graph.dimensions)
     with stage_scope() as keep:
         placed = queries.join(graph.members.withColumnRenamed("vec_id", "owner"), "owner", "left")
         starts = F.array_compact(F.array("node", *map(F.lit, graph.entries)))
-        walking, count = materialize_counted(_with_empty_lists(placed).withColumn("fresh", starts).drop("node"))
-        finished, blocks = walking.limit(0), _block_count(walking, count * beam / graph.degree / block_rows)
+        queries, count = materialize_counted(_with_empty_lists(placed).withColumn("fresh", starts).drop("node"))
+        audited = materialize(queries.orderBy(F.hash("owner"), "owner").limit(AUDITED_QUERIES))
+        truth = _scan(graph, audited, min(count, AUDITED_QUERIES), k, block_rows)
+        given, walking, previous = graph, queries, None
+        while True:
+            finished = _walk(graph, walking, count, beam, block_rows)
+            found = materialize(_rank_exactly(graph, finished, k))
+            recall, error = _recall(found, truth, count)
+            _log.info("Recall %.4f (standard error %.4f) with a beam of %d", recall, error, beam)
+            if recall - _STANDARD_ERRORS * error >= min_recall:
+                return keep(found)
+            release(found)
+            if previous is not None and recall <= previous:
+                _log.warning("Recall stays at %.4f, so all %d queries are answered by brute force", recall, count)
+                return keep(_scan(graph, queries, count, k, block_rows))
+            coarse, graph = graph, _refine(graph, block_rows)
+            if coarse is not given:
+                release(coarse.nodes, coarse.lists)
+            walking, beam, previous = finished.withColumn("fresh", F.col("nodes")), 2 * beam, recall
+
+
+def _descend(lists: DataFrame, size: int, degree: int, tolerance: float, iterations: int, blocks: int) -> DataFrame:
+    for _ in range(iterations):
+        lists, entered = _introduce(_circles(lists, degree), lists, degree, blocks)
+        if entered <= tolerance * size * degree:
+            break
+    return lists
+
+
+def _link(lists: DataFrame, shortcuts: DataFrame, degree: int) -> DataFrame:
+    nodes = _circles(lists, degree).join(lists.select("owner", "vector"), "owner").join(shortcuts, "owner")
+    return materialize(nodes.selectExpr("owner AS node", "vector", "array_union(members, shortcuts) AS links"))
+
+
+def _refine(graph: NeighbourGraph, block_rows: int) -> NeighbourGraph:
+    """A graph whose descent has gone on to half the tolerance."""
+    tolerance, blocks = graph.tolerance / 2, _block_count(graph.lists, graph.size / block_rows)
+    # The descent frees the table that it starts from, so it gets a view and the given graph stays usable.
+    lists = _descend(graph.lists.select("*"), graph.size, graph.degree, tolerance, graph.max_iterations, blocks)
+    return replace(graph, nodes=_link(lists, graph.shortcuts, graph.degree), lists=lists, tolerance=tolerance)
+
+
+def _walk(graph: NeighbourGraph, walking: DataFrame, count: int, beam: int, block_rows: int) -> DataFrame:
+    """The lists of the ``count`` queries once none of them has a fresh node left."""
+    finished, blocks = walking.limit(0), _block_count(walking, count * beam / graph.degree / block_rows)
+    with stage_scope() as keep:
         while count:
             offers = _score_links(graph, walking, count, beam, block_rows)
             stepped, measured = _merge(walking, offers, beam, blocks, walking=F.count_if(F.size("fresh") > 0))
             finished = finished.unionByName(stepped.where("size(fresh) = 0"))
             walking, count = stepped.where("size(fresh) > 0"), measured["walking"]
-        return keep(materialize(_rank_exactly(graph, finished, k)))
+        return keep(materialize(finished))
+
+
+def _scan(graph: NeighbourGraph, queries: DataFrame, count: int, k: int, block_rows: int) -> DataFrame:
+    """The true ``k`` nearest of the ``count`` queries, from each wave of them meeting each block of the nodes."""
+    blocks = _block_count(queries, graph.size / block_rows / graph.degree)
+    waves, width = max(1, math.ceil(count / _SCANNED_QUERIES)), 2 * k + 2
+    every_block = F.sequence(_block("owner", waves), F.lit(blocks * waves - 1), F.lit(waves))
+    probes = queries.select("owner", "vector", F.explode(every_block).alias("block"))
+    offers = _meet(_copies(graph, blocks, waves), probes, partial(score_all, width=width), LISTS)
+    groups = _block_count(queries, count * blocks * width / graph.degree / block_rows)
+    with stage_scope() as keep:
+        best, _ = _merge(queries, offers, width, groups, rows=F.count("*"))
+        return keep(materialize(_rank_exactly(graph, best, k)))
+
+
+def _recall(found: DataFrame, truth: DataFrame, count: int) -> tuple[float, float]:
+    """The mean recall of the queries in ``truth``, and its standard error as an estimate for all ``count``."""
+    hits = truth.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")
+    recalls = np.array([row[1] for row in hits.groupBy("query_id").agg(F.count("hit") / F.count("*")).collect()])
+    if not len(recalls):
+        return 1.0, 0.0
+    return recalls.mean(), math.sqrt(recalls.var() / max(1, len(recalls) - 1) * (1 - len(recalls) / count))
 
 
 def _usable(vectors: DataFrame, id_column: str) -> DataFrame:
@@ -200,9 +284,12 @@ def _score_links(graph: NeighbourGraph, walking: DataFrame, count: int, beam: in
     asking = walking.join(reached, "owner").select("owner", "vector", _bar(beam), unseen)
     probes = asking.mapInArrow(address, f"{asking.drop('nodes').schema.toDDL()}, block bigint, nodes array<bigint>")
     probes = probes.withColumn("block", F.col("block") * waves + _block("owner", waves))
+    return _meet(_copies(graph, blocks, waves), probes, partial(score_probes, width=beam), LISTS)
+
+
+def _copies(graph: NeighbourGraph, blocks: int, waves: int) -> DataFrame:
     first_copy = _block("node", blocks) * waves
-    copies = graph.nodes.drop("links").withColumn("block", F.explode(F.sequence(first_copy, first_copy + waves - 1)))
-    return _meet(copies, probes, partial(score_probes, width=beam), LISTS)
+    return graph.nodes.drop("links").withColumn("block", F.explode(F.sequence(first_copy, first_copy + waves - 1)))
 
 
 def _rank_exactly(graph: NeighbourGraph, finished: DataFrame, k: int) -> DataFrame:

@@ -48,6 +48,22 @@ def score_probes(block: pa.Table, probes: pa.Table, width: int) -> pa.Table:
     return _as_lists(probes["owner"].to_numpy(), asker[good], wanted[good], scores[good], width)
 
 
+def score_all(block: pa.Table, probes: pa.Table, width: int) -> pa.Table:
+    """Score every node of ``block`` for each probe, and list the best."""
+    nodes, vectors = block["node"].to_numpy(), _matrix(block["vector"])
+    queries = _matrix(probes["vector"]).astype(np.float64)
+    held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+    for start in range(0, len(nodes) if len(probes) else 0, _GATHERED):
+        scores = queries @ vectors[start : start + _GATHERED].astype(np.float64).T
+        last = max(0, scores.shape[1] - width)
+        asker, found = np.nonzero(scores >= np.partition(scores, last, axis=1)[:, last, None])
+        offered = asker, nodes[start + found], scores[asker, found]
+        held = [np.concatenate(pair) for pair in zip(held, offered, strict=True)]
+        best = _best(*held, width)
+        held = [column[best] for column in held]
+    return _as_lists(probes["owner"].to_numpy(), *held, width)
+
+
 def merge_lists(current: pa.Table, offers: pa.Table, width: int) -> pa.Table:
     """Each ``current`` row with the best of its own and its offered nodes. ``fresh`` names those that entered."""
     (held, held_bounds), (offered, offer_bounds) = from_lists(current["nodes"]), from_lists(offers["nodes"])

@@ -39,6 +39,33 @@ def test_a_narrow_search_reaches_its_recall_among_clusters_and_copies(spark, mon
     assert (np.diff(found[:, :, 3]) <= 0).all()
 
 
+def _recall_at_ten(spark, vectors: np.ndarray, degree: int, beam: int) -> float:
+    vectors = vectors.astype(np.float32).astype(float)
+    rows = spark.createDataFrame(_embeddings(list(enumerate(vectors.tolist()))))
+    queries = rows.where("vec_id % 20 = 0").selectExpr("vec_id AS query_id", "embedding")
+    found = search(build_graph(rows, degree=degree), queries, k=10, beam=beam)
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -math.inf)
+    true = {(query, other) for query in range(0, len(vectors), 20) for other in np.argsort(-products[query])[:10]}
+    return len(true & {(row.query_id, row.vec_id) for row in found.collect()}) / len(true)
+
+
+def test_a_beam_too_narrow_for_the_table_widens_until_recall_is_reached(spark, monkeypatch, caplog):
+    monkeypatch.setattr("mapgrove.llm.neighbour_graph.AUDITED_QUERIES", 60, raising=False)
+    assert _recall_at_ten(spark, np.random.default_rng(1).normal(size=(2_000, 32)), degree=6, beam=22) >= 0.9
+    assert "brute force" not in caplog.text
+
+
+def test_neighbours_that_no_link_leads_to_are_found(spark, monkeypatch):
+    def alone(lists, degree):
+        return lists.selectExpr("owner", "array(owner) AS members")
+
+    monkeypatch.setattr("mapgrove.llm.neighbour_graph._circles", alone)
+    monkeypatch.setattr("mapgrove.llm.neighbour_graph._SHORTCUTS", 0)
+    monkeypatch.setattr("mapgrove.llm.neighbour_graph._SCANNED_QUERIES", 7, raising=False)
+    assert _recall_at_ten(spark, np.random.default_rng(2).normal(size=(400, 8)), degree=4, beam=22) == 1
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     usable = [(0, [1, 0]), (0, [1, 0]), (7, [1, 0]), (3, [1, 5]), (5, [4, 0]), (-20, [0, -2])]
     odd = [(20, None), (40, [0, -0.0]), (60, [1, None]), (80, [math.nan, 1]), (1, [math.inf, 1]), (2, []), (4, [9])]
