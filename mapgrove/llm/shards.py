@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from mapgrove.llm.arrays import changes, from_binary, to_binary
 from mapgrove.llm.texts import for_python, in_blocks
 from mapgrove.operators.scaling import materialize, materialize_measured
+from mapgrove.sources.stages import release
 
 Arrays = dict[str, np.ndarray]
 
@@ -28,6 +29,7 @@ SHARD_KEYS = 2**20
 REPLIES = "block bigint, shard bigint, answers binary"
 
 _BLOCKS = "block bigint, size bigint, arrays binary"
+_BATCH_ROWS = 2**15
 
 
 def shard_count(spark: SparkSession, keys: float) -> int:
@@ -58,10 +60,8 @@ def store_blocks(
 
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, part in enumerate(in_blocks(batches, block_bytes), start=TaskContext.get().partitionId() << 20):
-            arrays, file = pack(part), io.BytesIO()
-            np.savez(file, **arrays)
-            packed = zstandard.compress(file.getbuffer(), 1)
-            yield pa.record_batch({"block": [block], "size": [len(arrays[measure])], "arrays": [packed]})
+            arrays = pack(part)
+            yield pa.record_batch({"block": [block], "size": [len(arrays[measure])], "arrays": [_pack(arrays)]})
 
     blocks = for_python(docs.select("doc_id", "text")).mapInArrow(pack_blocks, _BLOCKS)
     blocks, measured = materialize_measured(blocks, size=F.sum("size"))
@@ -70,14 +70,20 @@ def store_blocks(
 
 def ask(blocks: DataFrame, keys_of: Callable[[Arrays], np.ndarray], shards: int) -> DataFrame:
     """Each block's sorted keys, as rows of ``shard``, ``keys`` and ``block``."""
+    return ask_with(blocks, lambda block: {"keys": keys_of(block)}, shards)
+
+
+def ask_with(blocks: DataFrame, message_of: Callable[[Arrays], Arrays], shards: int, *values: str) -> DataFrame:
+    """As ``ask``, where a block's message has the named ``values`` after its ``keys``."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, packed in zip(batch["block"], batch["arrays"], strict=True):
-                rows = scatter(keys_of(_unpack(packed)), shards)
+                rows = scatter(shards=shards, **message_of(_unpack(packed)))
                 yield rows.append_column("block", pa.repeat(block, rows.num_rows))
 
-    return blocks.mapInArrow(send, "shard bigint, keys binary, block bigint")
+    packed_values = "".join(f"{name} binary, " for name in values)
+    return blocks.mapInArrow(send, f"shard bigint, keys binary, {packed_values}block bigint")
 
 
 def reply(asked: pa.Table, bounds: np.ndarray, answers: np.ndarray) -> pa.Table:
@@ -98,5 +104,35 @@ def with_answers(
     return blocks.groupBy("block").cogroup(materialize(replies).groupBy("block")).applyInArrow(resume, schema)
 
 
+def update_blocks(blocks: DataFrame, replies: DataFrame, update: Callable[[Arrays, np.ndarray], Arrays]) -> DataFrame:
+    """Replace the stored blocks by what ``update`` makes of each and the answers to its keys, in their order."""
+
+    def resume(block: pa.Table, replied: pa.Table) -> pa.Table:
+        answers, _ = from_binary(replied.sort_by("shard")["answers"], np.int64)
+        packed = _pack(update(_unpack(block["arrays"][0]), answers))
+        return block.select(["block", "size"]).append_column("arrays", pa.array([packed]))
+
+    replies = materialize(replies)
+    updated = materialize(blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(resume, _BLOCKS))
+    release(blocks, replies)
+    return updated
+
+
+def read_blocks(blocks: DataFrame, rows_of: Callable[[Arrays], pa.RecordBatch], schema: str) -> DataFrame:
+    """The rows that ``rows_of`` makes of each stored block."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (rows_of(_unpack(packed)) for batch in batches for packed in batch["arrays"]):
+            yield from pa.Table.from_batches([rows]).to_batches(_BATCH_ROWS)
+
+    return blocks.mapInArrow(read, schema)
+
+
+def _pack(arrays: Arrays) -> bytes:
+    file = io.BytesIO()
+    np.savez(file, **arrays)
+    return zstandard.compress(file.getbuffer(), 1)
+
+
 def _unpack(packed: pa.BinaryScalar) -> Arrays:
     return dict(np.load(io.BytesIO(zstandard.decompress(packed.as_buffer()))))

@@ -4,22 +4,20 @@ A text's tokens are its words, with A to Z in lower case, and then one end mark.
 backwards from a position, and its parent is the same run without the oldest token. The tree holds the frequent
 contexts whose next tokens diverge from their parent's, and a token is scored in the longest context that precedes it.
 
-The contexts are few, since each must hold a share of the corpus, and go to every task. The counts of next tokens grow
-with the corpus and stay in a table. Tokens and contexts are named by 64-bit hashes.
+The contexts and the counts of their next tokens both grow with the corpus, so they stay in tables, which are grown and
+looked up by shard, one level at a time. Runs of tokens are named by 64-bit hashes. A token with its context is the
+same run as the next position's context on the next level, so one exchange of keys on each level serves both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapgrove.llm.arrays import Groups, bounds_of, from_binary, mix, sums
@@ -28,20 +26,25 @@ from mapgrove.llm.shards import (
     REPLIES,
     Arrays,
     ask,
+    ask_with,
+    read_blocks,
     reply,
-    scatter,
     shard_count,
     shard_of,
     store_blocks,
+    update_blocks,
     with_answers,
 )
-from mapgrove.llm.texts import Texts, chunks, for_python, in_blocks
-from mapgrove.operators.scaling import materialize, materialize_measured
+from mapgrove.llm.texts import Texts, chunks
+from mapgrove.operators.frames import union_all
+from mapgrove.operators.scaling import materialize, materialize_counted
 from mapgrove.sources.stages import release, stage_scope
 
-ROOT = 0
 _END = np.uint64(0xE0D0E0D0E0D0E0D1)
 
+_LISTED = (
+    "key bigint, count bigint, context bigint, total bigint, parent bigint, parent_count bigint, parent_total bigint"
+)
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -49,45 +52,50 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 class SuffixTree:
     """A fitted model.
 
-    ``contexts`` has, by context, its ``parent``, the ``total`` of tokens that followed it and how many ``kinds`` they
-    were. ``counts`` has the ``count`` of each ``token`` after each ``context``; beyond the root, only counts above 1.
+    ``contexts`` has each retained ``context`` with its ``depth``, its ``parent``, the ``total`` of tokens that followed
+    it and how many ``kinds`` they were. ``counts`` has a table for each depth from the root on, with the ``count`` of
+    each token after each frequent context under the ``key`` of their run; beyond the root, only counts above 1.
     """
 
-    contexts: pd.DataFrame
-    counts: DataFrame
+    contexts: DataFrame
+    counts: list[DataFrame]
     max_depth: int
     tokens: int
     vocabulary: int
 
 
 def fit_suffix_tree(
-    docs: DataFrame,
-    max_depth: int = 4,
-    min_share: float = 2e-5,
-    min_count: int = 8,
-    penalty: float = 0.5,
-    block_bytes: int = BLOCK_BYTES,
+    docs: DataFrame, max_depth: int = 4, min_count: int = 8, penalty: float = 0.5, block_bytes: int = BLOCK_BYTES
 ) -> SuffixTree:
     """Learn from every whole text of ``docs``. A null text is empty, and a repeated row counts each time.
 
-    A context of up to ``max_depth`` tokens is a candidate if it precedes ``min_count`` tokens and ``min_share`` of all
-    tokens, so there are at most ``max_depth / min_share``. It is retained, with its ancestors, if its count times the
-    Kullback-Leibler divergence from its parent exceeds ``penalty * parameters * ln(count)``; one half gives the
-    Bayesian information criterion. Without documents the tree is a bare root.
+    A context of up to ``max_depth`` tokens is a candidate if it precedes ``min_count`` tokens, whatever the size of
+    the corpus. It is retained, with its ancestors, if its count times the Kullback-Leibler divergence from its parent
+    exceeds ``penalty * parameters * ln(count)``; one half gives the Bayesian information criterion. Without documents
+    the tree is a bare root.
     """
-    texts = for_python(docs.select("text"))
-    candidates, tokens = _frequent_contexts(texts, max_depth, min_share, min_count, block_bytes)
-    counts = materialize(_count_next_tokens(texts, candidates, tokens, max_depth, block_bytes))
-    tested = _divergences(counts)
-    vocabulary = int(tested["kinds"].get(ROOT, 0))
-    frequent = tested[tested["total"] >= max(min_count, min_share * tokens)]
-    retained = frequent.index[frequent["divergence"] > penalty * frequent["parameters"] * np.log(frequent["total"])]
-    for _ in range(max_depth):
-        retained = retained.union(tested.loc[retained, "parent"].unique())
-    contexts = tested.loc[retained.difference([ROOT]), ["parent", "total", "kinds"]]
-    wanted = docs.sparkSession.createDataFrame(pa.table({"context": [ROOT, *contexts.index]}))
-    counts = counts.where("token IS NOT NULL").join(F.broadcast(wanted), "context").drop("parent")
-    return SuffixTree(contexts, counts, max_depth, tokens, vocabulary)
+    texts = docs.select(F.lit(0).alias("doc_id"), "text")
+    counts, sizes, tested = [], [], []
+    with stage_scope() as keep:
+        blocks, tokens = store_blocks(texts, _pack, "tokens", block_bytes)
+        shards = shard_count(docs.sparkSession, tokens)
+        for depth in range(max_depth + 1):
+            counter = _Counter(depth, min_count, tokens)
+            asked = ask_with(blocks, counter.message, shards, "counts")
+            blocks = update_blocks(blocks, asked.groupBy("shard").applyInArrow(_add_up, REPLIES), counter.update)
+            listed = read_blocks(blocks, counter.listed, _LISTED)
+            level, size = materialize_counted(listed.select("key", "count"))
+            counts.append(keep(level))
+            sizes.append(size)
+            if depth:
+                tested.append(materialize(_test_divergence(listed, penalty).withColumn("depth", F.lit(depth))))
+        release(blocks)
+        retained = [_test_divergence(listed.limit(0), penalty).withColumn("depth", F.lit(0))]
+        for level in reversed(tested):
+            parents = retained[-1].selectExpr("parent AS context", "true AS needed").distinct()
+            level = level.join(parents, "context", "left").where("diverges OR needed").drop("needed")
+            retained.append(keep(materialize(level)))
+    return SuffixTree(union_all(retained).drop("diverges"), counts, max_depth, tokens, sizes[0])
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -97,15 +105,18 @@ def score_texts(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_BYTE
     the count of each known token and of one unknown token. In ``score`` each context takes 1 off the count of every
     token and shares that mass out as its parent would. A null or empty text is a lone end mark; a null id is passed on.
     """
-    spark = docs.sparkSession
-    scorer = _Scorer(tree.contexts, tree.max_depth, tree.tokens + 0.5 * (tree.vocabulary + 1))
     with stage_scope() as keep:
         blocks, tokens = store_blocks(docs, _pack, "tokens", block_bytes)
-        shards = shard_count(spark, tokens + tree.counts.count())
-        key = F.col("context").bitwiseXOR(F.col("token"))
-        counts = tree.counts.select(shard_of(key, shards).alias("home"), key.alias("key"), "count")
-        asked = ask(blocks, scorer.keys, shards)
-        replies = asked.groupBy("shard").cogroup(counts.groupBy("home")).applyInArrow(_look_up, REPLIES)
+        # No level has more runs than there were tokens to learn from.
+        shards = shard_count(docs.sparkSession, max(tokens, tree.tokens))
+        for depth, counts in enumerate(tree.counts):
+            scorer = _Scorer(depth, tree.tokens + 0.5 * (tree.vocabulary + 1))
+            longer = tree.contexts.where(F.col("depth") == depth + 1)
+            known = counts.withColumn("kinds", F.lit(0)).union(longer.select("context", "total", "kinds"))
+            known = known.withColumn("home", shard_of(F.col("key"), shards)).groupBy("home")
+            replies = ask(blocks, scorer.keys, shards).groupBy("shard").cogroup(known).applyInArrow(_look_up, REPLIES)
+            if depth < tree.max_depth:
+                blocks = update_blocks(blocks, replies, scorer.update)
         return keep(materialize(with_answers(blocks, replies, scorer.scores, _SCORES)))
 
 
@@ -119,185 +130,196 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.concatenate(sizes)
 
 
-def _token_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[np.ndarray]:
-    return (_tokenize(block["text"])[0] for block in in_blocks(batches, block_bytes))
-
-
-class _Level(NamedTuple):
-    """The positions that have an accepted context of some depth, with that context and its parent."""
-
-    positions: np.ndarray
-    contexts: np.ndarray
-    parents: np.ndarray
+def _pack(docs: pa.RecordBatch) -> Arrays:
+    tokens, sizes = _tokenize(docs["text"])
+    numbers, vocabulary = pd.factorize(tokens)
+    # Frequent words get the small numbers, which compress best.
+    by_frequency = np.argsort(-np.bincount(numbers))
+    return {
+        "doc_ids": docs["doc_id"].fill_null(0).to_numpy().astype(np.int64),
+        "lacks_id": docs["doc_id"].is_null().to_numpy(zero_copy_only=False),
+        "sizes": sizes,
+        "tokens": _to_planes(np.argsort(by_frequency)[numbers]),
+        "vocabulary": vocabulary[by_frequency],
+    }
 
 
-def _descend(tokens: np.ndarray, accepts: Callable[[np.ndarray], np.ndarray], max_depth: int) -> Iterator[_Level]:
-    """Walk from the root to ever longer contexts. The end mark before a text marks its start, and ends a walk."""
-    positions, parents = np.arange(len(tokens)), np.full(len(tokens), ROOT, dtype=np.int64)
-    for depth in range(1, max_depth + 1):
-        oldest = tokens[positions - depth]
-        contexts = mix(parents.view(np.uint64) + oldest).view(np.int64)
-        accepted = accepts(contexts)
-        yield _Level(positions[accepted], contexts[accepted], parents[accepted])
-        going_on = accepted & (oldest != _END)
-        positions, parents = positions[going_on], contexts[going_on]
+def _to_planes(values: np.ndarray) -> np.ndarray:
+    """The bytes that whole numbers from 0 need, a row for each, stored by column so that they compress well."""
+    width = (int(values.max(initial=0)).bit_length() + 7) // 8
+    return np.asfortranarray(np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8)[:, :width])
 
 
-def _among(known: pd.Index, contexts: np.ndarray) -> np.ndarray:
-    return known.get_indexer(contexts) >= 0
+def _from_planes(planes: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+    values = np.zeros(len(planes) if isinstance(rows, slice) else len(rows), dtype=np.int64)
+    for plane in planes.T[::-1]:
+        values <<= 8
+        values |= plane[rows]
+    return values
 
 
-def _entry_keys(tokens: np.ndarray, levels: list[_Level]) -> np.ndarray:
-    """The key of each token after the root, and then after its context on each level."""
-    return np.concatenate([tokens, *(tokens[level.positions] ^ level.contexts.view(np.uint64) for level in levels)])
+class _Block:
+    """The tokens of a block, with what earlier levels noted about the run that ends in each of them.
 
+    The run of a depth is a token and so many before it. Notes of the root are kept by word, and others by position.
+    The block's last token is an end mark, so position -1 serves as the mark before its first text.
+    """
 
-def _frequent_contexts(
-    texts: DataFrame, max_depth: int, min_share: float, min_count: int, block_bytes: int
-) -> tuple[pd.Series, int]:
-    """The parent of every context that may be frequent enough, and the number of tokens.
+    def __init__(self, arrays: Arrays) -> None:
+        self.arrays, self.words = arrays, _from_planes(arrays["tokens"])
+        self.tokens = arrays["vocabulary"][self.words]
+
+    def runs(self, depth: int, ends: np.ndarray) -> np.ndarray:
+        """The keys of runs. The empty run, of depth -1, is the root and has the key 0."""
+        keys = np.zeros(len(ends), dtype=np.uint64)
+        for back in range(depth + 1):
+            keys = (mix(keys) if back else keys) + self.tokens[ends - back]
+        return keys
+
+    def noted(self, name: str, depth: int, ends: np.ndarray | slice = slice(None)) -> np.ndarray:
+        planes = self.arrays[f"{name}_{depth}"]
+        return _from_planes(planes, ends) if depth else _from_planes(planes)[self.words[ends]]
+
+    def note(self, name: str, depth: int, places: np.ndarray, values: np.ndarray) -> None:
+        everywhere = np.zeros(len(self.tokens if depth else self.arrays["vocabulary"]), dtype=np.int64)
+        everywhere[places] = values
+        self.arrays[f"{name}_{depth}"] = _to_planes(everywhere)
+
+    def to_count(self, depth: int, min_count: int) -> tuple[np.ndarray, Groups]:
+        """The places that follow a frequent context of this depth, and the keys of their runs."""
+        if not depth:
+            return self._root()
+        frequent = self.noted("counts", depth - 1) >= max(min_count, 1)
+        if depth > 1:
+            # The end mark before a text marks its start, and no context reaches past it.
+            frequent &= self.tokens != _END
+        places = np.flatnonzero(np.roll(frequent, 1))
+        return places, Groups(self.runs(depth, places))
+
+    def to_look_up(self, depth: int) -> tuple[np.ndarray, Groups]:
+        """The places that follow a retained context of this depth or may end its child, and the keys of their runs."""
+        if not depth:
+            return self._root()
+        retained = self.noted("kinds", depth - 1) > 0
+        places = np.flatnonzero(np.roll(retained, 1) | retained)
+        return places, Groups(self.runs(depth, places))
+
+    def _root(self) -> tuple[np.ndarray, Groups]:
+        return np.arange(len(self.arrays["vocabulary"])), Groups(self.arrays["vocabulary"])
 
-    A block reports only the contexts with half of ``min_share`` in it, so less than that half goes unreported.
-    """
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _token_blocks(batches, block_bytes):
-            yield pa.record_batch({"context": [ROOT], "parent": [ROOT], "count": [len(tokens)]})
-            for level in _descend(tokens, partial(_occurs, times=min_share / 2 * len(tokens)), max_depth):
-                same = Groups(level.contexts)
-                yield pa.record_batch({"context": same.keys, "parent": same.pick(level.parents), "count": same.sizes})
-
-    reported = texts.mapInArrow(report, "context bigint, parent bigint, count bigint")
-    reported = reported.groupBy("context", "parent").agg(F.sum("count").alias("count"))
-    reported, measured = materialize_measured(reported, tokens=F.max("count"))
-    tokens = measured["tokens"] or 0
-    least = max(min_count, min_share * tokens) - min_share / 2 * tokens
-    candidates = reported.where((F.col("count") >= least) & (F.col("context") != ROOT)).toArrow().to_pandas()
-    release(reported)
-    return candidates.set_index("context")["parent"], tokens
-
-
-def _occurs(contexts: np.ndarray, times: float) -> np.ndarray:
-    numbers, _ = pd.factorize(contexts)
-    return np.bincount(numbers)[numbers] >= times
-
-
-def _count_next_tokens(
-    texts: DataFrame, candidates: pd.Series, tokens: int, max_depth: int, block_bytes: int
-) -> DataFrame:
-    """Exact counts by ``context`` and ``token``. Tokens seen once after a longer context are pooled under null."""
-    shards = shard_count(texts.sparkSession, tokens)
-    # Contexts travel as their numbers in these arrays, where the root is 0.
-    names, parents = np.append(ROOT, candidates.index), np.append(ROOT, candidates)
-
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _token_blocks(batches, block_bytes):
-            levels = list(_descend(block, partial(_among, candidates.index), max_depth))
-            numbers = [candidates.index.get_indexer(level.contexts).astype(np.int32) + 1 for level in levels]
-            entries = Groups(_entry_keys(block, levels))
-            numbers = entries.pick(np.concatenate([np.zeros(len(block), dtype=np.int32), *numbers]))
-            yield scatter(entries.keys, shards, numbers=numbers, counts=entries.sizes.astype(np.int32))
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        entries = Groups(from_binary(rows["keys"], np.int64)[0])
-        numbers = entries.pick(from_binary(rows["numbers"], np.int32)[0])
-        counts = entries.reduce(np.add, from_binary(rows["counts"], np.int32)[0].astype(np.int64))
-        listed = (counts > 1) | (numbers == 0)
-        pooled = Groups(numbers[~listed])
-        listed_tokens = pa.array(entries.keys[listed] ^ names[numbers[listed]])
-        numbers = np.concatenate([numbers[listed], pooled.keys])
-        return pa.table(
+@dataclass(frozen=True)
+class _Counter:
+    """A block's part in counting the tokens that follow the frequent contexts of one depth, of ``total`` in all."""
+
+    depth: int
+    min_count: int
+    total: int
+
+    def message(self, arrays: Arrays) -> Arrays:
+        block = _Block(arrays)
+        _, runs = block.to_count(self.depth, self.min_count)
+        counts = runs.sizes if self.depth else runs.pick(np.bincount(block.words))
+        return {"keys": runs.keys, "counts": counts.astype(np.int32)}
+
+    def update(self, arrays: Arrays, answers: np.ndarray) -> Arrays:
+        block = _Block(arrays)
+        places, runs = block.to_count(self.depth, self.min_count)
+        counts, chosen = answers >> 1, (answers & 1) > 0
+        block.note("counts", self.depth, places, runs.spread(counts))
+        listed = chosen & (counts > 1) if self.depth else chosen
+        return {**block.arrays, "listed": _to_planes(np.sort(runs.pick(places)[listed]))}
+
+    def listed(self, arrays: Arrays) -> pa.RecordBatch:
+        """The counts that this block was chosen to list, each beside the same token's count in the parent."""
+        block, depth, at = _Block(arrays), self.depth, _from_planes(arrays["listed"])
+        columns = dict.fromkeys((field.split()[0] for field in _LISTED.split(",")), np.zeros_like(at))
+        if not depth:
+            keys, counts = arrays["vocabulary"][at], _from_planes(arrays["counts_0"], at)
+            return pa.record_batch(columns | {"key": keys.view(np.int64), "count": counts})
+        return pa.record_batch(
             {
-                "context": names[numbers],
-                "parent": parents[numbers],
-                "token": pa.concat_arrays([listed_tokens, pa.nulls(len(pooled.keys), pa.int64())]),
-                "count": np.concatenate([counts[listed], pooled.sizes]),
+                "key": block.runs(depth, at).view(np.int64),
+                "count": block.noted("counts", depth, at),
+                "context": block.runs(depth - 1, at - 1).view(np.int64),
+                "total": block.noted("counts", depth - 1, at - 1),
+                "parent": block.runs(depth - 2, at - 1).view(np.int64),
+                "parent_count": block.noted("counts", depth - 1, at),
+                "parent_total": block.noted("counts", depth - 2, at - 1) if depth > 1 else np.full_like(at, self.total),
             }
         )
 
-    partial_counts = texts.mapInArrow(count_blocks, "shard bigint, keys binary, numbers binary, counts binary")
-    schema = "context bigint, parent bigint, token bigint, count bigint"
-    return partial_counts.groupBy("shard").applyInArrow(add_up, schema)
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """Answer each key with twice its count in all blocks, plus 1 for the one block that is chosen to list it."""
+    keys, bounds = from_binary(asked["keys"], np.int64)
+    same = Groups(keys)
+    answers = same.spread(2 * same.reduce(np.add, from_binary(asked["counts"], np.int32)[0].astype(np.int64)))
+    answers[same.pick(np.arange(len(keys)))] += 1
+    return reply(asked, bounds, answers)
 
 
-def _divergences(counts: DataFrame) -> pd.DataFrame:
-    """By context: ``parent``, ``total``, ``kinds``, ``parameters`` and ``total`` times its divergence from the parent.
+def _test_divergence(listed: DataFrame, penalty: float) -> DataFrame:
+    """By ``context``: ``parent``, ``total``, ``kinds`` and whether it ``diverges`` from the parent.
 
     The two distributions are compared on the context's listed tokens, which are its parameters, and on all the rest.
+    A context without any has no row: it doesn't diverge, and neither does any below it.
     """
-    kinds = F.when(F.col("token").isNull(), F.col("count")).otherwise(1)
-    totals = counts.groupBy("context", "parent").agg(F.sum("count").alias("total"), F.sum(kinds).alias("kinds"))
-    in_parent = counts.selectExpr("context AS parent", "token", "count AS parent_count")
-    listed = (
-        counts.where(F.col("context") != ROOT)
-        .join(in_parent, ["parent", "token"])
-        .groupBy("context")
-        .agg(
-            F.count("*").alias("parameters"),
-            F.sum("count").alias("listed"),
-            F.sum("parent_count").alias("listed_in_parent"),
-            F.sum(F.col("count") * F.log(F.col("count") / F.col("parent_count"))).alias("log_ratios"),
-        )
-    )
-    with stage_scope():
-        table = materialize(totals.join(listed, "context", "left").fillna(0)).toArrow().to_pandas().set_index("context")
-    parent_total = table["total"].loc[table["parent"]].to_numpy()
-    rest, parent_rest = table["total"] - table["listed"], parent_total - table["listed_in_parent"]
-    log_ratios = table["log_ratios"] + rest * np.log(rest.clip(lower=1) / parent_rest.clip(lower=1))
-    divergence = log_ratios - table["total"] * np.log(table["total"] / parent_total)
-    return table.assign(divergence=divergence.where(table["parameters"] > 0, 0.0))
 
+    def log_ratio(own: Column, in_parent: Column) -> Column:
+        return own * F.log(F.greatest(own, F.lit(1)) / F.greatest(in_parent, F.lit(1)))
 
-def _pack(docs: pa.RecordBatch) -> Arrays:
-    tokens, sizes = _tokenize(docs["text"])
-    numbers, vocabulary = pd.factorize(tokens)
-    return {
-        "doc_ids": docs["doc_id"].fill_null(0).to_numpy().astype(np.int64),
-        "lacks_id": docs["doc_id"].is_null().to_numpy(zero_copy_only=False),
-        "sizes": sizes,
-        "tokens": numbers.astype(np.int32),
-        "vocabulary": vocabulary,
-    }
+    total, parent_total, parameters = F.col("total"), F.col("parent_total"), F.count("*")
+    rest, parent_rest = total - F.sum("count"), parent_total - F.sum("parent_count")
+    log_ratios = F.sum(log_ratio(F.col("count"), F.col("parent_count"))) + log_ratio(rest, parent_rest)
+    diverges = log_ratios - log_ratio(total, parent_total) > penalty * parameters * F.log(total)
+    by_context = listed.groupBy("context", "parent", "total", "parent_total")
+    return by_context.agg((parameters + rest).alias("kinds"), diverges.alias("diverges")).drop("parent_total")
 
 
 def _look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Answer each key with two numbers: its count, and its ``kinds`` if it is a retained context or else 0."""
     keys, bounds = from_binary(asked["keys"], np.int64)
-    found = pd.Index(known["key"].to_numpy()).get_indexer(keys)
-    return reply(asked, bounds, np.append(known["count"].to_numpy(), 0)[found])
+    same = Groups(known["key"].to_numpy())
+    found = pd.Index(same.keys).get_indexer(keys)
+    answers = [np.append(same.reduce(np.maximum, known[name].to_numpy()), 0)[found] for name in ("count", "kinds")]
+    return reply(asked, 2 * bounds, np.column_stack(answers).ravel())
 
 
 @dataclass(frozen=True)
 class _Scorer:
-    """What tasks need of a tree. ``root_total`` includes the mass that smoothing adds."""
+    """A block's part in looking up one depth. ``root_total`` includes the mass that smoothing adds."""
 
-    contexts: pd.DataFrame
-    max_depth: int
+    depth: int
     root_total: float
 
-    def keys(self, block: Arrays) -> np.ndarray:
-        return self._walk(block)[1].keys
+    def keys(self, arrays: Arrays) -> np.ndarray:
+        return _Block(arrays).to_look_up(self.depth)[1].keys
+
+    def update(self, arrays: Arrays, answers: np.ndarray) -> Arrays:
+        block = _Block(arrays)
+        places, runs = block.to_look_up(self.depth)
+        block.note("counts", self.depth, places, runs.spread(answers[::2]))
+        block.note("kinds", self.depth, places, runs.spread(answers[1::2]))
+        return block.arrays
 
-    def scores(self, block: Arrays, counts: np.ndarray) -> pa.Table:
-        levels, entries = self._walk(block)
-        sizes = [len(block["tokens"]), *(len(level.positions) for level in levels)]
-        root_counts, *level_counts = np.split(entries.spread(counts), np.cumsum(sizes)[:-1])
+    def scores(self, arrays: Arrays, answers: np.ndarray) -> pa.Table:
+        block = _Block(self.update(arrays, answers))
+        root_counts = block.noted("counts", 0)
         base = (root_counts + 0.5) / self.root_total
         probability = base.copy()
-        for (positions, contexts, _), count in zip(levels, level_counts, strict=True):
-            total, kinds = self.contexts[["total", "kinds"]].to_numpy()[self.contexts.index.get_indexer(contexts)].T
-            probability[positions] = (np.maximum(count - 1, 0) + kinds * probability[positions]) / total
-        bounds = bounds_of(block["sizes"])
+        for depth in range(1, self.depth + 1):
+            kinds = np.roll(block.noted("kinds", depth - 1), 1)
+            at = np.flatnonzero(kinds)
+            count, total = block.noted("counts", depth, at), block.noted("counts", depth - 1, at - 1)
+            probability[at] = (np.maximum(count - 1, 0) + kinds[at] * probability[at]) / total
+        bounds = bounds_of(arrays["sizes"])
         return pa.table(
             {
-                "doc_id": pa.array(block["doc_ids"], mask=block["lacks_id"]),
-                "n_tokens": block["sizes"],
+                "doc_id": pa.array(arrays["doc_ids"], mask=arrays["lacks_id"]),
+                "n_tokens": arrays["sizes"],
                 "n_known": sums(root_counts > 0, bounds),
                 "base_score": np.add.reduceat(np.log10(base), bounds[:-1]),
                 "score": np.add.reduceat(np.log10(probability), bounds[:-1]),
             }
         )
-
-    def _walk(self, block: Arrays) -> tuple[list[_Level], Groups]:
-        tokens = block["vocabulary"][block["tokens"]]
-        levels = list(_descend(tokens, partial(_among, self.contexts.index), self.max_depth))
-        return levels, Groups(_entry_keys(tokens, levels))

@@ -31,13 +31,13 @@ def _diverges(own: Counter, parent: Counter) -> bool:
     return own.total() >= 8 and gain > 0.5 * len(cells) * math.log(own.total())
 
 
-def _plain_scores(training: list[str], texts: list[str], max_depth: int, min_share: float) -> tuple[int, list[float]]:
+def _plain_scores(training: list[str], texts: list[str], max_depth: int, min_count: int) -> tuple[int, list[float]]:
     counts = defaultdict(Counter)
     for contexts, token in (step for text in training for step in _steps(text, max_depth)):
         for context in contexts:
             counts[context][token] += 1
     root = counts[()]
-    frequent = [context for context, own in counts.items() if context and own.total() >= min_share * root.total()]
+    frequent = [context for context, own in counts.items() if context and own.total() >= min_count]
     diverging = [context for context in frequent if _diverges(counts[context], counts[context[:-1]])]
     retained = {context[: depth + 1] for context in diverging for depth in range(len(context))}
 
@@ -70,16 +70,24 @@ def test_counts_and_base_scores_match_sql(spark, corpus_dir):
         assert perplexity < 0.8 * base_perplexity
 
 
-@pytest.mark.parametrize("min_share", [1e-5, 0.02])
-def test_tree_and_scores_match_the_plain_model(spark, many_partitions, monkeypatch, min_share):
+@pytest.mark.parametrize("min_count", [8, 150])
+def test_tree_and_scores_match_the_plain_model(spark, many_partitions, monkeypatch, min_count):
     monkeypatch.setattr("mapgrove.llm.shards.SHARD_KEYS", 300)
     training, texts = [_phrases(seed) for seed in range(200)], ["", "never seen", *map(_phrases, range(190, 220))]
-    tree = fit_suffix_tree(documents(spark, training), max_depth=3, min_share=min_share, block_bytes=3_000)
-    size, scores = _plain_scores(training, texts, 3, min_share)
-    assert len(tree.contexts) == size
+    tree = fit_suffix_tree(documents(spark, training), max_depth=3, min_count=min_count, block_bytes=3_000)
+    size, scores = _plain_scores(training, texts, 3, min_count)
+    assert tree.contexts.count() == size
     assert_same_rows(score_texts(documents(spark, texts), tree, 600).select("doc_id", "score"), enumerate(scores))
 
 
+def test_a_rare_context_is_retained_however_large_the_corpus(spark):
+    training, texts = ["ebb flow " * 500] * 500 + ["spring tide"] * 8, ["spring tide", "spring flow"]
+    tree = fit_suffix_tree(documents(spark, training), max_depth=1)
+    size, scores = _plain_scores(training, texts, 1, 8)
+    assert_same_rows(score_texts(documents(spark, texts), tree).select("doc_id", "score"), enumerate(scores))
+    assert tree.contexts.count() == size
+
+
 def test_an_empty_tree_scores_null_and_repeated_rows(spark):
     tree = fit_suffix_tree(documents(spark, []))
     scored = score_texts(documents(spark, ["a b", "a b", None], [1, 1, None]), tree)
