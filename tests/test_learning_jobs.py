@@ -2,10 +2,12 @@
 
 import math
 import shutil
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from mapgrove.ml import fold_fits, tuning
 from mapgrove.plans import binary_training, digit_training, digits, features, saved_models
 from mapgrove.plans.digits_sql import SCORED_DIGITS
 from mapgrove.plans.features_sql import FEATURE_ROC_AUC, STRATIFIED_FOLDS
@@ -108,6 +110,22 @@ def test_resumed_training_gives_the_curve_of_an_unbroken_run(spark, sample_dir,
     assert len(list((tmp_path / "model").glob("*round-*"))) == 10
 
 
+@pytest.mark.parametrize(
+    ("plan", "job", "settings", "options"),
+    [
+        (binary_training, binary_training.out_of_fold_scores, "POINT_SETTINGS", {}),
+        (digit_training, digit_training.digit_depth_search, "DIGIT_SETTINGS", {"depths": [1, 2], "folds": 2}),
+    ],
+)
+def test_folds_learn_from_more_rows_than_one_task_holds(spark, sample_dir, monkeypatch, plan, job, settings, options):
+    monkeypatch.setattr(plan, settings, replace(getattr(plan, settings), rounds=2))
+    with monkeypatch.context() as cramped:
+        cramped.setattr(tuning, "held_out_margins", lambda data, fits, _: fold_fits.held_out_margins(data, fits, 20))
+        found = rows_of(job(spark, sample_dir, **options))
+    monkeypatch.setattr(plan, "cross_validate_partitioned", tuning.cross_validate, raising=False)
+    assert_same_rows(job(spark, sample_dir, **options), found)
+
+
 def test_depth_search_holds_out_every_line_once(spark, sample_dir):
     results = digit_training.digit_depth_search(spark, sample_dir)
     sizes = f"""WITH {DIGIT_VIEWS} SELECT fold::INT AS fold, count(*) AS held_out
