@@ -57,12 +57,16 @@ class Groups:
     """The elements of an array, grouped by equal value. Groups are numbered in the order of their ``keys``."""
 
     def __init__(self, values: np.ndarray) -> None:
-        self._order = np.argsort(values)
-        ordered = values[self._order]
+        self._order, ordered = self._sort(values)
         self._starts = np.flatnonzero(changes(ordered))
         self.keys = ordered[self._starts]
         self.sizes = np.diff(self._starts, append=len(values))
 
+    @staticmethod
+    def _sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(values)
+        return order, values[order]
+
     def reduce(self, operation: np.ufunc, per_element: np.ndarray) -> np.ndarray:
         """One value for each group, from one for each element."""
         return operation.reduceat(per_element[self._order], self._starts)
@@ -78,6 +82,25 @@ class Groups:
         return per_element
 
 
+class HashGroups(Groups):
+    """``Groups`` of unsigned 64-bit values, found faster if their high bits seldom agree, as those of hashes do."""
+
+    @staticmethod
+    def _sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Sorting numbers is much faster than finding their order, so each one carries its place in its low bits.
+        low = np.uint64(2 ** len(values).bit_length() - 1)
+        tagged = values & ~low
+        tagged |= np.arange(len(values), dtype=np.uint64)
+        tagged.sort()
+        tagged &= low
+        order = tagged.view(np.int64)
+        ordered = values[order]
+        if (ordered[1:] < ordered[:-1]).any():
+            exact = np.argsort(ordered, kind="stable")
+            return order[exact], ordered[exact]
+        return order, ordered
+
+
 def even_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into slices of similar total size, which exceeds ``limit`` by less than one item."""
     bounds = bounds_of(sizes)

@@ -27,9 +27,11 @@ Arrays = dict[str, np.ndarray]
 BLOCK_BYTES = 8 * 2**20
 SHARD_KEYS = 2**20
 REPLIES = "block bigint, shard bigint, answers binary"
+COUNT_REPLIES = "block bigint, shard bigint, small binary, large binary"
 
 _BLOCKS = "block bigint, size bigint, arrays binary"
 _BATCH_ROWS = 2**15
+_LARGE = 255
 
 
 def shard_count(spark: SparkSession, keys: float) -> int:
@@ -91,14 +93,21 @@ def reply(asked: pa.Table, bounds: np.ndarray, answers: np.ndarray) -> pa.Table:
     return asked.select(["block", "shard"]).append_column("answers", to_binary(answers.astype(np.int64), bounds))
 
 
+def reply_counts(asked: pa.Table, bounds: np.ndarray, answers: np.ndarray) -> pa.Table:
+    """The ``COUNT_REPLIES`` to a shard's rows: a byte for each number from 0, and the few large ones in full."""
+    large = np.flatnonzero(answers >= _LARGE)
+    small = to_binary(np.minimum(answers, _LARGE).astype(np.uint8), bounds)
+    replies = asked.select(["block", "shard"]).append_column("small", small)
+    return replies.append_column("large", to_binary(answers[large].astype(np.int64), large.searchsorted(bounds)))
+
+
 def with_answers(
     blocks: DataFrame, replies: DataFrame, finish: Callable[[Arrays, np.ndarray], pa.Table], schema: str
 ) -> DataFrame:
     """The rows that ``finish`` makes of each block and the answers to its keys, in their order."""
 
     def resume(block: pa.Table, replied: pa.Table) -> pa.Table:
-        answers, _ = from_binary(replied.sort_by("shard")["answers"], np.int64)
-        return finish(_unpack(block["arrays"][0]), answers)
+        return finish(_unpack(block["arrays"][0]), _answers(replied))
 
     # Storing the replies frees the shuffled keys before the blocks are shuffled.
     return blocks.groupBy("block").cogroup(materialize(replies).groupBy("block")).applyInArrow(resume, schema)
@@ -108,8 +117,7 @@ def update_blocks(blocks: DataFrame, replies: DataFrame, update: Callable[[Array
     """Replace the stored blocks by what ``update`` makes of each and the answers to its keys, in their order."""
 
     def resume(block: pa.Table, replied: pa.Table) -> pa.Table:
-        answers, _ = from_binary(replied.sort_by("shard")["answers"], np.int64)
-        packed = _pack(update(_unpack(block["arrays"][0]), answers))
+        packed = _pack(update(_unpack(block["arrays"][0]), _answers(replied)))
         return block.select(["block", "size"]).append_column("arrays", pa.array([packed]))
 
     replies = materialize(replies)
@@ -128,6 +136,17 @@ def read_blocks(blocks: DataFrame, rows_of: Callable[[Arrays], pa.RecordBatch],
     return blocks.mapInArrow(read, schema)
 
 
+def _answers(replied: pa.Table) -> np.ndarray:
+    """The numbers in a block's ``REPLIES`` or ``COUNT_REPLIES``, in the order of its keys."""
+    replied = replied.sort_by("shard")
+    if "answers" in replied.column_names:
+        return from_binary(replied["answers"], np.int64)[0]
+    small, _ = from_binary(replied["small"])
+    answers = small.astype(np.int64)
+    answers[small == _LARGE] = from_binary(replied["large"], np.int64)[0]
+    return answers
+
+
 def _pack(arrays: Arrays) -> bytes:
     file = io.BytesIO()
     np.savez(file, **arrays)

@@ -7,11 +7,15 @@ contexts whose next tokens diverge from their parent's, and a token is scored in
 The contexts and the counts of their next tokens both grow with the corpus, so they stay in tables, which are grown and
 looked up by shard, one level at a time. Runs of tokens are named by 64-bit hashes. A token with its context is the
 same run as the next position's context on the next level, so one exchange of keys on each level serves both.
+
+A run is never more frequent than the two shorter runs within it. Each level therefore asks only about the runs that the
+level before leaves possible, and a block drops the tokens that none of these covers, so deeper levels cost ever less.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -20,15 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapgrove.llm.arrays import Groups, bounds_of, from_binary, mix, sums
+from mapgrove.llm.arrays import HashGroups, bounds_of, from_binary, mix, owners, sums, tally
 from mapgrove.llm.shards import (
     BLOCK_BYTES,
-    REPLIES,
+    COUNT_REPLIES,
     Arrays,
     ask,
     ask_with,
     read_blocks,
-    reply,
+    reply_counts,
     shard_count,
     shard_of,
     store_blocks,
@@ -42,9 +46,8 @@ from mapgrove.sources.stages import release, stage_scope
 
 _END = np.uint64(0xE0D0E0D0E0D0E0D1)
 
-_LISTED = (
-    "key bigint, count bigint, context bigint, total bigint, parent bigint, parent_count bigint, parent_total bigint"
-)
+_COUNTS = "key bigint, count bigint"
+_LISTED = "count bigint, context bigint, total bigint, parent bigint, parent_count bigint, parent_total bigint"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -62,6 +65,7 @@ class SuffixTree:
     max_depth: int
     tokens: int
     vocabulary: int
+    min_count: int
 
 
 def fit_suffix_tree(
@@ -82,9 +86,10 @@ def fit_suffix_tree(
         for depth in range(max_depth + 1):
             counter = _Counter(depth, min_count, tokens)
             asked = ask_with(blocks, counter.message, shards, "counts")
-            blocks = update_blocks(blocks, asked.groupBy("shard").applyInArrow(_add_up, REPLIES), counter.update)
+            replies = asked.groupBy("shard").applyInArrow(_add_up, COUNT_REPLIES)
+            blocks = update_blocks(blocks, replies, counter.update)
             listed = read_blocks(blocks, counter.listed, _LISTED)
-            level, size = materialize_counted(listed.select("key", "count"))
+            level, size = materialize_counted(read_blocks(blocks, counter.counts, _COUNTS))
             counts.append(keep(level))
             sizes.append(size)
             if depth:
@@ -95,7 +100,7 @@ def fit_suffix_tree(
             parents = retained[-1].selectExpr("parent AS context", "true AS needed").distinct()
             level = level.join(parents, "context", "left").where("diverges OR needed").drop("needed")
             retained.append(keep(materialize(level)))
-    return SuffixTree(union_all(retained).drop("diverges"), counts, max_depth, tokens, sizes[0])
+    return SuffixTree(union_all(retained).drop("diverges"), counts, max_depth, tokens, sizes[0], min_count)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -110,11 +115,12 @@ def score_texts(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_BYTE
         # No level has more runs than there were tokens to learn from.
         shards = shard_count(docs.sparkSession, max(tokens, tree.tokens))
         for depth, counts in enumerate(tree.counts):
-            scorer = _Scorer(depth, tree.tokens + 0.5 * (tree.vocabulary + 1))
+            scorer = _Scorer(depth, tree.min_count, tree.tokens + 0.5 * (tree.vocabulary + 1))
             longer = tree.contexts.where(F.col("depth") == depth + 1)
             known = counts.withColumn("kinds", F.lit(0)).union(longer.select("context", "total", "kinds"))
             known = known.withColumn("home", shard_of(F.col("key"), shards)).groupBy("home")
-            replies = ask(blocks, scorer.keys, shards).groupBy("shard").cogroup(known).applyInArrow(_look_up, REPLIES)
+            asked = ask(blocks, scorer.keys, shards).groupBy("shard")
+            replies = asked.cogroup(known).applyInArrow(_look_up, COUNT_REPLIES)
             if depth < tree.max_depth:
                 blocks = update_blocks(blocks, replies, scorer.update)
         return keep(materialize(with_answers(blocks, replies, scorer.scores, _SCORES)))
@@ -146,66 +152,104 @@ def _pack(docs: pa.RecordBatch) -> Arrays:
 
 def _to_planes(values: np.ndarray) -> np.ndarray:
     """The bytes that whole numbers from 0 need, a row for each, stored by column so that they compress well."""
-    width = (int(values.max(initial=0)).bit_length() + 7) // 8
-    return np.asfortranarray(np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8)[:, :width])
+    planes = np.empty((len(values), (int(values.max(initial=0)).bit_length() + 7) // 8), dtype=np.uint8, order="F")
+    for byte, plane in enumerate(planes.T):
+        plane[:] = np.ascontiguousarray(values, "<i8").view(np.uint8)[byte::8]
+    return planes
 
 
 def _from_planes(planes: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
-    values = np.zeros(len(planes) if isinstance(rows, slice) else len(rows), dtype=np.int64)
-    for plane in planes.T[::-1]:
-        values <<= 8
-        values |= plane[rows]
+    values = np.zeros(len(planes) if isinstance(rows, slice) else len(rows), dtype="<i8")
+    for byte, plane in enumerate(planes.T):
+        values.view(np.uint8)[byte::8] = plane[rows]
     return values
 
 
 class _Block:
-    """The tokens of a block, with what earlier levels noted about the run that ends in each of them.
+    """The tokens that a block still needs, with what earlier levels noted about the run that ends in each of them.
 
     The run of a depth is a token and so many before it. Notes of the root are kept by word, and others by position.
-    The block's last token is an end mark, so position -1 serves as the mark before its first text.
+    The block's last end mark, at position -1, serves as the mark before its first text, and stays while that is needed.
     """
 
     def __init__(self, arrays: Arrays) -> None:
         self.arrays, self.words = arrays, _from_planes(arrays["tokens"])
-        self.tokens = arrays["vocabulary"][self.words]
+
+    @cached_property
+    def tokens(self) -> np.ndarray:
+        return self.arrays["vocabulary"][self.words]
 
     def runs(self, depth: int, ends: np.ndarray) -> np.ndarray:
         """The keys of runs. The empty run, of depth -1, is the root and has the key 0."""
-        keys = np.zeros(len(ends), dtype=np.uint64)
-        for back in range(depth + 1):
-            keys = (mix(keys) if back else keys) + self.tokens[ends - back]
+        keys = self.tokens[ends] if depth >= 0 else np.zeros(len(ends), dtype=np.uint64)
+        for back in range(1, depth + 1):
+            keys = mix(keys)
+            keys += self.tokens[ends - back]
         return keys
 
     def noted(self, name: str, depth: int, ends: np.ndarray | slice = slice(None)) -> np.ndarray:
-        planes = self.arrays[f"{name}_{depth}"]
-        return _from_planes(planes, ends) if depth else _from_planes(planes)[self.words[ends]]
+        if depth:
+            return _from_planes(self.arrays[f"run_{name}_{depth}"], ends)
+        return _from_planes(self.arrays[f"word_{name}"])[self.words[ends]]
 
     def note(self, name: str, depth: int, places: np.ndarray, values: np.ndarray) -> None:
-        everywhere = np.zeros(len(self.tokens if depth else self.arrays["vocabulary"]), dtype=np.int64)
-        everywhere[places] = values
-        self.arrays[f"{name}_{depth}"] = _to_planes(everywhere)
-
-    def to_count(self, depth: int, min_count: int) -> tuple[np.ndarray, Groups]:
-        """The places that follow a frequent context of this depth, and the keys of their runs."""
+        planes = _to_planes(values)
+        if not depth:
+            self.arrays[f"word_{name}"] = planes
+            return
+        everywhere = np.zeros((planes.shape[1], len(self.words)), dtype=np.uint8)
+        for plane, own in zip(everywhere, planes.T, strict=True):
+            plane[places] = own
+        self.arrays[f"run_{name}_{depth}"] = everywhere.T
+
+    def open_runs(self, depth: int) -> tuple[np.ndarray, HashGroups]:
+        """The places whose runs are asked about on this level, and their keys. At the root the places are words."""
         if not depth:
-            return self._root()
-        frequent = self.noted("counts", depth - 1) >= max(min_count, 1)
-        if depth > 1:
+            return np.arange(len(self.arrays["vocabulary"])), HashGroups(self.arrays["vocabulary"])
+        places = self.marked("open")
+        return places, HashGroups(self.runs(depth, places))
+
+    def marked(self, name: str) -> np.ndarray:
+        return np.flatnonzero(np.unpackbits(self.arrays[name]).view(bool))
+
+    def deepened(self, depth: int, min_count: int, listed: np.ndarray) -> Arrays:
+        """The arrays for the level after ``depth``, with the tokens of its open runs and of the ``listed`` places.
+
+        A longer run is open if its context is frequent and it may have occurred twice.
+        """
+        counts = self.noted("counts", depth)
+        frequent = counts >= max(min_count, 2)
+        if depth:
             # The end mark before a text marks its start, and no context reaches past it.
             frequent &= self.tokens != _END
-        places = np.flatnonzero(np.roll(frequent, 1))
-        return places, Groups(self.runs(depth, places))
-
-    def to_look_up(self, depth: int) -> tuple[np.ndarray, Groups]:
-        """The places that follow a retained context of this depth or may end its child, and the keys of their runs."""
+        is_open = np.roll(frequent, 1) & (counts > 1)
+        is_listed = np.zeros(len(self.words if depth else self.arrays["vocabulary"]), dtype=bool)
+        is_listed[listed] = True
         if not depth:
-            return self._root()
-        retained = self.noted("kinds", depth - 1) > 0
-        places = np.flatnonzero(np.roll(retained, 1) | retained)
-        return places, Groups(self.runs(depth, places))
-
-    def _root(self) -> tuple[np.ndarray, Groups]:
-        return np.arange(len(self.arrays["vocabulary"])), Groups(self.arrays["vocabulary"])
+            return self.arrays | {"open": np.packbits(is_open), "listed": np.packbits(is_listed)}
+        needed = is_listed | is_open | np.roll(is_open, -1)
+        for _ in range(depth):
+            needed |= np.roll(needed, -1)
+        return self._only(needed) | {"open": np.packbits(is_open[needed]), "listed": np.packbits(is_listed[needed])}
+
+    def _only(self, needed: np.ndarray) -> Arrays:
+        """The arrays without the other tokens, and without the words that only those use."""
+        places = np.flatnonzero(needed)
+        words, is_used = self.words[places], np.zeros(len(self.arrays["vocabulary"]), dtype=bool)
+        is_used[words] = True
+        rows = {"run": places, "word": np.flatnonzero(is_used)}
+        notes = {
+            name: planes.T.take(rows[kind], axis=1).T
+            for name, planes in self.arrays.items()
+            if (kind := name.partition("_")[0]) in rows
+        }
+        return {
+            **self.arrays,
+            **notes,
+            "sizes": tally(needed, bounds_of(self.arrays["sizes"])),
+            "tokens": _to_planes((np.cumsum(is_used) - 1)[words]),
+            "vocabulary": self.arrays["vocabulary"][is_used],
+        }
 
 
 @dataclass(frozen=True)
@@ -218,28 +262,34 @@ class _Counter:
 
     def message(self, arrays: Arrays) -> Arrays:
         block = _Block(arrays)
-        _, runs = block.to_count(self.depth, self.min_count)
+        _, runs = block.open_runs(self.depth)
         counts = runs.sizes if self.depth else runs.pick(np.bincount(block.words))
         return {"keys": runs.keys, "counts": counts.astype(np.int32)}
 
     def update(self, arrays: Arrays, answers: np.ndarray) -> Arrays:
         block = _Block(arrays)
-        places, runs = block.to_count(self.depth, self.min_count)
+        places, runs = block.open_runs(self.depth)
         counts, chosen = answers >> 1, (answers & 1) > 0
         block.note("counts", self.depth, places, runs.spread(counts))
         listed = chosen & (counts > 1) if self.depth else chosen
-        return {**block.arrays, "listed": _to_planes(np.sort(runs.pick(places)[listed]))}
+        return block.deepened(self.depth, self.min_count, runs.pick(places)[listed])
+
+    def counts(self, arrays: Arrays) -> pa.RecordBatch:
+        """The counts that this block was chosen to list, under the keys of their runs."""
+        block = _Block(arrays)
+        at = block.marked("listed")
+        if self.depth:
+            keys, counts = block.runs(self.depth, at), block.noted("counts", self.depth, at)
+        else:
+            keys, counts = arrays["vocabulary"][at], _from_planes(arrays["word_counts"], at)
+        return pa.record_batch({"key": keys.view(np.int64), "count": counts})
 
     def listed(self, arrays: Arrays) -> pa.RecordBatch:
-        """The counts that this block was chosen to list, each beside the same token's count in the parent."""
-        block, depth, at = _Block(arrays), self.depth, _from_planes(arrays["listed"])
-        columns = dict.fromkeys((field.split()[0] for field in _LISTED.split(",")), np.zeros_like(at))
-        if not depth:
-            keys, counts = arrays["vocabulary"][at], _from_planes(arrays["counts_0"], at)
-            return pa.record_batch(columns | {"key": keys.view(np.int64), "count": counts})
+        """Beyond the root, the same counts by context, each beside its token's count in the parent."""
+        block, depth = _Block(arrays), self.depth
+        at = block.marked("listed")
         return pa.record_batch(
             {
-                "key": block.runs(depth, at).view(np.int64),
                 "count": block.noted("counts", depth, at),
                 "context": block.runs(depth - 1, at - 1).view(np.int64),
                 "total": block.noted("counts", depth - 1, at - 1),
@@ -252,11 +302,13 @@ class _Counter:
 
 def _add_up(asked: pa.Table) -> pa.Table:
     """Answer each key with twice its count in all blocks, plus 1 for the one block that is chosen to list it."""
-    keys, bounds = from_binary(asked["keys"], np.int64)
-    same = Groups(keys)
+    keys, bounds = from_binary(asked["keys"], np.uint64)
+    same = HashGroups(keys)
     answers = same.spread(2 * same.reduce(np.add, from_binary(asked["counts"], np.int32)[0].astype(np.int64)))
-    answers[same.pick(np.arange(len(keys)))] += 1
-    return reply(asked, bounds, answers)
+    # Where many blocks have a key, each shard favours another one, so that no block lists much more than its share.
+    first = int(mix(np.array([asked["shard"][0].as_py()], dtype=np.uint64))[0]) % len(keys)
+    answers[(same.reduce(np.minimum, np.roll(np.arange(len(keys)), first)) + first) % len(keys)] += 1
+    return reply_counts(asked, bounds, answers)
 
 
 def _test_divergence(listed: DataFrame, penalty: float) -> DataFrame:
@@ -279,47 +331,62 @@ def _test_divergence(listed: DataFrame, penalty: float) -> DataFrame:
 
 def _look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
     """Answer each key with two numbers: its count, and its ``kinds`` if it is a retained context or else 0."""
-    keys, bounds = from_binary(asked["keys"], np.int64)
-    same = Groups(known["key"].to_numpy())
+    keys, bounds = from_binary(asked["keys"], np.uint64)
+    same = HashGroups(known["key"].to_numpy().view(np.uint64))
     found = pd.Index(same.keys).get_indexer(keys)
-    answers = [np.append(same.reduce(np.maximum, known[name].to_numpy()), 0)[found] for name in ("count", "kinds")]
-    return reply(asked, 2 * bounds, np.column_stack(answers).ravel())
+    answers = [np.append(same.reduce(np.maximum, known[name].to_numpy()), 0) for name in ("count", "kinds")]
+    return reply_counts(asked, 2 * bounds, np.column_stack(answers).take(found, axis=0).ravel())
 
 
 @dataclass(frozen=True)
 class _Scorer:
-    """A block's part in looking up one depth. ``root_total`` includes the mass that smoothing adds."""
+    """A block's part in looking up one depth. ``root_total`` includes the mass that smoothing adds.
+
+    A retained context multiplies the chance that its parent gives any token by ``kinds / total``, and that of a token
+    with a listed count by a further factor. Each level adds the logarithms of its factors to the texts' scores.
+    """
 
     depth: int
+    min_count: int
     root_total: float
 
     def keys(self, arrays: Arrays) -> np.ndarray:
-        return _Block(arrays).to_look_up(self.depth)[1].keys
+        return _Block(arrays).open_runs(self.depth)[1].keys
 
     def update(self, arrays: Arrays, answers: np.ndarray) -> Arrays:
-        block = _Block(arrays)
-        places, runs = block.to_look_up(self.depth)
-        block.note("counts", self.depth, places, runs.spread(answers[::2]))
-        block.note("kinds", self.depth, places, runs.spread(answers[1::2]))
-        return block.arrays
+        return self._scored(arrays, answers).deepened(self.depth, self.min_count, np.zeros(0, dtype=np.intp))
 
     def scores(self, arrays: Arrays, answers: np.ndarray) -> pa.Table:
-        block = _Block(self.update(arrays, answers))
-        root_counts = block.noted("counts", 0)
-        base = (root_counts + 0.5) / self.root_total
-        probability = base.copy()
-        for depth in range(1, self.depth + 1):
-            kinds = np.roll(block.noted("kinds", depth - 1), 1)
-            at = np.flatnonzero(kinds)
-            count, total = block.noted("counts", depth, at), block.noted("counts", depth - 1, at - 1)
-            probability[at] = (np.maximum(count - 1, 0) + kinds[at] * probability[at]) / total
-        bounds = bounds_of(arrays["sizes"])
-        return pa.table(
-            {
-                "doc_id": pa.array(arrays["doc_ids"], mask=arrays["lacks_id"]),
-                "n_tokens": arrays["sizes"],
-                "n_known": sums(root_counts > 0, bounds),
-                "base_score": np.add.reduceat(np.log10(base), bounds[:-1]),
-                "score": np.add.reduceat(np.log10(probability), bounds[:-1]),
-            }
-        )
+        arrays = self._scored(arrays, answers).arrays
+        totals = {name: arrays[name] for name in ("n_tokens", "n_known", "base_score", "score")}
+        return pa.table({"doc_id": pa.array(arrays["doc_ids"], mask=arrays["lacks_id"]), **totals})
+
+    def _scored(self, arrays: Arrays, answers: np.ndarray) -> _Block:
+        block, bounds = _Block(arrays), bounds_of(arrays["sizes"])
+        places, runs = block.open_runs(self.depth)
+        counts, kinds = runs.spread(answers[::2]), runs.spread(answers[1::2])
+        del runs
+        block.note("counts", self.depth, places, counts)
+        block.note("kinds", self.depth, places, kinds)
+        retained = np.flatnonzero(kinds)
+        factors = np.zeros(len(places))
+        factors[retained] = np.log10(kinds[retained] / counts[retained])
+        if self.depth:
+            listed = np.flatnonzero((counts > 1) & (block.noted("kinds", self.depth - 1, places - 1) > 0))
+            factors[listed] += np.log10(1 + (counts[listed] - 1) / self._shared_mass(block, places[listed]))
+            texts = owners(places.searchsorted(bounds))
+            arrays["score"] = arrays["score"] + np.bincount(texts, factors, len(bounds) - 1)
+        else:
+            arrays["n_tokens"], arrays["n_known"] = arrays["sizes"], sums((counts > 0)[block.words], bounds)
+            arrays["base_score"] = np.add.reduceat(np.log10((counts + 0.5) / self.root_total)[block.words], bounds[:-1])
+            # A text's own end mark stands in for the one before it, which is the context of its first token.
+            arrays["score"] = arrays["base_score"] + np.add.reduceat(factors[block.words], bounds[:-1])
+        return block
+
+    def _shared_mass(self, block: _Block, at: np.ndarray) -> np.ndarray:
+        """What the tokens get of the mass that their retained contexts of this depth share out."""
+        mass = block.noted("kinds", 0, at - 1) * (block.noted("counts", 0, at) + 0.5) / self.root_total
+        for depth in range(1, self.depth):
+            chance = (block.noted("counts", depth, at) - 1 + mass) / block.noted("counts", depth - 1, at - 1)
+            mass = block.noted("kinds", depth, at - 1) * chance
+        return mass

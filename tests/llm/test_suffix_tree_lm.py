@@ -5,9 +5,11 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from mapgrove.llm import jobs, jobs_sql
+from mapgrove.llm import jobs, jobs_sql, shards, suffix_tree_lm
+from mapgrove.llm.arrays import HashGroups
 from mapgrove.llm.suffix_tree_lm import fit_suffix_tree, score_texts
 from tests.llm.corpus import documents, read_corpus, run_on, words_of
 from tests.support import assert_same_rows
@@ -88,6 +90,28 @@ def test_a_rare_context_is_retained_however_large_the_corpus(spark):
     assert tree.contexts.count() == size
 
 
+def test_deeper_levels_do_not_store_text_that_never_repeats(spark, monkeypatch):
+    def update_and_weigh(*arguments):
+        blocks = shards.update_blocks(*arguments)
+        stored.append(blocks.selectExpr("sum(length(arrays))").first()[0])
+        return blocks
+
+    stored, words = [], [f"w{number}" for number in range(3_000)]
+    texts = [" ".join(random.Random(seed).choices(words, k=800)) + " " + _phrases(seed) for seed in range(40)]
+    monkeypatch.setattr(suffix_tree_lm, "update_blocks", update_and_weigh)
+    scored = score_texts(documents(spark, texts), fit_suffix_tree(documents(spark, texts)))
+    assert_same_rows(scored.select("doc_id", "score"), enumerate(_plain_scores(texts, texts, 4, 8)[1]))
+    for root, *deeper in (stored[:5], stored[5:]):
+        assert max(deeper) < root / 4
+
+
+def test_hashes_that_differ_only_in_their_low_bits_are_told_apart():
+    values = np.array([2**63 + 1, 3, 2**63, 2, 3, 2**63 + 1, 2], dtype=np.uint64)
+    same = HashGroups(values)
+    assert same.keys.tolist() == [2, 3, 2**63, 2**63 + 1] and same.sizes.tolist() == [2, 2, 1, 2]
+    assert same.spread(same.keys).tolist() == values.tolist()
+
+
 def test_an_empty_tree_scores_null_and_repeated_rows(spark):
     tree = fit_suffix_tree(documents(spark, []))
     scored = score_texts(documents(spark, ["a b", "a b", None], [1, 1, None]), tree)
