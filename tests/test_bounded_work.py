@@ -11,6 +11,7 @@ from mapgrove.ml import blocks, split_search
 from mapgrove.ml.boosting import bin_examples, train
 from mapgrove.ml.settings import BoostingSettings
 from mapgrove.ml.trees import tree_to_nodes
+from mapgrove.plans import digit_training
 
 
 @pytest.fixture
@@ -51,3 +52,14 @@ def test_deep_wide_trees_are_the_same_without_collecting_histograms(spark, monke
     monkeypatch.setattr(blocks, "COLLECTED_BYTES", 2**40)
     assert _nodes(train(data, settings)) == _nodes(model)
     assert sum(collected) > 1_000_000
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        digit_training.digit_classification,
+    ],
+)
+def test_digit_jobs_collect_less_than_one_level_of_histograms(spark, odd_dir, collected, job):
+    assert job(spark, odd_dir).count() > 0
+    assert 0 < sum(collected) < 500_000
