@@ -58,6 +58,7 @@ def test_deep_wide_trees_are_the_same_without_collecting_histograms(spark, monke
     "job",
     [
         digit_training.digit_classification,
+        digit_training.digit_training_resume,
     ],
 )
 def test_digit_jobs_collect_less_than_one_level_of_histograms(spark, odd_dir, collected, job):
