@@ -59,6 +59,7 @@ def test_deep_wide_trees_are_the_same_without_collecting_histograms(spark, monke
     [
         digit_training.digit_classification,
         digit_training.digit_training_resume,
+        digit_training.digit_model_export,
     ],
 )
 def test_digit_jobs_collect_less_than_one_level_of_histograms(spark, odd_dir, collected, job):
