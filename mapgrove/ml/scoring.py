@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from mapgrove.ml.trees import tree_from_nodes
 from mapgrove.operators import scaling
-from mapgrove.sources.sparse_text import to_matrix
+from mapgrove.sources.sparse_text import in_matrix_slices, to_matrix
 
 _BYTES_PER_NODE = 48
 _GROUPS = "array<struct<model_name:string,round_no:int,_place:int>>"
@@ -124,7 +124,7 @@ def _add_leaves(
     kept = rows.drop("_sums", *([] if keep_features else ["features"])).schema
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_matrix_slices(batches, width + len(groups) * outputs):
             matrix = to_matrix(batch["features"], width)
             sums = np.zeros((len(groups), outputs, len(matrix)))
             for place, output, tree in placed:

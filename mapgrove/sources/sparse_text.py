@@ -6,7 +6,7 @@ line a status instead, so that bad ones can be set aside.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ SPARSE_VECTOR = "struct<size:int,indices:array<int>,values:array<double>>"
 
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
+_MATRIX_BYTES = 2**22
+
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int = 784, dense: bool = True) -> DataFrame:
     """``label`` and an ML vector of ``features`` from files that are known to be clean."""
@@ -106,6 +108,12 @@ def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix
 
 
+def in_matrix_slices(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches so short that ``width`` doubles for each of their rows take only a few megabytes."""
+    step = max(1, _MATRIX_BYTES // (8 * max(width, 1)))
+    return (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
+
+
 def format_line(label: str = "label", features: str = "features") -> Column:
     """A label and an array as one line. Zeros are left out, and values are written so that they read back exactly."""
     pairs = f"transform({features}, (value, place) -> if(value = 0, NULL, concat(place + 1, ':', value)))"

@@ -1,6 +1,7 @@
 """What the learning jobs collect, and what they hold in a task, does not grow with their input."""
 
 import pickle
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,12 @@ from pyspark import RDD
 
 from mapgrove.ml import blocks, split_search
 from mapgrove.ml.boosting import bin_examples, train
+from mapgrove.ml.ensemble import Ensemble
+from mapgrove.ml.scoring import with_margins
 from mapgrove.ml.settings import BoostingSettings
-from mapgrove.ml.trees import tree_to_nodes
+from mapgrove.ml.trees import tree_from_nodes, tree_to_nodes
 from mapgrove.plans import digit_training
+from mapgrove.sources.sparse_text import SPARSE_VECTOR, parse_batch
 
 
 @pytest.fixture
@@ -65,3 +69,32 @@ def test_deep_wide_trees_are_the_same_without_collecting_histograms(spark, monke
 def test_digit_jobs_collect_less_than_one_level_of_histograms(spark, odd_dir, collected, job):
     assert job(spark, odd_dir).count() > 0
     assert 0 < sum(collected) < 500_000
+
+
+@pytest.fixture
+def task_functions(spark, monkeypatch) -> list:
+    """The functions that are given to ``mapInArrow`` during the test."""
+    frame = type(spark.range(0))
+    functions, apply = [], frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda df, task, schema: functions.append(task) or apply(df, task, schema))
+    return functions
+
+
+def _long_lines() -> pa.Array:
+    return pa.array(["3 " + " ".join(f"{index}:200" for index in range(1, 100))] * 10_000)
+
+
+def _peak_bytes(task, batch: pa.RecordBatch) -> int:
+    tracemalloc.start()
+    try:
+        assert sum(map(len, task(iter([batch])))) == len(batch)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_scoring_never_makes_a_whole_batch_dense(spark, task_functions):
+    trees = Ensemble(10, [[tree_from_nodes([])] * 10]).to_table(spark, "bare")
+    with_margins(spark.createDataFrame([], f"features {SPARSE_VECTOR}"), trees, 784, 10)
+    batch = pa.record_batch({"features": parse_batch(_long_lines(), 784, 10)["features"]})
+    assert _peak_bytes(task_functions[-1], batch) < 12 * 2**20
