@@ -14,8 +14,10 @@ from mapgrove.ml.ensemble import Ensemble
 from mapgrove.ml.scoring import with_margins
 from mapgrove.ml.settings import BoostingSettings
 from mapgrove.ml.trees import tree_from_nodes, tree_to_nodes
+from mapgrove.ml.tuning import cross_validate_partitioned
 from mapgrove.plans import digit_training
 from mapgrove.sources.sparse_text import SPARSE_VECTOR, parse_batch
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -71,6 +73,16 @@ def test_digit_jobs_collect_less_than_one_level_of_histograms(spark, odd_dir, co
     assert 0 < sum(collected) < 500_000
 
 
+def test_folds_stop_collecting_histograms_that_add_up_over_the_rounds(spark, monkeypatch, collected):
+    data, settings = bin_examples(_examples(spark, 50, 2, 1.0), 50, "id"), BoostingSettings(rounds=3, max_depth=2)
+    expected = rows_of(cross_validate_partitioned(data, [settings], folds=2).selectExpr("row_id", "margins[0]"))
+    collected.clear()
+    # There is room for any one pass, but not for all of them.
+    monkeypatch.setattr(blocks, "COLLECTED_BYTES", 2**20)
+    assert_same_rows(cross_validate_partitioned(data, [settings], folds=2).selectExpr("row_id", "margins[0]"), expected)
+    assert sum(collected) < 20_000
+
+
 @pytest.fixture
 def task_functions(spark, monkeypatch) -> list:
     """The functions that are given to ``mapInArrow`` during the test."""
