@@ -7,6 +7,7 @@ line a status instead, so that bad ones can be set aside.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ SPARSE_VECTOR = "struct<size:int,indices:array<int>,values:array<double>>"
 
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
+# Parsing takes many times the memory of the text, and a matrix many times that of its sparse vectors.
+_PARSED_BYTES = 2**18
 _MATRIX_BYTES = 2**22
 
 
@@ -72,7 +75,7 @@ def parse_lines(lines: DataFrame, width: int = 784, classes: int = 10) -> DataFr
     added = StructType.fromDDL(f"line string, status string, label int, features {SPARSE_VECTOR}")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_text_slices(batches):
             parsed = batch.drop_columns("line")
             for name, column in parse_batch(batch["line"], width, classes).items():
                 parsed = parsed.append_column(name, column)
@@ -153,6 +156,15 @@ def parse_batch(lines: pa.Array, width: int, classes: int) -> dict[str, pa.Array
     }
 
 
+def _in_text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose text exceeds ``_PARSED_BYTES`` by less than one line."""
+    for batch in batches:
+        lengths = pc.binary_length(batch["line"]).fill_null(0).to_numpy()
+        starts = np.flatnonzero(np.diff((lengths.cumsum() - lengths) // _PARSED_BYTES, prepend=-1))
+        # Copies rather than views: Arrow's `if_else` gives broken strings for a view that starts within its array.
+        yield from (batch.take(np.arange(start, end)) for start, end in pairwise([*starts.tolist(), len(batch)]))
+
+
 def _matches(text: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(text, pattern).to_numpy(zero_copy_only=False)
 

@@ -16,7 +16,7 @@ from mapgrove.ml.settings import BoostingSettings
 from mapgrove.ml.trees import tree_from_nodes, tree_to_nodes
 from mapgrove.ml.tuning import cross_validate_partitioned
 from mapgrove.plans import digit_training
-from mapgrove.sources.sparse_text import SPARSE_VECTOR, parse_batch
+from mapgrove.sources.sparse_text import SPARSE_VECTOR, parse_batch, parse_lines
 from tests.support import assert_same_rows, rows_of
 
 
@@ -110,3 +110,17 @@ def test_scoring_never_makes_a_whole_batch_dense(spark, task_functions):
     with_margins(spark.createDataFrame([], f"features {SPARSE_VECTOR}"), trees, 784, 10)
     batch = pa.record_batch({"features": parse_batch(_long_lines(), 784, 10)["features"]})
     assert _peak_bytes(task_functions[-1], batch) < 12 * 2**20
+
+
+def test_parsing_takes_less_memory_than_the_text_of_a_batch(spark, task_functions):
+    parse_lines(spark.createDataFrame([], "line string"))
+    batch = pa.record_batch({"line": _long_lines()})
+    assert _peak_bytes(task_functions[-1], batch) < batch.nbytes
+
+
+def test_lines_are_parsed_alike_wherever_a_batch_is_cut(spark):
+    # Made up for the test: good lines between corrupted, blank and null ones.
+    lines = pa.array([_long_lines()[0].as_py(), "3 2:1 1:1", None, "", "? 1:2"] * 1_000)
+    table = pa.table({"line_id": np.arange(len(lines)), "line": lines})
+    parsed = parse_lines(spark.createDataFrame(table).coalesce(1)).toArrow().sort_by("line_id")
+    assert parsed.drop_columns("line_id").to_pylist() == pa.table(parse_batch(lines, 784, 10)).to_pylist()
