@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
-from mapgrove.ml import blocks
+from mapgrove.ml import blocks, tuning
 from mapgrove.ml.binning import training_cuts
 from mapgrove.ml.boosting import bin_examples, train
 from mapgrove.ml.estimator import BoostedTreesClassifier, fit_binary, fit_multiclass, predict, predict_proba
@@ -136,6 +136,25 @@ def test_a_bounded_fit_learns_from_that_many_rows_and_scores_all(spark):
     assert_same_rows(scored.selectExpr("row_id", "margins[0]"), [(n, 12 * 0.5 / (12 * 0.25 + 1)) for n in range(90)])
 
 
+def test_a_fit_learns_from_all_rows_unless_a_sample_is_asked_for(spark):
+    rows = 1_010_000
+    examples = spark.range(2 * rows).selectExpr("id", "1 AS label", "id % 2 AS fold", "array(0D) AS features")
+    settings = BoostingSettings(rounds=1, learning_rate=1, l2=rows)
+    scored = cross_validate(bin_examples(examples, 1, "id"), [settings], folds=2)
+    assert_same_rows(scored.groupBy(F.col("margins")[0]).count(), [(0.5 / (0.25 + 1), 2 * rows)])
+
+
+def test_fits_too_large_for_a_task_give_the_same_margins_and_share_their_rounds(spark, monkeypatch):
+    data = bin_examples(_examples(spark, *_problem(2, 1.0)), WIDTH, "id")
+    candidates, trained = [BoostingSettings(rounds=rounds, max_depth=2) for rounds in (2, 1)], []
+    columns = "candidate_id", "fold", "row_id", "margins[0]"
+    expected = cross_validate(data, candidates, folds=3).selectExpr(*columns).toArrow()
+    monkeypatch.setattr(tuning, "MAX_FIT_ROWS", 100)
+    monkeypatch.setattr(tuning, "train", lambda rows, settings: trained.append(settings) or train(rows, settings))
+    assert_same_rows(cross_validate(data, candidates, folds=3).selectExpr(*columns), expected)
+    assert trained == [candidates[0]] * 3
+
+
 def test_many_equal_vectors_and_a_rare_feature_are_learnt(spark):
     rows = spark.range(200_000).selectExpr("double(id % 2) AS common", "double(id < 100) AS rare")
     examples = rows.selectExpr("int(common != rare) AS label", "array(common, rare) AS features")
